@@ -1,0 +1,247 @@
+"""Ad click and impression metrics on Spark."""
+
+import argparse
+import json
+import logging
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from clickledger.addresses import open_store, open_topic
+from clickledger.jobs.consume import Consumer
+from clickledger.jobs.history import History
+from clickledger.jobs.ingest import csv_to_ad_totals, publish_csv
+from clickledger.operators.metrics import metrics_over_time, stored_totals
+from clickledger.operators.pricing import price_clicks
+from clickledger.plans.catalog import all_queries
+from clickledger.schemas import AD, CAMPAIGN, EVENT_SCHEMA, LEVELS, RATE_CARD_SCHEMA, Level
+from clickledger.session import build_session
+from clickledger.sources.event_csv import number_lines, read_text, write_events_csv
+from clickledger.sources.topics import Topic
+from clickledger.stores.metric_store import TABLE_NAMES, MetricStore
+from clickledger.streaming.archive import start_archiving
+from clickledger.streaming.csv_folder import CsvFolderMetrics
+from clickledger.streaming.deltas import start_delta_stream, start_slot_stream
+from clickledger.streaming.freshness import FreshnessLog
+from clickledger.streaming.runs import BATCH_SECONDS, Run, wait_for
+
+Arguments = argparse.Namespace
+Command = Callable[[SparkSession, Arguments], None]
+
+
+def _instant(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
+def _options_file(path: str) -> dict[str, str]:
+    return {key: str(value) for key, value in json.loads(Path(path).read_text()).items()}
+
+
+def _offsets(text: str) -> dict[int, int]:
+    return {int(partition): int(offset) for partition, offset in json.loads(text).items()}
+
+
+def _level(name: str) -> Level:
+    for level in LEVELS:
+        if level.name == name:
+            return level
+    raise argparse.ArgumentTypeError(f"{name!r} is neither 'campaign' nor 'ad'")
+
+
+_OPTIONS = {
+    "name": {"help": "a query's name, as the 'queries' command lists it"},
+    "--data": {"required": True, "help": "folder of input tables"},
+    "--csv": {"required": True, "help": "event CSV file, or folder of them"},
+    "--events": {"required": True, "help": "Parquet table of typed events"},
+    "--rate-card": {"required": True, "help": "Parquet table of each ad's price"},
+    "--topic": {"required": True, "help": "kafka://SERVERS/TOPIC, or a folder"},
+    "--topic-options": {"type": _options_file, "help": "JSON file of Kafka options"},
+    "--partitions": {"type": int, "default": 8, "help": "partitions of the topic"},
+    "--max-batch": {"type": int, "help": "most messages (Kafka) or files (folder) per batch"},
+    "--store": {
+        "required": True,
+        "help": "JDBC URL, cassandra://HOSTS/KEYSPACE, keyed:FOLDER, or a folder",
+    },
+    "--store-options": {"type": _options_file, "help": "JSON file of credentials and options"},
+    "--store-rejects": {"help": "folder for the rows that Cassandra cannot hold"},
+    "--campaign-table": {"default": TABLE_NAMES[CAMPAIGN]},
+    "--ad-table": {"default": TABLE_NAMES[AD]},
+    "--progress": {"required": True, "help": "folder for this job's saved progress"},
+    "--every": {"type": int, "default": BATCH_SECONDS, "help": "seconds between batches"},
+    "--catch-up": {"action": "store_true", "help": "work off what has arrived, then stop"},
+    "--forget-after": {"default": "1 day", "help": "how long a keyed store's slots can change"},
+    "--freshness": {"help": "folder for a log of each appended batch's rate and delay"},
+    "--rejects": {"required": True, "help": "folder for rejected files and lines"},
+    "--send-time": {"type": _instant, "help": "time of the events; by default now"},
+    "--group": {"required": True, "help": "consumer group"},
+    "--positions": {"required": True, "help": "folder for the group's positions"},
+    "--until": {"type": _offsets, "help": 'first offsets not to read, as in {"0": 500}'},
+    "--history": {"required": True, "help": "folder of the history table"},
+    "--level": {"type": _level, "required": True, "help": "campaign or ad"},
+    "--start": {"type": _instant, "help": "first time; UTC unless it names an offset"},
+    "--end": {"type": _instant, "help": "first time left out"},
+    "--start-date": {"type": date.fromisoformat, "required": True, "help": "first UTC date"},
+    "--end-date": {"type": date.fromisoformat, "required": True, "help": "first date left out"},
+    "--keep-days": {"type": int, "default": 7, "help": "recent days that keep their batches"},
+    "--campaigns": {"nargs": "+", "help": "only these campaign ids"},
+    "--bucket": {"type": int, "help": "seconds per time bucket; by default one total"},
+    "--into": {"required": True, "help": "folder to write to"},
+    "--output": {"help": "new Parquet folder for the result; by default its start is shown"},
+}
+_TOPIC = ("--topic", "--topic-options", "--partitions", "--max-batch")
+_STORE = ("--store", "--store-options", "--store-rejects", "--campaign-table", "--ad-table")
+_RUN = ("--progress", "--every", "--catch-up")
+_HISTORY = ("--history", "--level")
+
+
+def _topic(spark: SparkSession, args: Arguments) -> Topic:
+    return open_topic(spark, args.topic, args.partitions, args.max_batch, args.topic_options)
+
+
+def _store(spark: SparkSession, args: Arguments) -> MetricStore:
+    names = {CAMPAIGN: args.campaign_table, AD: args.ad_table}
+    return open_store(spark, args.store, names, args.store_options, args.store_rejects)
+
+
+def _run(args: Arguments) -> Run:
+    return Run.catch_up(args.progress) if args.catch_up else Run(args.progress, args.every)
+
+
+def _events(spark: SparkSession, args: Arguments) -> DataFrame:
+    return spark.read.schema(EVENT_SCHEMA).parquet(args.events)
+
+
+def _csv_lines(spark: SparkSession, args: Arguments) -> DataFrame:
+    return number_lines(read_text(spark, args.csv))
+
+
+def _deliver(result: DataFrame, args: Arguments) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
+def _stream_metrics(spark: SparkSession, args: Arguments) -> None:
+    """Stream the topic into the campaign and ad tables of a store."""
+    messages, store, run = _topic(spark, args).stream(), _store(spark, args), _run(args)
+    if store.keyed:
+        wait_for(start_slot_stream(messages, store.write, run, args.every, args.forget_after))
+    else:
+        record = FreshnessLog(spark, args.freshness).record if args.freshness else None
+        wait_for(start_delta_stream(messages, store.write, run, on_stored=record))
+
+
+def _archive_topic(spark: SparkSession, args: Arguments) -> None:
+    """Stream the topic into a typed event table divided by date."""
+    wait_for(start_archiving(_topic(spark, args).stream(), args.into, _run(args)))
+
+
+def _watch_csv(spark: SparkSession, args: Arguments) -> None:
+    """Store campaign metrics for each CSV file that lands in a folder."""
+    wait_for(CsvFolderMetrics(spark, args.into).start(args.csv, _run(args)))
+
+
+def _publish_csv(spark: SparkSession, args: Arguments) -> None:
+    """Publish event CSV files to the topic."""
+    publish_csv(_csv_lines(spark, args), _topic(spark, args), args.rejects, args.send_time)
+
+
+def _csv_to_totals(spark: SparkSession, args: Arguments) -> None:
+    """Publish CSV files, stream them into a store, and give each ad's totals."""
+    lines, topic, store = _csv_lines(spark, args), _topic(spark, args), _store(spark, args)
+    _deliver(csv_to_ad_totals(lines, topic, store, args.progress, args.rejects), args)
+
+
+def _export_csv(spark: SparkSession, args: Arguments) -> None:
+    """Price clicks from the rate card and export the events as CSV files."""
+    rate_card = spark.read.schema(RATE_CARD_SCHEMA).parquet(args.rate_card)
+    write_events_csv(price_clicks(_events(spark, args), rate_card), args.into)
+
+
+def _consume(spark: SparkSession, args: Arguments) -> None:
+    """Append the messages that a consumer group has not read to a Parquet table."""
+    with Consumer(_topic(spark, args), args.group, args.positions).poll(args.until) as messages:
+        messages.write.parquet(args.into, mode="append")
+
+
+def _report(spark: SparkSession, args: Arguments) -> None:
+    """Total the stored metrics, over the whole range or per time bucket."""
+    deltas = _store(spark, args).read(args.level, args.start, args.end, args.campaigns)
+    if args.bucket:
+        _deliver(metrics_over_time(deltas, args.level, args.bucket), args)
+    else:
+        _deliver(stored_totals(deltas, args.level), args)
+
+
+def _backfill(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild hourly history for every date that has archived events."""
+    History(spark, args.history, args.level).backfill(_events(spark, args))
+
+
+def _restate(spark: SparkSession, args: Arguments) -> None:
+    """Replace a range of dates in the history by hourly rows from archived events."""
+    history = History(spark, args.history, args.level)
+    history.restate(_events(spark, args), args.start_date, args.end_date)
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Roll the older dates of the history up to days."""
+    History(spark, args.history, args.level).compact(args.keep_days)
+
+
+def _query(spark: SparkSession, args: Arguments) -> None:
+    """Run a ready-made query over a folder of tables."""
+    _deliver(all_queries()[args.name](spark, args.data), args)
+
+
+_COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
+    "stream-metrics": (_stream_metrics, (*_TOPIC, *_STORE, *_RUN, "--forget-after", "--freshness")),
+    "archive-topic": (_archive_topic, (*_TOPIC, "--into", *_RUN)),
+    "watch-csv": (_watch_csv, ("--csv", "--into", *_RUN)),
+    "publish-csv": (_publish_csv, ("--csv", *_TOPIC, "--rejects", "--send-time")),
+    "csv-to-totals": (
+        _csv_to_totals,
+        ("--csv", *_TOPIC, *_STORE, "--progress", "--rejects", "--output"),
+    ),
+    "export-csv": (_export_csv, ("--events", "--rate-card", "--into")),
+    "consume": (_consume, (*_TOPIC, "--group", "--positions", "--until", "--into")),
+    "report": (
+        _report,
+        (*_STORE, "--level", "--start", "--end", "--campaigns", "--bucket", "--output"),
+    ),
+    "backfill": (_backfill, (*_HISTORY, "--events")),
+    "restate": (_restate, (*_HISTORY, "--events", "--start-date", "--end-date")),
+    "compact": (_compact, (*_HISTORY, "--keep-days")),
+    "query": (_query, ("name", "--data", "--output")),
+}
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="clickledger", description=__doc__)
+    parser.add_argument("--master", help="Spark master, unless spark-submit names one")
+    commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
+    for name, (command, options) in _COMMANDS.items():
+        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        for option in options:
+            subparser.add_argument(option, **_OPTIONS[option])
+    commands.add_parser("queries", help="List the ready-made queries.")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "queries":
+        for name, query in all_queries().items():
+            print(f"{name}: {query.__doc__.splitlines()[0]}")
+        return
+    if args.command == "query" and args.name not in all_queries():
+        parser.error(f"there is no query {args.name!r}; the 'queries' command lists them")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("clickledger").setLevel(logging.INFO)
+    command, _ = _COMMANDS[args.command]
+    command(build_session(args.master), args)

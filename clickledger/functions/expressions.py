@@ -1,9 +1,21 @@
-"""Shorthand for lists of named SQL expressions."""
+"""Helpers for stating columns as SQL expressions."""
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def named(**expressions: str) -> list[Column]:
     """One column per keyword: ``named(total="sum(x)")`` is ``sum(x) AS total``."""
     return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
+
+
+def select_once(rows: DataFrame, plain: Sequence[str], costly: Sequence[str]) -> DataFrame:
+    """Select columns such that the costly ones are computed only once for each row.
+
+    Spark pushes a filter below a projection by copying the projected expressions into it, so
+    each test of a parsed column would parse the text again. It leaves a generator alone.
+    Filters on the plain columns still reach the scan.
+    """
+    return rows.selectExpr(*plain, f"inline(array(struct({', '.join(costly)})))")

@@ -31,11 +31,9 @@ def price(text: str) -> Column:
     return decimal_number(text, PRICE_TYPE)
 
 
-def epoch_time(seconds: str) -> Column:
-    """Decimal epoch seconds as a timestamp; null outside the years 1970 to 9999."""
-    return F.expr(
-        f"if({seconds} >= 0 AND {seconds} < {END_OF_TIME}, timestamp_seconds({seconds}), NULL)"
-    )
+def is_plausible(seconds: str) -> str:
+    """The condition that epoch seconds lie in the years 1970 to 9999."""
+    return f"{seconds} >= 0 AND {seconds} < {END_OF_TIME}"
 
 
 def epoch_seconds(time: str) -> Column:

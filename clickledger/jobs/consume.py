@@ -6,10 +6,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.functions.expressions import named
 from clickledger.operators.messages import decode_messages
 from clickledger.schemas import GROUP_OFFSET_SCHEMA
-from clickledger.sources.topics import Offsets, Topic
+from clickledger.sources.topics import Offsets, Topic, offsets_map
 from clickledger.stores.versioned import VersionedTable
 
 
@@ -38,17 +37,14 @@ class Consumer:
             partition: max(offset, starting.get(partition, offset))
             for partition, offset in (ending or {}).items()
         }
-        unread = self._topic.read(starting, ending)
-        reached = dict(unread.groupBy("partition_id").agg(*named(next="max(msg_offset) + 1")).collect())
+        unread = self._topic.read(starting, ending).groupBy("partition_id")
+        reached = dict(unread.agg(F.max("msg_offset") + 1).collect())
         messages = self._topic.read(starting, reached).where(F.col("partition_id").isin(*reached))
         yield decode_messages(messages)
         if reached:
-            self.seek(self._as_rows(reached))
+            entries = self._topic.spark.tvf.explode(F.expr(offsets_map(reached)))
+            moved = entries.toDF("partition_id", "next_offset")
+            self.seek(moved.withColumn("group_id", F.lit(self._group_id)))
 
     def _own(self, group_offsets: DataFrame) -> DataFrame:
         return group_offsets.where(F.col("group_id") == self._group_id)
-
-    def _as_rows(self, offsets: Offsets) -> DataFrame:
-        entries = F.map_from_arrays(F.lit(list(offsets)), F.lit(list(offsets.values())))
-        rows = self._topic.spark.tvf.explode(entries).toDF("partition_id", "next_offset")
-        return rows.withColumn("group_id", F.lit(self._group_id))

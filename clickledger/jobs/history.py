@@ -48,13 +48,10 @@ class History:
     def backfill(self, events: DataFrame, seconds: int = HOUR) -> int:
         """Rebuild each date that has events from their own time; return how many had none."""
         rebuilt = metrics_by_event_time(events, self._level, seconds)
-        compacted = [part for part in self.table.parts() if part.endswith(_COMPACTED)]
-        if compacted:
-            dates = events.select(by_date("event_time").label).distinct().collect()
-            compacted = [f"{day}{_COMPACTED}" for (day,) in dates]
-        self.table.replace(_marked(rebuilt), compacted)
+        self.table.replace(_marked(rebuilt), self._compacted_dates_of(events))
         untimed = events.where("event_time IS NULL").count()
-        logger.info("Left %d events without a time out of the backfill", untimed)
+        if untimed:
+            logger.warning("Left %d events without a time out of the backfill", untimed)
         return untimed
 
     def restate(self, events: DataFrame, start: date, end: date, seconds: int = HOUR) -> None:
@@ -76,6 +73,13 @@ class History:
             days = coarsen(self.table.read(rewritten), self._level, DAY)
             self.table.replace(_marked(days, grain="day"), rewritten)
 
+    def _compacted_dates_of(self, events: DataFrame) -> list[str]:
+        compacted = [part for part in self.table.parts() if part.endswith(_COMPACTED)]
+        if not compacted:
+            return []
+        labels = events.select(F.concat(by_date("event_time").label, F.lit(_COMPACTED)))
+        return [part for (part,) in labels.where(labels[0].isin(compacted)).distinct().collect()]
+
     def _parts(self, start: date | None, end: date | None) -> list[str]:
         return [
             part

@@ -73,7 +73,8 @@ class ClickModel:
     def fit(self, interactions: DataFrame) -> None:
         """Fit to labelled interactions and save the model; the folder must not hold one yet."""
         rows, clicks = interactions.selectExpr("count(*)", "count_if(is_click)").first()
-        share = clicks / rows if rows else 0.5
+        # A share of 0 or 1 would rule out what merely has not been seen yet.
+        share = clicks / rows if 0 < clicks < rows else (clicks + 0.5) / (rows + 1)
         examples = self._with_base(interactions, share)
         self._fit_effect(_USER, self._residuals(examples))
         # From here on the events are not needed: ads and hours are fitted to sums over them.
@@ -95,7 +96,7 @@ class ClickModel:
         return scored.selectExpr(*interactions.columns, f"{_probability('log_odds')} AS p_click")
 
     def evaluate(self, scored: DataFrame) -> LogLoss:
-        baseline = _probability(f"{_log_odds(self._click_share())}D")
+        baseline = f"{self._click_share()!r}D"
         losses = (f"-avg(ln(if(is_click, {p}, 1 - {p})))" for p in ("p_click", baseline))
         loss = LogLoss(*scored.selectExpr(*losses).first())
         logger.info("Click model: %s", loss)
@@ -106,8 +107,8 @@ class ClickModel:
 
     @staticmethod
     def _with_base(interactions: DataFrame, share: float) -> DataFrame:
-        base = {"hour_no": utc_hour("event_time"), "log_odds": F.lit(_log_odds(share))}
-        return interactions.withColumns(base)
+        base = F.lit(math.log(share / (1 - share)))
+        return interactions.withColumns({"hour_no": utc_hour("event_time"), "log_odds": base})
 
     @staticmethod
     def _residuals(examples: DataFrame) -> DataFrame:
@@ -123,9 +124,3 @@ class ClickModel:
         reader = self._spark.read.schema(f"{effect.key_schema}, effect double")
         joined = join_lookup(rows, reader.parquet(f"{self._path}/{effect.name}"), effect.keys)
         return joined.withColumn("log_odds", F.expr("log_odds + nvl(effect, 0)")).drop("effect")
-
-
-def _log_odds(share: float) -> float:
-    if share in (0, 1):
-        return math.copysign(_MAX_LOG_ODDS, share - 0.5)
-    return math.log(share / (1 - share))

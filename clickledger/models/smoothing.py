@@ -1,6 +1,7 @@
 """Each ad's underlying click rate, by empirical Bayes with a beta prior shared by all ads."""
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -25,8 +26,8 @@ _log_gamma = np.vectorize(math.lgamma, otypes=[float])
 def _digamma(x: np.ndarray) -> np.ndarray:
     """The asymptotic series, applied far enough from zero to be good to ten digits."""
     far = x + 8
-    series = np.log(far) - 1 / (2 * far) - 1 / (12 * far**2) + 1 / (120 * far**4) - 1 / (252 * far**6)
-    return series - sum(1 / (x + step) for step in range(8))
+    tail = 1 / (2 * far) + 1 / (12 * far**2) - 1 / (120 * far**4) + 1 / (252 * far**6)
+    return np.log(far) - tail - sum(1 / (x + step) for step in range(8))
 
 
 class _Histogram(NamedTuple):
@@ -35,8 +36,8 @@ class _Histogram(NamedTuple):
     values: np.ndarray
     ads: np.ndarray
 
-    def rise(self, function, parameters: np.ndarray) -> np.ndarray:
-        """For each parameter, ``function(count + parameter) - function(parameter)`` over all ads."""
+    def rise(self, function: Callable, parameters: np.ndarray) -> np.ndarray:
+        """For each parameter p, the sum of ``function(count + p) - function(p)`` over all ads."""
         column = parameters[:, None]
         return (function(self.values + column) - function(column)) @ self.ads
 

@@ -4,11 +4,13 @@ The input has ``file_id``, ``line_no`` and ``line_text``; a file's lowest line i
 Headers travel to the lines, so even the largest file is worked on by many tasks at once.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.csv_text import csv_fields
-from clickledger.functions.expressions import named
+from clickledger.functions.expressions import named, select_once
 from clickledger.functions.numbers import price
 from clickledger.operators.lookup import join_lookup
 from clickledger.schemas import CSV_COLUMNS
@@ -33,8 +35,8 @@ def _headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _bind_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its event columns and the reason, if any, to reject it."""
+def _bind_lines(lines: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Every line with the chosen event columns and the reason, if any, to reject it."""
     texts = {
         name: F.expr(f"nullif(get(fields, positions[{index}]), '')")
         for index, name in enumerate(CSV_COLUMNS)
@@ -43,7 +45,7 @@ def _bind_lines(lines: DataFrame) -> DataFrame:
         CASE WHEN missing_columns <> '' THEN 'missing_columns: ' || missing_columns
              WHEN price_text IS NOT NULL AND cost_per_click IS NULL THEN 'bad_price' END
     """
-    return (
+    bound = (
         join_lookup(lines, checkpointed(_headers(lines)), ["file_id"])
         .withColumn("fields", csv_fields("line_text"))
         .withColumns(texts)
@@ -51,6 +53,8 @@ def _bind_lines(lines: DataFrame) -> DataFrame:
         .withColumn("cost_per_click", price("price_text"))
         .select("*", *named(is_data="line_no > header_no AND line_text <> ''", reason=reason))
     )
+    position = ["file_id", "line_no", "line_text", "header_no", "missing_columns", "is_data"]
+    return select_once(bound, position, ["reason", *columns])
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
@@ -60,7 +64,7 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     it has a price that is no number. Empty and missing fields are null, surplus ones ignored.
     """
     return (
-        _bind_lines(lines)
+        _bind_lines(lines, CSV_COLUMNS)
         .where("is_data OR (line_no = header_no AND missing_columns <> '')")
         .select(*REJECTED_LINE_COLUMNS, *CSV_COLUMNS)
     )
@@ -75,3 +79,24 @@ def file_report(lines: DataFrame) -> DataFrame:
         rejected_lines="count_if(is_data AND reason IS NOT NULL)",
     )
     return _bind_lines(lines).groupBy("file_id", "missing_columns").agg(*counts)
+
+
+def repeated_files(lines: DataFrame) -> DataFrame:
+    """The files that repeat one with a lower id line for line, and that file's id.
+
+    A file's fingerprint adds up two 64-bit hashes of each line and its number, so it needs no
+    order and no task sees a whole file. Files with only a header deliver nothing and are skipped.
+    """
+    hashes = {
+        f"hash_{seed}": f"sum(CAST(xxhash64({seed}, line_no, line_text) AS decimal(20, 0)))"
+        for seed in (1, 2)
+    }
+    summed = lines.groupBy("file_id").agg(*named(line_count="count(*)", **hashes))
+    files = checkpointed(summed.where("line_count > 1"))
+    fingerprint = ["line_count", *hashes]
+    firsts = files.groupBy(*fingerprint).agg(*named(first_file_id="min(file_id)"))
+    return (
+        join_lookup(files, firsts, fingerprint)
+        .where("file_id > first_file_id")
+        .select("file_id", "first_file_id", "line_count")
+    )

@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickledger.functions.expressions import select_once
 from clickledger.functions.json_text import with_json_object
 from clickledger.functions.measures import IS_CLICK, IS_INTERACTION
 from clickledger.functions.numbers import (
@@ -16,7 +17,7 @@ from clickledger.functions.numbers import (
     WHOLE_SECONDS_TYPE,
     decimal_number,
     epoch_seconds,
-    epoch_time,
+    is_plausible,
     price,
 )
 from clickledger.schemas import ARRIVED_EVENT_SCHEMA, EVENT_COLUMNS, MESSAGE_FIELDS, conform
@@ -56,13 +57,24 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return decoded.drop("msg_key", "msg_value")
 
 
+def _read_time(events: DataFrame, exact: bool) -> DataFrame:
+    """Turn ``event_time`` from the text of epoch seconds into a timestamp."""
+    if exact:
+        seconds = decimal_number("event_time", EXACT_SECONDS_TYPE)
+        return events.withColumn("event_time", F.timestamp_seconds(seconds))
+    rounded = events.withColumn("seconds", decimal_number("event_time", WHOLE_SECONDS_TYPE))
+    time = f"if({is_plausible('seconds')}, timestamp_seconds(seconds), NULL)"
+    return rounded.withColumn("event_time", F.expr(time))
+
+
 def parse_events(
     messages: DataFrame, columns: Sequence[str] = EVENT_COLUMNS, exact_time: bool = False
 ) -> DataFrame:
     """Add the chosen event columns and ``parseable`` to each message, never failing on one.
 
     Missing fields, bad numbers and all fields of a value that is no JSON object are null. The
-    event time is rounded to the nearest second unless ``exact_time`` is set.
+    event time is rounded to the nearest second and is null outside the years 1970 to 9999,
+    unless ``exact_time`` asks for it just as it was sent.
     """
     layout = ", ".join(
         f"{MESSAGE_FIELDS[name]}: {'variant' if name in _NUMERIC_COLUMNS else 'string'}"
@@ -76,14 +88,8 @@ def parse_events(
     if "cost_per_click" in columns:
         events = events.withColumn("cost_per_click", price("cost_per_click"))
     if "event_time" in columns:
-        precision = EXACT_SECONDS_TYPE if exact_time else WHOLE_SECONDS_TYPE
-        events = events.withColumn("seconds", decimal_number("event_time", precision))
-        events = events.withColumn("event_time", epoch_time("seconds"))
-    # Filters are not pushed below a generator. Without this one, each test of an event column
-    # in a later filter would parse the message again.
-    return events.selectExpr(
-        *messages.columns, f"inline(array(struct(parseable, {', '.join(columns)})))"
-    )
+        events = _read_time(events, exact_time)
+    return select_once(events, messages.columns, ["parseable", *columns])
 
 
 def arrived_events(messages: DataFrame) -> DataFrame:

@@ -1,15 +1,22 @@
 """Reports on the event topic itself: its load, balance, backlog, delays and schema drift."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.expressions import named
 from clickledger.functions.json_text import with_json_object
-from clickledger.functions.measures import HAS_TIME, IS_CLICK
-from clickledger.functions.times import MICROS_PER_SECOND, MINUTE, slot_start
+from clickledger.functions.measures import HAS_TIME, IS_CLICK, money_or_zero
+from clickledger.functions.numbers import is_plausible
+from clickledger.functions.times import DAY, HOUR, MICROS_PER_SECOND, MINUTE, slot_start
 from clickledger.operators.lookup import join_lookup
 from clickledger.operators.messages import key_text, parse_events, payload_text
-from clickledger.schemas import MESSAGE_FIELDS
+from clickledger.schemas import ARRIVAL_COLUMNS, MESSAGE_FIELDS
+from clickledger.workspace import checkpointed
+
+# Seconds that a stream might be set to wait for late events or to remember ids.
+WAITS = (10, MINUTE, 10 * MINUTE, HOUR, DAY)
 
 # A JSON string from its opening quote up to its closing one, if it has one.
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
@@ -149,13 +156,18 @@ def clicks_by_both_clocks(messages: DataFrame) -> DataFrame:
     )
 
 
+def _seconds_since(time: str) -> Column:
+    """The seconds from the given time to a message's arrival."""
+    return F.expr(f"(unix_micros(broker_time) - unix_micros({time})) / {MICROS_PER_SECOND}")
+
+
 def delay_quantiles(messages: DataFrame) -> DataFrame:
     """Per partition: estimated quantiles of the seconds from an event to its arrival."""
-    delay = f"(unix_micros(broker_time) - unix_micros(event_time)) / {MICROS_PER_SECOND}"
-    quantiles = f"percentile_approx({delay}, array(0.5, 0.95, 0.99), {_QUANTILE_ACCURACY})"
+    quantiles = f"percentile_approx(delay, array(0.5, 0.95, 0.99), {_QUANTILE_ACCURACY})"
     return (
         parse_events(messages, ["event_time"], exact_time=True)
-        .where(HAS_TIME)
+        .where(is_plausible("unix_seconds(event_time)"))
+        .withColumn("delay", _seconds_since("event_time"))
         .groupBy("partition_id")
         .agg(*named(messages="count(*)", quantiles=quantiles))
         .selectExpr(
@@ -166,3 +178,30 @@ def delay_quantiles(messages: DataFrame) -> DataFrame:
             "quantiles[2] AS p99_seconds",
         )
     )
+
+
+def _by_wait(delayed: DataFrame, waits: Sequence[int]) -> DataFrame:
+    """Events and their cost by the shortest wait that covers their ``delay``; null if none does."""
+    cases = " ".join(f"WHEN delay <= {wait} THEN {wait}L" for wait in sorted(waits))
+    return delayed.groupBy(*named(wait_seconds=f"CASE {cases} END")).agg(
+        *named(events="count(*)", clicks=f"count_if({IS_CLICK})"),
+        money_or_zero(f"sum(cost_per_click) FILTER (WHERE {IS_CLICK})").alias("cost"),
+    )
+
+
+def lateness_by_wait(messages: DataFrame, waits: Sequence[int] = WAITS) -> DataFrame:
+    """How many events, and how much cost, each longer wait for late events would take in."""
+    events = parse_events(messages, ["event_time", "event_type", "cost_per_click"]).where(HAS_TIME)
+    return _by_wait(events.withColumn("delay", _seconds_since("event_time")), waits)
+
+
+def resends_by_wait(messages: DataFrame, waits: Sequence[int] = WAITS) -> DataFrame:
+    """How many repeats, and how much cost, each longer memory for event ids would catch."""
+    columns = ["event_id", "event_type", "cost_per_click"]
+    identified = parse_events(messages, columns).where("event_id IS NOT NULL")
+    events = checkpointed(identified.select(*ARRIVAL_COLUMNS, *columns))
+    arrival = f"struct({', '.join(ARRIVAL_COLUMNS)})"
+    repeated = events.groupBy("event_id").agg(*named(first=f"min({arrival})", copies="count(*)"))
+    with_first = join_lookup(events, checkpointed(repeated.where("copies > 1")), ["event_id"])
+    resends = with_first.where(f"{arrival} > first")
+    return _by_wait(resends.withColumn("delay", _seconds_since("first.broker_time")), waits)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.functions.expressions import named
 from clickledger.jobs.ingest import csv_to_ad_totals, load_csv, publish_csv
-from clickledger.operators.csv_events import file_report
+from clickledger.operators.csv_events import file_report, repeated_files
 from clickledger.operators.messages import parse_events
 from clickledger.operators.pricing import price_clicks
 from clickledger.plans.shared_sql import CSV_LINES, event_measures
@@ -38,6 +38,22 @@ VALIDATE_CSV_FILES_SQL = f"""
 """
 
 
+def duplicate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that were delivered again under a new id, and would be counted twice."""
+    return repeated_files(read_table(spark, data_dir, "event_csv_lines"))
+
+
+DUPLICATE_CSV_FILES_SQL = """
+    WITH files AS (
+        SELECT file_id, list((line_no, line_text) ORDER BY line_no) AS content
+        FROM event_csv_lines GROUP BY file_id
+    )
+    SELECT file_id, min(file_id) OVER (PARTITION BY content) AS first_file_id,
+        len(content) AS line_count
+    FROM files WHERE line_count > 1 QUALIFY file_id > first_file_id
+"""
+
+
 def load_event_csv(spark: SparkSession, data_dir: str, at: datetime = INGESTION_TIME) -> DataFrame:
     """The typed event table that the files load into. Bad lines go to a quarantine."""
     lines = read_table(spark, data_dir, "event_csv_lines")

@@ -14,7 +14,9 @@ from clickledger.sources.tables import read_table
 PROCESSING_TIME = datetime(2024, 3, 4, 2, 0, 0, 500_000, UTC)
 
 
-def campaign_metrics(spark: SparkSession, data_dir: str, at: datetime = PROCESSING_TIME) -> DataFrame:
+def campaign_metrics(
+    spark: SparkSession, data_dir: str, at: datetime = PROCESSING_TIME
+) -> DataFrame:
     """Each campaign's metrics over the event archive, taken as one batch processed ``at``."""
     return batch_metrics(read_table(spark, data_dir, "ad_events"), CAMPAIGN, at)
 

@@ -45,7 +45,8 @@ def delta_measures(level: str) -> str:
 
 def _number(text: str, scale: int) -> str:
     pattern = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
-    return f"if(regexp_full_match({text}, '{pattern}'), TRY_CAST({text} AS DECIMAL(18, {scale})), NULL)"
+    number = f"TRY_CAST({text} AS DECIMAL(18, {scale}))"
+    return f"if(regexp_full_match({text}, '{pattern}'), {number}, NULL)"
 
 
 # Defines ``parsed``: every message with its JSON ``body`` and event columns.

@@ -1,5 +1,6 @@
 """The per-batch metrics job run over the stored messages, and drills of its recovery."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.errors import StreamingQueryException
@@ -84,9 +85,15 @@ STREAM_BATCH_DELTAS_SQL = f"""
 
 
 def stream_restart_resume(
-    spark: SparkSession, data_dir: str, stop_at: datetime = datetime(2024, 3, 4, tzinfo=UTC)
+    spark: SparkSession,
+    data_dir: str,
+    stop_at: datetime = datetime(2024, 3, 4, tzinfo=UTC),
+    max_batch_files: int | None = None,
 ) -> DataFrame:
-    """Stop the stream at ``stop_at``, let the rest arrive, restart, and total what each run stored."""
+    """Stop the stream at ``stop_at``, let the rest arrive, restart, and total each run's deltas.
+
+    A third run finds no new messages, and so must store nothing.
+    """
     folder = new_folder(spark, "restart-drill")
     deltas = BatchTable(spark, f"{folder}/deltas", f"run_no int, {CAMPAIGN.delta_schema}")
     run = Run.catch_up(f"{folder}/progress")
@@ -96,10 +103,12 @@ def stream_restart_resume(
 
     arrives_for = F.when(F.col("broker_time") < F.lit(stop_at), 1).otherwise(2)
     replay = Replay(message_topic(spark, data_dir).read(), folder, arrives_for)
-    for run_no in (1, 2):
+    topic = replace(replay.topic, max_batch_files=max_batch_files)
+    for run_no in (1, 2, 3):
         replay.release(run_no)
-        wait_for(start_delta_stream(replay.topic.stream(), sink_of(run_no), run, [CAMPAIGN]))
-    return stored_totals(deltas.read(), CAMPAIGN, "run_no").selectExpr("run_no", "* EXCEPT (run_no)")
+        wait_for(start_delta_stream(topic.stream(), sink_of(run_no), run, [CAMPAIGN]))
+    totals = stored_totals(deltas.read(), CAMPAIGN, "run_no")
+    return totals.selectExpr("run_no", "* EXCEPT (run_no)")
 
 
 STREAM_RESTART_RESUME_SQL = f"""

@@ -25,7 +25,7 @@ PARSE_MESSAGES_SQL = f"""
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the messages into an event table and a quarantine, and tell why each is in the latter."""
+    """Sort the messages into an event table and a quarantine, and give the latter with reasons."""
     messages = message_topic(spark, data_dir).read()
     quarantine = screen_messages(messages, new_folder(spark, "screened-messages")).rejected()
     return quarantine.select("partition_id", "msg_offset", "reason")

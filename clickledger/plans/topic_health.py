@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.operators import topic_health
-from clickledger.plans.shared_sql import CLICKS, PARSED, utc
+from clickledger.plans.shared_sql import CLICKS, PARSED, cents, utc
 from clickledger.schemas import MESSAGE_FIELDS
 from clickledger.sources.tables import message_topic, read_table
 
@@ -106,3 +106,44 @@ ARRIVAL_VS_EVENT_TIME_SQL = f"""
 def approx_arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late events reach each partition, as a guide to how long windows should wait."""
     return topic_health.delay_quantiles(message_topic(spark, data_dir).read())
+
+
+_BY_WAIT = f"""
+    SELECT list_min([wait FOR wait IN {list(topic_health.WAITS)} IF delay <= wait])::BIGINT
+            AS wait_seconds,
+        count(*) AS events, {CLICKS} AS clicks,
+        {cents("sum(cost_per_click) FILTER (event_type = 'click')")} AS cost
+    FROM delayed GROUP BY 1
+"""
+
+
+def late_cost_by_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events and spend that windows gain by waiting 10 seconds, a minute, and so on."""
+    return topic_health.lateness_by_wait(message_topic(spark, data_dir).read())
+
+
+LATE_COST_BY_WAIT_SQL = f"""
+    WITH {PARSED},
+    delayed AS (
+        SELECT *, (epoch_us(arrived) - epoch_us(event_time)) / 1000000 AS delay
+        FROM parsed WHERE event_time IS NOT NULL
+    )
+    {_BY_WAIT}
+"""
+
+
+def resend_cost_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repeats and spend that a stream removes by remembering ids 10 seconds, and so on."""
+    return topic_health.resends_by_wait(message_topic(spark, data_dir).read())
+
+
+RESEND_COST_BY_DELAY_SQL = f"""
+    WITH {PARSED},
+    delayed AS (
+        SELECT *, (epoch_us(arrived) - epoch_us(first(arrived) OVER copies)) / 1000000 AS delay
+        FROM parsed WHERE event_id IS NOT NULL
+        WINDOW copies AS (PARTITION BY event_id ORDER BY arrived, partition_id, msg_offset)
+        QUALIFY row_number() OVER copies > 1
+    )
+    {_BY_WAIT}
+"""

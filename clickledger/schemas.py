@@ -97,4 +97,4 @@ def conform(rows: DataFrame, schema: str) -> DataFrame:
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame of the given layout."""
     row = F.lit(None).cast(StructType.fromDDL(schema))
-    return spark.range(0).select(row.alias("row")).select("row.*")
+    return spark.range(0).select(row.alias("row")).select("row.*").limit(0)

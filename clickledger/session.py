@@ -5,11 +5,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Results depend on none of these; they make jobs faster and their output easier to read.
+# Results depend on none of these; they make jobs faster, tidier and easier to follow.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -25,6 +26,10 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether tasks run inside the application's own JVM."""
     master = spark.sparkContext.master

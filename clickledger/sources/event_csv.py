@@ -41,7 +41,8 @@ def read_text(
     spark: SparkSession, path: str, streaming: bool = False, line_end: str | None = None
 ) -> DataFrame:
     """The lines of all files below the path, each with its file and the start of its split."""
-    reader = spark.readStream if streaming else spark.read
+    # By default a stream would skip a file that is moved in a week after it was written.
+    reader = spark.readStream.option("maxFileAge", "36500d") if streaming else spark.read
     text = reader.schema("line_text string").text(path, lineSep=line_end, recursiveFileLookup=True)
     return text.selectExpr(
         "_metadata.file_path AS file_id", "_metadata.file_block_start AS split_start", "line_text"

@@ -11,8 +11,9 @@ from clickledger.schemas import (
     MESSAGE_SCHEMA,
     RATE_CARD_SCHEMA,
 )
+from clickledger.sources.parquet import stream_parquet
 from clickledger.sources.site_log import SITE_LOG_SCHEMA
-from clickledger.sources.topics import FolderTopic, stream_parquet
+from clickledger.sources.topics import FolderTopic
 
 TABLE_SCHEMAS = {
     "ad_messages": MESSAGE_SCHEMA,

@@ -8,11 +8,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.files import Location
 from clickledger.schemas import MESSAGE_SCHEMA, conform, no_rows
+from clickledger.sources.parquet import stream_parquet
 
 # Offsets by partition.
 Offsets = Mapping[int, int]
@@ -34,17 +34,17 @@ class Topic(Protocol):
         """Send rows of ``msg_key`` and ``msg_value``; equal keys go to the same partition."""
 
 
-def _offset_of_partition(offsets: Offsets) -> Column:
-    by_partition = F.map_from_arrays(F.lit(list(offsets)), F.lit(list(offsets.values())))
-    return F.try_element_at(by_partition, "partition_id")
+def offsets_map(offsets: Offsets) -> str:
+    """The offsets as a map in SQL."""
+    entries = ", ".join(f"{partition:d}L, {offset:d}L" for partition, offset in offsets.items())
+    return f"map({entries})"
 
 
 def _between(messages: DataFrame, starting: Offsets | None, ending: Offsets | None) -> DataFrame:
-    offset = F.col("msg_offset")
-    if starting:
-        messages = messages.where(F.nvl(offset >= _offset_of_partition(starting), F.lit(True)))
-    if ending:
-        messages = messages.where(F.nvl(offset < _offset_of_partition(ending), F.lit(True)))
+    for comparison, offsets in ((">=", starting), ("<", ending)):
+        if offsets:
+            bound = f"try_element_at({offsets_map(offsets)}, partition_id)"
+            messages = messages.where(f"(msg_offset {comparison} {bound}) IS NOT FALSE")
     return messages
 
 
@@ -88,7 +88,8 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
     def _offsets_json(self, offsets: Offsets, otherwise: int) -> str:
-        return json.dumps({self.name: {**dict.fromkeys(range(self.partitions), otherwise), **offsets}})
+        unnamed = dict.fromkeys(range(self.partitions), otherwise)
+        return json.dumps({self.name: {**unnamed, **offsets}})
 
     @staticmethod
     def _as_messages(records: DataFrame) -> DataFrame:
@@ -150,25 +151,3 @@ class FolderTopic:
         if self.spread_over is None:
             return messages
         return messages.repartition(self.spread_over, "msg_offset")
-
-
-def stream_parquet(
-    spark: SparkSession,
-    path: str,
-    schema: str,
-    max_batch_files: int | None = None,
-    max_batch_bytes: int | None = None,
-) -> DataFrame:
-    """A Parquet file, or all files that appear anywhere below a folder, as a stream."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if max_batch_files:
-        reader = reader.option("maxFilesPerTrigger", max_batch_files)
-    if max_batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    location = Location(spark, path)
-    if location.is_file():
-        # The file source takes a folder or a pattern, but not a plain file name.
-        return reader.parquet(f"{path[:-1]}[{path[-1]}]")
-    if not location.exists():
-        location.make_folder()
-    return reader.parquet(path)

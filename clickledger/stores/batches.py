@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.files import Location
 from clickledger.schemas import conform, no_rows
-from clickledger.sources.topics import stream_parquet
+from clickledger.sources.parquet import stream_parquet
 
 BATCH_SCHEMA = "run_id string, batch_id bigint"
 

@@ -1,19 +1,30 @@
 """Metric tables in Cassandra. The session needs the Spark Cassandra connector."""
 
 from collections.abc import Mapping
-from datetime import datetime
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.schemas import Level
 from clickledger.stores.batches import Batch
-from clickledger.stores.metric_store import TABLE_NAMES, MetricStore, write_or_divert
-from clickledger.stores.versioned import VersionedTable, by_date
+from clickledger.stores.metric_store import TABLE_NAMES, KeyedDeltaTable, MetricStore
+from clickledger.stores.versioned import by_date
 
 CONNECTOR = "org.apache.spark.sql.cassandra"
 
-# Cassandra refuses null and empty partition keys, and keys over 64 KB.
-_LONGEST_ID = 32_000
+
+@dataclass(frozen=True)
+class _CassandraTable:
+    spark: SparkSession
+    level: Level
+    options: Mapping[str, str] = field(repr=False)
+
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        rows.write.save(format=CONNECTOR, mode="append", **self.options)
+
+    def read(self) -> DataFrame:
+        stored = self.spark.read.load(format=CONNECTOR, **self.options)
+        return stored.select(*self.level.delta_columns)
 
 
 class CassandraMetricStore(MetricStore):
@@ -23,6 +34,11 @@ class CassandraMetricStore(MetricStore):
     connector as they are, for example ``spark.cassandra.connection.host``.
     """
 
+    keyed = True
+
+    # Cassandra refuses null and empty partition keys, and keys over 64 KB.
+    _storable_id = "octet_length({0}) BETWEEN 1 AND 32000"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -33,14 +49,10 @@ class CassandraMetricStore(MetricStore):
     ):
         self._spark = spark
         self._keyspace = keyspace
+        self._rejects_folder = rejects_folder
         self._names = names
-        self._options = dict(options or {})
-        self._rejects = {
-            level: VersionedTable(
-                spark, f"{rejects_folder}/{name}", level.delta_schema, by_date("batch_time")
-            )
-            for level, name in names.items()
-        }
+        self._options = options or {}
+        super().__init__(names)
 
     def create_statement(self, level: Level) -> str:
         """CQL for a table with one partition per campaign or ad, newest batch first."""
@@ -51,20 +63,9 @@ class CassandraMetricStore(MetricStore):
             "WITH CLUSTERING ORDER BY (batch_time DESC)"
         )
 
-    def write(self, level: Level, deltas: DataFrame, batch: Batch) -> None:
-        write_or_divert(
-            deltas,
-            " AND ".join(f"octet_length({name}) BETWEEN 1 AND {_LONGEST_ID}" for name in level.ids),
-            write=lambda rows: rows.write.save(format=CONNECTOR, mode="append", **self._table(level)),
-            divert=lambda rows: self._rejects[level].upsert(rows, [*level.ids, "batch_time"]),
-        )
-
-    def rejects(self, level: Level) -> DataFrame:
-        return self._rejects[level].read()
-
-    def _scan(self, level: Level, start: datetime | None, end: datetime | None) -> DataFrame:
-        stored = self._spark.read.load(format=CONNECTOR, **self._table(level))
-        return stored.select(*level.delta_columns)
+    def _open(self, level: Level, name: str) -> _CassandraTable:
+        options = {**self._options, "keyspace": self._keyspace, "table": name}
+        return _CassandraTable(self._spark, level, options)
 
-    def _table(self, level: Level) -> dict[str, str]:
-        return {**self._options, "keyspace": self._keyspace, "table": self._names[level]}
+    def _open_rejects(self, level: Level, name: str) -> KeyedDeltaTable:
+        return KeyedDeltaTable(self._spark, f"{self._rejects_folder}/{name}", level, by_date)

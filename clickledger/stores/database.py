@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from clickledger.files import Location
 from clickledger.session import is_single_process
 
-# Prefix of the standard SQL states that say a statement names something unknown.
-_UNKNOWN_NAME = "42"
+# SQL states, those of PostgreSQL first and then those of Derby.
+_NO_SUCH_TABLE = frozenset({"42P01", "3F000", "42X05", "42Y07"})
+_ALREADY_EXISTS = frozenset({"42P07", "X0Y32"})
+
+_JDBC_REGISTRY = "org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry"
 
 
 @dataclass(frozen=True)
@@ -55,18 +58,26 @@ class Database:
         with self._statement(sql, parameters) as statement:
             statement.execute()
 
-    def first_row(self, sql: str, *parameters: str | int) -> list[str | None]:
-        """The first row of a query as text, or an empty list if it has no rows."""
+    def scalar(self, sql: str, *parameters: str | int) -> str | None:
+        """The first value that a query gives, as text."""
         with self._statement(sql, parameters) as statement:
             result = statement.executeQuery()
-            width = result.getMetaData().getColumnCount() if result.next() else 0
-            return [result.getString(column + 1) for column in range(width)]
+            return result.getString(1) if result.next() else None
 
     def has_table(self, table: str) -> bool:
+        return self._attempt(f"SELECT 1 FROM {table} WHERE 1 = 0", _NO_SUCH_TABLE)
+
+    def ensure_index(self, table: str, column: str) -> None:
+        index = f"{table.rpartition('.')[2]}_by_{column}"
+        self._attempt(f'CREATE INDEX {index} ON {table} ("{column}")', _ALREADY_EXISTS)
+
+    def _attempt(self, sql: str, tolerated_states: frozenset[str]) -> bool:
+        """Whether the statement succeeds. Failures of any other kind are raised."""
         try:
-            self.first_row(f"SELECT 1 FROM {table} WHERE 1 = 0")
+            self.execute(sql)
         except Py4JJavaError as error:
-            if (error.java_exception.getSQLState() or "").startswith(_UNKNOWN_NAME):
+            cause = error.java_exception
+            if "getSQLState" in dir(cause) and cause.getSQLState() in tolerated_states:
                 return False
             raise
         return True
@@ -83,8 +94,7 @@ class Database:
         jvm = self.spark._jvm
         if "driver" in self.properties:
             # Java's own registry does not see jars that were added with --jars or --packages.
-            registry = getattr(jvm, "org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry")
-            registry.register(self.properties["driver"])
+            getattr(jvm, _JDBC_REGISTRY).register(self.properties["driver"])
         properties = getattr(jvm, "java.util.Properties")()
         properties.putAll(dict(self.properties))
         return getattr(jvm, "java.sql.DriverManager").getConnection(self.url, properties)

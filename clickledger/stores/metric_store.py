@@ -2,7 +2,8 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,39 +16,38 @@ from clickledger.workspace import cached
 TABLE_NAMES: Mapping[Level, str] = {CAMPAIGN: "campaign_metrics", AD: "ad_metrics"}
 
 
-def has_all_ids(level: Level) -> str:
-    return " AND ".join(f"{name} IS NOT NULL" for name in level.ids)
-
+class DeltaTable(Protocol):
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        """Store one batch. Storing it again leaves the same rows."""
 
-def write_or_divert(
-    rows: DataFrame,
-    fits: str,
-    write: Callable[[DataFrame], None],
-    divert: Callable[[DataFrame], None],
-) -> None:
-    """Write the rows that fit a condition and divert the rest, skipping a side without rows."""
-    with cached(rows):
-        total, fitting = rows.selectExpr("count(*)", f"count_if({fits})").first()
-        if fitting:
-            write(rows.where(fits))
-        if fitting < total:
-            divert(rows.where(f"({fits}) IS NOT TRUE"))
+    def read(self) -> DataFrame:
+        """All stored rows."""
 
 
 class MetricStore(ABC):
-    """A table of deltas per level, with a rejects table for rows that it cannot hold."""
+    """A table of deltas per level, and beside it ``<table>_rejects`` for rows it cannot hold."""
 
-    @abstractmethod
-    def write(self, level: Level, deltas: DataFrame, batch: Batch) -> None:
-        """Store one batch. Storing it again leaves the same rows."""
+    # Whether a write replaces the row of equal ids and time, instead of adding one.
+    keyed = False
 
-    @abstractmethod
-    def rejects(self, level: Level) -> DataFrame:
-        """The deltas that were diverted, such as those with a null id."""
+    # The condition under which an id, put in for the braces, can be stored.
+    _storable_id = "{0} IS NOT NULL"
 
-    @abstractmethod
-    def _scan(self, level: Level, start: datetime | None, end: datetime | None) -> DataFrame:
-        """The stored deltas. The times say which will be wanted; they need not be applied."""
+    def __init__(self, names: Mapping[Level, str]):
+        self._tables = {level: self._open(level, name) for level, name in names.items()}
+        self._rejects = {
+            level: self._open_rejects(level, f"{name}_rejects") for level, name in names.items()
+        }
+
+    def write(self, level: Level, deltas: DataFrame, batch: Batch) -> None:
+        """Store one batch, touching no table that gets no rows. Storing it again is harmless."""
+        storable = " AND ".join(map(self._storable_id.format, level.ids))
+        with cached(deltas):
+            total, stored = deltas.selectExpr("count(*)", f"count_if({storable})").first()
+            if stored:
+                self._tables[level].write(deltas.where(storable), batch)
+            if stored < total:
+                self._rejects[level].write(deltas.where(f"({storable}) IS NOT TRUE"), batch)
 
     def read(
         self,
@@ -70,40 +70,52 @@ class MetricStore(ABC):
                 deltas = deltas.where(F.col(name).isin(*ids) & exactly)
         return deltas
 
+    def rejects(self, level: Level) -> DataFrame:
+        return self._rejects[level].read()
+
     def read_with_rejects(self, level: Level) -> DataFrame:
         return self.read(level).unionByName(self.rejects(level))
 
+    @abstractmethod
+    def _open(self, level: Level, name: str) -> DeltaTable:
+        """The store's table of that name."""
 
-class ParquetMetricStore(MetricStore):
-    """Appends each batch in a folder of its own."""
+    def _open_rejects(self, level: Level, name: str) -> DeltaTable:
+        return self._open(level, name)
 
-    def __init__(self, spark: SparkSession, folder: str, names: Mapping[Level, str] = TABLE_NAMES):
-        def tables(suffix: str) -> dict[Level, BatchTable]:
-            return {
-                level: BatchTable(spark, f"{folder}/{name}{suffix}", level.delta_schema)
-                for level, name in names.items()
-            }
+    def _scan(self, level: Level, start: datetime | None, end: datetime | None) -> DataFrame:
+        """At least the deltas in the time range."""
+        return self._tables[level].read()
 
-        self._tables, self._rejects = tables(""), tables("_rejects")
 
-    def write(self, level: Level, deltas: DataFrame, batch: Batch) -> None:
-        write_or_divert(
-            deltas,
-            has_all_ids(level),
-            write=lambda rows: self._tables[level].write(rows, batch),
-            divert=lambda rows: self._rejects[level].write(rows, batch),
-        )
+class ParquetMetricStore(MetricStore):
+    """Appends each batch in a folder of its own."""
 
-    def rejects(self, level: Level) -> DataFrame:
-        return self._rejects[level].read()
+    def __init__(self, spark: SparkSession, folder: str, names: Mapping[Level, str] = TABLE_NAMES):
+        self._spark = spark
+        self._folder = folder
+        super().__init__(names)
 
     def read_by_batch(self, level: Level) -> DataFrame:
         """All deltas, rejects included, with the ``run_id`` and ``batch_id`` that wrote them."""
         stored = self._tables[level].read(with_batch=True)
         return stored.union(self._rejects[level].read(with_batch=True))
 
-    def _scan(self, level: Level, start: datetime | None, end: datetime | None) -> DataFrame:
-        return self._tables[level].read()
+    def _open(self, level: Level, name: str) -> BatchTable:
+        return BatchTable(self._spark, f"{self._folder}/{name}", level.delta_schema)
+
+
+class KeyedDeltaTable(VersionedTable):
+    """Deltas in Parquet, keyed by their ids and ``batch_time``."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, level: Level, divide: Callable[[str], Division]
+    ):
+        super().__init__(spark, path, level.delta_schema, divide("batch_time"))
+        self._key = [*level.ids, "batch_time"]
+
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        self.upsert(rows, self._key)
 
 
 class KeyedMetricStore(MetricStore):
@@ -112,6 +124,8 @@ class KeyedMetricStore(MetricStore):
     A write rewrites the hours it touches, or whichever parts ``divide`` makes instead.
     """
 
+    keyed = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -119,27 +133,21 @@ class KeyedMetricStore(MetricStore):
         names: Mapping[Level, str] = TABLE_NAMES,
         divide: Callable[[str], Division] = by_hour,
     ):
-        division = divide("batch_time")
-
-        def tables(suffix: str) -> dict[Level, VersionedTable]:
-            return {
-                level: VersionedTable(spark, f"{folder}/{name}{suffix}", level.delta_schema, division)
-                for level, name in names.items()
-            }
+        self._spark = spark
+        self._folder = folder
+        self._divide = divide
+        super().__init__(names)
 
-        self._tables, self._rejects = tables(""), tables("_rejects")
-
-    def write(self, level: Level, deltas: DataFrame, batch: Batch) -> None:
-        key = [*level.ids, "batch_time"]
-        write_or_divert(
-            deltas,
-            has_all_ids(level),
-            write=lambda rows: self._tables[level].upsert(rows, key),
-            divert=lambda rows: self._rejects[level].upsert(rows, key),
-        )
-
-    def rejects(self, level: Level) -> DataFrame:
-        return self._rejects[level].read()
+    def _open(self, level: Level, name: str) -> KeyedDeltaTable:
+        return KeyedDeltaTable(self._spark, f"{self._folder}/{name}", level, self._divide)
 
     def _scan(self, level: Level, start: datetime | None, end: datetime | None) -> DataFrame:
-        return self._tables[level].read()
+        # A part's label is the beginning that its times share in ISO notation.
+        table = self._tables[level]
+        parts = table.parts()
+        if start is not None:
+            first = start.astimezone(UTC).isoformat()
+            parts = [part for part in parts if part >= first[: len(part)]]
+        if end is not None:
+            parts = [part for part in parts if part <= end.astimezone(UTC).isoformat()]
+        return table.read(parts)

@@ -22,7 +22,7 @@ class ScreenedTables:
     def write(
         cls, rows: DataFrame, path: str, accepted: tuple[str, ...], rejected: tuple[str, ...]
     ) -> "ScreenedTables":
-        """Write to a new folder: ``rejected`` columns if a row has a ``reason``, else ``accepted``."""
+        """Write the named columns of each side to a new folder. A ``reason`` rejects a row."""
 
         def stored(name: str) -> str:
             if_rejected = name if name in rejected else "NULL"
@@ -32,7 +32,7 @@ class ScreenedTables:
         outcome = "nvl2(reason, 'rejected', 'accepted') AS outcome"
         columns = map(stored, dict.fromkeys(accepted + rejected))
         rows.selectExpr(*columns, outcome).write.partitionBy("outcome").parquet(path)
-        layouts = (StructType([rows.schema[name] for name in side]) for side in (accepted, rejected))
+        layouts = (rows.select(*side).schema for side in (accepted, rejected))
         return cls(rows.sparkSession, path, *layouts)
 
     def accepted(self) -> DataFrame:

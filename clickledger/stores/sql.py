@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 from clickledger.schemas import Level, conform, no_rows
 from clickledger.stores.batches import Batch
 from clickledger.stores.database import Database
-from clickledger.stores.metric_store import TABLE_NAMES, MetricStore, write_or_divert
+from clickledger.stores.metric_store import TABLE_NAMES, MetricStore
 
 LONGEST_ID = 32_000
 _WRITE_ATTEMPTS = 3
 _TABLE_NAME = re.compile(r"([A-Za-z_]\w*\.)?[A-Za-z_]\w*")
-_OF_BATCH = '"run_id" = ? AND "batch_id" = ?'
-_INDEXES = {"by_batch": '"run_id", "batch_id"', "by_time": '"batch_time"'}
 
 
 class _SqlTable:
@@ -35,23 +33,18 @@ class _SqlTable:
         self._raw_ids = level.ids if raw_ids else ()
         doubles = (f"{level.name}_cost", f"{level.name}_ctr")
         self._spelt_out = () if database.holds_non_finite_numbers else doubles
-
-    def replace_batch(self, deltas: DataFrame, batch: Batch) -> None:
-        """Remove what earlier attempts left of the batch, append it, and check the count.
-
-        A task that commits and then loses its executor runs again and inserts its rows twice.
-        The count reveals that, and the batch is then written anew.
-        """
-        if not self._database.has_table(self._name):
-            self._create(batch)
-        rows, expected = self._encode(deltas, batch), deltas.count()
-        for _ in range(_WRITE_ATTEMPTS):
-            self._database.execute(f"DELETE FROM {self._name} WHERE {_OF_BATCH}", *batch)
-            self._database.append(self._name, rows)
-            count = f"SELECT count(*) FROM {self._name} WHERE {_OF_BATCH}"
-            if int(self._database.first_row(count, *batch)[0]) == expected:
-                return
-        raise RuntimeError(f"{self._name} does not hold the {expected} rows written for {batch}")
+        self._is_set_up = False
+
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        encoded = self._encode(rows, batch)
+        if not self._is_set_up:
+            self._create(encoded.limit(0))
+        self._replace_batch(encoded, batch)
+        if not self._is_set_up:
+            # Indexing after the first write makes the load of a long history much faster.
+            for column in ("batch_id", "batch_time"):
+                self._database.ensure_index(self._name, column)
+            self._is_set_up = True
 
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """All deltas, fetched by tasks that divide the given or the stored time range."""
@@ -70,17 +63,28 @@ class _SqlTable:
         return self._decode(self._database.read(self._name, fetchsize="10000", **ranges))
 
     def _time_bound(self, aggregate: str) -> str | None:
-        return self._database.first_row(f'SELECT {aggregate}("batch_time") FROM {self._name}')[0]
+        return self._database.scalar(f'SELECT {aggregate}("batch_time") FROM {self._name}')
 
-    def _create(self, batch: Batch) -> None:
-        # Left to itself, Spark gives text a type that some databases cannot compare or index.
+    def _create(self, layout: DataFrame) -> None:
+        # Left to itself, Spark gives text a type that some databases cannot compare.
         text_ids = [name for name in self._level.ids if name not in self._raw_ids]
         types = ["run_id VARCHAR(64)", *(f"{name} VARCHAR({LONGEST_ID})" for name in text_ids)]
-        layout = self._encode(no_rows(self._database.spark, self._level.delta_schema), batch)
         self._database.append(self._name, layout, createTableColumnTypes=", ".join(types))
-        for suffix, columns in _INDEXES.items():
-            index = f"{self._name.split('.')[-1]}_{suffix}"
-            self._database.execute(f"CREATE INDEX {index} ON {self._name} ({columns})")
+
+    def _replace_batch(self, rows: DataFrame, batch: Batch) -> None:
+        """Remove what earlier attempts left of the batch, append it, and check the count.
+
+        A task that commits and then loses its executor runs again and inserts its rows twice.
+        The count reveals that, and the batch is then written anew.
+        """
+        of_batch = f'FROM {self._name} WHERE "run_id" = ? AND "batch_id" = ?'
+        expected = rows.count()
+        for _ in range(_WRITE_ATTEMPTS):
+            self._database.execute(f"DELETE {of_batch}", *batch)
+            self._database.append(self._name, rows)
+            if int(self._database.scalar(f"SELECT count(*) {of_batch}", *batch)) == expected:
+                return
+        raise RuntimeError(f"{self._name} does not hold the {expected} rows written for {batch}")
 
     def _encode(self, deltas: DataFrame, batch: Batch) -> DataFrame:
         columns = {name: F.expr(f"CAST({name} AS binary)") for name in self._raw_ids}
@@ -110,26 +114,17 @@ class SqlMetricStore(MetricStore):
     Rows with an id that is null, overlong or contains NUL go to ``<table>_rejects``.
     """
 
+    _storable_id = f"octet_length({{0}}) <= {LONGEST_ID} AND NOT contains({{0}}, chr(0))"
+
     def __init__(self, database: Database, names: Mapping[Level, str] = TABLE_NAMES):
-        self._tables = {level: _SqlTable(database, name, level) for level, name in names.items()}
-        self._rejects = {
-            level: _SqlTable(database, f"{name}_rejects", level, raw_ids=True)
-            for level, name in names.items()
-        }
-
-    def write(self, level: Level, deltas: DataFrame, batch: Batch) -> None:
-        write_or_divert(
-            deltas,
-            " AND ".join(
-                f"octet_length({name}) <= {LONGEST_ID} AND NOT contains({name}, chr(0))"
-                for name in level.ids
-            ),
-            write=lambda rows: self._tables[level].replace_batch(rows, batch),
-            divert=lambda rows: self._rejects[level].replace_batch(rows, batch),
-        )
+        self._database = database
+        super().__init__(names)
+
+    def _open(self, level: Level, name: str) -> _SqlTable:
+        return _SqlTable(self._database, name, level)
 
-    def rejects(self, level: Level) -> DataFrame:
-        return self._rejects[level].read()
+    def _open_rejects(self, level: Level, name: str) -> _SqlTable:
+        return _SqlTable(self._database, name, level, raw_ids=True)
 
     def _scan(self, level: Level, start: datetime | None, end: datetime | None) -> DataFrame:
         return self._tables[level].read(start, end)

@@ -76,16 +76,9 @@ class VersionedTable:
             listing["parts"].setdefault(part, []).append(folder)
         self._publish(listing)
 
-    def replace(self, rows: DataFrame, parts: Iterable[str] = (), batch: Batch | None = None) -> None:
+    def replace(self, rows: DataFrame, parts: Iterable[str] = ()) -> None:
         """Replace the parts that the rows fall into, and empty any others named in ``parts``."""
-        listing = self._listing()
-        emptied = [listing["parts"].pop(part) for part in parts if part in listing["parts"]]
-        written = self._write(rows)
-        listing["parts"].update({part: [folder] for part, folder in written.items()})
-        if batch:
-            listing["batches"][batch.run_id] = batch.batch_id
-        if written or emptied:
-            self._publish(listing)
+        self._replace(self._listing(), rows, parts)
 
     def merge(
         self,
@@ -98,16 +91,18 @@ class VersionedTable:
         A ``batch`` is recorded with the change itself and is skipped if it comes again.
         """
         listing = self._listing()
-        if batch and batch.batch_id <= listing["batches"].get(batch.run_id, -1):
-            return
+        if batch:
+            if batch.batch_id <= listing["batches"].get(batch.run_id, -1):
+                return
+            listing["batches"][batch.run_id] = batch.batch_id
         rows = conform(rows, self.schema)
         if not listing["parts"]:
-            self.replace(combine(self.read(), rows), batch=batch)
+            self._replace(listing, combine(self.read(), rows), ())
             return
         with cached(rows):
             touched = [part for (part,) in rows.select(self._division.label).distinct().collect()]
             if touched:
-                self.replace(combine(self.read(touched), rows), touched, batch)
+                self._replace(listing, combine(self.read(touched), rows), touched)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows with distinct keys, replacing stored rows of equal key; null equals null."""
@@ -125,6 +120,13 @@ class VersionedTable:
         folders = [f"{write}/{part}" for write in writes for part in (self._root / write).names()]
         return [f"{self._root.path}/{folder}" for folder in folders if folder not in current]
 
+    def _replace(self, listing: dict, rows: DataFrame, parts: Iterable[str]) -> None:
+        emptied = set(parts)
+        current = {part: kept for part, kept in listing["parts"].items() if part not in emptied}
+        current |= {part: [folder] for part, folder in self._write(rows).items()}
+        if current != listing["parts"]:
+            self._publish({**listing, "parts": current})
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write the rows to a new folder and tell where each part went."""
         name, label = self._division

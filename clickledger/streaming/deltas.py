@@ -67,7 +67,11 @@ def start_delta_stream(
         arrivals = named(messages="count(*)", first="min(arrival)", total="sum(arrival)")
         with cached(events.groupBy(*AD.ids, "batch_time").agg(*event_sums(), *arrivals)) as ads:
             ad_rows, *load = ads.selectExpr(
-                "count(*)", "sum(messages)", "sum(clicks)", "min(first)", "sum(total) / sum(messages)"
+                "count(*)",
+                "sum(messages)",
+                "sum(clicks)",
+                "min(first)",
+                "sum(total) / sum(messages)",
             ).first()
             if not ad_rows:
                 return
@@ -114,11 +118,10 @@ def start_slot_stream(
     if forget_after:
         events = events.withWatermark("broker_time", forget_after)
     # A stream that emits updates can aggregate only once, so both levels share one aggregation.
-    at_both_levels = events.selectExpr(
-        "* EXCEPT (ad_id)", f"stack(2, '{CAMPAIGN.name}', NULL, '{AD.name}', ad_id) AS (level, ad_id)"
-    )
+    both_levels = f"stack(2, '{CAMPAIGN.name}', NULL, '{AD.name}', ad_id) AS (level, ad_id)"
     sums = (
-        at_both_levels.groupBy("level", *AD.ids, F.window("broker_time", f"{slot_seconds} seconds"))
+        events.selectExpr("* EXCEPT (ad_id)", both_levels)
+        .groupBy("level", *AD.ids, F.window("broker_time", f"{slot_seconds} seconds"))
         .agg(*event_sums())
         .withColumn("batch_time", F.col("window.end"))
         .drop("window")

@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickledger.files import Location
-from clickledger.session import fallback_settings, is_single_process
+from clickledger.session import fallback_settings, is_single_machine, is_single_process
 from clickledger.stores.batches import Batch
 
 BATCH_SECONDS = 5
 _POLL_SECONDS = 0.2
 
+# A cluster that scales on demand may have few executors when a stream first starts.
+_LEAST_CLUSTER_PARTITIONS = 200
+
 # State that may outgrow an executor's heap belongs on its disk.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,6 +27,15 @@ _STATE_ON_DISK = {
 }
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Defaults for a stream's state, whose partitions are fixed at the first start for good."""
+    partitions = spark.sparkContext.defaultParallelism
+    if not is_single_machine(spark):
+        partitions = max(partitions, _LEAST_CLUSTER_PARTITIONS)
+    on_disk = {} if is_single_process(spark) else _STATE_ON_DISK
+    return {"spark.sql.shuffle.partitions": str(partitions), **on_disk}
+
+
 class ForeignProgress(ValueError):
     """The progress folder belongs to another job."""
 
@@ -62,13 +74,7 @@ class Run:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.every} seconds")
-        # The number of state partitions is fixed at the first start and never adapted.
-        cores = spark.sparkContext.defaultParallelism
-        if is_single_process(spark):
-            settings = {"spark.sql.shuffle.partitions": str(cores)}
-        else:
-            settings = {"spark.sql.shuffle.partitions": str(max(cores, 200)), **_STATE_ON_DISK}
-        with fallback_settings(spark, settings):
+        with fallback_settings(spark, _state_settings(spark)):
             return writer.option("checkpointLocation", self.progress).start()
 
 

@@ -14,7 +14,7 @@ from clickledger.functions.measures import event_sums
 from clickledger.operators.messages import CAMPAIGN_METRIC_COLUMNS, parse_events
 from clickledger.operators.metrics import finish
 from clickledger.schemas import ARRIVAL_COLUMNS, CAMPAIGN, MEASURE_SCHEMA, Level
-from clickledger.sources.topics import stream_parquet
+from clickledger.sources.parquet import stream_parquet
 from clickledger.stores.batches import BatchTable
 from clickledger.streaming.dedupe import start_first_arrivals
 from clickledger.streaming.runs import Run, start_batches, wait_for
@@ -105,7 +105,9 @@ class WindowedMetrics:
         if report.latest is not None:
             self.mark_end(report.latest)
             self._catch_up(messages)
-        logger.info("Events by timing: %s", dict(report.events))
+        complete = report.events["timely"] == report.events.total()
+        level = logging.INFO if complete else logging.WARNING
+        logger.log(level, "Only timely events were counted: %s", dict(report.events))
         return report
 
     def _catch_up(self, messages: DataFrame) -> StreamingQuery:
