@@ -23,7 +23,7 @@ from clickledger.sources.topics import Topic
 from clickledger.stores.metric_store import TABLE_NAMES, MetricStore
 from clickledger.streaming.archive import start_archiving
 from clickledger.streaming.csv_folder import CsvFolderMetrics
-from clickledger.streaming.deltas import start_delta_stream, start_slot_stream
+from clickledger.streaming.deltas import start_metrics_job
 from clickledger.streaming.freshness import FreshnessLog
 from clickledger.streaming.runs import BATCH_SECONDS, Run, wait_for
 
@@ -127,12 +127,9 @@ def _deliver(result: DataFrame, args: Arguments) -> None:
 
 def _stream_metrics(spark: SparkSession, args: Arguments) -> None:
     """Stream the topic into the campaign and ad tables of a store."""
-    messages, store, run = _topic(spark, args).stream(), _store(spark, args), _run(args)
-    if store.keyed:
-        wait_for(start_slot_stream(messages, store.write, run, args.every, args.forget_after))
-    else:
-        record = FreshnessLog(spark, args.freshness).record if args.freshness else None
-        wait_for(start_delta_stream(messages, store.write, run, on_stored=record))
+    topic, store = _topic(spark, args), _store(spark, args)
+    record = FreshnessLog(spark, args.freshness).record if args.freshness else None
+    wait_for(start_metrics_job(topic, store, _run(args), args.forget_after, record))
 
 
 def _archive_topic(spark: SparkSession, args: Arguments) -> None:

@@ -8,6 +8,9 @@ from clickledger.schemas import PRICE_TYPE
 # A decimal number with optional sign and exponent, and nothing around it.
 DECIMAL_NUMBER = r"\A[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 
+# The usual case: few digits and no exponent.
+SHORT_NUMBER = r"\A[0-9.]{1,20}+\z"
+
 # Epoch seconds at the start of the year 10000. Times sent in milliseconds lie beyond it.
 END_OF_TIME = 253_402_300_800
 
@@ -18,12 +21,15 @@ EXACT_SECONDS_TYPE = "decimal(18,6)"
 def decimal_number(text: str, decimal_type: str) -> Column:
     """The number rounded to the type's scale; null if it is none or is too large.
 
-    Vanishing numbers skip the cast, which would spend minutes expanding ``1e-400000000``.
+    Extreme numbers never reach the cast, which would spend minutes expanding ``1e-400000000``
+    and fail, ``try_cast`` or not, on ``1e2147483647``.
     """
     return F.expr(f"""
-        CASE WHEN {text} RLIKE r'{DECIMAL_NUMBER}' THEN try_cast(
-            if(abs(try_cast({text} AS double)) < 1e-20, '0', {text}) AS {decimal_type}
-        ) END
+        CASE WHEN {text} RLIKE r'{SHORT_NUMBER}' THEN try_cast({text} AS {decimal_type})
+             WHEN {text} NOT RLIKE r'{DECIMAL_NUMBER}' THEN NULL
+             WHEN abs(try_cast({text} AS double)) < 1e-20 THEN CAST(0 AS {decimal_type})
+             WHEN abs(try_cast({text} AS double)) < 1e20 THEN try_cast({text} AS {decimal_type})
+        END
     """)
 
 

@@ -17,6 +17,7 @@ from clickledger.stores.batches import Batch
 from clickledger.stores.metric_store import MetricStore
 from clickledger.stores.screened import ScreenedTables
 from clickledger.stores.versioned import Division, VersionedTable, by_date
+from clickledger.workspace import cached
 
 logger = logging.getLogger(__name__)
 
@@ -111,4 +112,5 @@ def repair_campaign_deltas(
 
 def copy_to_keyed_store(deltas: DataFrame, level: Level, store: MetricStore) -> None:
     """Upsert an appended history. Of rows that share a key, the fullest is the one that stays."""
-    store.write(level, one_row_per_batch(deltas, level), Batch.single())
+    with cached(one_row_per_batch(deltas, level)) as fullest:
+        store.write(level, fullest, Batch.single())

@@ -11,7 +11,7 @@ from clickledger.schemas import AD, ARRIVAL_COLUMNS, EVENT_COLUMNS
 from clickledger.sources.topics import Topic
 from clickledger.stores.metric_store import MetricStore
 from clickledger.stores.screened import ScreenedTables
-from clickledger.streaming.deltas import start_delta_stream
+from clickledger.streaming.deltas import start_metrics_job
 from clickledger.streaming.runs import Run, wait_for
 
 
@@ -50,5 +50,5 @@ def csv_to_ad_totals(
 ) -> DataFrame:
     """Publish the lines, stream the topic into the store, and total the stored ad table."""
     publish_csv(lines, topic, rejects_path)
-    wait_for(start_delta_stream(topic.stream(), store.write, Run.catch_up(progress)))
+    wait_for(start_metrics_job(topic, store, Run.catch_up(progress)))
     return stored_totals(store.read_with_rejects(AD), AD)

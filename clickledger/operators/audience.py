@@ -98,13 +98,12 @@ def _shared_users(audiences: DataFrame) -> DataFrame:
             by_user = pa.LargeListArray.from_arrays(np.r_[0, sizes.cumsum()], codes)
             users = np.repeat(np.arange(len(sizes)), sizes)[codes.argsort(kind="stable")]
             by_campaign = np.split(users, np.bincount(codes).cumsum()[:-1])
-            counts = [by_user.take(members).flatten().value_counts() for members in by_campaign]
-            firsts = np.repeat(np.arange(len(counts)), [len(row) for row in counts])
-            seconds, shared = pa.concat_arrays(counts).flatten()
-            yield pa.record_batch(
-                [names.take(firsts), names.take(seconds), shared],
-                names=["campaign_a", "campaign_b", "users"],
-            )
+            for name, members in zip(names, by_campaign):
+                others, shared = by_user.take(members).flatten().value_counts().flatten()
+                yield pa.record_batch(
+                    [pa.repeat(name, len(others)), names.take(others), shared],
+                    names=["campaign_a", "campaign_b", "users"],
+                )
 
     return (
         audiences.mapInArrow(multiply, "campaign_a string, campaign_b string, users bigint")

@@ -71,7 +71,7 @@ LOAD_EVENT_CSV_SQL = f"""
 def publish_csv_events(spark: SparkSession, data_dir: str, at: datetime = SEND_TIME) -> DataFrame:
     """Publish the files' lines as messages keyed by campaign, and decode what the topic holds."""
     folder = new_folder(spark, "published")
-    topic = FolderTopic(spark, f"{folder}/topic")
+    topic = FolderTopic(spark, f"{folder}/topic", spread=True)
     publish_csv(read_table(spark, data_dir, "event_csv_lines"), topic, f"{folder}/rejects", at)
     field_count = "size(json_object_keys(string(msg_value)))"
     return parse_events(topic.read(), exact_time=True).select(
@@ -110,7 +110,7 @@ CSV_TO_DASHBOARD_TOTALS_SQL = f"""
 def export_priced_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price archived clicks from the rate card, export all events as CSV and read them back."""
     folder = new_folder(spark, "exported-events")
-    events = read_table(spark, data_dir, "ad_events").select(*CSV_COLUMNS)
+    events = read_table(spark, data_dir, "ad_events", spread=True).select(*CSV_COLUMNS)
     write_events_csv(price_clicks(events, read_table(spark, data_dir, "rate_card")), folder)
     return read_events_csv(spark, folder)
 

@@ -42,7 +42,8 @@ AD_METRICS_SQL = f"""
 
 def site_log_campaign_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's metrics according to the web site's own event log."""
-    return event_totals(as_ad_events(read_table(spark, data_dir, "events")), CAMPAIGN)
+    site_log = read_table(spark, data_dir, "events", spread=True)
+    return event_totals(as_ad_events(site_log), CAMPAIGN)
 
 
 SITE_LOG_CAMPAIGN_METRICS_SQL = f"""

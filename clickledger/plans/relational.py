@@ -6,11 +6,10 @@ from functools import cache
 
 from pyspark.sql import SparkSession
 
-from clickledger.session import is_single_process
-from clickledger.stores.database import Database
+from clickledger.stores.database import Database, can_embed
 from clickledger.stores.metric_store import TABLE_NAMES, MetricStore, ParquetMetricStore
 from clickledger.stores.sql import SqlMetricStore
-from clickledger.workspace import new_folder
+from clickledger.workspace import new_folder, shared_folder
 
 logger = logging.getLogger(__name__)
 
@@ -32,7 +31,7 @@ def new_relational_store(spark: SparkSession) -> MetricStore:
     names = {level: f"{name}_{suffix}" for level, name in TABLE_NAMES.items()}
     if url := spark.conf.get(URL_SETTING, None):
         return SqlMetricStore(Database(spark, url), names)
-    if is_single_process(spark):
+    if can_embed(spark, shared_folder(spark)):
         return SqlMetricStore(_embedded_database(spark), names)
     logger.warning("%s is not set, so metric tables are kept in Parquet", URL_SETTING)
     return ParquetMetricStore(spark, new_folder(spark, "metrics"))

@@ -17,9 +17,14 @@ from clickledger.schemas import AD, CAMPAIGN, LEVELS, Level
 from clickledger.sources.tables import message_topic, read_table
 from clickledger.stores.batches import Batch, BatchTable
 from clickledger.stores.metric_store import KeyedMetricStore, ParquetMetricStore
-from clickledger.streaming.deltas import Sink, start_delta_stream, start_slot_stream
+from clickledger.streaming.deltas import (
+    Sink,
+    start_delta_stream,
+    start_metrics_job,
+    wait_until_stored,
+)
 from clickledger.streaming.replay import Replay
-from clickledger.streaming.runs import Run, wait_for, wait_until_read
+from clickledger.streaming.runs import Run, wait_for
 from clickledger.workspace import new_folder
 
 
@@ -27,9 +32,10 @@ def stream_metrics_to_sql_store(spark: SparkSession, data_dir: str) -> DataFrame
     """Stream the topic into two relational tables, a batch every five seconds, and total them."""
     store = new_relational_store(spark)
     run = Run(new_folder(spark, "progress"))
-    query = start_delta_stream(message_topic(spark, data_dir).stream(), store.write, run)
+    reports = []
+    query = start_metrics_job(message_topic(spark, data_dir), store, run, on_stored=reports.append)
     try:
-        wait_until_read(query, read_table(spark, data_dir, "ad_messages").count())
+        wait_until_stored(query, reports, read_table(spark, data_dir, "ad_messages").count())
     finally:
         query.stop()
     return stack_levels(*(stored_totals(store.read_with_rejects(level), level) for level in LEVELS))
@@ -48,7 +54,7 @@ def stream_metrics_to_keyed_store(spark: SparkSession, data_dir: str) -> DataFra
     folder = new_folder(spark, "keyed-metrics")
     store = KeyedMetricStore(spark, folder)
     run = Run.catch_up(f"{folder}/progress")
-    wait_for(start_slot_stream(message_topic(spark, data_dir).stream(), store.write, run))
+    wait_for(start_metrics_job(message_topic(spark, data_dir), store, run))
     return stack_levels(*map(store.read_with_rejects, LEVELS))
 
 

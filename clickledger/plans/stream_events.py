@@ -33,11 +33,11 @@ STREAM_ARCHIVE_EVENTS_SQL = f"""
 
 
 def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event of the topic once, however late it is repeated. The stream restarts halfway."""
+    """Each event of the topic once, however late it is repeated. The stream restarts on the way."""
     folder = new_folder(spark, "first-arrivals")
     kept = BatchTable(spark, f"{folder}/events", ARRIVED_EVENT_SCHEMA)
     run = Run.catch_up(f"{folder}/progress")
-    for messages in Replay.in_equal_spans(message_topic(spark, data_dir).read(), folder):
+    for messages in Replay.in_order(message_topic(spark, data_dir), folder):
         wait_for(start_first_arrivals(arrived_events(messages), kept, run))
     return kept.read().drop("broker_time")
 
@@ -53,16 +53,16 @@ STREAM_DEDUPE_EVENTS_SQL = f"""
 def stream_dedupe_within_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event id: its copies, and how many pass a stream with a ten-second memory.
 
-    The stream restarts halfway.
+    The stream restarts on the way.
     """
     folder = new_folder(spark, "retry-filter")
     passed = BatchTable(spark, f"{folder}/events", ARRIVED_EVENT_SCHEMA)
     run = Run.catch_up(f"{folder}/progress")
-    stored = message_topic(spark, data_dir).read()
-    for messages in Replay.in_equal_spans(stored, folder):
+    topic = message_topic(spark, data_dir)
+    for messages in Replay.in_order(topic, folder):
         wait_for(start_retry_filter(arrived_events(messages), passed, run, within=10))
     return (
-        parse_events(stored, ["event_id"])
+        parse_events(topic.read(), ["event_id"])
         .selectExpr("event_id", "false AS let_through")
         .union(passed.read().selectExpr("event_id", "true"))
         .groupBy("event_id")

@@ -15,12 +15,12 @@ from clickledger.workspace import new_folder
 def stream_windowed_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign metrics per closed five-second window, of events within ten seconds of arrival.
 
-    The stream restarts halfway, and logs how many events were too late, too early or untimed.
+    The stream restarts on the way, and logs how many events were too late, too early or untimed.
     """
     folder = new_folder(spark, "windows")
     run = Run.catch_up(f"{folder}/progress")
     job = WindowedMetrics(spark, f"{folder}/windows", run, seconds=5, tolerance=10)
-    job.run_to_end(Replay.in_equal_spans(message_topic(spark, data_dir).read(), folder))
+    job.run_to_end(Replay.in_order(message_topic(spark, data_dir), folder))
     return job.table.read()
 
 
@@ -37,14 +37,14 @@ STREAM_WINDOWED_METRICS_SQL = f"""
 def stream_deduped_windowed_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign metrics per closed minute, counting once each event within ten minutes of arrival.
 
-    The stream restarts halfway.
+    The stream restarts on the way.
     """
     folder = new_folder(spark, "deduped-minutes")
     run = Run.catch_up(f"{folder}/progress")
     job = WindowedMetrics(
         spark, f"{folder}/minutes", run, seconds=MINUTE, tolerance=10 * MINUTE, dedupe=True
     )
-    job.run_to_end(Replay.in_equal_spans(message_topic(spark, data_dir).read(), folder))
+    job.run_to_end(Replay.in_order(message_topic(spark, data_dir), folder))
     return job.table.read().drop("interactions", "ctr")
 
 

@@ -50,7 +50,7 @@ def consume_topic_from_offsets(
     spark: SparkSession, data_dir: str, group_id: str = "inspector", ending: Offsets | None = None
 ) -> DataFrame:
     """The messages that a group has not read, decoded. Its new positions go to their own table."""
-    topic = message_topic(spark, data_dir, for_parsing=False)
+    topic = message_topic(spark, data_dir, spread=False)
     consumer = Consumer(topic, group_id, new_folder(spark, "positions"))
     consumer.seek(read_table(spark, data_dir, "group_offsets"))
     with consumer.poll(ending) as messages:
@@ -86,8 +86,8 @@ MERGE_TOPIC_INTO_ARCHIVE_SQL = f"""
 
 def republish_archived_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish archived events under their own times, and decode what the topic holds."""
-    topic = FolderTopic(spark, new_folder(spark, "republished"))
-    topic.publish(encode_events(read_table(spark, data_dir, "ad_events")))
+    topic = FolderTopic(spark, new_folder(spark, "republished"), spread=True)
+    topic.publish(encode_events(read_table(spark, data_dir, "ad_events", spread=True)))
     return parse_events(topic.read(), exact_time=True).select(
         *named(msg_key="string(msg_key)", payload="string(msg_value)"), *EVENT_COLUMNS
     )

@@ -1,9 +1,20 @@
-"""Parquet files as a stream."""
+"""Reading Parquet files as a stream, and small ones with all cores."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.files import Location
 
+# Below this size per core, files have too few row groups to give every core something to read.
+_SMALL_BYTES_PER_CORE = 32 * 1024**2
+
+
+def spread_if_small(rows: DataFrame, path: str, *by: str) -> DataFrame:
+    """Shuffle rows read from a small path to all cores. A large one keeps them busy as it is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if Location(rows.sparkSession, path).size() >= cores * _SMALL_BYTES_PER_CORE:
+        return rows
+    return rows.repartition(cores, *by)
+
 
 def stream_parquet(
     spark: SparkSession,

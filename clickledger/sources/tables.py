@@ -11,7 +11,7 @@ from clickledger.schemas import (
     MESSAGE_SCHEMA,
     RATE_CARD_SCHEMA,
 )
-from clickledger.sources.parquet import stream_parquet
+from clickledger.sources.parquet import spread_if_small, stream_parquet
 from clickledger.sources.site_log import SITE_LOG_SCHEMA
 from clickledger.sources.topics import FolderTopic
 
@@ -26,46 +26,35 @@ TABLE_SCHEMAS = {
     "events": SITE_LOG_SCHEMA,
 }
 
-# Below this size per core, a table has too few row groups to give every core something to parse.
-_SMALL_BYTES_PER_CORE = 32 * 1024**2
-
 # A stream works off a stored table in batches of about this size per core.
 _BATCH_BYTES_PER_CORE = 2 * 1024**3
 
 
-def _table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+def _table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    path = f"{data_dir}/{name}.parquet"
+    if not Location(spark, path).exists():
+        raise FileNotFoundError(path)
+    return path
 
 
 def _batch_bytes(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(_table_path(data_dir, name))
-
-
-def _existing_table(spark: SparkSession, data_dir: str, name: str) -> Location:
-    table = Location(spark, _table_path(data_dir, name))
-    if not table.exists():
-        raise FileNotFoundError(table.path)
-    return table
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """The table in its declared layout. For costly work on each row, ``spread`` a small one."""
+    path = _table_path(spark, data_dir, name)
+    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    return spread_if_small(rows, path) if spread else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table's own files as a stream of bounded batches, in no particular order."""
-    path = _existing_table(spark, data_dir, name).path
+    path = _table_path(spark, data_dir, name)
     return stream_parquet(spark, path, TABLE_SCHEMAS[name], max_batch_bytes=_batch_bytes(spark))
 
 
-def message_topic(spark: SparkSession, data_dir: str, for_parsing: bool = True) -> FolderTopic:
-    """The ``ad_messages`` table as a topic. For parsing, a small one is spread over all cores."""
-    table = _existing_table(spark, data_dir, "ad_messages")
-    cores = spark.sparkContext.defaultParallelism
-    spread = for_parsing and table.size() < cores * _SMALL_BYTES_PER_CORE
-    return FolderTopic(
-        spark,
-        table.path,
-        max_batch_bytes=_batch_bytes(spark),
-        spread_over=cores if spread else None,
-    )
+def message_topic(spark: SparkSession, data_dir: str, spread: bool = True) -> FolderTopic:
+    """The ``ad_messages`` table as a topic. Parsing is costly, so a small one is ``spread``."""
+    path = _table_path(spark, data_dir, "ad_messages")
+    return FolderTopic(spark, path, max_batch_bytes=_batch_bytes(spark), spread=spread)

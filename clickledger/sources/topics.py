@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.files import Location
 from clickledger.schemas import MESSAGE_SCHEMA, conform, no_rows
-from clickledger.sources.parquet import stream_parquet
+from clickledger.sources.parquet import spread_if_small, stream_parquet
 
 # Offsets by partition.
 Offsets = Mapping[int, int]
@@ -107,7 +107,7 @@ class FolderTopic:
     """Messages in a Parquet file or folder, with one publisher at a time.
 
     Either of ``max_batch_files`` and ``max_batch_bytes`` caps the batches of a stream.
-    ``spread_over`` shuffles the messages to that many tasks, for files too few to parse quickly.
+    With ``spread``, a topic that is small when opened is shuffled so that all cores can parse it.
     """
 
     spark: SparkSession
@@ -115,7 +115,7 @@ class FolderTopic:
     partitions: int = 8
     max_batch_files: int | None = None
     max_batch_bytes: int | None = None
-    spread_over: int | None = None
+    spread: bool = False
 
     def read(self, starting: Offsets | None = None, ending: Offsets | None = None) -> DataFrame:
         if not Location(self.spark, self.path).exists():
@@ -148,6 +148,4 @@ class FolderTopic:
         )
 
     def _spread(self, messages: DataFrame) -> DataFrame:
-        if self.spread_over is None:
-            return messages
-        return messages.repartition(self.spread_over, "msg_offset")
+        return spread_if_small(messages, self.path, "msg_offset") if self.spread else messages

@@ -19,6 +19,11 @@ _ALREADY_EXISTS = frozenset({"42P07", "X0Y32"})
 _JDBC_REGISTRY = "org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry"
 
 
+def can_embed(spark: SparkSession, folder: str) -> bool:
+    """Whether all tasks could use a database that this process keeps in the folder."""
+    return is_single_process(spark) and urlparse(folder).scheme in ("", "file")
+
+
 @dataclass(frozen=True)
 class Database:
     """Executors move the rows. Only short statements run in the application's own process.
@@ -35,8 +40,8 @@ class Database:
     @classmethod
     def embedded(cls, spark: SparkSession, folder: str) -> "Database":
         """A Derby database in a local folder. It runs inside this process and opens no port."""
-        if not is_single_process(spark):
-            raise ValueError("Executors in other processes cannot reach an embedded database")
+        if not can_embed(spark, folder):
+            raise ValueError("An embedded database needs a local session and a local folder")
         Location(spark, folder).make_folder()
         path = urlparse(folder).path
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{path}/log")

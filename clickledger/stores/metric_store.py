@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from clickledger.schemas import AD, CAMPAIGN, Level
 from clickledger.stores.batches import Batch, BatchTable
 from clickledger.stores.versioned import Division, VersionedTable, by_hour
-from clickledger.workspace import cached
 
+# The names under which dashboards expect the two tables.
 TABLE_NAMES: Mapping[Level, str] = {CAMPAIGN: "campaign_metrics", AD: "ad_metrics"}
 
 
@@ -40,14 +40,12 @@ class MetricStore(ABC):
         }
 
     def write(self, level: Level, deltas: DataFrame, batch: Batch) -> None:
-        """Store one batch, touching no table that gets no rows. Storing it again is harmless."""
+        """Store one batch; storing it again is harmless. Cache deltas that are costly to make."""
         storable = " AND ".join(map(self._storable_id.format, level.ids))
-        with cached(deltas):
-            total, stored = deltas.selectExpr("count(*)", f"count_if({storable})").first()
-            if stored:
-                self._tables[level].write(deltas.where(storable), batch)
-            if stored < total:
-                self._rejects[level].write(deltas.where(f"({storable}) IS NOT TRUE"), batch)
+        self._tables[level].write(deltas.where(storable), batch)
+        rejected = deltas.where(f"({storable}) IS NOT TRUE")
+        if not rejected.isEmpty():
+            self._rejects[level].write(rejected, batch)
 
     def read(
         self,

@@ -7,7 +7,7 @@ listing of the current folders is published. Until then readers see the table as
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Container, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from clickledger.files import Location
 from clickledger.functions.times import utc_date, utc_hour
 from clickledger.schemas import conform, no_rows
+from clickledger.session import fallback_settings
 from clickledger.stores.batches import Batch
 from clickledger.workspace import cached
 
-_WHOLE_TABLE = "all"
+# Each part is a file of its own, so even tiny ones are worth sharing among tasks.
+_KEEP_CORES_BUSY = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 class Division(NamedTuple):
@@ -37,6 +39,15 @@ def by_hour(time: str) -> Division:
     return Division("hour", F.format_string("%sT%02d", by_date(time).label, utc_hour(time)))
 
 
+class _Listing(NamedTuple):
+    """One version of a table: each part's folders, and each run's last merged batch."""
+
+    version: int
+    division: str
+    parts: dict[str, list[str]]
+    batches: dict[str, int]
+
+
 class VersionedTable:
     """A table in which each change is all or nothing. It takes one writer at a time.
 
@@ -47,38 +58,35 @@ class VersionedTable:
     def __init__(
         self, spark: SparkSession, path: str, schema: str, division: Division | None = None
     ):
-        self.spark = spark
-        self.schema = schema
+        self._spark = spark
+        self._schema = schema
         self._root = Location(spark, path)
-        self._division = division or Division("part", F.lit(_WHOLE_TABLE))
         self._divided = division is not None
+        self._division = division or Division("part", F.lit("all"))
         versions = (self._root / "versions").names()
         self._version = int(versions[-1].removesuffix(".json")) if versions else 0
 
     def parts(self) -> list[str]:
-        return sorted(self._listing()["parts"])
+        return sorted(self._listing().parts)
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The table as it is now, or only the named parts. Later changes do not affect it."""
-        current = self._listing()["parts"]
+        current = self._listing().parts
         folders = [
             f"{self._root.path}/{folder}"
             for part in (current if parts is None else parts)
             for folder in current.get(part, [])
         ]
         if not folders:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+            return no_rows(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*folders)
 
     def append(self, rows: DataFrame) -> None:
-        listing = self._listing()
-        for part, folder in self._write(rows).items():
-            listing["parts"].setdefault(part, []).append(folder)
-        self._publish(listing)
+        self._change(self._listing(), rows, keep_stored=True)
 
     def replace(self, rows: DataFrame, parts: Iterable[str] = ()) -> None:
         """Replace the parts that the rows fall into, and empty any others named in ``parts``."""
-        self._replace(self._listing(), rows, parts)
+        self._change(self._listing(), rows, emptied=set(parts))
 
     def merge(
         self,
@@ -92,17 +100,17 @@ class VersionedTable:
         """
         listing = self._listing()
         if batch:
-            if batch.batch_id <= listing["batches"].get(batch.run_id, -1):
+            if batch.batch_id <= listing.batches.get(batch.run_id, -1):
                 return
-            listing["batches"][batch.run_id] = batch.batch_id
-        rows = conform(rows, self.schema)
-        if not listing["parts"]:
-            self._replace(listing, combine(self.read(), rows), ())
+            listing.batches[batch.run_id] = batch.batch_id
+        rows = conform(rows, self._schema)
+        if not listing.parts:
+            self._change(listing, combine(rows.limit(0), rows))
             return
         with cached(rows):
-            touched = [part for (part,) in rows.select(self._division.label).distinct().collect()]
+            touched = {part for (part,) in rows.select(self._division.label).distinct().collect()}
             if touched:
-                self._replace(listing, combine(self.read(touched), rows), touched)
+                self._change(listing, combine(self.read(touched), rows), emptied=touched)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows with distinct keys, replacing stored rows of equal key; null equals null."""
@@ -115,43 +123,47 @@ class VersionedTable:
 
     def superseded(self) -> list[str]:
         """Folders that are not part of the table: replaced ones, and those of unfinished writes."""
-        current = {folder for folders in self._listing()["parts"].values() for folder in folders}
+        current = {folder for folders in self._listing().parts.values() for folder in folders}
         writes = [f"data/{name}" for name in (self._root / "data").names()]
         folders = [f"{write}/{part}" for write in writes for part in (self._root / write).names()]
         return [f"{self._root.path}/{folder}" for folder in folders if folder not in current]
 
-    def _replace(self, listing: dict, rows: DataFrame, parts: Iterable[str]) -> None:
-        emptied = set(parts)
-        current = {part: kept for part, kept in listing["parts"].items() if part not in emptied}
-        current |= {part: [folder] for part, folder in self._write(rows).items()}
-        if current != listing["parts"]:
-            self._publish({**listing, "parts": current})
+    def _change(
+        self,
+        listing: _Listing,
+        rows: DataFrame,
+        emptied: Container[str] = (),
+        keep_stored: bool = False,
+    ) -> None:
+        """Publish the version after ``listing``, which fails if another writer has done so."""
+        parts = {part: folders for part, folders in listing.parts.items() if part not in emptied}
+        for part, folder in self._write(rows).items():
+            parts[part] = [*parts.get(part, []), folder] if keep_stored else [folder]
+        if parts != listing.parts:
+            changed = listing._replace(version=listing.version + 1, parts=parts)
+            self._listing_file(changed.version).create_text(json.dumps(changed._asdict()))
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write the rows to a new folder and tell where each part went."""
         name, label = self._division
         folder = f"data/{uuid.uuid4().hex}"
-        labelled = conform(rows, self.schema).withColumn(name, label)
+        labelled = conform(rows, self._schema).withColumn(name, label)
         if self._divided:
             # Unlike repartitioning, this gathers small parts and still splits a large one.
             labelled = labelled.hint("rebalance", name)
-        labelled.write.partitionBy(name).parquet((self._root / folder).path)
+        with fallback_settings(labelled.sparkSession, _KEEP_CORES_BUSY):
+            labelled.write.partitionBy(name).parquet((self._root / folder).path)
         return {part.split("=")[1]: f"{folder}/{part}" for part in (self._root / folder).names()}
 
     def _listing_file(self, version: int) -> Location:
         return self._root / f"versions/{version:012d}.json"
 
-    def _listing(self) -> dict:
+    def _listing(self) -> _Listing:
         while self._listing_file(self._version + 1).exists():
             self._version += 1
         if self._version == 0:
-            return {"version": 0, "division": self._division.name, "parts": {}, "batches": {}}
-        listing = json.loads(self._listing_file(self._version).read_text())
-        if listing["division"] != self._division.name:
-            raise ValueError(f"{self._root.path} is divided by {listing['division']}")
+            return _Listing(0, self._division.name, {}, {})
+        listing = _Listing(**json.loads(self._listing_file(self._version).read_text()))
+        if listing.division != self._division.name:
+            raise ValueError(f"{self._root.path} is divided by {listing.division}")
         return listing
-
-    def _publish(self, listing: dict) -> None:
-        """Fails if another writer has published since the listing was read."""
-        version = listing["version"] + 1
-        self._listing_file(version).create_text(json.dumps({**listing, "version": version}))

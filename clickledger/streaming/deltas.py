@@ -16,7 +16,9 @@ from clickledger.functions.times import nearest_second
 from clickledger.operators.messages import AD_METRIC_COLUMNS, parse_events
 from clickledger.operators.metrics import as_deltas
 from clickledger.schemas import AD, CAMPAIGN, LEVELS, Level
+from clickledger.sources.topics import Topic
 from clickledger.stores.batches import Batch
+from clickledger.stores.metric_store import MetricStore
 from clickledger.streaming.runs import BATCH_SECONDS, Run, start_batches
 from clickledger.workspace import cached
 
@@ -26,6 +28,7 @@ logger = logging.getLogger(__name__)
 Sink = Callable[[Level, DataFrame, Batch], None]
 
 _ROWS_PER_TASK = 500_000
+_POLL_SECONDS = 0.1
 
 
 @dataclass(frozen=True)
@@ -93,6 +96,17 @@ def start_delta_stream(
     return start_batches(events, store, run, "deltas")
 
 
+def wait_until_stored(query: StreamingQuery, reports: list[BatchReport], messages: int) -> None:
+    """Wait until a live stream that appends to ``reports`` has stored so many messages, or ends.
+
+    Unlike ``processAllAvailable``, this does not sit out a further trigger to find nothing new.
+    """
+    while not query.awaitTermination(_POLL_SECONDS):
+        stored = sum(report.messages for report in reports)
+        if stored >= messages and not query.status["isTriggerActive"]:
+            return
+
+
 def start_slot_stream(
     messages: DataFrame,
     sink: Sink,
@@ -127,3 +141,18 @@ def start_slot_stream(
         .drop("window")
     )
     return start_batches(sums, store, run, f"slots of {slot_seconds} seconds", "update")
+
+
+def start_metrics_job(
+    topic: Topic,
+    store: MetricStore,
+    run: Run,
+    forget_after: str | None = None,
+    on_stored: Callable[[BatchReport], None] | None = None,
+) -> StreamingQuery:
+    """Stream a topic into a store: slots if it is keyed, otherwise each batch's deltas."""
+    if not store.keyed:
+        return start_delta_stream(topic.stream(), store.write, run, on_stored=on_stored)
+    if on_stored:
+        raise ValueError("Batches are reported only for stores that append them")
+    return start_slot_stream(topic.stream(), store.write, run, forget_after=forget_after)

@@ -1,5 +1,6 @@
 """Feeding stored messages to a stream in the order in which they once arrived."""
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
@@ -25,9 +26,12 @@ class Replay:
         sliced.write.partitionBy("slice").parquet(self._waiting.path)
 
     @classmethod
-    def in_equal_spans(cls, messages: DataFrame, folder: str, spans: int = 2) -> "Replay":
-        """Slices that each cover the same length of ``broker_time``."""
+    def in_order(cls, source: FolderTopic, folder: str) -> "Replay":
+        """Equal spans of ``broker_time``: two, or as many as the source's batch size calls for."""
+        size = Location(source.spark, source.path).size()
+        spans = max(2, math.ceil(size / (source.max_batch_bytes or math.inf)))
         micros = "unix_micros(broker_time)"
+        messages = source.read()
         first, last = messages.selectExpr(f"min({micros})", f"max({micros})").first()
         if first is None:
             return cls(messages, folder, F.lit(0))

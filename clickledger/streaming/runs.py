@@ -12,8 +12,8 @@ from clickledger.files import Location
 from clickledger.session import fallback_settings, is_single_machine, is_single_process
 from clickledger.stores.batches import Batch
 
+# How often a live stream cuts a batch, and thus the finest grain of the stored history.
 BATCH_SECONDS = 5
-_POLL_SECONDS = 0.2
 
 # A cluster that scales on demand may have few executors when a stream first starts.
 _LEAST_CLUSTER_PARTITIONS = 200
@@ -100,14 +100,3 @@ def wait_for(query: StreamingQuery) -> StreamingQuery:
     finally:
         query.stop()
     return query
-
-
-def wait_until_read(query: StreamingQuery, messages: int) -> None:
-    """Wait until a live stream's finished batches hold that many messages, or it ends.
-
-    Unlike ``processAllAvailable``, this does not sit out a further trigger to find nothing new.
-    """
-    read: dict[int, int] = {}
-    while sum(read.values()) < messages and not query.awaitTermination(_POLL_SECONDS):
-        busy = (progress for progress in query.recentProgress if progress.numInputRows)
-        read.update({progress.batchId: progress.numInputRows for progress in busy})

@@ -5,9 +5,9 @@ from pyspark.errors import StreamingQueryException
 
 from clickledger.schemas import AD, CAMPAIGN, LEVELS
 from clickledger.stores.metric_store import KeyedMetricStore, ParquetMetricStore
-from clickledger.streaming.deltas import start_delta_stream, start_slot_stream
+from clickledger.streaming.deltas import start_delta_stream, start_slot_stream, wait_until_stored
 from clickledger.streaming.freshness import FreshnessLog
-from clickledger.streaming.runs import ForeignProgress, Run, wait_for, wait_until_read
+from clickledger.streaming.runs import ForeignProgress, Run, wait_for
 from tests.support import START, at, message, rows
 
 
@@ -93,12 +93,13 @@ def test_live_stream_logs_its_freshness(spark, inbox):
     log = FreshnessLog(spark, inbox.output)
     now = time.time() - START.timestamp()
     inbox.deliver(message(now - 100), message(now, event_type="impression"))
-    run = Run(inbox.run.progress)
-    query = start_delta_stream(inbox.stream(), Recorder(), run, on_stored=log.record)
+    run, reports = Run(inbox.run.progress), []
+    query = start_delta_stream(inbox.stream(), Recorder(), run, on_stored=reports.append)
     try:
-        wait_until_read(query, 2)
+        wait_until_stored(query, reports, 2)
     finally:
         query.stop()
+    log.record(*reports)
     [batch] = log.read().collect()
     assert (batch.batch_id, batch.messages, batch.clicks) == (0, 2, 1)
     assert batch.clicks_per_second == pytest.approx(1 / batch.processing_seconds)

@@ -3,6 +3,7 @@ from unittest.mock import patch
 
 import pytest
 
+from clickledger.files import Location
 from clickledger.functions.times import DAY
 from clickledger.jobs.history import History, copy_to_keyed_store, repair_campaign_deltas
 from clickledger.schemas import AD, CAMPAIGN
@@ -55,7 +56,7 @@ def test_restating_also_empties_dates_without_events(spark, history):
 def test_compaction_survives_interruption_and_takes_in_late_batches(spark, history):
     history.append(one_click_at(spark, at(5), at(DAY - 1), at(DAY), at(5, days=8)))
     before = clicks(history)
-    with patch.object(history.table, "_publish", side_effect=OSError), pytest.raises(OSError):
+    with patch.object(Location, "move_to", side_effect=OSError), pytest.raises(OSError):
         history.compact()
     assert clicks(history) == before
 

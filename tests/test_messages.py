@@ -1,6 +1,8 @@
+import json
 from collections import Counter
 from datetime import UTC, datetime
 from decimal import Decimal
+from random import Random
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -47,6 +49,43 @@ def test_only_one_whole_json_object_is_parseable(spark):
     assert all(parsed(spark, ["{}", ' {"a": 1, "a": {"b": 1, "b": 2}}\n'], "parseable"))
 
 
+def strict_object(payload: bytes) -> dict | None:
+    def refuse(constant):
+        raise ValueError(constant)
+
+    try:
+        value = json.loads(payload.decode(), parse_constant=refuse)
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
+
+
+def test_randomly_damaged_payloads_are_judged_as_by_a_strict_parser(spark):
+    # A made-up message, of which each copy gets a few bytes replaced, added or removed.
+    sound = b'{"event_id": "e\\n1", "timestamp": 17.5, "x": [{"y": null}], "cost_per_click": "1"}'
+    random, payloads = Random(0), []
+    for _ in range(20_000):
+        payload = bytearray(sound)
+        for _ in range(random.randint(1, 3)):
+            start = random.randrange(len(payload) + 1)
+            noise = random.choices(b'{}[]",:\\ \t\n\0\x0c\xc3\xa9/\'01e.-+', k=random.randint(0, 2))
+            payload[start : start + random.choice([0, 1, 2, 12])] = noise
+        payloads.append(bytes(payload))
+    events = parse_events(messages_frame(spark, [raw_message(payload) for payload in payloads]))
+    for payload, parseable, event_id in rows(events, "msg_value", "parseable", "event_id"):
+        body = strict_object(payload)
+        assert parseable == (body is not None), payload
+        if isinstance(expected_id := (body or {}).get("event_id"), str | None):
+            assert event_id == expected_id, payload
+
+
+def test_extreme_payloads_fail_nothing(spark):
+    # Made up for this test: deep nesting, and values beyond the limits of Spark's JSON reader.
+    values = ["[" * 900 + "]" * 900, "[" * 50_000 + "]" * 50_000, "9" * 5000, f'"{"x" * 2**25}"']
+    payloads = [f'{{"{name}": {value}}}' for value in values for name in ("timestamp", "ad_id")]
+    assert parsed(spark, payloads, "event_time") == [None] * len(payloads)
+
+
 def test_text_fields_are_top_level_and_untouched(spark):
     cases = {
         r'{"user_id": " Aé\"\n"}': ' Aé"\n',
@@ -68,8 +107,9 @@ def test_prices(spark):
         '"1e-400000000"': Decimal(0),
         str(LARGEST_PRICE): LARGEST_PRICE,
         **dict.fromkeys(["1e12", "999999999999.9999995", '"1e400000000"', "1e999"]),
+        **dict.fromkeys(['"1e2147483647"', '"1e99999999999"', f'"{"9" * 1_000_000}"']),
         **dict.fromkeys(['"NaN"', '"1d"', '"0x1"', '"0,45"', '" 1"', '"1\\n"', '""']),
-        **dict.fromkeys(["true", "[1]"]),
+        **dict.fromkeys(['"."', '"1.2.3"', "true", "[1]"]),
     }
     payloads = [f'{{"cost_per_click": {text}}}' for text in cases]
     assert parsed(spark, payloads, "cost_per_click") == list(cases.values())

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from clickledger.addresses import open_topic
+from clickledger.files import Location
 from clickledger.jobs.archive import EventArchive
 from clickledger.jobs.consume import Consumer
 from clickledger.operators.messages import encode_events
@@ -54,8 +55,8 @@ def test_merging_into_the_archive_is_atomic_and_repeatable(spark, tmp_path):
     archive = EventArchive(spark, str(tmp_path))
     archive.load(frame(spark, [event(event_id="old")]))
     messages = messages_frame(spark, [message(event_id=name) for name in ("old", "new", None)])
-    with patch.object(archive.events, "_publish", side_effect=OSError), pytest.raises(OSError):
-        archive.merge(messages)
+    with patch.object(Location, "move_to", side_effect=OSError), pytest.raises(OSError):
+        archive.merge(messages.where("msg_offset < 2"))
     assert rows(archive.events.read(), "event_id") == [("old",)]
     for _ in range(2):
         archive.merge(messages)
