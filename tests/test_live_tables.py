@@ -83,9 +83,10 @@ def test_live_reach_survives_a_restart_in_bounded_state(spark, inbox):
     state_bytes = []
     for users, event_type in ((range(30_000), "click"), (range(20_000, 50_000), "impression")):
         inbox.deliver(*(message(user_id=user, event_type=event_type) for user in users))
-        [state] = wait_for(reach.start(inbox.stream(), inbox.run)).lastProgress.stateOperators
-        state_bytes.append(state.customMetrics["stateOnCurrentVersionSizeBytes"])
+        wait_for(reach.start(inbox.stream(), inbox.run))
+        [state] = spark.read.format("statestore").load(inbox.run.progress).collect()
+        state_bytes.append(sum(len(field) for field in state.value if not isinstance(field, int)))
     [estimate] = reach.read().collect()
     assert estimate.interactions == 60_000
     assert (estimate.reach, estimate.clickers) == pytest.approx((50_000, 30_000), rel=0.03)
-    assert state_bytes[1] == pytest.approx(state_bytes[0], rel=0.01)
+    assert state_bytes[0] == state_bytes[1] < 34_000
