@@ -174,6 +174,12 @@ def _report(spark: SparkSession, args: Arguments) -> None:
         _deliver(stored_totals(deltas, args.level), args)
 
 
+def _load_history(spark: SparkSession, args: Arguments) -> None:
+    """Copy a range of dates from a store into the history."""
+    history = History(spark, args.history, args.level)
+    history.take_over(_store(spark, args), args.start_date, args.end_date)
+
+
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Rebuild hourly history for every date that has archived events."""
     History(spark, args.history, args.level).backfill(_events(spark, args))
@@ -210,6 +216,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
         _report,
         (*_STORE, "--level", "--start", "--end", "--campaigns", "--bucket", "--output"),
     ),
+    "load-history": (_load_history, (*_HISTORY, *_STORE, "--start-date", "--end-date")),
     "backfill": (_backfill, (*_HISTORY, "--events")),
     "restate": (_restate, (*_HISTORY, "--events", "--start-date", "--end-date")),
     "compact": (_compact, (*_HISTORY, "--keep-days")),

@@ -44,8 +44,14 @@ class History:
         return self.table.read(self._parts(start, end))
 
     def append(self, deltas: DataFrame) -> None:
+        """Add deltas to what is stored. Alone among the jobs here, it must not be repeated."""
         self.table.append(_marked(deltas))
 
+    def take_over(self, store: MetricStore, start: date, end: date) -> None:
+        """Make the dates in ``[start, end)`` hold what a stream has stored for them."""
+        deltas = store.read(self._level, _midnight(start), _midnight(end))
+        self.table.replace(_marked(deltas), self._parts(start, end))
+
     def backfill(self, events: DataFrame, seconds: int = HOUR) -> int:
         """Rebuild each date that has events from their own time; return how many had none."""
         rebuilt = metrics_by_event_time(events, self._level, seconds)
@@ -57,7 +63,7 @@ class History:
 
     def restate(self, events: DataFrame, start: date, end: date, seconds: int = HOUR) -> None:
         """Replace all dates in ``[start, end)``, also those without events, by rebuilt rows."""
-        first, beyond = (F.lit(datetime.combine(day, time(), UTC)) for day in (start, end))
+        first, beyond = F.lit(_midnight(start)), F.lit(_midnight(end))
         within = events.where((F.col("event_time") >= first) & (F.col("event_time") < beyond))
         rebuilt = metrics_by_event_time(within, self._level, seconds)
         self.table.replace(_marked(rebuilt, restated=True), self._parts(start, end))
@@ -89,6 +95,10 @@ class History:
         ]
 
 
+def _midnight(day: date) -> datetime:
+    return datetime.combine(day, time(), UTC)
+
+
 def _date_of(part: str) -> date:
     return date.fromisoformat(part.removesuffix(_COMPACTED))
 

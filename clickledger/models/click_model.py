@@ -40,10 +40,18 @@ _USER = _Effect("user", "user_id string", penalty=3)
 _AD = _Effect("ad", "campaign_id string, ad_id string", penalty=8)
 _HOUR = _Effect("hour", "hour_no int", penalty=30)
 
+# Effects count half when there are this many training rows. With few rows they are mostly noise.
+_HALF_TRUST_ROWS = 500
+
 # Log odds are kept within this bound, and so probabilities strictly between 0 and 1.
 _MAX_LOG_ODDS = 20
 
 
+class _Training(NamedTuple):
+    rows: int
+    click_share: float
+
+
 class LogLoss(NamedTuple):
     """Mean log loss of the model, and of always predicting the training click share."""
 
@@ -86,24 +94,26 @@ class ClickModel:
         self._fit_effect(_AD, cells)
         unexplained = F.expr("residual - weight * log_odds")
         self._fit_effect(_HOUR, self._add_effect(_AD, cells).withColumn("residual", unexplained))
-        self._summary.create_text(json.dumps({"training_rows": rows, "click_share": share}))
+        self._summary.create_text(json.dumps(_Training(rows, share)._asdict()))
 
     def score(self, interactions: DataFrame) -> DataFrame:
         """Add ``p_click``, using only each row's ids and time."""
-        scored = self._with_base(interactions, self._click_share())
+        rows, share = self._training()
+        scored = self._with_base(interactions, share)
         for effect in (_USER, _AD, _HOUR):
-            scored = self._add_effect(effect, scored)
+            scored = self._add_effect(effect, scored, trust=rows / (rows + _HALF_TRUST_ROWS))
         return scored.selectExpr(*interactions.columns, f"{_probability('log_odds')} AS p_click")
 
     def evaluate(self, scored: DataFrame) -> LogLoss:
-        baseline = f"{self._click_share()!r}D"
+        """Log and return the losses over scored rows; both are None without rows."""
+        baseline = f"{self._training().click_share!r}D"
         losses = (f"-avg(ln(if(is_click, {p}, 1 - {p})))" for p in ("p_click", baseline))
         loss = LogLoss(*scored.selectExpr(*losses).first())
         logger.info("Click model: %s", loss)
         return loss
 
-    def _click_share(self) -> float:
-        return json.loads(self._summary.read_text())["click_share"]
+    def _training(self) -> _Training:
+        return _Training(**json.loads(self._summary.read_text()))
 
     @staticmethod
     def _with_base(interactions: DataFrame, share: float) -> DataFrame:
@@ -120,7 +130,8 @@ class ClickModel:
         fitted = residuals.dropna(subset=effect.keys).groupBy(*effect.keys).agg(*step)
         fitted.write.parquet(f"{self._path}/{effect.name}")
 
-    def _add_effect(self, effect: _Effect, rows: DataFrame) -> DataFrame:
+    def _add_effect(self, effect: _Effect, rows: DataFrame, trust: float = 1.0) -> DataFrame:
         reader = self._spark.read.schema(f"{effect.key_schema}, effect double")
         joined = join_lookup(rows, reader.parquet(f"{self._path}/{effect.name}"), effect.keys)
-        return joined.withColumn("log_odds", F.expr("log_odds + nvl(effect, 0)")).drop("effect")
+        log_odds = F.expr(f"log_odds + {trust!r}D * nvl(effect, 0)")
+        return joined.withColumn("log_odds", log_odds).drop("effect")

@@ -16,10 +16,16 @@ from clickledger.functions.measures import (
     IS_INTERACTION,
     money_or_zero,
 )
-from clickledger.functions.times import MICROS_PER_SECOND, MINUTE, slot_number
+from clickledger.functions.times import MINUTE, slot_number
+from clickledger.operators.lookup import join_lookup
 from clickledger.schemas import AD
+from clickledger.workspace import checkpointed
 
 _VIEWER = ("user_id", *AD.ids)
+_INSTANT = (*_VIEWER, "event_time")
+_MATCHABLE = f"{HAS_USER} AND {HAS_TIME} AND campaign_id IS NOT NULL AND ad_id IS NOT NULL"
+
+# Shorter stretches share a busy user among more tasks, but make more rows be lent.
 _LOOKBACKS_PER_STRETCH = 4
 _SLOTS_PER_STRETCH = 1000
 
@@ -35,18 +41,15 @@ def _in_stretches(rows: DataFrame, time: str, length: int, lookback: int) -> Dat
     return stretched.withColumn("lent", ~F.equal_null("stretch", own))
 
 
-def attribute_clicks(events: DataFrame, lookback: int = 30 * MINUTE) -> DataFrame:
-    """Every click, with the same user's latest impression of the ad within ``lookback`` seconds.
-
-    Among simultaneous impressions the least ``event_id`` wins.
-    """
+def _match_instants(events: DataFrame, lookback: int) -> DataFrame:
+    """Per viewer and time with clicks: their number, one's ``event_id``, and their ``match``."""
     instants = (
-        events.where(f"{IS_INTERACTION} AND {HAS_USER} AND {HAS_TIME}")
-        .dropna(subset=AD.ids)
-        .groupBy(*_VIEWER, "event_time")
+        events.where(f"{IS_INTERACTION} AND {_MATCHABLE}")
+        .groupBy(*_INSTANT)
         .agg(
             *named(
-                clicked=f"bool_or({IS_CLICK})",
+                clicks=f"count_if({IS_CLICK})",
+                event_id=f"min(if({IS_CLICK}, event_id, NULL))",
                 shown=f"bool_or({IS_IMPRESSION})",
                 impression_id=f"min(if({IS_IMPRESSION}, event_id, NULL))",
             )
@@ -58,24 +61,34 @@ def attribute_clicks(events: DataFrame, lookback: int = 30 * MINUTE) -> DataFram
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     impression = F.expr("if(shown, struct(impression_id, event_time AS impression_time), NULL)")
-    delay = "unix_micros(event_time) - unix_micros(latest.impression_time)"
-    matches = (
+    recent = f"latest.impression_time >= event_time - INTERVAL {lookback} SECONDS"
+    return (
         _in_stretches(instants, "event_time", _LOOKBACKS_PER_STRETCH * lookback, lookback)
         .withColumn("latest", F.last(impression, ignorenulls=True).over(so_far))
-        .where(f"clicked AND NOT lent AND {delay} <= {lookback * MICROS_PER_SECOND}")
-        .selectExpr(*_VIEWER, "event_time", "latest.*", f"{delay} AS delay_micros")
+        .where("clicks > 0 AND NOT lent")
+        .selectExpr("event_id", *_INSTANT, "clicks", f"if({recent}, latest, NULL) AS match")
     )
-    # Both sides are shuffled for this join, so adaptive execution can split a much copied click.
+
+
+def attribute_clicks(events: DataFrame, lookback: int = 30 * MINUTE) -> DataFrame:
+    """Every click, with the same user's latest impression of the ad within ``lookback`` seconds.
+
+    Among simultaneous impressions the least ``event_id`` wins. Simultaneous clicks are matched
+    as one, however many there are, and then each looks up the outcome.
+    """
+    instants = checkpointed(_match_instants(events, lookback))
+    clicks = events.where(IS_CLICK).select("event_id", *_INSTANT)
+    shared = instants.where("clicks > 1").drop("event_id")
     return (
-        events.where(IS_CLICK)
-        .join(matches, [*_VIEWER, "event_time"], "left")
+        join_lookup(clicks, shared, _INSTANT)
+        .where(f"clicks > 1 OR ({_MATCHABLE}) IS NOT TRUE")
+        .unionByName(instants.where("clicks = 1"))
         .selectExpr(
             "event_id",
             *_VIEWER,
             "event_time AS click_time",
-            "impression_id",
-            "impression_time",
-            "delay_micros",
+            "match.*",
+            "unix_micros(event_time) - unix_micros(match.impression_time) AS delay_micros",
         )
     )
 

@@ -55,6 +55,7 @@ class KafkaTopic:
     ``options`` go to the connector as they are, for example ``kafka.security.protocol``, or
     ``minPartitions`` to let several tasks share the partition of a large campaign.
     ``partitions`` must be right for reads from given offsets, where Kafka wants all named.
+    Reading from offsets that have expired fails unless ``failOnDataLoss`` is turned off.
     """
 
     spark: SparkSession

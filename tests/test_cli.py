@@ -62,13 +62,18 @@ def test_csv_file_is_watched_published_consumed_and_archived(spark, run, read, i
 
 
 @pytest.mark.parametrize("store", ["@/store", "keyed:@/store"])
-def test_streamed_metrics_are_reported(run, read, inbox, store):
+def test_streamed_metrics_are_reported_and_kept(spark, run, read, inbox, store):
     inbox.deliver(message(0), message(1, campaign_id="other"))
     inbox.deliver(message(2))
     options = f"--store {store} --campaign-table by_campaign"
     run(f"stream-metrics --topic @/inbox --max-batch 1 {options} --progress @/progress --catch-up")
     run(f"report {options} --level campaign --campaigns c --start 2024-01-01 --output @/report")
     assert rows(read("report")) == [("c", 2, 0, 1.0, 2, 100.0)]
+    dates = "--start-date 2024-01-01 --end-date 3000-01-01"
+    for _ in range(2):
+        run(f"load-history {options} --history @/output --level campaign {dates}")
+    history = History(spark, inbox.output, CAMPAIGN).read()
+    assert rows(history.selectExpr("sum(campaign_clicks)")) == [(3,)]
 
 
 def test_history_upkeep(spark, run, tmp_path):
