@@ -39,6 +39,7 @@ class EventArchive:
         self.unidentified.upsert(parsed.rejected(), ["partition_id", "msg_offset"])
         firsts = least_per_key(parsed.accepted(), ["event_id"], ARRIVAL_COLUMNS + EVENT_COLUMNS[1:])
         # Distinct ids, so that one archived many times over does not swamp a task of the join.
-        known = self.events.read().select("event_id").distinct()
+        # Both sides are then partitioned alike, and Spark's guess of their size is far too low.
+        known = self.events.read().select("event_id").distinct().hint("merge")
         new = firsts.join(known, "event_id", "anti")
         self.events.append(new.withColumn("origin", F.lit("topic")))

@@ -3,12 +3,13 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.operators.messages import decode_messages
 from clickledger.schemas import GROUP_OFFSET_SCHEMA
-from clickledger.sources.topics import Offsets, Topic, offsets_map
+from clickledger.sources.topics import Offsets, Topic
 from clickledger.stores.versioned import VersionedTable
 
 
@@ -42,9 +43,15 @@ class Consumer:
         messages = self._topic.read(starting, reached).where(F.col("partition_id").isin(*reached))
         yield decode_messages(messages)
         if reached:
-            entries = self._topic.spark.tvf.explode(F.expr(offsets_map(reached)))
-            moved = entries.toDF("partition_id", "next_offset")
-            self.seek(moved.withColumn("group_id", F.lit(self._group_id)))
+            self.seek(self._as_rows(reached))
+
+    def _as_rows(self, offsets: Offsets) -> DataFrame:
+        columns = {
+            "group_id": [self._group_id] * len(offsets),
+            "partition_id": list(offsets),
+            "next_offset": list(offsets.values()),
+        }
+        return self._topic.spark.createDataFrame(pa.table(columns))
 
     def _own(self, group_offsets: DataFrame) -> DataFrame:
         return group_offsets.where(F.col("group_id") == self._group_id)

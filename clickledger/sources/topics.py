@@ -20,6 +20,9 @@ Offsets = Mapping[int, int]
 # Kafka's placeholders for a partition's first offset and for the one after its last.
 _EARLIEST, _LATEST = -2, -1
 
+# A comparison per partition lets the scan skip files, but hundreds of them overflow Spark's stack.
+_MOST_PUSHED_BOUNDS = 32
+
 
 class Topic(Protocol):
     spark: SparkSession
@@ -34,18 +37,19 @@ class Topic(Protocol):
         """Send rows of ``msg_key`` and ``msg_value``; equal keys go to the same partition."""
 
 
-def offsets_map(offsets: Offsets) -> str:
-    """The offsets as a map in SQL."""
+def _bounded(messages: DataFrame, comparison: str, offsets: Offsets | None) -> DataFrame:
+    """The messages whose offset compares so with that given for their partition, if one is."""
+    if not offsets:
+        return messages
+    if len(offsets) <= _MOST_PUSHED_BOUNDS:
+        bounds = (
+            f"(partition_id <> {partition:d} OR msg_offset {comparison} {offset:d})"
+            for partition, offset in offsets.items()
+        )
+        return messages.where(" AND ".join(bounds))
     entries = ", ".join(f"{partition:d}L, {offset:d}L" for partition, offset in offsets.items())
-    return f"map({entries})"
-
-
-def _between(messages: DataFrame, starting: Offsets | None, ending: Offsets | None) -> DataFrame:
-    for comparison, offsets in ((">=", starting), ("<", ending)):
-        if offsets:
-            bound = f"try_element_at({offsets_map(offsets)}, partition_id)"
-            messages = messages.where(f"(msg_offset {comparison} {bound}) IS NOT FALSE")
-    return messages
+    bound = f"try_element_at(map({entries}), partition_id)"
+    return messages.where(f"(msg_offset {comparison} {bound}) IS NOT FALSE")
 
 
 @dataclass(frozen=True)
@@ -123,7 +127,7 @@ class FolderTopic:
             return no_rows(self.spark, MESSAGE_SCHEMA)
         reader = self.spark.read.schema(MESSAGE_SCHEMA)
         messages = reader.parquet(self.path, recursiveFileLookup=True)
-        return self._spread(_between(messages, starting, ending))
+        return self._spread(_bounded(_bounded(messages, ">=", starting), "<", ending))
 
     def stream(self) -> DataFrame:
         messages = stream_parquet(

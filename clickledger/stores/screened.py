@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 @dataclass(frozen=True)
 class ScreenedTables:
-    """Two Parquet tables under one folder, each with a layout of its own.
+    """Two Parquet tables, ``outcome=accepted`` and ``outcome=rejected``, under one folder.
 
     One job writes both. The input is computed once, and every row lands in exactly one of them.
     """

@@ -105,7 +105,7 @@ class VersionedTable:
             listing.batches[batch.run_id] = batch.batch_id
         rows = conform(rows, self._schema)
         if not listing.parts:
-            self._change(listing, combine(rows.limit(0), rows))
+            self._change(listing, combine(self.read(()), rows))
             return
         with cached(rows):
             touched = {part for (part,) in rows.select(self._division.label).distinct().collect()}

@@ -1,9 +1,7 @@
 """Metrics per window of event time, each window written once, when it closes."""
 
 import logging
-from collections import Counter
 from collections.abc import Iterable
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,35 +9,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickledger.functions.expressions import named
 from clickledger.functions.measures import event_sums
-from clickledger.operators.messages import CAMPAIGN_METRIC_COLUMNS, parse_events
 from clickledger.operators.metrics import finish
-from clickledger.schemas import ARRIVAL_COLUMNS, CAMPAIGN, MEASURE_SCHEMA, Level
+from clickledger.schemas import CAMPAIGN, MEASURE_SCHEMA, Level
+from clickledger.session import fallback_settings
 from clickledger.sources.parquet import stream_parquet
 from clickledger.stores.batches import BatchTable
 from clickledger.streaming.dedupe import start_first_arrivals
 from clickledger.streaming.runs import Run, start_batches, wait_for
+from clickledger.streaming.timing import TimingLog, TimingReport, timely_events
 
 logger = logging.getLogger(__name__)
 
-# The name under which each batch's progress reports its events by timing.
-TIMING_METRICS = "timing"
-TIMINGS = ("timely", "too_late", "too_early", "untimed")
-
-
-@dataclass
-class TimingReport:
-    """Events counted by timing, and the latest timely event's time in epoch seconds."""
-
-    events: Counter = field(default_factory=Counter)
-    latest: int | None = None
-
-    def add(self, query: StreamingQuery) -> None:
-        for progress in query.recentProgress:
-            observed = progress.observedMetrics.get(TIMING_METRICS)
-            if observed:
-                self.events.update({timing: observed[timing] for timing in TIMINGS})
-                times = [time for time in (self.latest, observed["latest"]) if time is not None]
-                self.latest = max(times, default=None)
+# Spark would otherwise remember the metrics of only the last hundred batches of a backlog.
+_REMEMBER_ALL_BATCHES = {"spark.sql.streaming.numRecentProgressUpdates": "100000"}
 
 
 class WindowedMetrics:
@@ -48,7 +30,8 @@ class WindowedMetrics:
     An event is timely if it is at most ``tolerance`` seconds before or after its ``broker_time``.
     Judging each event by its own arrival keeps a sender with a fast clock from closing windows
     early. Timely events can be twice the tolerance out of order, so windows wait that long, and
-    no batch cut can lose one. With ``dedupe``, only the first timely copy of an event counts.
+    no batch cut can lose one. They wait a further ``lag`` seconds for partitions that are read
+    behind the others. With ``dedupe``, only the first timely copy of an event counts.
     """
 
     def __init__(
@@ -56,8 +39,10 @@ class WindowedMetrics:
         spark: SparkSession,
         path: str,
         run: Run,
+        *,
         seconds: int,
         tolerance: int,
+        lag: int = 0,
         level: Level = CAMPAIGN,
         dedupe: bool = False,
     ):
@@ -67,6 +52,7 @@ class WindowedMetrics:
         self._run = run
         self._seconds = seconds
         self._tolerance = tolerance
+        self._wait = 2 * tolerance + lag
         self._level = level
         self._dedupe = dedupe
         self._ticks = f"{run.progress}/ticks"
@@ -74,70 +60,53 @@ class WindowedMetrics:
     def start(self, messages: DataFrame) -> list[StreamingQuery]:
         """Start the job's streams on messages in order of ``broker_time``.
 
-        The first stream reports ``TIMING_METRICS``. When catching up, it is waited for before a
-        second one starts.
+        The first stream's progress counts the events by timing. When catching up, it is waited
+        for before a second one starts.
         """
-        events = self._timely_events(messages)
+        columns = ["event_time", "event_type", "cost_per_click", *self._level.ids]
         if not self._dedupe:
-            return [self._start_windows(events)]
+            return [self._start_windows(timely_events(messages, columns, self._tolerance))]
+        events = timely_events(messages, ["event_id", *columns], self._tolerance)
         firsts = BatchTable(self._spark, f"{self._run.progress}/firsts", events.schema.toDDL())
         screening = start_first_arrivals(events, firsts, self._run.stage("ids"))
         if self._run.every is None:
             wait_for(screening)
         return [screening, self._start_windows(firsts.stream())]
 
-    def mark_end(self, latest: int) -> None:
-        """Declare the input complete, given its latest timely event time in epoch seconds.
+    def run_to_end(self, deliveries: Iterable[DataFrame]) -> TimingReport:
+        """Catch up on a finite input after each delivery to it, and report on all its events.
 
-        From its next batch on, the job also closes the windows that end at least one tolerance
-        before that time, as nothing more can arrive for them.
+        As nothing more can arrive then, the windows that end at least one tolerance before the
+        latest timely event are closed without the usual wait.
         """
-        tick = self._spark.range(1, numPartitions=1).selectExpr(
-            f"timestamp_seconds({latest + self._tolerance}) AS event_time"
-        )
-        tick.write.parquet(self._ticks, mode="append")
-
-    def run_to_end(self, deliveries: Iterable[DataFrame]) -> TimingReport:
-        """Catch up on a finite input after each delivery to it, then close what can be closed."""
-        report = TimingReport()
+        if self._run.every is not None:
+            raise ValueError("Only a run that catches up comes to an end")
+        log = TimingLog(self._spark, f"{self._run.progress}/timing")
+        messages = None
         for messages in deliveries:
-            report.add(self._catch_up(messages))
-        if report.latest is not None:
-            self.mark_end(report.latest)
+            log.record(self._catch_up(messages))
+        report = log.report()
+        if messages is not None and report.latest is not None:
+            self._move_watermark(to=report.latest - self._tolerance)
             self._catch_up(messages)
-        complete = report.events["timely"] == report.events.total()
-        level = logging.INFO if complete else logging.WARNING
-        logger.log(level, "Only timely events were counted: %s", dict(report.events))
+        if report.events["timely"] < report.events.total():
+            logger.warning("Only timely events were counted: %s", dict(report.events))
         return report
 
     def _catch_up(self, messages: DataFrame) -> StreamingQuery:
-        return [wait_for(query) for query in self.start(messages)][0]
-
-    def _timely_events(self, messages: DataFrame) -> DataFrame:
-        tolerance = f"INTERVAL {self._tolerance} SECONDS"
-        timing = f"""
-            CASE WHEN event_time IS NULL THEN 'untimed'
-                 WHEN event_time < broker_time - {tolerance} THEN 'too_late'
-                 WHEN event_time > broker_time + {tolerance} THEN 'too_early'
-                 ELSE 'timely' END
-        """
-        counts = {name: f"count_if(timing = '{name}')" for name in TIMINGS}
-        latest = "max(if(timing = 'timely', unix_seconds(event_time), NULL))"
-        columns = sorted({"event_id", "event_time", *CAMPAIGN_METRIC_COLUMNS, *self._level.ids})
-        return (
-            parse_events(messages, columns)
-            .select(*ARRIVAL_COLUMNS, *columns, *named(timing=timing))
-            .observe(TIMING_METRICS, *named(**counts, latest=latest))
-            .where("timing = 'timely'")
-            .drop("timing")
-        )
+        with fallback_settings(self._spark, _REMEMBER_ALL_BATCHES):
+            return [wait_for(query) for query in self.start(messages)][0]
+
+    def _move_watermark(self, to: int) -> None:
+        tick = self._spark.sql(f"SELECT timestamp_seconds({to + self._wait}) AS event_time")
+        tick.write.parquet(self._ticks, mode="append")
 
     def _start_windows(self, events: DataFrame) -> StreamingQuery:
         # A tick has only a time. It moves the watermark and is not counted.
         ticks = stream_parquet(self._spark, self._ticks, "event_time timestamp")
         sums = (
             events.unionByName(ticks, allowMissingColumns=True)
-            .withWatermark("event_time", f"{2 * self._tolerance} seconds")
+            .withWatermark("event_time", f"{self._wait} seconds")
             .groupBy(*self._level.ids, F.window("event_time", f"{self._seconds} seconds"))
             .agg(*event_sums(), *named(events="count(broker_time)"))
             .where("events > 0")

@@ -10,7 +10,7 @@ from clickledger.operators.lookup import join_lookup
 from clickledger.operators.messages import validate_messages
 from clickledger.plans.catalog import all_queries
 from clickledger.session import fallback_settings
-from clickledger.sources.tables import read_table
+from clickledger.sources.tables import message_topic, read_table
 from clickledger.workspace import SHARED_FOLDER_SETTING, new_folder
 from tests.support import configured, physical_plan, rows
 
@@ -50,6 +50,19 @@ def test_filters_do_not_split_lines_again(spark, sample_dir):
     assert physical_plan(validated.where("reason IS NULL")).count("regexp_extract_all") == 1
 
 
+def test_offset_bounds_reach_the_scan(spark, sample_dir):
+    plan = physical_plan(message_topic(spark, sample_dir).read(starting={1: 7, 2: 9}))
+    assert "Or(Not(EqualTo(partition_id,1)),GreaterThanOrEqual(msg_offset,7))" in plan
+
+
+@pytest.mark.parametrize("partitions", [8, 33, 1000])
+def test_offset_bounds_hold_for_any_number_of_partitions(spark, sample_dir, partitions):
+    beyond = {partition: 2**40 + partition for partition in range(1, partitions)}
+    topic = message_topic(spark, sample_dir)
+    assert set(rows(topic.read(beyond, beyond), "partition_id")) == {(0,)}
+    assert topic.read(ending=beyond).count() == topic.read().count()
+
+
 def largest_task_share(result) -> float:
     tasks = result.selectExpr("spark_partition_id() AS task", "*").toArrow()["task"]
     return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)

@@ -1,3 +1,5 @@
+import pytest
+
 from clickledger.schemas import AD
 from clickledger.streaming.runs import Run, wait_for
 from clickledger.streaming.windows import WindowedMetrics
@@ -43,6 +45,25 @@ def test_end_of_input_closes_windows_and_reports_what_was_left_out(inbox):
     assert catch_up(job, inbox) == [*closed, (at(10), 1), (at(20), 1)]
 
 
+def test_interrupted_input_is_finished_by_a_new_job(inbox):
+    def interrupted():
+        inbox.deliver(message(0), message(15), message(-20, arrival=15))
+        yield inbox.stream()
+        raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        windows(inbox).run_to_end(interrupted())
+    job = windows(inbox)
+    assert job.run_to_end([inbox.stream()]).events["too_late"] == 1
+    assert rows(job.table.read(), "window_start") == [(at(0),)]
+
+
+def test_windows_can_wait_for_a_lagging_partition(inbox):
+    for seconds in (70, 71, 12, 100):
+        inbox.deliver(message(seconds))
+    assert catch_up(windows(inbox, lag=60), inbox) == [(at(10), 1)]
+
+
 def test_only_the_first_timely_copy_counts(inbox):
     inbox.deliver(
         message(-60, arrival=0, event_id="x"),
