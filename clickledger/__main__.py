@@ -1,4 +1,4 @@
-from clickledger.cli import main
+from clickledger.cli.main import main
 
 if __name__ == "__main__":
     main()

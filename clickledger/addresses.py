@@ -44,16 +44,17 @@ def open_store(
     names: Mapping[Level, str] = TABLE_NAMES,
     options: Mapping[str, str] | None = None,
     rejects_folder: str | None = None,
+    time_column: str = "batch_time",
 ) -> MetricStore:
     """A JDBC URL, ``cassandra://HOSTS/KEYSPACE``, ``keyed:FOLDER``, or a folder to append to."""
     if address.startswith("jdbc:"):
-        return SqlMetricStore(Database(spark, address, options or {}), names)
+        return SqlMetricStore(Database(spark, address, options or {}), names, time_column)
     if address.startswith("cassandra://"):
         if rejects_folder is None:
             raise ValueError("A Cassandra store needs a folder for rows that cannot be keys")
         hosts, keyspace = _hosts_and_name(address)
         options = {"spark.cassandra.connection.host": hosts, **(options or {})}
-        return CassandraMetricStore(spark, keyspace, rejects_folder, names, options)
+        return CassandraMetricStore(spark, keyspace, rejects_folder, names, options, time_column)
     if address.startswith("keyed:"):
         return KeyedMetricStore(spark, address.removeprefix("keyed:"), names)
     return ParquetMetricStore(spark, address, names)

@@ -17,14 +17,17 @@ CONNECTOR = "org.apache.spark.sql.cassandra"
 class _CassandraTable:
     spark: SparkSession
     level: Level
+    time_column: str
     options: Mapping[str, str] = field(repr=False)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        rows.write.save(format=CONNECTOR, mode="append", **self.options)
+        renamed = rows.withColumnRenamed("batch_time", self.time_column)
+        renamed.write.save(format=CONNECTOR, mode="append", **self.options)
 
     def read(self) -> DataFrame:
         stored = self.spark.read.load(format=CONNECTOR, **self.options)
-        return stored.select(*self.level.delta_columns)
+        renamed = stored.withColumnRenamed(self.time_column, "batch_time")
+        return renamed.select(*self.level.delta_columns)
 
 
 class CassandraMetricStore(MetricStore):
@@ -32,6 +35,7 @@ class CassandraMetricStore(MetricStore):
 
     The tables must exist; ``create_statement`` gives their definition. ``options`` go to the
     connector as they are, for example ``spark.cassandra.connection.host``.
+    ``time_column`` is what ``batch_time`` is called in the tables.
     """
 
     keyed = True
@@ -46,26 +50,29 @@ class CassandraMetricStore(MetricStore):
         rejects_folder: str,
         names: Mapping[Level, str] = TABLE_NAMES,
         options: Mapping[str, str] | None = None,
+        time_column: str = "batch_time",
     ):
         self._spark = spark
         self._keyspace = keyspace
         self._rejects_folder = rejects_folder
         self._names = names
         self._options = options or {}
+        self._time_column = time_column
         super().__init__(names)
 
     def create_statement(self, level: Level) -> str:
         """CQL for a table with one partition per campaign or ad, newest batch first."""
-        columns = level.delta_schema.replace(" string", " text")
+        time = self._time_column
+        columns = f"{level.totals_schema.replace(' string', ' text')}, {time} timestamp"
         return (
             f"CREATE TABLE IF NOT EXISTS {self._keyspace}.{self._names[level]} "
-            f"({columns}, PRIMARY KEY (({', '.join(level.ids)}), batch_time)) "
-            "WITH CLUSTERING ORDER BY (batch_time DESC)"
+            f"({columns}, PRIMARY KEY (({', '.join(level.ids)}), {time})) "
+            f"WITH CLUSTERING ORDER BY ({time} DESC)"
         )
 
     def _open(self, level: Level, name: str) -> _CassandraTable:
         options = {**self._options, "keyspace": self._keyspace, "table": name}
-        return _CassandraTable(self._spark, level, options)
+        return _CassandraTable(self._spark, level, self._time_column, options)
 
     def _open_rejects(self, level: Level, name: str) -> KeyedDeltaTable:
         return KeyedDeltaTable(self._spark, f"{self._rejects_folder}/{name}", level, by_date)

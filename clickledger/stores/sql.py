@@ -24,11 +24,16 @@ class _SqlTable:
     Where a database has no NaN or infinity, these are spelt out in a column beside the number.
     """
 
-    def __init__(self, database: Database, name: str, level: Level, raw_ids: bool = False):
+    def __init__(
+        self, database: Database, name: str, level: Level, time_column: str, raw_ids: bool = False
+    ):
         if not _TABLE_NAME.fullmatch(name):
             raise ValueError(f"{name!r} is no plain table name")
+        if not time_column.isidentifier():
+            raise ValueError(f"{time_column!r} is no plain column name")
         self._database = database
         self._name = name
+        self._time = time_column
         self._level = level
         self._raw_ids = level.ids if raw_ids else ()
         doubles = (f"{level.name}_cost", f"{level.name}_ctr")
@@ -42,7 +47,7 @@ class _SqlTable:
         self._replace_batch(encoded, batch)
         if not self._is_set_up:
             # Indexing after the first write makes the load of a long history much faster.
-            for column in ("batch_id", "batch_time"):
+            for column in ("batch_id", self._time):
                 self._database.ensure_index(self._name, column)
             self._is_set_up = True
 
@@ -55,7 +60,7 @@ class _SqlTable:
         ranges = {}
         if lower and upper and _instant(lower) < _instant(upper):
             ranges = {
-                "partitionColumn": "batch_time",
+                "partitionColumn": self._time,
                 "lowerBound": lower,
                 "upperBound": upper,
                 "numPartitions": str(self._database.connections),
@@ -63,7 +68,7 @@ class _SqlTable:
         return self._decode(self._database.read(self._name, fetchsize="10000", **ranges))
 
     def _time_bound(self, aggregate: str) -> str | None:
-        return self._database.scalar(f'SELECT {aggregate}("batch_time") FROM {self._name}')
+        return self._database.scalar(f'SELECT {aggregate}("{self._time}") FROM {self._name}')
 
     def _create(self, layout: DataFrame) -> None:
         # Left to itself, Spark gives text a type that some databases cannot compare.
@@ -94,12 +99,13 @@ class _SqlTable:
             columns[f"{name}_text"] = F.expr(f"if({finite}, NULL, string({name}))")
         columns["run_id"] = F.lit(batch.run_id)
         columns["batch_id"] = F.lit(batch.batch_id).cast("bigint")
-        return conform(deltas, self._level.delta_schema).withColumns(columns)
+        encoded = conform(deltas, self._level.delta_schema).withColumns(columns)
+        return encoded.withColumnRenamed("batch_time", self._time)
 
     def _decode(self, stored: DataFrame) -> DataFrame:
         columns = {name: f"CAST({name} AS string)" for name in self._raw_ids}
         columns |= {name: f"coalesce({name}, double({name}_text))" for name in self._spelt_out}
-        return stored.selectExpr(
+        return stored.withColumnRenamed(self._time, "batch_time").selectExpr(
             *(f"{columns.get(name, name)} AS {name}" for name in self._level.delta_columns)
         )
 
@@ -112,19 +118,26 @@ class SqlMetricStore(MetricStore):
     """Appends deltas to a table per level, which is created and indexed on first use.
 
     Rows with an id that is null, overlong or contains NUL go to ``<table>_rejects``.
+    ``time_column`` is what ``batch_time`` is called in the database.
     """
 
     _storable_id = f"octet_length({{0}}) <= {LONGEST_ID} AND NOT contains({{0}}, chr(0))"
 
-    def __init__(self, database: Database, names: Mapping[Level, str] = TABLE_NAMES):
+    def __init__(
+        self,
+        database: Database,
+        names: Mapping[Level, str] = TABLE_NAMES,
+        time_column: str = "batch_time",
+    ):
         self._database = database
+        self._time_column = time_column
         super().__init__(names)
 
     def _open(self, level: Level, name: str) -> _SqlTable:
-        return _SqlTable(self._database, name, level)
+        return _SqlTable(self._database, name, level, self._time_column)
 
     def _open_rejects(self, level: Level, name: str) -> _SqlTable:
-        return _SqlTable(self._database, name, level, raw_ids=True)
+        return _SqlTable(self._database, name, level, self._time_column, raw_ids=True)
 
     def _scan(self, level: Level, start: datetime | None, end: datetime | None) -> DataFrame:
         return self._tables[level].read(start, end)

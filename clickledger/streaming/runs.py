@@ -93,10 +93,13 @@ def start_batches(
     return run.start(rows.sparkSession, writer)
 
 
-def wait_for(query: StreamingQuery) -> StreamingQuery:
-    """Wait until the stream ends, raising its error if it fails. An interrupt stops it."""
+def wait_for(query: StreamingQuery, *others: StreamingQuery) -> StreamingQuery:
+    """Wait until the streams end, and return the first. An error or interrupt stops them all."""
+    running = [query, *others]
     try:
-        query.awaitTermination()
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(1)]
     finally:
-        query.stop()
+        for stream in running:
+            stream.stop()
     return query

@@ -95,7 +95,7 @@ class WindowedMetrics:
 
     def _catch_up(self, messages: DataFrame) -> StreamingQuery:
         with fallback_settings(self._spark, _REMEMBER_ALL_BATCHES):
-            return [wait_for(query) for query in self.start(messages)][0]
+            return wait_for(*self.start(messages))
 
     def _move_watermark(self, to: int) -> None:
         tick = self._spark.sql(f"SELECT timestamp_seconds({to + self._wait}) AS event_time")

@@ -2,7 +2,7 @@ from unittest.mock import patch
 
 import pytest
 
-from clickledger import cli
+from clickledger.cli import main as cli
 from clickledger.jobs.history import History
 from clickledger.plans.dashboards import CAMPAIGN_TOTALS_SQL
 from clickledger.plans.shared_sql import event_measures
@@ -76,6 +76,27 @@ def test_streamed_metrics_are_reported_and_kept(spark, run, read, inbox, store):
     assert rows(history.selectExpr("sum(campaign_clicks)")) == [(3,)]
 
 
+@pytest.mark.parametrize("memory", ["", "--within 10"])
+def test_topic_is_deduplicated(run, read, inbox, memory):
+    inbox.deliver(message(0, event_id="x"), message(1, event_id="x"))
+    run(f"dedupe-topic --topic @/inbox --into @/events --progress @/progress --catch-up {memory}")
+    assert rows(read("events"), "event_id") == [("x",)]
+
+
+def test_closed_windows_are_appended(run, read, inbox):
+    inbox.deliver(message(0), message(3600))
+    run("stream-windows --topic @/inbox --into @/out --level ad --progress @/progress --catch-up")
+    assert rows(read("out"), "ad_id", "window_start", "clicks") == [("a", at(0), 1)]
+
+
+@pytest.mark.parametrize("kind", ["minutes", "sessions"])
+def test_live_table_is_kept_and_read(run, read, inbox, kind):
+    inbox.deliver(message(0), message(1))
+    run(f"keep-table {kind} --table @/table --topic @/inbox --progress @/progress --catch-up")
+    run(f"read-table {kind} --table @/table --output @/result")
+    assert rows(read("result"), "clicks", "cost") == [(2, 1.0)]
+
+
 def test_history_upkeep(spark, run, tmp_path):
     events = frame(spark, [event(3600), event(7200), event(event_time=at(days=5))])
     events.write.parquet(str(tmp_path / "events"))

@@ -65,14 +65,15 @@ def test_runs_add_up_unless_the_store_is_keyed(spark, store):
     assert rows(store.read(AD), "ad_clicks") == ([(2,)] if store.keyed else [(1,), (2,)])
 
 
-def test_database_does_the_filtering(spark, database, names):
+@pytest.mark.parametrize("time_column", ["batch_time", "timestamp"])
+def test_database_does_the_filtering(spark, database, names, time_column):
     for _ in range(2):
-        store = SqlMetricStore(database, names)
+        store = SqlMetricStore(database, names, time_column)
         store.write(AD, ad_deltas(spark, delta(AD, at(0), "c", "a")), Batch.single())
     chosen = store.read(AD, at(0), at(days=1), ["c"])
-    assert "*GreaterThanOrEqual(batch_time" in physical_plan(chosen)
+    assert f"*GreaterThanOrEqual({time_column}" in physical_plan(chosen)
     assert chosen.rdd.getNumPartitions() == database.connections
-    assert chosen.count() == 2
+    assert chosen.count() == store.read(AD).count() == 2
 
 
 def test_rows_doubled_by_a_retried_task_are_written_anew(spark, database, names):

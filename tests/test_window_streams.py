@@ -12,8 +12,7 @@ def windows(inbox, run=None, **options) -> WindowedMetrics:
 
 
 def catch_up(job: WindowedMetrics, inbox) -> list[tuple]:
-    for query in job.start(inbox.stream()):
-        wait_for(query)
+    wait_for(*job.start(inbox.stream()))
     return rows(job.table.read(), "window_start", "clicks")
 
 
