@@ -16,6 +16,10 @@ _AXES = tuple(f"ln(1 + {name})" for name in _COUNTS)
 # K-means can settle badly. It is tried anew while it leaves more of the spread than this.
 _GOOD_ENOUGH = 0.25
 _ATTEMPTS = 6
+_TOLERANCE = 0.005
+
+# How many rows the clustering may have beyond one per distinct profile.
+_EXTRA_ROWS = 100_000
 
 
 def user_profiles(events: DataFrame) -> DataFrame:
@@ -28,12 +32,25 @@ def user_profiles(events: DataFrame) -> DataFrame:
     return user_interactions(events).groupBy("user_id").agg(*counts)
 
 
+def _as_features(points: DataFrame, users_per_row: float) -> DataFrame:
+    """The points as vectors, a common one as several rows that share its ``weight``.
+
+    Spark's k-means heeds weights when it moves centres but not when it first places them. Given
+    one row per profile, it would spend its centres on the many rare profiles of heavy users.
+    """
+    return (
+        points.withColumn("copies", F.expr(f"int(ceil(users / {users_per_row!r}D))"))
+        .selectExpr("*", "explode(sequence(1, copies))", f"array({', '.join(_AXES)}) AS point")
+        .select(array_to_vector(F.col("point")).alias("features"), *named(weight="users / copies"))
+    )
+
+
 def _fit_centres(points: DataFrame, segments: int) -> list[list[float]]:
     """Centres for distinct points, each of which stands for a number of ``users``."""
     squares = " + ".join(
         f"sum(users * pow({axis}, 2)) - pow(sum(users * {axis}), 2) / sum(users)" for axis in _AXES
     )
-    distinct, spread = points.selectExpr("count(*)", squares).first()
+    distinct, users, spread = points.selectExpr("count(*)", "sum(users)", squares).first()
     if distinct <= segments:
         return [list(point) for point in points.selectExpr(*_AXES).collect()]
 
@@ -41,11 +58,10 @@ def _fit_centres(points: DataFrame, segments: int) -> list[list[float]]:
         used = sum(size > 0 for size in model.summary.clusterSizes)
         return segments - used, model.summary.trainingCost
 
-    features = points.withColumn("features", array_to_vector(F.expr(f"array({', '.join(_AXES)})")))
-    tolerance = 1e-3
+    features = _as_features(points, max(1.0, users / _EXTRA_ROWS))
     models = []
     for seed in range(_ATTEMPTS):
-        means = KMeans(k=segments, weightCol="users", seed=seed, maxIter=100, tol=tolerance)
+        means = KMeans(k=segments, weightCol="weight", seed=seed, maxIter=100, tol=_TOLERANCE)
         models.append(means.fit(features))
         if badness(models[-1]) <= (0, _GOOD_ENOUGH * spread):
             break

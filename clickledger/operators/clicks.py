@@ -126,7 +126,7 @@ def repeat_clicks(events: DataFrame, within: int = 10) -> DataFrame:
     def repeated(whole: str, opening: str) -> str:
         return f"nvl2(slot, {whole} - if({follows}, 0, {opening}), 0)"
 
-    judged = (
+    counted = (
         _in_stretches(slots, "last_time", _SLOTS_PER_STRETCH * within, within)
         .withColumn("previous_time", F.lag("last_time").over(in_order))
         .where("NOT lent")
@@ -135,7 +135,7 @@ def repeat_clicks(events: DataFrame, within: int = 10) -> DataFrame:
             *named(repeats=repeated("clicks", "1"), wasted=repeated("cost", "opening.price")),
         )
     )
-    return judged.groupBy(*AD.ids).agg(
+    return counted.groupBy(*AD.ids).agg(
         *named(
             clicks="sum(clicks)",
             repeat_clicks="sum(repeats)",

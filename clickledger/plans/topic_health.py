@@ -46,7 +46,7 @@ def consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CONSUMER_BACKLOG_SQL = f"""
-    WITH judged AS (
+    WITH marked AS (
         SELECT *, coalesce(msg_offset >= next_offset, true) AS pending
         FROM (
             SELECT *, unnest((SELECT list(DISTINCT group_id) FROM group_offsets)) AS group_id
@@ -56,7 +56,7 @@ CONSUMER_BACKLOG_SQL = f"""
     SELECT group_id, partition_id, next_offset, count(*) FILTER (pending) AS pending_messages,
         coalesce(sum(octet_length(msg_value)) FILTER (pending), 0)::BIGINT AS pending_bytes,
         min({utc("broker_time")}) FILTER (pending) AS oldest_pending
-    FROM judged GROUP BY group_id, partition_id, next_offset
+    FROM marked GROUP BY group_id, partition_id, next_offset
 """
 
 

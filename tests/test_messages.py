@@ -60,7 +60,7 @@ def strict_object(payload: bytes) -> dict | None:
     return value if isinstance(value, dict) else None
 
 
-def test_randomly_damaged_payloads_are_judged_as_by_a_strict_parser(spark):
+def test_randomly_damaged_payloads_are_read_as_by_a_strict_parser(spark):
     # A made-up message, of which each copy gets a few bytes replaced, added or removed.
     sound = b'{"event_id": "e\\n1", "timestamp": 17.5, "x": [{"y": null}], "cost_per_click": "1"}'
     random, payloads = Random(0), []

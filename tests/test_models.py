@@ -141,6 +141,18 @@ def test_segments_are_tight_clusters(spark, data_dir):
     assert ((points - means[segments]) ** 2).sum() <= 0.25 * len(points) * points.var(axis=0).sum()
 
 
+def test_rare_heavy_profiles_do_not_take_all_segments(spark):
+    crowd = spark.range(60_000).selectExpr("id", "id % 4 AS clicks", "3 - id % 4 AS shown")
+    heavy = spark.range(-400, 0).selectExpr(
+        "id", "20 + pmod(id * 7, 60) AS clicks", "20 - id div 7 AS shown"
+    )
+    types = "array_repeat('click', int(clicks)) || array_repeat('impression', int(shown))"
+    events = crowd.union(heavy).selectExpr(
+        "string(id) AS user_id", "'c' AS campaign_id", f"explode({types}) AS event_type"
+    )
+    assert len(set(rows(segment_users(events).where("clicks < 4"), "segment"))) == 4
+
+
 @pytest.mark.parametrize("profiles", [1, 4, 6])
 def test_few_profiles_use_as_many_segments_as_they_can(spark, profiles):
     events = [
