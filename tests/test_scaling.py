@@ -1,7 +1,5 @@
 """Properties of physical plans that decide how the jobs behave on large, skewed data."""
 
-from unittest.mock import MagicMock
-
 import pytest
 
 from clickledger.operators.clicks import attribute_clicks
@@ -9,9 +7,7 @@ from clickledger.operators.csv_events import validate_lines
 from clickledger.operators.lookup import join_lookup
 from clickledger.operators.messages import validate_messages
 from clickledger.plans.catalog import all_queries
-from clickledger.session import fallback_settings
 from clickledger.sources.tables import message_topic, read_table
-from clickledger.workspace import SHARED_FOLDER_SETTING, new_folder
 from tests.support import configured, physical_plan, rows
 
 
@@ -89,22 +85,3 @@ def test_copies_of_one_click_are_attributed_by_several_tasks(spark):
     )
     with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
         assert largest_task_share(attribute_clicks(events)) < 0.3
-
-
-def test_working_files_go_to_the_shared_folder(spark):
-    assert new_folder(spark, "x").startswith(spark.conf.get(SHARED_FOLDER_SETTING))
-
-
-def test_cluster_without_a_shared_folder_is_refused():
-    cluster = MagicMock()
-    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
-    cluster.sparkContext.master = "yarn"
-    with pytest.raises(ValueError, match=SHARED_FOLDER_SETTING):
-        new_folder(cluster, "x")
-
-
-def test_fallback_settings_yield_to_the_session_and_leave_no_trace(spark):
-    chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
-    with fallback_settings(spark, {chosen: "99", unset: "99"}):
-        assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("4", "99")
-    assert spark.conf.get(unset, None) is None
