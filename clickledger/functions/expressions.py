@@ -19,3 +19,11 @@ def select_once(rows: DataFrame, plain: Sequence[str], costly: Sequence[str]) ->
     Filters on the plain columns still reach the scan.
     """
     return rows.selectExpr(*plain, f"inline(array(struct({', '.join(costly)})))")
+
+
+def task_group(groups: int = 100) -> Column:
+    """A number that all rows of a task share, for merging the tasks' sketches in two steps.
+
+    Each task still makes one sketch, but no single task has to merge them all.
+    """
+    return F.expr(f"spark_partition_id() % {groups}")

@@ -1,9 +1,9 @@
 """How likely an interaction is to be a click, given its user, ad and hour.
 
 The log odds are a base value plus one effect for each of the three. Effects are fitted one after
-the other to what the earlier ones leave unexplained, each by a regularised Newton step, which
-is one aggregation. They are kept as tables, so the model grows with the users as a table does
-and never has to fit into one process. An unseen or null id has no effect.
+the other, each by one aggregation that compares real clicks with those that the earlier effects
+predict. They are kept as tables, so the model grows with the users as a table does and never
+has to fit into one process. An unseen or null id has no effect.
 """
 
 import json
@@ -70,6 +70,21 @@ def _probability(log_odds: str) -> str:
     return f"1 / (1 + exp(-least(greatest({log_odds}, -{_MAX_LOG_ODDS}), {_MAX_LOG_ODDS})))"
 
 
+def _log_odds(probability: str) -> str:
+    return f"ln({probability} / (1 - {probability}))"
+
+
+def _totals(examples: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key: ``clicks`` of ``shown``, and the click rate ``expected`` from the log odds."""
+    return examples.groupBy(*keys).agg(
+        *named(
+            clicks="sum(clicks)",
+            shown="sum(shown)",
+            expected=f"sum(shown * {_probability('log_odds')}) / sum(shown)",
+        )
+    )
+
+
 class ClickModel:
     """A model saved in a folder. Scoring always reads it from there."""
 
@@ -83,17 +98,15 @@ class ClickModel:
         rows, clicks = interactions.selectExpr("count(*)", "count_if(is_click)").first()
         # A share of 0 or 1 would rule out what merely has not been seen yet.
         share = clicks / rows if 0 < clicks < rows else (clicks + 0.5) / (rows + 1)
-        examples = self._with_base(interactions, share)
-        self._fit_effect(_USER, self._residuals(examples))
-        # From here on the events are not needed: ads and hours are fitted to sums over them.
-        cells = checkpointed(
-            self._residuals(self._add_effect(_USER, examples))
-            .groupBy(*_AD.keys, *_HOUR.keys)
-            .agg(*named(residual="sum(residual)", weight="sum(weight)", log_odds="0D"))
+        examples = self._with_base(interactions, share).select(
+            "*", *named(clicks="int(is_click)", shown="1")
         )
+        self._fit_effect(_USER, examples)
+        # From here on the events are not needed: ads and hours are fitted to sums over them.
+        cells = _totals(self._add_effect(_USER, examples), _AD.keys + _HOUR.keys)
+        cells = checkpointed(cells.withColumn("log_odds", F.expr(_log_odds("expected"))))
         self._fit_effect(_AD, cells)
-        unexplained = F.expr("residual - weight * log_odds")
-        self._fit_effect(_HOUR, self._add_effect(_AD, cells).withColumn("residual", unexplained))
+        self._fit_effect(_HOUR, self._add_effect(_AD, cells))
         self._summary.create_text(json.dumps(_Training(rows, share)._asdict()))
 
     def score(self, interactions: DataFrame) -> DataFrame:
@@ -120,15 +133,16 @@ class ClickModel:
         base = F.lit(math.log(share / (1 - share)))
         return interactions.withColumns({"hour_no": utc_hour("event_time"), "log_odds": base})
 
-    @staticmethod
-    def _residuals(examples: DataFrame) -> DataFrame:
-        predicted = examples.withColumn("p", F.expr(_probability("log_odds")))
-        return predicted.selectExpr("*", "int(is_click) - p AS residual", "p * (1 - p) AS weight")
-
-    def _fit_effect(self, effect: _Effect, residuals: DataFrame) -> None:
-        step = named(effect=f"sum(residual) / (sum(weight) + {effect.penalty})")
-        fitted = residuals.dropna(subset=effect.keys).groupBy(*effect.keys).agg(*step)
-        fitted.write.parquet(f"{self._path}/{effect.name}")
+    def _fit_effect(self, effect: _Effect, examples: DataFrame) -> None:
+        """Save the log odds ratio of each key's rate, pulled toward the expected one, to that."""
+        pull = f"{effect.penalty} / (expected * (1 - expected))"
+        rate = f"(clicks + {pull} * expected) / (shown + {pull})"
+        (
+            _totals(examples.dropna(subset=effect.keys), effect.keys)
+            .withColumn("rate", F.expr(rate))
+            .select(*effect.keys, *named(effect=f"{_log_odds('rate')} - {_log_odds('expected')}"))
+            .write.parquet(f"{self._path}/{effect.name}")
+        )
 
     def _add_effect(self, effect: _Effect, rows: DataFrame, trust: float = 1.0) -> DataFrame:
         reader = self._spark.read.schema(f"{effect.key_schema}, effect double")

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.functions.expressions import named
+from clickledger.functions.expressions import named, task_group
 from clickledger.functions.measures import HAS_TIME, HAS_USER, IS_CLICK, IS_INTERACTION
 from clickledger.functions.times import utc_date
 from clickledger.workspace import checkpointed
@@ -19,7 +19,6 @@ REACH_SUMMARY_SCHEMA = "campaign_id string, event_date date, interactions bigint
 # A frequent-items sketch of this size miscounts by at most 0.022% of all clicks.
 _TRACKED_CLICKERS = 10_000
 _CLICK_SHARE_ERROR = 0.00022
-_SKETCH_MERGERS = 100
 
 
 def user_interactions(events: DataFrame) -> DataFrame:
@@ -158,8 +157,8 @@ def heavy_clickers(events: DataFrame, min_share: float = 0.005) -> DataFrame:
     )
     return (
         events.where(f"{IS_CLICK} AND {HAS_USER}")
-        .selectExpr("user_id", f"spark_partition_id() % {_SKETCH_MERGERS} AS merger")
-        .groupBy("merger")
+        .withColumn("tasks", task_group())
+        .groupBy("tasks")
         .agg(*partial)
         # A constant key, unlike none at all, gives no row and hence no sketch without clicks.
         .groupBy(F.lit("all"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.functions.expressions import named
+from clickledger.functions.expressions import named, task_group
 from clickledger.functions.json_text import with_json_object
 from clickledger.functions.measures import HAS_TIME, IS_CLICK, money_or_zero
 from clickledger.functions.numbers import is_plausible
@@ -30,8 +30,8 @@ _JSON_TYPE = """
     END
 """
 
-# Quantiles are off by at most the inverse of this in rank.
-_QUANTILE_ACCURACY = 5000
+# A KLL sketch of this size is exact up to that many values, and then off by some 0.04% in rank.
+_SKETCH_SIZE = 8192
 
 _VALUE_BYTES = "sum(coalesce(octet_length(msg_value), 0))"
 
@@ -163,20 +163,19 @@ def _seconds_since(time: str) -> Column:
 
 def delay_quantiles(messages: DataFrame) -> DataFrame:
     """Per partition: estimated quantiles of the seconds from an event to its arrival."""
-    quantiles = f"percentile_approx(delay, array(0.5, 0.95, 0.99), {_QUANTILE_ACCURACY})"
+    quantiles = {
+        f"p{percent}_seconds": f"kll_sketch_get_quantile_double(sketch, {percent / 100}D)"
+        for percent in (50, 95, 99)
+    }
     return (
         parse_events(messages, ["event_time"], exact_time=True)
         .where(is_plausible("unix_seconds(event_time)"))
-        .withColumn("delay", _seconds_since("event_time"))
+        .withColumns({"delay": _seconds_since("event_time"), "tasks": task_group()})
+        .groupBy("partition_id", "tasks")
+        .agg(*named(timed="count(*)", part=f"kll_sketch_agg_double(delay, {_SKETCH_SIZE})"))
         .groupBy("partition_id")
-        .agg(*named(messages="count(*)", quantiles=quantiles))
-        .selectExpr(
-            "partition_id",
-            "messages",
-            "quantiles[0] AS p50_seconds",
-            "quantiles[1] AS p95_seconds",
-            "quantiles[2] AS p99_seconds",
-        )
+        .agg(*named(messages="sum(timed)", sketch=f"kll_merge_agg_double(part, {_SKETCH_SIZE})"))
+        .select("partition_id", "messages", *named(**quantiles))
     )
 
 

@@ -20,8 +20,12 @@ from clickledger.streaming.timing import TimingLog, TimingReport, timely_events
 
 logger = logging.getLogger(__name__)
 
-# Spark would otherwise remember the metrics of only the last hundred batches of a backlog.
-_REMEMBER_ALL_BATCHES = {"spark.sql.streaming.numRecentProgressUpdates": "100000"}
+_BETWEEN_DELIVERIES = {
+    # Spark would otherwise remember the metrics of only the last hundred batches of a backlog.
+    "spark.sql.streaming.numRecentProgressUpdates": "100000",
+    # The next start follows at once, and its first batch closes the windows that are due.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 
 class WindowedMetrics:
@@ -84,19 +88,17 @@ class WindowedMetrics:
         log = TimingLog(self._spark, f"{self._run.progress}/timing")
         messages = None
         for messages in deliveries:
-            log.record(self._catch_up(messages))
+            with fallback_settings(self._spark, _BETWEEN_DELIVERIES):
+                streams = self.start(messages)
+            log.record(wait_for(*streams))
         report = log.report()
         if messages is not None and report.latest is not None:
             self._move_watermark(to=report.latest - self._tolerance)
-            self._catch_up(messages)
+            wait_for(*self.start(messages))
         if report.events["timely"] < report.events.total():
             logger.warning("Only timely events were counted: %s", dict(report.events))
         return report
 
-    def _catch_up(self, messages: DataFrame) -> StreamingQuery:
-        with fallback_settings(self._spark, _REMEMBER_ALL_BATCHES):
-            return wait_for(*self.start(messages))
-
     def _move_watermark(self, to: int) -> None:
         tick = self._spark.sql(f"SELECT timestamp_seconds({to + self._wait}) AS event_time")
         tick.write.parquet(self._ticks, mode="append")

@@ -5,6 +5,7 @@ import math
 import pytest
 
 from clickledger.operators.audience import daily_reach_summaries, heavy_clickers, rolling_reach
+from clickledger.operators.topic_health import delay_quantiles
 from clickledger.plans.audience import approx_heavy_clickers, approx_rolling_reach
 from clickledger.plans.shared_sql import PARSED, utc
 from clickledger.plans.stream_totals import stream_approx_reach
@@ -82,6 +83,18 @@ def test_heavy_clickers_stand_out_among_more_users_than_the_sketch_tracks(spark)
     assert estimate == pytest.approx(5000, abs=220)
 
 
+def test_delay_quantiles_hold_for_more_messages_than_a_sketch_keeps(spark):
+    count = 200_000
+    messages = spark.range(0, count, numPartitions=120).selectExpr(
+        "0L AS partition_id",
+        "timestamp_seconds(id) AS broker_time",
+        """CAST('{"timestamp": 0}' AS binary) AS msg_value""",
+    )
+    [(_, counted, *quantiles)] = rows(delay_quantiles(messages))
+    assert counted == count
+    assert [value / count for value in quantiles] == pytest.approx([0.5, 0.95, 0.99], abs=0.001)
+
+
 def test_delay_quantiles(spark, data_dir):
     exact = f"""
         WITH {PARSED},

@@ -198,3 +198,17 @@ def test_saved_click_model_ignores_the_outcome_of_scored_rows(spark, tmp_path):
     assert dict(rows(model.score(flipped), "user_id", "p_click")) == scores
     loss = model.evaluate(model.score(later.where("user_id = 'keen'")))
     assert loss == pytest.approx((-math.log(scores["keen"]), math.log(2)))
+
+
+def test_click_model_does_not_overshoot_where_clicks_are_rare(spark, tmp_path):
+    interactions = spark.range(100_000).selectExpr(
+        "timestamp_seconds(0) AS event_time",
+        "if(id < 2000, 'bot', 'human') AS user_id",
+        "'c' AS campaign_id",
+        "'a' AS ad_id",
+        "id % if(id < 2000, 2, 200) = 0 AS is_click",
+    )
+    model = ClickModel(spark, str(tmp_path))
+    model.fit(interactions)
+    scores = dict(rows(model.score(interactions).select("user_id", "p_click").distinct()))
+    assert scores == pytest.approx({"bot": 0.5, "human": 0.005}, rel=0.15)
