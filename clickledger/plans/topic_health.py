@@ -118,7 +118,10 @@ _BY_WAIT = f"""
 
 
 def late_cost_by_wait(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events and spend that windows gain by waiting 10 seconds, a minute, and so on."""
+    """The events and spend that windows gain by waiting 10 seconds, a minute, and so on.
+
+    Each event counts under the shortest wait that covers it, or under null if a day does not.
+    """
     return topic_health.lateness_by_wait(message_topic(spark, data_dir).read())
 
 
@@ -133,7 +136,10 @@ LATE_COST_BY_WAIT_SQL = f"""
 
 
 def resend_cost_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repeats and spend that a stream removes by remembering ids 10 seconds, and so on."""
+    """The repeats and spend that a stream removes by remembering ids 10 seconds, and so on.
+
+    Each repeat counts under the shortest memory that covers it, or under null if a day does not.
+    """
     return topic_health.resends_by_wait(message_topic(spark, data_dir).read())
 
 

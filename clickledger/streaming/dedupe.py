@@ -8,7 +8,8 @@ from clickledger.schemas import ARRIVAL_COLUMNS
 from clickledger.stores.batches import BatchTable
 from clickledger.streaming.runs import Run, start_batches
 
-_SALTS = 64
+# The most tasks that share the copies of one id, and the most copies that then meet in one.
+_SALTS = 1024
 
 
 def _with_identity(events: DataFrame) -> DataFrame:
