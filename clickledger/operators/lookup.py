@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 * 1024 * 1024
-SALTS = 16
+
+# So many of the most frequent keys bypass the shuffle, provided that they have so many rows.
+_HOT_KEYS = 4096
+_LEAST_HOT_ROWS = 200
 
 
 def text_size(rows: DataFrame) -> int:
@@ -15,16 +18,43 @@ def text_size(rows: DataFrame) -> int:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    broadcast_bytes: int = BROADCAST_BYTES,
+    how: str = "left",
 ) -> DataFrame:
-    """Left-join the lookup without gathering the rows of a frequent key in one task.
+    """Join the lookup without gathering the rows of a frequent key in one task.
 
     The lookup is measured now, so checkpoint one that is costly to compute. A small one is
-    broadcast. A large one is joined on a salted key, which leaves adaptive execution free to
-    split whatever skew remains. The salt depends only on the row, so retried tasks agree on it.
+    broadcast, and a large one goes through ``join_skewed``.
     """
     if text_size(lookup) <= broadcast_bytes:
-        return rows.join(F.broadcast(lookup), list(on), "left")
-    salted = rows.selectExpr("*", f"pmod(hash(*), {SALTS}) AS salt")
-    copies = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS salt")
-    return salted.join(copies.hint("merge"), [*on, "salt"], "left").drop("salt")
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return join_skewed(rows, lookup, on, broadcast_bytes, how)
+
+
+def join_skewed(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    broadcast_bytes: int = BROADCAST_BYTES,
+    how: str = "left",
+) -> DataFrame:
+    """A left, inner, semi or anti join of two large tables whose keys have the same types.
+
+    The rows are counted by key now. Those of the most frequent keys, null among them, stay where
+    they are and get their few lookup rows by broadcast. The rest is joined plainly, and none of
+    its keys holds more than about a four-thousandth of the rows. Should even the lookup rows of
+    the hot keys exceed ``broadcast_bytes``, splitting them is left to adaptive execution.
+    """
+    on = list(on)
+    key = f"xxhash64({', '.join(f'`{name}`' for name in on)})"
+    counts = rows.groupBy(F.expr(key).alias("key")).count()
+    frequent = counts.where(F.col("count") >= _LEAST_HOT_ROWS).orderBy(F.desc("count"), "key")
+    if hot_keys := [str(row.key) for row in frequent.limit(_HOT_KEYS).collect()]:
+        is_hot = F.expr(f"{key} IN ({', '.join(hot_keys)})")
+        if text_size(lookup.where(is_hot)) <= broadcast_bytes:
+            hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), on, how)
+            return hot.union(rows.where(~is_hot).join(lookup.hint("merge"), on, how))
+    return rows.join(lookup.hint("merge"), on, how)

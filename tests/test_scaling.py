@@ -68,13 +68,34 @@ def test_lookup_is_broadcast_only_if_small_and_else_spreads_a_hot_key(spark):
     facts = spark.range(30_000).selectExpr("id", "if(id % 10 > 0, 0, nullif(id, 10)) AS key")
     lookup = spark.range(100).selectExpr("id AS key", "-id AS value")
     small, large = (join_lookup(facts, lookup, ["key"], limit) for limit in (10_000, 100))
-    assert "BroadcastHashJoin" in physical_plan(small)
-    assert "Broadcast" not in physical_plan(large)
+    assert "SortMergeJoin" not in physical_plan(small)
+    assert "SortMergeJoin" in physical_plan(large)
     assert rows(small) == rows(large) == rows(facts.join(lookup, "key", "left"))
     with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
         assert largest_task_share(large) < 0.5
 
 
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_exact_copies_stay_spread_and_no_lookup_row_is_copied(spark, hot_key):
+    facts = spark.range(0, 200_000, numPartitions=16).selectExpr(
+        f"if(id % 10 > 0, {hot_key}, id) AS key"
+    )
+    lookup = spark.range(50_000).selectExpr("id AS key", "-id AS value")
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = join_lookup(facts, lookup, ["key"], broadcast_bytes=100)
+        assert "Generate" not in physical_plan(joined)
+        assert largest_task_share(joined) < 0.1
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+@pytest.mark.parametrize("broadcast_bytes", [0, 200])
+def test_split_join_equals_a_plain_one(spark, how, broadcast_bytes):
+    facts = spark.range(2_000).selectExpr("id", "if(id % 2 = 0, id % 4, nullif(id, 7)) AS key")
+    lookup = spark.range(100).selectExpr("nullif(id div 2, 2) AS key", "-id AS value")
+    joined = join_lookup(facts, lookup, ["key"], broadcast_bytes, how)
+    assert rows(joined) == rows(facts.join(lookup, "key", how))
+
+
 def test_copies_of_one_click_are_attributed_by_several_tasks(spark):
     events = spark.range(0, 200_000, numPartitions=16).selectExpr(
         "md5(string(id)) AS event_id",
