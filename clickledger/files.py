@@ -17,6 +17,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    def address(self) -> str:
+        """The path with its scheme and from the root, so that it means the same on any machine."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -37,6 +41,10 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
+    def remove(self) -> None:
+        """Delete this file or folder. Only for what the running job has made itself."""
+        self._system.delete(self._path, True)
+
     def move_to(self, target: "Location") -> None:
         """Rename this file or folder, refusing to replace anything."""
         if target.exists():

@@ -7,10 +7,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickledger.session import is_single_machine
+from clickledger.files import Location
+from clickledger.session import fallback_settings, is_single_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a local session may fall back to a temporary one."""
@@ -38,6 +41,41 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write a new Parquet table, free the shuffle files that led to it, and read it back."""
+    spark = rows.sparkSession
+    with fallback_settings(spark, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpointed``, but as a compressed table whose readers can skip columns."""
+    return write_table(rows, new_folder(rows.sparkSession, purpose))
+
+
+class Scratch:
+    """A new folder for the intermediate tables of a ``with`` block, removed when it ends."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._folder = Location(spark, new_folder(spark, purpose))
+        self._paths = 0
+
+    def __enter__(self) -> "Scratch":
+        self._folder.make_folder()
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folder.remove()
+
+    def new_path(self) -> str:
+        self._paths += 1
+        return f"{self._folder.path}/{self._paths}"
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        return write_table(rows, self.new_path())
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share one computation of the rows among the actions of a block.
