@@ -1,5 +1,8 @@
 """Strict reading of JSON objects with Spark's own JSON reader."""
 
+import secrets
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,16 +12,36 @@ STRICT_OPTIONS = {
     "columnNameOfCorruptRecord": "damaged",
 }
 
+# Names that no sender can know, and thus cannot forge.
+_LIST, _GUARD = (f"x{secrets.token_hex(8)}" for _ in range(2))
+
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+_NAME_WITH_ESCAPES = r"\w*+(?:\\u\w++)++"
+
+
+def quote_numbers(text: Column, names: Sequence[str]) -> Column:
+    """Put the numbers of these fields in quotes, so that they are read digit for digit.
+
+    Valid JSON stays valid, and invalid JSON invalid.
+    """
+    name = "|".join([*names, _NAME_WITH_ESCAPES])
+    return F.regexp_replace(text, rf'("(?:{name})"\s*+:\s*+)({_NUMBER})(?=\s*+[,}}])', '$1"$2"')
+
 
-def with_json_object(rows: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
-    """Add a struct or map column that is null unless the text is exactly one JSON object.
+def with_json_object(
+    rows: DataFrame, name: str, text: Column, fields: Sequence[str] | None = None
+) -> DataFrame:
+    """Add a struct of these text fields, or a map of all; null unless the text is one JSON object.
 
-    ``from_json`` stops at the end of the first value and ignores what follows. Reading the text
-    as the only item of an enclosing list makes it look at every character.
+    ``from_json`` stops at the end of the first value and ignores what follows. So the text is read
+    as the first item of a list, and counts only if the second item is a guard put there after it.
     """
-    enclosed = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    layout = f"items array<{data_type}>, closed boolean, damaged string"
-    intact = f"{name}.damaged IS NULL AND {name}.closed AND size({name}.items) = 1"
-    return rows.withColumn(name, F.from_json(enclosed, layout, STRICT_OPTIONS)).withColumn(
-        name, F.expr(f"if({intact}, {name}.items[0], NULL)")
-    )
+    if fields is None:
+        item = "map<string, string>"
+    else:
+        item = f"struct<{', '.join(f'{field}: string' for field in (*fields, _GUARD))}>"
+    enclosed = F.concat(F.lit(f'{{"{_LIST}":['), text, F.lit(f',{{"{_GUARD}":""}}]}}'))
+    parsed = F.from_json(enclosed, f"{_LIST} array<{item}>, damaged string", STRICT_OPTIONS)
+    items = f"{name}.{_LIST}"
+    intact = f"{name}.damaged IS NULL AND get({items}, 1)['{_GUARD}'] IS NOT NULL"
+    return rows.withColumn(name, parsed).withColumn(name, F.expr(f"if({intact}, {items}[0], NULL)"))

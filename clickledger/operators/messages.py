@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.expressions import select_once
-from clickledger.functions.json_text import with_json_object
+from clickledger.functions.json_text import quote_numbers, with_json_object
 from clickledger.functions.measures import IS_CLICK, IS_INTERACTION
 from clickledger.functions.numbers import (
     EXACT_SECONDS_TYPE,
@@ -26,7 +26,6 @@ from clickledger.schemas import ARRIVED_EVENT_SCHEMA, EVENT_COLUMNS, MESSAGE_FIE
 CAMPAIGN_METRIC_COLUMNS = ("event_type", "campaign_id", "cost_per_click")
 AD_METRIC_COLUMNS = (*CAMPAIGN_METRIC_COLUMNS, "ad_id")
 
-# These are read as variants, which keep every digit of a number, whether quoted or not.
 _NUMERIC_COLUMNS = ("event_time", "cost_per_click")
 
 _FIRST_FAULT = f"""
@@ -76,14 +75,13 @@ def parse_events(
     event time is rounded to the nearest second and is null outside the years 1970 to 9999,
     unless ``exact_time`` asks for it just as it was sent.
     """
-    layout = ", ".join(
-        f"{MESSAGE_FIELDS[name]}: {'variant' if name in _NUMERIC_COLUMNS else 'string'}"
-        for name in columns
-    )
-    events = with_json_object(messages, "body", payload_text(), f"struct<{layout}>").selectExpr(
+    fields = [MESSAGE_FIELDS[name] for name in columns]
+    numeric = [MESSAGE_FIELDS[name] for name in _NUMERIC_COLUMNS if name in columns]
+    text = quote_numbers(payload_text(), numeric) if numeric else payload_text()
+    events = with_json_object(messages, "body", text, fields).selectExpr(
         *messages.columns,
         "body IS NOT NULL AS parseable",
-        *(f"try_cast(body.{MESSAGE_FIELDS[name]} AS string) AS {name}" for name in columns),
+        *(f"body.{field} AS {name}" for field, name in zip(fields, columns)),
     )
     if "cost_per_click" in columns:
         events = events.withColumn("cost_per_click", price("cost_per_click"))

@@ -48,7 +48,7 @@ def field_profile(messages: DataFrame) -> DataFrame:
         )
     """
     return (
-        with_json_object(messages, "body", marked, "map<string, string>")
+        with_json_object(messages, "body", marked)
         .selectExpr("broker_time", f"inline({entries_once})")
         .groupBy(*named(field_name="substr(key, 2)", json_type=_JSON_TYPE))
         .agg(

@@ -16,6 +16,7 @@ from clickledger.sources.tables import read_table
 from tests.support import at, event, frame, messages_frame, raw_message, rows
 
 LARGEST_PRICE = Decimal("999999999999.999999")
+NUMERIC_FIELDS = ("timestamp", "cost_per_click")
 
 
 def parsed(spark, payloads, column: str) -> list:
@@ -38,6 +39,9 @@ def test_only_one_whole_json_object_is_parseable(spark):
         '{"event_id": "e"}{"event_id": "f"}',
         '{"event_id": "e"},{"event_id": "f"}',
         '{"event_id": "e"}]}',
+        '{"event_id": "e"}],"x":[1',
+        '{"event_id": "e"}],"closed":true}',
+        '{"event_id": "e"},{"x":""}]}',
         "{'event_id': 'e'}",
         '{"event_id": "e", "x": NaN}',
         '{"event_id": "e", "x": 01}',
@@ -115,6 +119,24 @@ def test_prices(spark):
     assert parsed(spark, payloads, "cost_per_click") == list(cases.values())
 
 
+def test_a_bad_number_spoils_only_its_own_field(spark):
+    payloads = [f'{{"ad_id": "a", "{name}": {{"n": 1, "n": 2}}}}' for name in NUMERIC_FIELDS]
+    assert parsed(spark, payloads, "ad_id") == ["a", "a"]
+
+
+def test_unquoted_numbers_keep_every_digit_and_text_is_left_alone(spark):
+    names = ["cost_per_click", r"cost\u005fper_click"]
+    payloads = [f'{{"{name}" : 1.23456789012345678e11 }}' for name in names]
+    assert parsed(spark, payloads, "cost_per_click") == [Decimal("123456789012.345678")] * 2
+    text = '{"timestamp": 1, "cost_per_click": 2}'
+    assert parsed(spark, [json.dumps({"user_id": text})], "user_id") == [text]
+
+
+def test_a_payload_that_closes_more_than_it_opens_has_no_fields(spark):
+    messages = messages_frame(spark, [raw_message('{"a": 1}],"x":[1')])
+    assert field_profile(messages).isEmpty()
+
+
 def test_event_times(spark):
     cases = {
         "1704067200.4999999999": at(0),
