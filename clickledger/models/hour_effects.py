@@ -5,7 +5,6 @@ factors, each campaign's best rate follows directly, so only the factors need fi
 a few Newton steps, for each of which the executors add up a 24 by 24 summary of their campaigns.
 """
 
-import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,8 +17,6 @@ from clickledger.functions.measures import HAS_TIME, IS_CLICK, IS_INTERACTION
 from clickledger.functions.times import utc_hour
 from clickledger.workspace import checkpointed
 
-logger = logging.getLogger(__name__)
-
 HOURS = 24
 _TOLERANCE = 1e-10
 _MAX_PASSES = 100
@@ -80,7 +77,7 @@ def _fit_factors(campaigns: DataFrame) -> np.ndarray:
         step = np.linalg.lstsq(balanced, (clicks - fitted) / scale, rcond=1e-13)[0] / scale
         step /= max(1, np.abs(step).max() / _LONGEST_STEP)
     else:
-        logger.warning("Hour factors still miss the clicks by a relative %.1e", error)
+        raise ArithmeticError(f"Hour factors still miss the clicks by a relative {error:.1e}")
     return factors / np.average(factors, weights=interactions)
 
 

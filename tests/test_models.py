@@ -91,6 +91,12 @@ def hourly_events(spark, cells):
     )
 
 
+def test_an_unconverged_fit_of_hour_effects_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr("clickledger.models.hour_effects._MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="still miss"):
+        adjust_for_hours(hourly_events(spark, [("a", 1, 1, 9), ("a", 2, 8, 9)]))
+
+
 def test_hour_effects_that_are_disconnected_or_only_reached_in_the_limit(spark):
     cells = [("a", 1, 2, 4), ("a", 2, 0, 3), ("b", 2, 1, 2), ("c", 7, 1, 90), ("c", 8, 50, 51)]
     cells += [("c", 9, 0, 5), ("idle", 1, 0, 4)]
