@@ -6,6 +6,7 @@ listing of the current folders is published. Until then readers see the table as
 """
 
 import json
+import time
 import uuid
 from collections.abc import Callable, Container, Iterable, Sequence
 from typing import NamedTuple
@@ -23,6 +24,10 @@ from clickledger.workspace import cached
 # Each part is a file of its own, so even tiny ones are worth sharing among tasks.
 _KEEP_CORES_BUSY = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+# How long readers may go on using a version of a table after it has been superseded.
+RETENTION_SETTING = "spark.clickledger.retentionSeconds"
+_RETENTION_SECONDS = 3600
+
 
 class Division(NamedTuple):
     """How a table is divided into parts: a name for it and each row's plain, non-null label."""
@@ -39,6 +44,15 @@ def by_hour(time: str) -> Division:
     return Division("hour", F.format_string("%sT%02d", by_date(time).label, utc_hour(time)))
 
 
+def tier_of(folder: str) -> int:
+    """How many times the rows of a table's folder have been compacted."""
+    return int(folder.split("/")[1].partition("-")[2] or 0)
+
+
+def _listing_name(version: int) -> str:
+    return f"versions/{version:012d}.json"
+
+
 class _Listing(NamedTuple):
     """One version of a table: each part's folders, and each run's last merged batch."""
 
@@ -47,12 +61,16 @@ class _Listing(NamedTuple):
     parts: dict[str, list[str]]
     batches: dict[str, int]
 
+    def folders_of(self, parts: Iterable[str]) -> set[str]:
+        return {folder for part in parts for folder in self.parts.get(part, [])}
+
 
 class VersionedTable:
     """A table in which each change is all or nothing. It takes one writer at a time.
 
-    A change rewrites only the parts it touches. No file is ever deleted; ``superseded`` tells
-    which folders can go once no reader uses them.
+    A change rewrites only the parts it touches. A writer deletes what it has written itself once
+    that has been superseded for the retention time. It deletes nothing else; ``superseded`` also
+    tells what earlier writers have left behind.
     """
 
     def __init__(
@@ -63,30 +81,44 @@ class VersionedTable:
         self._root = Location(spark, path)
         self._divided = division is not None
         self._division = division or Division("part", F.lit("all"))
-        versions = (self._root / "versions").names()
-        self._version = int(versions[-1].removesuffix(".json")) if versions else 0
+        self._version = 0
+        self._own: set[str] = set()
+        self._superseded_at: dict[str, float] = {}
+
+    def version(self) -> int:
+        return self._listing().version
 
     def parts(self) -> list[str]:
-        return sorted(self._listing().parts)
+        return sorted(self.folders())
+
+    def folders(self) -> dict[str, list[str]]:
+        return self._listing().parts
+
+    def has_batch(self, batch: Batch) -> bool:
+        return batch.batch_id <= self._listing().batches.get(batch.run_id, -1)
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The table as it is now, or only the named parts. Later changes do not affect it."""
-        current = self._listing().parts
-        folders = [
-            f"{self._root.path}/{folder}"
-            for part in (current if parts is None else parts)
-            for folder in current.get(part, [])
-        ]
-        if not folders:
-            return no_rows(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*folders)
+        current = self.folders()
+        wanted = current if parts is None else parts
+        return self._read_folders([folder for part in wanted for folder in current.get(part, [])])
 
-    def append(self, rows: DataFrame) -> None:
-        self._change(self._listing(), rows, keep_stored=True)
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add rows. A ``batch`` is recorded with the change and is skipped if it comes again."""
+        if not (batch and self.has_batch(batch)):
+            self._change(self._listing(), rows, batch, keep_stored=True)
 
-    def replace(self, rows: DataFrame, parts: Iterable[str] = ()) -> None:
+    def replace(
+        self, rows: DataFrame, parts: Iterable[str] = (), batch: Batch | None = None
+    ) -> None:
         """Replace the parts that the rows fall into, and empty any others named in ``parts``."""
-        self._change(self._listing(), rows, emptied=set(parts))
+        listing = self._listing()
+        self._change(listing, rows, batch, dropped=listing.folders_of(parts))
+
+    def compact(self, folders: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace some of the table's folders by their combined rows, one tier higher."""
+        rows, tier = combine(self._read_folders(folders)), max(map(tier_of, folders)) + 1
+        self._change(self._listing(), rows, dropped=set(folders), keep_stored=True, tier=tier)
 
     def merge(
         self,
@@ -98,19 +130,18 @@ class VersionedTable:
 
         A ``batch`` is recorded with the change itself and is skipped if it comes again.
         """
+        if batch and self.has_batch(batch):
+            return
         listing = self._listing()
-        if batch:
-            if batch.batch_id <= listing.batches.get(batch.run_id, -1):
-                return
-            listing.batches[batch.run_id] = batch.batch_id
         rows = conform(rows, self._schema)
         if not listing.parts:
-            self._change(listing, combine(self.read(()), rows))
+            self._change(listing, combine(self.read(()), rows), batch)
             return
         with cached(rows):
             touched = {part for (part,) in rows.select(self._division.label).distinct().collect()}
             if touched:
-                self._change(listing, combine(self.read(touched), rows), emptied=touched)
+                merged = combine(self.read(touched), rows)
+                self._change(listing, merged, batch, dropped=listing.folders_of(touched))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows with distinct keys, replacing stored rows of equal key; null equals null."""
@@ -123,47 +154,81 @@ class VersionedTable:
 
     def superseded(self) -> list[str]:
         """Folders that are not part of the table: replaced ones, and those of unfinished writes."""
-        current = {folder for folders in self._listing().parts.values() for folder in folders}
+        current = self._listing().folders_of(self.parts())
         writes = [f"data/{name}" for name in (self._root / "data").names()]
         folders = [f"{write}/{part}" for write in writes for part in (self._root / write).names()]
         return [f"{self._root.path}/{folder}" for folder in folders if folder not in current]
 
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self._spark, self._schema)
+        paths = (f"{self._root.path}/{folder}" for folder in folders)
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
     def _change(
         self,
         listing: _Listing,
         rows: DataFrame,
-        emptied: Container[str] = (),
+        batch: Batch | None = None,
+        dropped: Container[str] = (),
         keep_stored: bool = False,
+        tier: int = 0,
     ) -> None:
         """Publish the version after ``listing``, which fails if another writer has done so."""
-        parts = {part: folders for part, folders in listing.parts.items() if part not in emptied}
-        for part, folder in self._write(rows).items():
+        written = self._write(rows, tier)
+        parts = {
+            part: kept
+            for part, folders in listing.parts.items()
+            if (kept := [folder for folder in folders if folder not in dropped])
+        }
+        for part, folder in written.items():
             parts[part] = [*parts.get(part, []), folder] if keep_stored else [folder]
-        if parts != listing.parts:
-            changed = listing._replace(version=listing.version + 1, parts=parts)
-            self._listing_file(changed.version).create_text(json.dumps(changed._asdict()))
-
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+        batches = listing.batches | dict([batch] if batch else [])
+        if (parts, batches) == (listing.parts, listing.batches):
+            return
+        changed = _Listing(listing.version + 1, listing.division, parts, batches)
+        (self._root / _listing_name(changed.version)).create_text(json.dumps(changed._asdict()))
+        self._own |= set(written.values())
+        self._expire(in_use=changed.folders_of(parts))
+
+    def _expire(self, in_use: set[str]) -> None:
+        """Delete this writer's own folders that have long been out of use."""
+        now = time.monotonic()
+        self._superseded_at |= dict.fromkeys(self._own - in_use, now)
+        self._own &= in_use
+        retention = float(self._spark.conf.get(RETENTION_SETTING, str(_RETENTION_SECONDS)))
+        for folder, since in list(self._superseded_at.items()):
+            if now - since >= retention:
+                (self._root / folder).remove()
+                del self._superseded_at[folder]
+                write = self._root / folder.rpartition("/")[0]
+                if not write.names():
+                    write.remove()
+
+    def _write(self, rows: DataFrame, tier: int) -> dict[str, str]:
         """Write the rows to a new folder and tell where each part went."""
         name, label = self._division
-        folder = f"data/{uuid.uuid4().hex}"
+        folder = f"data/{uuid.uuid4().hex}-{tier}"
         labelled = conform(rows, self._schema).withColumn(name, label)
         if self._divided:
             # Unlike repartitioning, this gathers small parts and still splits a large one.
             labelled = labelled.hint("rebalance", name)
         with fallback_settings(labelled.sparkSession, _KEEP_CORES_BUSY):
             labelled.write.partitionBy(name).parquet((self._root / folder).path)
-        return {part.split("=")[1]: f"{folder}/{part}" for part in (self._root / folder).names()}
-
-    def _listing_file(self, version: int) -> Location:
-        return self._root / f"versions/{version:012d}.json"
+        parts = (self._root / folder).names()
+        if not parts:
+            (self._root / folder).remove()
+        return {part.split("=")[1]: f"{folder}/{part}" for part in parts}
 
     def _listing(self) -> _Listing:
-        while self._listing_file(self._version + 1).exists():
+        if not self._version:
+            versions = (self._root / "versions").names()
+            if not versions:
+                return _Listing(0, self._division.name, {}, {})
+            self._version = int(versions[-1].removesuffix(".json"))
+        while (self._root / _listing_name(self._version + 1)).exists():
             self._version += 1
-        if self._version == 0:
-            return _Listing(0, self._division.name, {}, {})
-        listing = _Listing(**json.loads(self._listing_file(self._version).read_text()))
+        listing = _Listing(**json.loads((self._root / _listing_name(self._version)).read_text()))
         if listing.division != self._division.name:
             raise ValueError(f"{self._root.path} is divided by {listing.division}")
         return listing

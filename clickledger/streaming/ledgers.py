@@ -1,8 +1,8 @@
 """Tables that stay right however late an event arrives.
 
 A watermark would drop late events, and state without one would grow for ever. These jobs keep
-no state: each batch is reduced to exact sums and merged into the parts of a table that it
-touches. The table records the batch with the change, so a replayed batch is not added twice.
+no state: each batch is reduced to exact sums and appended to a table, whose reader adds them up.
+The table records the batch with the change, so a replayed batch is not added twice.
 """
 
 from abc import ABC, abstractmethod
@@ -19,7 +19,8 @@ from clickledger.operators.messages import AD_METRIC_COLUMNS, CAMPAIGN_METRIC_CO
 from clickledger.operators.metrics import finish
 from clickledger.schemas import AD, SUMS_SCHEMA
 from clickledger.stores.batches import Batch
-from clickledger.stores.versioned import VersionedTable, by_date
+from clickledger.stores.merge_on_read import MergeOnReadTable
+from clickledger.stores.versioned import Division, by_date
 from clickledger.streaming.runs import Run, start_batches
 
 _WINDOW_SUMS_SCHEMA = f"campaign_id string, window_start timestamp, {SUMS_SCHEMA}"
@@ -28,13 +29,23 @@ _WINDOW_SUMS_SCHEMA = f"campaign_id string, window_start timestamp, {SUMS_SCHEMA
 class Ledger(ABC):
     """A table to which a stream adds every batch exactly once."""
 
-    def __init__(self, table: VersionedTable, job: str):
-        self._table = table
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        job: str,
+        schema: str,
+        division: Division | None = None,
+    ):
+        self._table = MergeOnReadTable(spark, path, schema, self._combine, division)
         self._job = job
 
     def start(self, rows: DataFrame, run: Run) -> StreamingQuery:
         return start_batches(self._events(rows), self._add, run, self._job)
 
+    def superseded(self) -> list[str]:
+        return self._table.appended.superseded()
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The result as it stands after the latest batch."""
@@ -49,13 +60,10 @@ class Ledger(ABC):
 
     @abstractmethod
     def _combine(self, rows: DataFrame) -> DataFrame:
-        """Stored and new rows of the table, with those that belong together added up."""
+        """Rows of the table, with those that belong together added up."""
 
     def _add(self, events: DataFrame, batch: Batch) -> None:
-        self._merge(self._reduce(events), batch)
-
-    def _merge(self, rows: DataFrame, batch: Batch) -> None:
-        self._table.merge(rows, lambda stored, new: self._combine(stored.union(new)), batch)
+        self._table.add(self._combine(self._reduce(events)), batch)
 
 
 class CorrectedMinutes(Ledger):
@@ -66,8 +74,7 @@ class CorrectedMinutes(Ledger):
 
     def __init__(self, spark: SparkSession, path: str, grace: int = 10):
         schema = f"{_WINDOW_SUMS_SCHEMA}, late_events bigint"
-        table = VersionedTable(spark, path, schema, by_date("window_start"))
-        super().__init__(table, "corrected minutes")
+        super().__init__(spark, path, "corrected minutes", schema, by_date("window_start"))
         self._grace = grace
 
     def read(self) -> DataFrame:
@@ -96,8 +103,8 @@ class SlidingMetrics(Ledger):
     def __init__(self, spark: SparkSession, path: str, length: int = HOUR, step: int = 15 * MINUTE):
         if length % step:
             raise ValueError(f"A window of {length} seconds is no whole number of {step}")
-        table = VersionedTable(spark, path, _WINDOW_SUMS_SCHEMA, by_date("window_start"))
-        super().__init__(table, f"windows of {length} seconds every {step}")
+        job = f"windows of {length} seconds every {step}"
+        super().__init__(spark, path, job, _WINDOW_SUMS_SCHEMA, by_date("window_start"))
         self._length = length
         self._step = step
 
@@ -125,11 +132,11 @@ class LifetimeTotals(Ledger):
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"campaign_id string, ad_id string, {SUMS_SCHEMA}"
-        super().__init__(VersionedTable(spark, path, schema), "lifetime totals")
+        super().__init__(spark, path, "lifetime totals", schema)
 
     def seed(self, ad_deltas: DataFrame) -> None:
         """Add the stored history, unless this table has been given one before."""
-        self._merge(ad_deltas.groupBy(*AD.ids).agg(*delta_sums(AD)), self._HISTORY)
+        self._table.add(ad_deltas.groupBy(*AD.ids).agg(*delta_sums(AD)), self._HISTORY)
 
     def read(self) -> DataFrame:
         derived = {"cost": F.expr("nvl(cost, 0)"), "interactions": F.expr("clicks + impressions")}
@@ -148,12 +155,12 @@ class LifetimeTotals(Ledger):
 class UserSessions(Ledger):
     """From events: each user's visits. A late event may lengthen one or join two.
 
-    Sessions are stored cut at midnight, so that a batch touches only the days of its events.
+    Sessions are stored cut at midnight, so that each day can be compacted by itself.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        table = VersionedTable(spark, path, sessions.PIECE_SCHEMA, by_date("session_start"))
-        super().__init__(table, "user sessions")
+        division = by_date("session_start")
+        super().__init__(spark, path, "user sessions", sessions.PIECE_SCHEMA, division)
 
     def read(self) -> DataFrame:
         return sessions.join_across_days(self._table.read())

@@ -31,6 +31,9 @@ class _LiveTable:
         """The totals as they stood after the latest batch."""
         return self._table.read()
 
+    def superseded(self) -> list[str]:
+        return self._table.superseded()
+
     def _start(self, totals: DataFrame, run: Run, job: str) -> StreamingQuery:
         return start_batches(totals, self._publish, run, job, "update")
 

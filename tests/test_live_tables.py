@@ -55,6 +55,18 @@ def test_late_event_joins_two_sessions_across_midnight(spark, tmp_path):
     ]
 
 
+def test_a_batch_of_one_event_writes_one_row_however_large_the_table(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, EVENT_SCHEMA)
+    inbox.deliver(*(event(0, user_id=f"u{number}") for number in range(1000)))
+    for seconds in (1, 2):
+        inbox.deliver(event(seconds, user_id="u0"))
+    sessions = UserSessions(spark, inbox.output)
+    wait_for(sessions.start(inbox.stream(), inbox.run))
+    files = tmp_path.glob("output/**/*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in files) == 1002
+    assert sessions.read().count() == 1000
+
+
 def test_lifetime_totals_take_history_and_each_batch_once(spark, inbox):
     history = frame(spark, [delta(AD, at(0), "c", "a", clicks=10, cost=5.0)], AD.delta_schema)
     for ad_id in ("a", "new"):

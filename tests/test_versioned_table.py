@@ -2,9 +2,19 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from clickledger.files import Location
+from clickledger.stores import merge_on_read
 from clickledger.stores.batches import Batch
-from clickledger.stores.versioned import VersionedTable, by_date, by_hour
-from tests.support import at, frame, rows
+from clickledger.stores.merge_on_read import MergeOnReadTable
+from clickledger.stores.versioned import (
+    RETENTION_SETTING,
+    VersionedTable,
+    by_date,
+    by_hour,
+    tier_of,
+)
+from clickledger.workspace import Scratch
+from tests.support import at, configured, frame, rows
 
 SCHEMA = "name string, time timestamp, amount bigint"
 
@@ -53,9 +63,9 @@ def test_second_writer_fails_rather_than_undo_the_first(open_table, entries):
     table = open_table()
     write = table._write
 
-    def write_while_another_appends(new):
+    def write_while_another_appends(*arguments):
         open_table().append(entries(("other", 1, 1)))
-        return write(new)
+        return write(*arguments)
 
     table._write = write_while_another_appends
     with pytest.raises(FileExistsError):
@@ -77,3 +87,35 @@ def test_table_cannot_be_opened_with_another_division(open_table, entries):
     open_table().append(entries(("a", 0, 1)))
     with pytest.raises(ValueError, match="divided by date"):
         open_table(by_hour).read()
+
+
+def test_appended_batches_are_compacted_in_tiers(spark, tmp_path, entries, monkeypatch):
+    def summed(amounts):
+        return amounts.groupBy("name", "time").agg(F.sum("amount").alias("amount"))
+
+    monkeypatch.setattr(merge_on_read, "FOLDERS_PER_TIER", 2)
+    table = MergeOnReadTable(spark, str(tmp_path), SCHEMA, summed, by_date("time"))
+    for batch_id in (0, 1, 1, 2, 3, 3, 4):
+        table.add(entries(("a", 0, 1)), Batch("run", batch_id))
+    assert rows(table.read(), "amount") == [(5,)]
+    assert list(map(tier_of, table.appended.folders()["2024-01-01"])) == [2, 0]
+
+
+def test_a_writer_expires_only_what_it_wrote_itself(spark, tmp_path, open_table, entries):
+    open_table().replace(entries(("a", 0, 0)))
+    reader, writer = open_table(), open_table()
+    [inherited] = reader.read().inputFiles()
+    with configured(spark, {RETENTION_SETTING: "0"}):
+        for amount in (1, 2, 3):
+            writer.replace(entries(("a", 0, amount)))
+    [left] = writer.superseded()
+    assert left in inherited
+    assert len(list(tmp_path.glob("data/*"))) == 2
+    assert rows(reader.read(), "amount") == [(3,)]
+
+
+def test_scratch_tables_end_with_their_block(spark, entries):
+    with Scratch(spark, "test") as scratch:
+        stored = scratch.store(entries(("a", 0, 1)))
+        assert stored.count() == 1
+    assert not any(Location(spark, file).exists() for file in stored.inputFiles())
