@@ -1,62 +1,76 @@
-"""Streams that pass each event on once. Events without an id always pass."""
+"""Streams that pass each event on once. Events without an id always pass.
+
+The state holds nothing but a count for each id. An id is new if the batch itself accounts for its
+whole count, and its first arrival is then picked from the batch. Counting and picking both thin
+out copies before the shuffle, whereas ``dropDuplicates`` would send all copies to one task, keep
+an arbitrary one and, with a watermark, discard events of a partition that is read late.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickledger.schemas import ARRIVAL_COLUMNS
-from clickledger.stores.batches import BatchTable
+from clickledger.stores.batches import Batch, BatchTable
 from clickledger.streaming.runs import Run, start_batches
+from clickledger.workspace import cached
+
 
-# The most tasks that share the copies of one id, and the most copies that then meet in one.
-_SALTS = 1024
+def _start_passing(
+    events: DataFrame,
+    counts: DataFrame,
+    counts_per_copy: int,
+    table: BatchTable,
+    run: Run,
+    job: str,
+) -> StreamingQuery:
+    others = [name for name in events.columns if name not in ARRIVAL_COLUMNS]
 
+    def store(rows: DataFrame, batch: Batch) -> None:
+        # The rows are read twice, and the stream's state must be updated only once.
+        with cached(rows):
+            firsts = (
+                rows.where("event_id IS NOT NULL")
+                .groupBy("event_id")
+                .agg(
+                    F.min("event").alias("event"),
+                    (F.sum("count") <= counts_per_copy * F.count("event")).alias("is_new"),
+                )
+                .where("is_new")
+            )
+            unidentified = rows.where("event_id IS NULL")
+            table.write_once(firsts.select("event.*").union(unidentified.select("event.*")), batch)
 
-def _with_identity(events: DataFrame) -> DataFrame:
-    """Add a key that the copies of an event share and that is unique for events without an id."""
-    identity = "coalesce('=' || event_id, partition_id || '@' || msg_offset)"
-    return events.withColumn("identity", F.expr(identity))
+    copies = events.select(
+        "event_id", F.struct(*ARRIVAL_COLUMNS, *others).alias("event"), F.lit(0).alias("count")
+    )
+    both = copies.unionByName(counts.select("event_id", "count"), allowMissingColumns=True)
+    return start_batches(both, store, run, job, "update")
 
 
 def start_first_arrivals(events: DataFrame, table: BatchTable, run: Run) -> StreamingQuery:
     """Store each id's first arrival, however much later it is repeated.
 
     ``events`` are parsed messages, older batches first. Every id is remembered for good.
-    Spark's ``dropDuplicates`` would keep an arbitrary copy from a batch and send all copies to
-    one task. An aggregate keeps the right one and thins out copies before the shuffle.
     """
-    others = [name for name in events.columns if name not in ARRIVAL_COLUMNS]
-    arrival = F.struct("batch_time", *ARRIVAL_COLUMNS, *others)
-    firsts = (
-        _with_identity(events)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("identity")
-        .agg(F.min(arrival).alias("first"))
-        # Every id in a batch counts as updated. The new ones have their first copy in it.
-        .where("first.batch_time = current_timestamp()")
-        .select("first.*")
-    )
-    return start_batches(firsts, table.write_once, run, "first arrivals", "update")
+    counts = events.where("event_id IS NOT NULL").groupBy("event_id").count()
+    return _start_passing(events, counts, 1, table, run, "first arrivals by count")
 
 
-def drop_retries(events: DataFrame, within: int = 10) -> DataFrame:
-    """Drop copies that reach the topic within some seconds of the first, then forget the id.
+def start_retry_filter(
+    events: DataFrame, table: BatchTable, run: Run, within: int = 10
+) -> StreamingQuery:
+    """Store events but for copies that follow within some seconds of ``broker_time``.
 
-    ``events`` are parsed messages in order of ``broker_time``, give or take those seconds.
-    Copies are thinned out under salted keys first, so a storm of retries is shared by many tasks.
+    Ids are counted in overlapping windows of twice that length, so two such copies share one, and
+    are forgotten with their windows. An event whose windows are gone, as its partition is read
+    far behind the others, always passes: the filter may then let a retry through, but loses no id.
     """
-    return (
-        _with_identity(events)
-        .withColumn("salt", F.expr(f"pmod(hash(partition_id, msg_offset), {_SALTS})"))
+    recent = F.window("broker_time", f"{2 * within} seconds", f"{within} seconds")
+    counts = (
+        events.where("event_id IS NOT NULL")
         .withWatermark("broker_time", f"{within} seconds")
-        .dropDuplicatesWithinWatermark(["identity", "salt"])
-        .dropDuplicatesWithinWatermark(["identity"])
-        .drop("identity", "salt")
+        .groupBy("event_id", recent)
+        .count()
     )
-
-
-def start_retry_filter(
-    events: DataFrame, table: BatchTable, run: Run, within: int = 10
-) -> StreamingQuery:
-    """Store the events that ``drop_retries`` lets through."""
-    return start_batches(drop_retries(events, within), table.write_once, run, "retry filter")
+    return _start_passing(events, counts, 2, table, run, f"retries within {within} seconds")

@@ -1,12 +1,11 @@
 """Feeding stored messages to a stream in the order in which they once arrived."""
 
-import math
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from clickledger.files import Location
+from clickledger.functions.times import HOUR, slot_number
 from clickledger.schemas import MESSAGE_SCHEMA, conform
 from clickledger.sources.topics import FolderTopic
 
@@ -26,17 +25,9 @@ class Replay:
         sliced.write.partitionBy("slice").parquet(self._waiting.path)
 
     @classmethod
-    def in_order(cls, source: FolderTopic, folder: str) -> "Replay":
-        """Equal spans of ``broker_time``: two, or as many as the source's batch size calls for."""
-        size = Location(source.spark, source.path).size()
-        spans = max(2, math.ceil(size / (source.max_batch_bytes or math.inf)))
-        micros = "unix_micros(broker_time)"
-        messages = source.read()
-        first, last = messages.selectExpr(f"min({micros})", f"max({micros})").first()
-        if first is None:
-            return cls(messages, folder, F.lit(0))
-        length = (last - first) // spans + 1
-        return cls(messages, folder, F.expr(f"({micros} - {first}) div {length}"))
+    def in_order(cls, source: FolderTopic, folder: str, seconds: int = 2 * HOUR) -> "Replay":
+        """One slice for each epoch-aligned span of so many seconds of ``broker_time``."""
+        return cls(source.read(), folder, slot_number("broker_time", seconds))
 
     def release(self, number: int) -> None:
         """Make a slice, if it has messages, appear in the topic all at once."""

@@ -17,6 +17,10 @@ def table(spark, inbox) -> BatchTable:
     return BatchTable(spark, inbox.output, ARRIVED_EVENT_SCHEMA)
 
 
+def remembered(inbox) -> list:
+    return inbox.spark.read.format("statestore").load(inbox.run.progress).collect()
+
+
 def test_first_arrival_is_remembered_across_restarts(inbox, table):
     inbox.deliver(message(2, event_id="x"), message(1, event_id="x"), message(1), message(1))
     wait_for(start_first_arrivals(arrived_events(inbox.stream()), table, inbox.run))
@@ -25,6 +29,8 @@ def test_first_arrival_is_remembered_across_restarts(inbox, table):
     wait_for(start_first_arrivals(arrived_events(inbox.stream()), table, inbox.run))
     kept = rows(table.read(), "msg_offset", "event_id")
     assert kept == [(1, "x"), (2, None), (3, None), (5, "0@2")]
+    state = sorted((*entry.key, *entry.value) for entry in remembered(inbox))
+    assert state == [("0@2", 1), ("x", 3)]
 
 
 def test_retries_are_dropped_across_a_restart_and_ids_then_forgotten(inbox, table):
@@ -33,9 +39,18 @@ def test_retries_are_dropped_across_a_restart_and_ids_then_forgotten(inbox, tabl
     inbox.lose_last_commit()
     inbox.deliver(*[message(10.9, event_id="x")] * 200, message(-DAY, arrival=11, event_id="old"))
     inbox.deliver(message(100, event_id="y"))
-    query = wait_for(start_retry_filter(arrived_events(inbox.stream()), table, inbox.run))
+    wait_for(start_retry_filter(arrived_events(inbox.stream()), table, inbox.run))
     assert rows(table.read(), "event_id") == [(None,), (None,), ("old",), ("x",), ("y",)]
-    assert {operator.numRowsTotal for operator in query.lastProgress.stateOperators} == {1}
+    assert {state.key.event_id for state in remembered(inbox)} == {"y"}
+
+
+def test_events_of_a_lagging_partition_pass_the_retry_filter(inbox, table):
+    inbox.deliver(message(1000, event_id="a"))
+    inbox.deliver(message(1001, event_id="b"))
+    inbox.deliver(message(979, event_id="near"), *[message(0, event_id="far"), message(0)] * 2)
+    wait_for(start_retry_filter(arrived_events(inbox.stream()), table, inbox.run))
+    passed = [event_id for (event_id,) in rows(table.read(), "event_id")]
+    assert passed == [None, None, "a", "b", "far", "near"]
 
 
 def test_retry_filter_loses_no_id_and_passes_no_quick_retry(spark, data_dir):
