@@ -1,6 +1,7 @@
 """Telling timely events from late, early and untimed ones, and keeping count of each kind."""
 
 import json
+import logging
 from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -13,6 +14,8 @@ from clickledger.functions.expressions import named
 from clickledger.operators.messages import parse_events
 from clickledger.schemas import ARRIVAL_COLUMNS
 
+logger = logging.getLogger(__name__)
+
 # The name under which each batch's progress reports its events by timing.
 TIMING_METRICS = "timing"
 TIMINGS = ("timely", "too_late", "too_early", "untimed")
@@ -41,28 +44,51 @@ def timely_events(messages: DataFrame, columns: Sequence[str], tolerance: int) -
 class TimingReport(NamedTuple):
     """Events counted by timing, and the latest timely event's time in epoch seconds.
 
-    The counts come from Spark's task metrics, so events of a task that ran twice may count twice.
+    ``missed_windows`` counts how often timely events found their window closed, because their
+    partition was read too far behind: once per window, id and batch, so each stands for at least
+    one event. All counts come from Spark's task metrics; a task that ran twice may count twice.
     """
 
     events: Counter
     latest: int | None
+    missed_windows: int
+
+    def __str__(self) -> str:
+        counts = {**self.events, "missed_windows": self.missed_windows}
+        return ", ".join(f"{name}: {count}" for name, count in counts.items())
 
 
 class TimingLog:
-    """Keeps what ``timely_events`` observed beyond the life of a stream and of its process."""
+    """Keeps what streams observed and dropped beyond their life and that of their process."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Location(spark, path)
+        self._recorded: dict[str, int] = {}
 
-    def record(self, finished: StreamingQuery) -> None:
-        metrics = (batch.observedMetrics.get(TIMING_METRICS) for batch in finished.recentProgress)
-        batches = [observed.asDict() for observed in metrics if observed]
-        (self._folder / f"{finished.runId}.json").create_text(json.dumps(batches))
+    def record(self, stream: StreamingQuery) -> None:
+        """Add the batches that the stream has finished since it was last recorded."""
+        known = self._recorded.get(stream.runId, -1)
+        batches = [one for one in stream.recentProgress if one.numInputRows and one.batchId > known]
+        if not batches:
+            return
+        metrics = (batch.observedMetrics.get(TIMING_METRICS) for batch in batches)
+        observed = [row for row in metrics if row]
+        operators = (operator for batch in batches for operator in batch.stateOperators)
+        report = TimingReport(
+            Counter({timing: sum(row[timing] for row in observed) for timing in TIMINGS}),
+            max((row.latest for row in observed if row.timely), default=None),
+            sum(operator.numRowsDroppedByWatermark for operator in operators),
+        )
+        self._recorded[stream.runId] = last = batches[-1].batchId
+        (self._folder / f"{stream.runId}-{last}.json").create_text(json.dumps(report))
+        if report.missed_windows or report.events["timely"] < report.events.total():
+            logger.warning("Not all events up to batch %d were counted (%s)", last, report)
 
     def report(self) -> TimingReport:
-        records = (json.loads((self._folder / name).read_text()) for name in self._folder.names())
-        batches = [batch for record in records for batch in record]
+        texts = ((self._folder / name).read_text() for name in self._folder.names())
+        parts = [TimingReport(*json.loads(text)) for text in texts]
         return TimingReport(
-            Counter({timing: sum(batch[timing] for batch in batches) for timing in TIMINGS}),
-            max((batch["latest"] for batch in batches if batch["timely"]), default=None),
+            Counter({timing: sum(part.events[timing] for part in parts) for timing in TIMINGS}),
+            max((part.latest for part in parts if part.latest is not None), default=None),
+            sum(part.missed_windows for part in parts),
         )

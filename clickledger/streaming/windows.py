@@ -1,6 +1,5 @@
 """Metrics per window of event time, each window written once, when it closes."""
 
-import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +17,13 @@ from clickledger.streaming.dedupe import start_first_arrivals
 from clickledger.streaming.runs import Run, start_batches, wait_for
 from clickledger.streaming.timing import TimingLog, TimingReport, timely_events
 
-logger = logging.getLogger(__name__)
+_REPORT_SECONDS = 60
 
-_BETWEEN_DELIVERIES = {
-    # Spark would otherwise remember the metrics of only the last hundred batches of a backlog.
-    "spark.sql.streaming.numRecentProgressUpdates": "100000",
-    # The next start follows at once, and its first batch closes the windows that are due.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+# Spark would otherwise remember the metrics of only the last hundred batches of a backlog.
+_LONG_MEMORY = {"spark.sql.streaming.numRecentProgressUpdates": "100000"}
+
+# The next start follows at once, and its first batch closes the windows that are due.
+_BETWEEN_DELIVERIES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 class WindowedMetrics:
@@ -35,7 +33,8 @@ class WindowedMetrics:
     Judging each event by its own arrival keeps a sender with a fast clock from closing windows
     early. Timely events can be twice the tolerance out of order, so windows wait that long, and
     no batch cut can lose one. They wait a further ``lag`` seconds for partitions that are read
-    behind the others. With ``dedupe``, only the first timely copy of an event counts.
+    behind the others; what comes later still is counted in the report. With ``dedupe``, only the
+    first timely copy of an event counts.
     """
 
     def __init__(
@@ -60,6 +59,7 @@ class WindowedMetrics:
         self._level = level
         self._dedupe = dedupe
         self._ticks = f"{run.progress}/ticks"
+        self._log = TimingLog(spark, f"{run.progress}/timing")
 
     def start(self, messages: DataFrame) -> list[StreamingQuery]:
         """Start the job's streams on messages in order of ``broker_time``.
@@ -77,6 +77,25 @@ class WindowedMetrics:
             wait_for(screening)
         return [screening, self._start_windows(firsts.stream())]
 
+    def run(self, messages: DataFrame) -> TimingReport:
+        """Run the streams until they end, noting every minute which events were left out."""
+        with fallback_settings(self._spark, _LONG_MEMORY if self._run.every is None else {}):
+            streams = self.start(messages)
+        try:
+            while active := [stream for stream in streams if not stream.awaitTermination(1)]:
+                active[0].awaitTermination(_REPORT_SECONDS)
+                for stream in active:
+                    self._log.record(stream)
+        finally:
+            for stream in streams:
+                stream.stop()
+                self._log.record(stream)
+        return self.report()
+
+    def report(self) -> TimingReport:
+        """What became of the events of all runs that share this job's progress."""
+        return self._log.report()
+
     def run_to_end(self, deliveries: Iterable[DataFrame]) -> TimingReport:
         """Catch up on a finite input after each delivery to it, and report on all its events.
 
@@ -85,18 +104,14 @@ class WindowedMetrics:
         """
         if self._run.every is not None:
             raise ValueError("Only a run that catches up comes to an end")
-        log = TimingLog(self._spark, f"{self._run.progress}/timing")
         messages = None
         for messages in deliveries:
             with fallback_settings(self._spark, _BETWEEN_DELIVERIES):
-                streams = self.start(messages)
-            log.record(wait_for(*streams))
-        report = log.report()
+                self.run(messages)
+        report = self.report()
         if messages is not None and report.latest is not None:
             self._move_watermark(to=report.latest - self._tolerance)
             wait_for(*self.start(messages))
-        if report.events["timely"] < report.events.total():
-            logger.warning("Only timely events were counted: %s", dict(report.events))
         return report
 
     def _move_watermark(self, to: int) -> None:

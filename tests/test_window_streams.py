@@ -63,6 +63,16 @@ def test_windows_can_wait_for_a_lagging_partition(inbox):
     assert catch_up(windows(inbox, lag=60), inbox) == [(at(10), 1)]
 
 
+@pytest.mark.parametrize("dedupe", [False, True])
+def test_events_that_find_their_window_closed_are_reported(inbox, dedupe):
+    job = windows(inbox, dedupe=dedupe)
+    inbox.deliver(message(70))
+    assert job.run(inbox.stream()).missed_windows == 0
+    inbox.deliver(message(12))
+    report = job.run(inbox.stream())
+    assert (report.events["timely"], report.missed_windows) == (2, 1)
+
+
 def test_only_the_first_timely_copy_counts(inbox):
     inbox.deliver(
         message(-60, arrival=0, event_id="x"),
