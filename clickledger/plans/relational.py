@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from clickledger.stores.database import Database, can_embed
 from clickledger.stores.metric_store import TABLE_NAMES, MetricStore, ParquetMetricStore
-from clickledger.stores.sql import SqlMetricStore
+from clickledger.stores.sql import InsertOnlySqlStore, SqlMetricStore
 from clickledger.workspace import new_folder, shared_folder
 
 logger = logging.getLogger(__name__)
@@ -21,17 +21,24 @@ def _embedded_database(spark: SparkSession) -> Database:
     return Database.embedded(spark, new_folder(spark, "database"))
 
 
-def new_relational_store(spark: SparkSession) -> MetricStore:
+def new_relational_store(spark: SparkSession, insert_only: bool = False) -> MetricStore:
     """Fresh metric tables in the database that the session names in ``URL_SETTING``.
 
     Without that setting a local session uses an embedded database. A cluster's executors could
-    not reach one, so there the tables go to the shared folder instead.
+    not reach one, so there the tables go to the shared folder instead. Tables that are
+    ``insert_only`` have just the metrics' columns, and call the stamp ``timestamp``.
     """
     suffix = uuid.uuid4().hex[:12]
     names = {level: f"{name}_{suffix}" for level, name in TABLE_NAMES.items()}
     if url := spark.conf.get(URL_SETTING, None):
-        return SqlMetricStore(Database(spark, url), names)
-    if can_embed(spark, shared_folder(spark)):
-        return SqlMetricStore(_embedded_database(spark), names)
-    logger.warning("%s is not set, so metric tables are kept in Parquet", URL_SETTING)
-    return ParquetMetricStore(spark, new_folder(spark, "metrics"))
+        database = Database(spark, url)
+    elif can_embed(spark, shared_folder(spark)):
+        database = _embedded_database(spark)
+    else:
+        logger.warning("%s is not set, so metric tables are kept in Parquet", URL_SETTING)
+        return ParquetMetricStore(spark, new_folder(spark, "metrics"))
+    if not insert_only:
+        return SqlMetricStore(database, names)
+    store = InsertOnlySqlStore(database, names, time_column="timestamp")
+    store.create_tables()
+    return store

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +25,8 @@ class _CassandraTable:
         renamed = rows.withColumnRenamed("batch_time", self.time_column)
         renamed.write.save(format=CONNECTOR, mode="append", **self.options)
 
-    def read(self) -> DataFrame:
+    def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """All deltas. The connector pushes down the filters that the caller adds."""
         stored = self.spark.read.load(format=CONNECTOR, **self.options)
         renamed = stored.withColumnRenamed(self.time_column, "batch_time")
         return renamed.select(*self.level.delta_columns)

@@ -8,9 +8,12 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger.schemas import AD, CAMPAIGN, Level
-from clickledger.stores.batches import Batch, BatchTable
-from clickledger.stores.versioned import Division, VersionedTable, by_hour
+from clickledger.files import Location
+from clickledger.operators.picking import greatest_per_key
+from clickledger.schemas import AD, CAMPAIGN, Level, conform, no_rows
+from clickledger.stores.batches import BATCH_SCHEMA, Batch
+from clickledger.stores.merge_on_read import MergeOnReadTable
+from clickledger.stores.versioned import Division, by_date, by_hour
 
 # The names under which dashboards expect the two tables.
 TABLE_NAMES: Mapping[Level, str] = {CAMPAIGN: "campaign_metrics", AD: "ad_metrics"}
@@ -20,8 +23,8 @@ class DeltaTable(Protocol):
     def write(self, rows: DataFrame, batch: Batch) -> None:
         """Store one batch. Storing it again leaves the same rows."""
 
-    def read(self) -> DataFrame:
-        """All stored rows."""
+    def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """At least the stored rows of the time range."""
 
 
 class MetricStore(ABC):
@@ -55,8 +58,12 @@ class MetricStore(ABC):
         campaign_ids: Sequence[str] | None = None,
         ad_ids: Sequence[str] | None = None,
     ) -> DataFrame:
-        """The deltas in ``[start, end)`` for the given ids. The store does the filtering."""
-        deltas = self._scan(level, start, end)
+        """The deltas in ``[start, end)`` for the given ids. The store does the filtering.
+
+        Rows with a null id are left out, but not those with an id that the table could not hold.
+        """
+        diverted = self._rejects[level].read(start, end).dropna(subset=list(level.ids))
+        deltas = self._tables[level].read(start, end).unionByName(diverted)
         if start is not None:
             deltas = deltas.where(F.col("batch_time") >= F.lit(start))
         if end is not None:
@@ -72,7 +79,7 @@ class MetricStore(ABC):
         return self._rejects[level].read()
 
     def read_with_rejects(self, level: Level) -> DataFrame:
-        return self.read(level).unionByName(self.rejects(level))
+        return self._tables[level].read().unionByName(self.rejects(level))
 
     @abstractmethod
     def _open(self, level: Level, name: str) -> DeltaTable:
@@ -81,9 +88,44 @@ class MetricStore(ABC):
     def _open_rejects(self, level: Level, name: str) -> DeltaTable:
         return self._open(level, name)
 
-    def _scan(self, level: Level, start: datetime | None, end: datetime | None) -> DataFrame:
-        """At least the deltas in the time range."""
-        return self._tables[level].read()
+
+def _may_overlap(label: str, start: datetime | None, end: datetime | None) -> bool:
+    """Whether the times whose ISO notation begins with the label can lie in the range."""
+    if start is not None and label < start.astimezone(UTC).isoformat()[: len(label)]:
+        return False
+    return end is None or label <= (end.astimezone(UTC) - datetime.resolution).isoformat()
+
+
+class DatedDeltaTable:
+    """Deltas in Parquet, with a folder for each UTC date and below it one for each batch."""
+
+    def __init__(self, spark: SparkSession, path: str, level: Level):
+        self._folder = Location(spark, path)
+        self._schema = level.delta_schema
+
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        folders = {"date": by_date("batch_time").label}
+        folders |= {name: F.lit(value) for name, value in batch._asdict().items()}
+        writer = conform(rows, self._schema).withColumns(folders).write.partitionBy(*folders)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder.path, "overwrite")
+
+    def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        return self.read_by_batch(start, end).drop(*Batch._fields)
+
+    def read_by_batch(
+        self, start: datetime | None = None, end: datetime | None = None
+    ) -> DataFrame:
+        """The rows with their batches. Dates outside the range are not even listed."""
+        spark, path = self._folder.spark, self._folder.path
+        schema = f"{self._schema}, {BATCH_SCHEMA}"
+        dates = [
+            f"{path}/{name}"
+            for name in self._folder.names()
+            if not name.startswith("date=") or _may_overlap(name.removeprefix("date="), start, end)
+        ]
+        if not dates:
+            return no_rows(spark, schema)
+        return spark.read.schema(schema).option("basePath", path).parquet(*dates).drop("date")
 
 
 class ParquetMetricStore(MetricStore):
@@ -96,30 +138,39 @@ class ParquetMetricStore(MetricStore):
 
     def read_by_batch(self, level: Level) -> DataFrame:
         """All deltas, rejects included, with the ``run_id`` and ``batch_id`` that wrote them."""
-        stored = self._tables[level].read(with_batch=True)
-        return stored.union(self._rejects[level].read(with_batch=True))
+        return self._tables[level].read_by_batch().union(self._rejects[level].read_by_batch())
 
-    def _open(self, level: Level, name: str) -> BatchTable:
-        return BatchTable(self._spark, f"{self._folder}/{name}", level.delta_schema)
+    def _open(self, level: Level, name: str) -> DatedDeltaTable:
+        return DatedDeltaTable(self._spark, f"{self._folder}/{name}", level)
 
 
-class KeyedDeltaTable(VersionedTable):
-    """Deltas in Parquet, keyed by their ids and ``batch_time``."""
+class KeyedDeltaTable:
+    """Deltas in Parquet, keyed by their ids and ``batch_time``. A key's latest write counts."""
 
     def __init__(
         self, spark: SparkSession, path: str, level: Level, divide: Callable[[str], Division]
     ):
-        super().__init__(spark, path, level.delta_schema, divide("batch_time"))
-        self._key = [*level.ids, "batch_time"]
+        self._level = level
+        schema = f"{level.delta_schema}, write_no bigint"
+        self._table = MergeOnReadTable(spark, path, schema, self._latest, divide("batch_time"))
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        self.upsert(rows, self._key)
+        self._table.add(rows.withColumn("write_no", F.lit(self._table.appended.version())))
+
+    def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        parts = [part for part in self._table.appended.parts() if _may_overlap(part, start, end)]
+        return self._table.read(parts).select(*self._level.delta_columns)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        key = [*self._level.ids, "batch_time"]
+        measures = [name for name in self._level.delta_columns if name not in key]
+        return greatest_per_key(rows, key, ["write_no", *measures])
 
 
 class KeyedMetricStore(MetricStore):
     """Holds one row per ids and ``batch_time``: a write replaces the row of equal key.
 
-    A write rewrites the hours it touches, or whichever parts ``divide`` makes instead.
+    Writes are appended, and compacted by hour or in whichever parts ``divide`` makes instead.
     """
 
     keyed = True
@@ -138,14 +189,3 @@ class KeyedMetricStore(MetricStore):
 
     def _open(self, level: Level, name: str) -> KeyedDeltaTable:
         return KeyedDeltaTable(self._spark, f"{self._folder}/{name}", level, self._divide)
-
-    def _scan(self, level: Level, start: datetime | None, end: datetime | None) -> DataFrame:
-        # A part's label is the beginning that its times share in ISO notation.
-        table = self._tables[level]
-        parts = table.parts()
-        if start is not None:
-            first = start.astimezone(UTC).isoformat()
-            parts = [part for part in parts if part >= first[: len(part)]]
-        if end is not None:
-            parts = [part for part in parts if part <= end.astimezone(UTC).isoformat()]
-        return table.read(parts)

@@ -4,7 +4,7 @@ import re
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.schemas import Level, conform, no_rows
@@ -17,11 +17,11 @@ _WRITE_ATTEMPTS = 3
 _TABLE_NAME = re.compile(r"([A-Za-z_]\w*\.)?[A-Za-z_]\w*")
 
 
-class _SqlTable:
-    """One level's deltas, with the run and batch that wrote each.
+class _PlainTable:
+    """One level's deltas and nothing else. Writing only inserts, so a repeated batch adds up.
 
     With ``raw_ids``, ids are stored as UTF-8 bytes, which no content can make invalid.
-    Where a database has no NaN or infinity, these are spelt out in a column beside the number.
+    Where a database has no NaN or infinity, these are stored as null.
     """
 
     def __init__(
@@ -37,19 +37,24 @@ class _SqlTable:
         self._level = level
         self._raw_ids = level.ids if raw_ids else ()
         doubles = (f"{level.name}_cost", f"{level.name}_ctr")
-        self._spelt_out = () if database.holds_non_finite_numbers else doubles
+        self._finite_only = () if database.holds_non_finite_numbers else doubles
         self._is_set_up = False
 
+    def create(self) -> None:
+        """Make the table, unless it exists."""
+        layout = self._encode(no_rows(self._database.spark, self._level.delta_schema), Batch("", 0))
+        # Left to itself, Spark gives text a type that some databases cannot compare.
+        lengths = dict.fromkeys(self._level.ids, LONGEST_ID) | {"run_id": 64}
+        texts = [name for name, kind in layout.dtypes if kind == "string" and name in lengths]
+        types = ", ".join(f"{name} VARCHAR({lengths[name]})" for name in texts)
+        options = {"createTableColumnTypes": types} if types else {}
+        self._database.append(self._name, layout, **options)
+
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        encoded = self._encode(rows, batch)
+        self._is_set_up = self._is_set_up or self._database.has_table(self._name)
         if not self._is_set_up:
-            self._create(encoded.limit(0))
-        self._replace_batch(encoded, batch)
-        if not self._is_set_up:
-            # Indexing after the first write makes the load of a long history much faster.
-            for column in ("batch_id", self._time):
-                self._database.ensure_index(self._name, column)
-            self._is_set_up = True
+            raise LookupError(f"There is no table {self._name} to insert into")
+        self._database.append(self._name, self._encode(rows, batch))
 
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """All deltas, fetched by tasks that divide the given or the stored time range."""
@@ -70,11 +75,39 @@ class _SqlTable:
     def _time_bound(self, aggregate: str) -> str | None:
         return self._database.scalar(f'SELECT {aggregate}("{self._time}") FROM {self._name}')
 
-    def _create(self, layout: DataFrame) -> None:
-        # Left to itself, Spark gives text a type that some databases cannot compare.
-        text_ids = [name for name in self._level.ids if name not in self._raw_ids]
-        types = ["run_id VARCHAR(64)", *(f"{name} VARCHAR({LONGEST_ID})" for name in text_ids)]
-        self._database.append(self._name, layout, createTableColumnTypes=", ".join(types))
+    def _encode(self, deltas: DataFrame, batch: Batch) -> DataFrame:
+        encoded = conform(deltas, self._level.delta_schema).withColumns(self._stored_as(batch))
+        return encoded.withColumnRenamed("batch_time", self._time)
+
+    def _decode(self, stored: DataFrame) -> DataFrame:
+        columns = self._read_as()
+        return stored.withColumnRenamed(self._time, "batch_time").selectExpr(
+            *(f"{columns.get(name, name)} AS {name}" for name in self._level.delta_columns)
+        )
+
+    def _stored_as(self, batch: Batch) -> dict[str, Column]:
+        columns = {name: F.expr(f"CAST({name} AS binary)") for name in self._raw_ids}
+        return columns | {name: F.when(_is_finite(name), F.col(name)) for name in self._finite_only}
+
+    def _read_as(self) -> dict[str, str]:
+        return {name: f"CAST({name} AS string)" for name in self._raw_ids}
+
+
+class _BatchedTable(_PlainTable):
+    """Also records the run and batch of each row, so that a repeated batch replaces its rows.
+
+    Where a database has no NaN or infinity, these are spelt out in a column beside the number.
+    """
+
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        if not self._is_set_up:
+            self.create()
+        self._replace_batch(self._encode(rows, batch), batch)
+        if not self._is_set_up:
+            # Indexing after the first write makes the load of a long history much faster.
+            for column in ("batch_id", self._time):
+                self._database.ensure_index(self._name, column)
+            self._is_set_up = True
 
     def _replace_batch(self, rows: DataFrame, batch: Batch) -> None:
         """Remove what earlier attempts left of the batch, append it, and check the count.
@@ -91,23 +124,22 @@ class _SqlTable:
                 return
         raise RuntimeError(f"{self._name} does not hold the {expected} rows written for {batch}")
 
-    def _encode(self, deltas: DataFrame, batch: Batch) -> DataFrame:
-        columns = {name: F.expr(f"CAST({name} AS binary)") for name in self._raw_ids}
-        for name in self._spelt_out:
-            finite = f"abs({name}) < double('inf')"
-            columns[name] = F.expr(f"if({finite}, {name}, NULL)")
-            columns[f"{name}_text"] = F.expr(f"if({finite}, NULL, string({name}))")
+    def _stored_as(self, batch: Batch) -> dict[str, Column]:
+        columns = {
+            f"{name}_text": F.when(~_is_finite(name), F.col(name).cast("string"))
+            for name in self._finite_only
+        }
         columns["run_id"] = F.lit(batch.run_id)
         columns["batch_id"] = F.lit(batch.batch_id).cast("bigint")
-        encoded = conform(deltas, self._level.delta_schema).withColumns(columns)
-        return encoded.withColumnRenamed("batch_time", self._time)
+        return super()._stored_as(batch) | columns
 
-    def _decode(self, stored: DataFrame) -> DataFrame:
-        columns = {name: f"CAST({name} AS string)" for name in self._raw_ids}
-        columns |= {name: f"coalesce({name}, double({name}_text))" for name in self._spelt_out}
-        return stored.withColumnRenamed(self._time, "batch_time").selectExpr(
-            *(f"{columns.get(name, name)} AS {name}" for name in self._level.delta_columns)
-        )
+    def _read_as(self) -> dict[str, str]:
+        spelt_out = {name: f"coalesce({name}, double({name}_text))" for name in self._finite_only}
+        return super()._read_as() | spelt_out
+
+
+def _is_finite(name: str) -> Column:
+    return F.expr(f"abs({name}) < double('inf')")
 
 
 def _instant(text: str) -> float:
@@ -122,6 +154,7 @@ class SqlMetricStore(MetricStore):
     """
 
     _storable_id = f"octet_length({{0}}) <= {LONGEST_ID} AND NOT contains({{0}}, chr(0))"
+    _table_kind: type[_PlainTable] = _BatchedTable
 
     def __init__(
         self,
@@ -133,11 +166,23 @@ class SqlMetricStore(MetricStore):
         self._time_column = time_column
         super().__init__(names)
 
-    def _open(self, level: Level, name: str) -> _SqlTable:
-        return _SqlTable(self._database, name, level, self._time_column)
+    def create_tables(self) -> None:
+        """Make those of the tables and their rejects tables that do not exist."""
+        for table in (*self._tables.values(), *self._rejects.values()):
+            table.create()
 
-    def _open_rejects(self, level: Level, name: str) -> _SqlTable:
-        return _SqlTable(self._database, name, level, self._time_column, raw_ids=True)
+    def _open(self, level: Level, name: str) -> _PlainTable:
+        return self._table_kind(self._database, name, level, self._time_column)
+
+    def _open_rejects(self, level: Level, name: str) -> _PlainTable:
+        return self._table_kind(self._database, name, level, self._time_column, raw_ids=True)
+
+
+class InsertOnlySqlStore(SqlMetricStore):
+    """For existing tables with just the metrics' columns, and an account that may only insert.
+
+    Delivery is at least once: a batch or task that is repeated after a crash is appended again.
+    Have an account with more rights call ``create_tables`` once for the rejects tables.
+    """
 
-    def _scan(self, level: Level, start: datetime | None, end: datetime | None) -> DataFrame:
-        return self._tables[level].read(start, end)
+    _table_kind = _PlainTable

@@ -3,7 +3,7 @@ import uuid
 from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from clickledger.addresses import open_store
 from clickledger.schemas import AD, CAMPAIGN
@@ -96,7 +96,32 @@ def test_ids_that_a_database_refuses_are_diverted(spark, database, names):
     ids = ["a\0b", "x" * (LONGEST_ID + 1)]
     deltas = ad_deltas(spark, *(delta(AD, at(0), "c", name) for name in ids))
     store.write(AD, deltas, Batch.single())
-    assert rows(store.rejects(AD)) == rows(deltas)
+    assert rows(store.rejects(AD)) == rows(store.read(AD)) == rows(deltas)
+    assert rows(store.read_with_rejects(AD)) == rows(deltas)
+    assert rows(store.read(AD, at(0), at(1), ["c"], ids[:1]), "ad_id") == [(ids[0],)]
+
+
+def test_existing_tables_can_be_appended_to_by_inserts_alone(spark, database, names):
+    store = open_store(spark, database.url, names, time_column="timestamp", insert_only=True)
+    deltas = ad_deltas(spark, delta(AD, at(0), "c", "a"), delta(AD, at(0), "c", None))
+    with pytest.raises(LookupError):
+        store.write(AD, deltas, Batch("run", 0))
+    store.create_tables()
+    with patch.object(Database, "execute", autospec=True, side_effect=Database.execute) as execute:
+        for _ in range(2):
+            store.write(AD, deltas, Batch("run", 0))
+    assert all(call.args[1].startswith("SELECT") for call in execute.call_args_list)
+    assert database.read(names[AD]).columns == [*AD.delta_columns[:-1], "timestamp"]
+    assert rows(store.read_with_rejects(AD)) == rows(deltas.union(deltas))
+
+
+@pytest.mark.parametrize("kind", ["", "keyed:"])
+def test_reading_one_day_touches_only_its_files(spark, tmp_path, kind):
+    store = open_store(spark, f"{kind}{tmp_path}")
+    deltas = ad_deltas(spark, *(delta(AD, at(days=day), "c", "a") for day in range(3)))
+    store.write(AD, deltas, Batch.single())
+    [file] = store.read(AD, at(days=1), at(days=2)).inputFiles()
+    assert "=2024-01-02" in file
 
 
 def test_table_names_must_be_plain(database):
@@ -120,3 +145,15 @@ def test_cassandra_gets_only_valid_keys(spark, tmp_path):
     }
     assert rows(store.rejects(CAMPAIGN), "campaign_id") == [(None,), ("",)]
     assert "PRIMARY KEY ((campaign_id, ad_id), batch_time)" in store.create_statement(AD)
+
+
+def test_cassandra_rows_are_read_together_with_those_it_could_not_hold(spark, tmp_path):
+    """No cluster takes part, and the address is made up."""
+    store = open_store(spark, "cassandra://n/ads", rejects_folder=str(tmp_path), time_column="ts")
+    records = [delta(CAMPAIGN, at(seconds), name) for seconds in (0, 5) for name in ("c", "")]
+    with patch.object(DataFrameWriter, "save", autospec=True) as save:
+        store.write(CAMPAIGN, frame(spark, records, CAMPAIGN.delta_schema), Batch.single())
+    with patch.object(DataFrameReader, "load", return_value=save.call_args.args[0]._df) as load:
+        chosen = store.read(CAMPAIGN, start=at(5))
+    assert load.call_args.kwargs["table"] == "campaign_metrics"
+    assert rows(chosen, "campaign_id", "batch_time") == [("", at(5)), ("c", at(5))]
