@@ -14,7 +14,7 @@ from clickledger.stores.metric_store import (
     MetricStore,
     ParquetMetricStore,
 )
-from clickledger.stores.sql import SqlMetricStore
+from clickledger.stores.sql import InsertOnlySqlStore, SqlMetricStore
 
 
 def _hosts_and_name(address: str) -> tuple[str, str]:
@@ -34,7 +34,7 @@ def open_topic(
 ) -> Topic:
     """``kafka://SERVERS/TOPIC``, with ``max_batch`` in messages; or a folder, with it in files."""
     if address.startswith("kafka://"):
-        return KafkaTopic(spark, *_hosts_and_name(address), partitions, max_batch, options or {})
+        return KafkaTopic(spark, *_hosts_and_name(address), max_batch, options or {})
     return FolderTopic(spark, address, partitions, max_batch_files=max_batch)
 
 
@@ -45,10 +45,14 @@ def open_store(
     options: Mapping[str, str] | None = None,
     rejects_folder: str | None = None,
     time_column: str = "batch_time",
+    insert_only: bool = False,
 ) -> MetricStore:
     """A JDBC URL, ``cassandra://HOSTS/KEYSPACE``, ``keyed:FOLDER``, or a folder to append to."""
     if address.startswith("jdbc:"):
-        return SqlMetricStore(Database(spark, address, options or {}), names, time_column)
+        kind = InsertOnlySqlStore if insert_only else SqlMetricStore
+        return kind(Database(spark, address, options or {}), names, time_column)
+    if insert_only:
+        raise ValueError("Only a relational store can be limited to inserting")
     if address.startswith("cassandra://"):
         if rejects_folder is None:
             raise ValueError("A Cassandra store needs a folder for rows that cannot be keys")

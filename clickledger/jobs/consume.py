@@ -11,6 +11,7 @@ from clickledger.operators.messages import decode_messages
 from clickledger.schemas import GROUP_OFFSET_SCHEMA
 from clickledger.sources.topics import Offsets, Topic
 from clickledger.stores.versioned import VersionedTable
+from clickledger.workspace import Scratch, write_table
 
 
 class Consumer:
@@ -26,10 +27,12 @@ class Consumer:
         self.positions.upsert(self._own(group_offsets), ["group_id", "partition_id"])
 
     @contextmanager
-    def poll(self, ending: Offsets | None = None) -> Iterator[DataFrame]:
+    def poll(
+        self, ending: Offsets | None = None, keep_in: str | None = None
+    ) -> Iterator[DataFrame]:
         """Yield the unread messages before ``ending``, decoded; then move past them.
 
-        The range is fixed first, so messages that arrive meanwhile wait for the next poll.
+        They are fetched once, into a table that ends with the block or stays at ``keep_in``.
         If the block fails, the positions stay and the same messages come again.
         """
         committed = self._own(self.positions.read())
@@ -38,10 +41,11 @@ class Consumer:
             partition: max(offset, starting.get(partition, offset))
             for partition, offset in (ending or {}).items()
         }
-        unread = self._topic.read(starting, ending).groupBy("partition_id")
-        reached = dict(unread.agg(F.max("msg_offset") + 1).collect())
-        messages = self._topic.read(starting, reached).where(F.col("partition_id").isin(*reached))
-        yield decode_messages(messages)
+        with Scratch(self._topic.spark, "poll") as scratch:
+            unread = decode_messages(self._topic.read(starting, ending))
+            messages = write_table(unread, keep_in or scratch.new_path())
+            reached = dict(messages.groupBy("partition_id").agg(F.max("msg_offset") + 1).collect())
+            yield messages
         if reached:
             self.seek(self._as_rows(reached))
 

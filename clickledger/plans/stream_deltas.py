@@ -9,38 +9,50 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.expressions import named
 from clickledger.functions.measures import delta_sums, money
-from clickledger.functions.times import HOUR, slot_number, slot_start
+from clickledger.functions.times import HOUR, slot_start
 from clickledger.operators.metrics import stack_levels, stored_totals
 from clickledger.plans.relational import new_relational_store
-from clickledger.plans.shared_sql import COUNTS_AND_COST, PARSED, event_measures
+from clickledger.plans.shared_sql import COUNTS_AND_COST, PARSED, event_measures, exact, percentage
 from clickledger.schemas import AD, CAMPAIGN, LEVELS, Level
 from clickledger.sources.tables import message_topic, read_table
+from clickledger.sources.topics import Start
 from clickledger.stores.batches import Batch, BatchTable
-from clickledger.stores.metric_store import KeyedMetricStore, ParquetMetricStore
+from clickledger.stores.metric_store import KeyedMetricStore, MetricStore, ParquetMetricStore
 from clickledger.streaming.deltas import (
+    BatchReport,
     Sink,
     start_delta_stream,
     start_metrics_job,
     wait_until_stored,
 )
+from clickledger.streaming.freshness import FreshnessLog
 from clickledger.streaming.replay import Replay
 from clickledger.streaming.runs import Run, wait_for
 from clickledger.workspace import new_folder
 
 
-def stream_metrics_to_sql_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic into two relational tables, a batch every five seconds, and total them."""
-    store = new_relational_store(spark)
-    run = Run(new_folder(spark, "progress"))
-    reports = []
+def _run_live(spark: SparkSession, data_dir: str, store: MetricStore) -> list[BatchReport]:
+    """Run the main job on its five-second trigger until it has stored all messages."""
+    run, reports = Run(new_folder(spark, "progress")), []
     query = start_metrics_job(message_topic(spark, data_dir), store, run, on_stored=reports.append)
     try:
         wait_until_stored(query, reports, read_table(spark, data_dir, "ad_messages").count())
     finally:
         query.stop()
+    return reports
+
+
+def _both_totals(store: MetricStore) -> DataFrame:
     return stack_levels(*(stored_totals(store.read_with_rejects(level), level) for level in LEVELS))
 
 
+def stream_metrics_to_sql_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic into two relational tables, a batch every five seconds, and total them."""
+    store = new_relational_store(spark)
+    _run_live(spark, data_dir, store)
+    return _both_totals(store)
+
+
 STREAM_METRICS_TO_SQL_STORE_SQL = f"""
     WITH {PARSED}
     SELECT if(grouping(ad_id) = 1, 'campaign', 'ad') AS level, campaign_id, ad_id,
@@ -49,6 +61,81 @@ STREAM_METRICS_TO_SQL_STORE_SQL = f"""
 """
 
 
+def stream_append_to_existing_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take over two relational tables that hold the history, only inserting, and total them."""
+    store = new_relational_store(spark, insert_only=True)
+    for level in LEVELS:
+        store.write(level, read_table(spark, data_dir, f"{level.name}_deltas"), Batch.single())
+    _run_live(spark, data_dir, store)
+    return _both_totals(store)
+
+
+STREAM_APPEND_TO_EXISTING_TABLES_SQL = f"""
+    WITH stored AS (
+        SELECT * EXCLUDE (ctr) FROM ({STREAM_METRICS_TO_SQL_STORE_SQL})
+        UNION ALL
+        SELECT 'campaign', campaign_id, NULL, campaign_clicks, campaign_impressions,
+            campaign_cost, campaign_interactions
+        FROM campaign_deltas
+        UNION ALL
+        SELECT 'ad', campaign_id, ad_id, ad_clicks, ad_impressions, ad_cost, ad_interactions
+        FROM ad_deltas
+    )
+    SELECT level, campaign_id, ad_id, sum(clicks)::BIGINT AS clicks,
+        sum(impressions)::BIGINT AS impressions, round(sum({exact("cost")}), 2)::DOUBLE AS cost,
+        sum(interactions)::BIGINT AS interactions,
+        {percentage("sum(clicks)", "sum(interactions)")} AS ctr
+    FROM stored GROUP BY level, campaign_id, ad_id
+"""
+
+
+def stream_live_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each real batch of the main job: its clicks per second and its delay since arrival.
+
+    Stored messages are a backlog, so their delay includes all the time they have lain in the topic.
+    """
+    folder = new_folder(spark, "freshness")
+    log = FreshnessLog(spark, f"{folder}/log")
+    for report in _run_live(spark, data_dir, ParquetMetricStore(spark, folder)):
+        log.record(report)
+    return log.read()
+
+
+def stream_from_start_position(
+    spark: SparkSession,
+    data_dir: str,
+    group_id: str = "billing",
+    start_time: datetime = datetime(2024, 3, 3, 22, 30, tzinfo=UTC),
+) -> DataFrame:
+    """Campaign totals of two runs of the main job: from a group's offsets, and from a time."""
+    committed = read_table(spark, data_dir, "group_offsets").where(F.col("group_id") == group_id)
+
+    def totals(mode: str, start: Start) -> DataFrame:
+        folder = new_folder(spark, f"from-{mode}")
+        store, run = ParquetMetricStore(spark, folder), Run.catch_up(f"{folder}/progress")
+        wait_for(start_metrics_job(message_topic(spark, data_dir), store, run, start))
+        stored = stored_totals(store.read_with_rejects(CAMPAIGN), CAMPAIGN)
+        return CAMPAIGN.drop_prefix(stored).select(F.lit(mode).alias("start_mode"), "*")
+
+    offsets = dict(committed.select("partition_id", "next_offset").collect())
+    return totals("offsets", offsets).union(totals("time", start_time))
+
+
+STREAM_FROM_START_POSITION_SQL = f"""
+    WITH {PARSED},
+    taken AS (
+        SELECT 'offsets' AS start_mode, parsed.*
+        FROM parsed LEFT JOIN (FROM group_offsets WHERE group_id = 'billing') USING (partition_id)
+        WHERE next_offset IS NULL OR msg_offset >= next_offset
+        UNION ALL
+        SELECT 'time', * FROM parsed
+        QUALIFY msg_offset >= min(msg_offset) FILTER (arrived >= '2024-03-03 22:30:00')
+            OVER (PARTITION BY partition_id)
+    )
+    SELECT start_mode, campaign_id, {event_measures()} FROM taken GROUP BY start_mode, campaign_id
+"""
+
+
 def stream_metrics_to_keyed_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into two keyed tables, one row per id and five seconds of arrival."""
     folder = new_folder(spark, "keyed-metrics")
@@ -71,15 +158,21 @@ def stream_batch_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the stream stores per campaign when each hour of messages arrives as one batch."""
     folder = new_folder(spark, "hourly-batches")
     deltas = BatchTable(spark, f"{folder}/deltas", CAMPAIGN.delta_schema)
-    run = Run.catch_up(f"{folder}/progress")
+    run = Run(f"{folder}/progress", every=0)
     hour = slot_start("broker_time", HOUR)
 
     def sink(level: Level, rows: DataFrame, batch: Batch) -> None:
         deltas.write(rows, batch)
 
-    stored = message_topic(spark, data_dir).read()
-    for messages in Replay(stored, folder, slot_number("broker_time", HOUR)):
-        wait_for(start_delta_stream(messages, sink, run, [CAMPAIGN], stamp=hour))
+    hours = Replay.in_order(message_topic(spark, data_dir), folder, HOUR)
+    query = start_delta_stream(hours.topic.stream(), sink, run, [CAMPAIGN], stamp=hour)
+    try:
+        for _ in hours:
+            # The first call may only see the end of a look at the topic that began too early.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
     return deltas.read().selectExpr("batch_time AS batch_hour", "* EXCEPT (batch_time)")
 
 

@@ -53,7 +53,7 @@ def consume_topic_from_offsets(
     topic = message_topic(spark, data_dir, spread=False)
     consumer = Consumer(topic, group_id, new_folder(spark, "positions"))
     consumer.seek(read_table(spark, data_dir, "group_offsets"))
-    with consumer.poll(ending) as messages:
+    with consumer.poll(ending, keep_in=new_folder(spark, "consumed")) as messages:
         return messages
 
 

@@ -41,6 +41,9 @@ ARRIVED_EVENT_SCHEMA = f"{ARRIVAL_SCHEMA}, {EVENT_SCHEMA}"
 
 GROUP_OFFSET_SCHEMA = "group_id string, partition_id bigint, next_offset bigint"
 RATE_CARD_SCHEMA = f"ad_id string, campaign_id string, cpc {PRICE_TYPE}"
+BOOKING_SCHEMA = (
+    "booking_id bigint, campaign_id string, first_date date, last_date date, budget decimal(14,2)"
+)
 
 MEASURE_TYPES = {
     "clicks": "bigint",

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.files import Location
 
-# Below this size per core, files have too few row groups to give every core something to read.
-_SMALL_BYTES_PER_CORE = 32 * 1024**2
+# Set this to true where inputs have too few row groups to give every core something to read.
+SPREAD_SETTING = "spark.clickledger.spreadInputs"
 
 
-def spread_if_small(rows: DataFrame, path: str, *by: str) -> DataFrame:
-    """Shuffle rows read from a small path to all cores. A large one keeps them busy as it is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if Location(rows.sparkSession, path).size() >= cores * _SMALL_BYTES_PER_CORE:
+def spread_on_request(rows: DataFrame, *by: str) -> DataFrame:
+    """Shuffle rows that are costly to work on to all cores, if the session asks for that."""
+    spark = rows.sparkSession
+    if spark.conf.get(SPREAD_SETTING, "false").lower() != "true":
         return rows
-    return rows.repartition(cores, *by)
+    return rows.repartition(spark.sparkContext.defaultParallelism, *by)
 
 
 def stream_parquet(

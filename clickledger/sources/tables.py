@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from clickledger.files import Location
 from clickledger.schemas import (
     AD,
+    BOOKING_SCHEMA,
     CAMPAIGN,
     EVENT_SCHEMA,
     GROUP_OFFSET_SCHEMA,
     MESSAGE_SCHEMA,
     RATE_CARD_SCHEMA,
 )
-from clickledger.sources.parquet import spread_if_small, stream_parquet
+from clickledger.sources.parquet import spread_on_request, stream_parquet
 from clickledger.sources.site_log import SITE_LOG_SCHEMA
 from clickledger.sources.topics import FolderTopic
 
@@ -23,6 +24,7 @@ TABLE_SCHEMAS = {
     "rate_card": RATE_CARD_SCHEMA,
     "ad_deltas": AD.delta_schema,
     "campaign_deltas": CAMPAIGN.delta_schema,
+    "campaign_budgets": BOOKING_SCHEMA,
     "events": SITE_LOG_SCHEMA,
 }
 
@@ -42,10 +44,10 @@ def _batch_bytes(spark: SparkSession) -> int:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """The table in its declared layout. For costly work on each row, ``spread`` a small one."""
+    """The table in its declared layout. For costly work on each row, allow it to ``spread``."""
     path = _table_path(spark, data_dir, name)
     rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
-    return spread_if_small(rows, path) if spread else rows
+    return spread_on_request(rows) if spread else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,6 +57,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def message_topic(spark: SparkSession, data_dir: str, spread: bool = True) -> FolderTopic:
-    """The ``ad_messages`` table as a topic. Parsing is costly, so a small one is ``spread``."""
+    """The ``ad_messages`` table as a topic. Parsing is costly, so it may ``spread``."""
     path = _table_path(spark, data_dir, "ad_messages")
     return FolderTopic(spark, path, max_batch_bytes=_batch_bytes(spark), spread=spread)

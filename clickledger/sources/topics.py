@@ -4,25 +4,36 @@ Both give messages in the same layout, so no job knows which one it reads.
 """
 
 import json
+import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
-from typing import Protocol
+from datetime import UTC, datetime, timedelta
+from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickledger.files import Location
 from clickledger.schemas import MESSAGE_SCHEMA, conform, no_rows
-from clickledger.sources.parquet import spread_if_small, stream_parquet
+from clickledger.sources.parquet import spread_on_request, stream_parquet
 
 # Offsets by partition.
 Offsets = Mapping[int, int]
 
+# Where a stream begins in each partition. One without a given offset begins at its earliest. A time
+# stands for the first message that arrived then or later, or else for the partition's end.
+Start = Literal["earliest", "latest"] | Offsets | datetime
+
 # Kafka's placeholders for a partition's first offset and for the one after its last.
 _EARLIEST, _LATEST = -2, -1
 
 # A comparison per partition lets the scan skip files, but hundreds of them overflow Spark's stack.
 _MOST_PUSHED_BOUNDS = 32
 
+# A published folder is named by this and the first offset after its messages.
+_PUBLISHED = "before_"
+
 
 class Topic(Protocol):
     spark: SparkSession
@@ -30,8 +41,8 @@ class Topic(Protocol):
     def read(self, starting: Offsets | None = None, ending: Offsets | None = None) -> DataFrame:
         """The messages in ``[starting, ending)``. A partition without an entry is unbounded."""
 
-    def stream(self) -> DataFrame:
-        """The messages as a stream, from the earliest one."""
+    def stream(self, start: Start = "earliest", progress: str | None = None) -> DataFrame:
+        """The messages as a stream. Once a job has saved ``progress``, its first start holds."""
 
     def publish(self, messages: DataFrame) -> None:
         """Send rows of ``msg_key`` and ``msg_value``; equal keys go to the same partition."""
@@ -58,32 +69,42 @@ class KafkaTopic:
 
     ``options`` go to the connector as they are, for example ``kafka.security.protocol``, or
     ``minPartitions`` to let several tasks share the partition of a large campaign.
-    ``partitions`` must be right for reads from given offsets, where Kafka wants all named.
     Reading from offsets that have expired fails unless ``failOnDataLoss`` is turned off.
     """
 
     spark: SparkSession
     servers: str
     name: str = "ad_events"
-    partitions: int = 8
     max_batch_messages: int | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, starting: Offsets | None = None, ending: Offsets | None = None) -> DataFrame:
-        records = self.spark.read.format("kafka").load(
-            subscribe=self.name,
-            startingOffsets=self._offsets_json(starting, _EARLIEST) if starting else "earliest",
-            endingOffsets=self._offsets_json(ending, _LATEST) if ending else "latest",
-            **self._connection(),
-        )
-        return self._as_messages(records)
-
-    def stream(self) -> DataFrame:
+        bounds = {
+            "startingOffsets": self._offsets_json(starting, _EARLIEST) if starting else "earliest",
+            "endingOffsets": self._offsets_json(ending, _LATEST) if ending else "latest",
+        }
+        reader = self.spark.read.format("kafka")
+        return self._as_messages(reader.load(subscribe=self.name, **self._connection() | bounds))
+
+    def stream(self, start: Start = "earliest", progress: str | None = None) -> DataFrame:
+        """The connector itself saves where it began, so ``progress`` is not needed."""
         reader = self.spark.readStream.format("kafka")
         if self.max_batch_messages:
             reader = reader.option("maxOffsetsPerTrigger", self.max_batch_messages)
-        records = reader.load(subscribe=self.name, startingOffsets="earliest", **self._connection())
-        return self._as_messages(records)
+        options = self._start_options(start) | self._connection()
+        return self._as_messages(reader.load(subscribe=self.name, **options))
+
+    def partition_count(self) -> int:
+        """As the brokers report it, through the client library that comes with the connector."""
+        jvm = self.spark._jvm
+        settings = getattr(jvm, "java.util.Properties")()
+        for key, value in self._connection().items():
+            if key.startswith("kafka."):
+                settings.put(key.removeprefix("kafka."), value)
+        client = getattr(jvm, "org.apache.kafka.clients.admin.AdminClient")
+        with closing(client.create(settings)) as admin:
+            topics = admin.describeTopics([self.name]).allTopicNames().get()
+            return topics.get(self.name).partitions().size()
 
     def publish(self, messages: DataFrame) -> None:
         records = messages.selectExpr("msg_key AS key", "msg_value AS value")
@@ -92,8 +113,18 @@ class KafkaTopic:
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
+    def _start_options(self, start: Start) -> dict[str, str]:
+        if isinstance(start, datetime):
+            before_epoch = datetime.fromtimestamp(0, UTC) - start.astimezone(UTC)
+            return {
+                "startingTimestamp": str(-(before_epoch // timedelta(milliseconds=1))),
+                "startingOffsetsByTimestampStrategy": "latest",
+            }
+        offsets = start if isinstance(start, str) else self._offsets_json(start, _EARLIEST)
+        return {"startingOffsets": offsets}
+
     def _offsets_json(self, offsets: Offsets, otherwise: int) -> str:
-        unnamed = dict.fromkeys(range(self.partitions), otherwise)
+        unnamed = dict.fromkeys(range(self.partition_count()), otherwise)
         return json.dumps({self.name: {**unnamed, **offsets}})
 
     @staticmethod
@@ -112,7 +143,8 @@ class FolderTopic:
     """Messages in a Parquet file or folder, with one publisher at a time.
 
     Either of ``max_batch_files`` and ``max_batch_bytes`` caps the batches of a stream.
-    With ``spread``, a topic that is small when opened is shuffled so that all cores can parse it.
+    ``partitions`` is how many there are to publish to; readers take whichever they find.
+    With ``spread``, messages are shuffled to all cores if the session asks for that.
     """
 
     spark: SparkSession
@@ -129,28 +161,56 @@ class FolderTopic:
         messages = reader.parquet(self.path, recursiveFileLookup=True)
         return self._spread(_bounded(_bounded(messages, ">=", starting), "<", ending))
 
-    def stream(self) -> DataFrame:
+    def stream(self, start: Start = "earliest", progress: str | None = None) -> DataFrame:
+        offsets = self._saved_offsets(start, progress) if progress else self._offsets_at(start)
         messages = stream_parquet(
             self.spark, self.path, MESSAGE_SCHEMA, self.max_batch_files, self.max_batch_bytes
         )
-        return self._spread(messages)
+        return self._spread(_bounded(messages, ">=", offsets))
 
     def publish(self, messages: DataFrame) -> None:
+        """The messages appear all at once, in a folder whose name tells the next free offset."""
         # Offsets rise but have gaps, so tasks can number their messages without a shuffle.
-        first_offset = self.read().selectExpr("coalesce(max(msg_offset) + 1, 0)").first()[0]
         placed = messages.selectExpr(
             f"pmod(xxhash64(coalesce(msg_key, msg_value)), {self.partitions}) AS partition_id",
-            f"{first_offset} + monotonically_increasing_id() AS msg_offset",
+            f"{self._next_offset()} + monotonically_increasing_id() AS msg_offset",
             "timestamp_millis(unix_millis(current_timestamp())) AS broker_time",
             "msg_key",
             "msg_value",
         )
-        (
-            conform(placed, MESSAGE_SCHEMA)
-            .selectExpr("*", "partition_id AS partition")
-            .write.partitionBy("partition")
-            .parquet(self.path, mode="append")
-        )
+        folder = Location(self.spark, self.path)
+        draft = folder / f"_drafts/{uuid.uuid4().hex}"
+        by_partition = conform(placed, MESSAGE_SCHEMA).selectExpr("*", "partition_id AS partition")
+        by_partition.write.partitionBy("partition").parquet(draft.path)
+        if following := FolderTopic(self.spark, draft.path)._next_offset():
+            draft.move_to(folder / f"{_PUBLISHED}{following:019d}")
+        else:
+            draft.remove()
+
+    def _next_offset(self) -> int:
+        names = Location(self.spark, self.path).names()
+        if published := [name for name in names if name.startswith(_PUBLISHED)]:
+            return int(published[-1].removeprefix(_PUBLISHED))
+        return self.read().selectExpr("nvl(max(msg_offset) + 1, 0)").first()[0] if names else 0
+
+    def _offsets_at(self, start: Start) -> Offsets:
+        if isinstance(start, Mapping):
+            return dict(start)
+        if start == "earliest":
+            return {}
+        first = F.max("msg_offset") + 1
+        if isinstance(start, datetime):
+            in_time = F.when(F.col("broker_time") >= F.lit(start), F.col("msg_offset"))
+            first = F.coalesce(F.min(in_time), first)
+        elif start != "latest":
+            raise ValueError(f"A stream cannot start at {start!r}")
+        return dict(self.read().groupBy("partition_id").agg(first).collect())
+
+    def _saved_offsets(self, start: Start, progress: str) -> Offsets:
+        record = Location(self.spark, f"{progress}/start.json")
+        if not record.exists():
+            record.create_text(json.dumps(list(self._offsets_at(start).items())))
+        return dict(json.loads(record.read_text()))
 
     def _spread(self, messages: DataFrame) -> DataFrame:
-        return spread_if_small(messages, self.path, "msg_offset") if self.spread else messages
+        return spread_on_request(messages, "msg_offset") if self.spread else messages

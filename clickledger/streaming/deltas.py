@@ -12,13 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickledger.functions.expressions import named
 from clickledger.functions.measures import added_sums, event_sums
-from clickledger.functions.times import nearest_second
+from clickledger.functions.times import nearest_second, slot_start
 from clickledger.operators.messages import AD_METRIC_COLUMNS, parse_events
 from clickledger.operators.metrics import as_deltas
-from clickledger.schemas import AD, CAMPAIGN, LEVELS, Level
-from clickledger.sources.topics import Topic
+from clickledger.schemas import AD, LEVELS, SUMS_SCHEMA, Level
+from clickledger.sources.topics import Start, Topic
 from clickledger.stores.batches import Batch
+from clickledger.stores.merge_on_read import MergeOnReadTable
 from clickledger.stores.metric_store import MetricStore
+from clickledger.stores.versioned import by_hour
 from clickledger.streaming.runs import BATCH_SECONDS, Run, start_batches
 from clickledger.workspace import cached
 
@@ -36,6 +38,7 @@ class BatchReport:
     """What a batch held and when it was handled. Times are epoch seconds."""
 
     batch: Batch
+    stamp: int
     messages: int
     clicks: int
     first_arrival: float
@@ -49,6 +52,14 @@ def _sized(rows: DataFrame, count: int) -> DataFrame:
     return rows.coalesce(math.ceil(count / _ROWS_PER_TASK))
 
 
+def _added(sums: DataFrame, level: Level = AD) -> DataFrame:
+    return sums.groupBy(*level.ids, "batch_time").agg(*added_sums())
+
+
+def _level_deltas(ad_sums: DataFrame, level: Level) -> DataFrame:
+    return as_deltas(ad_sums if level == AD else _added(ad_sums, level), level)
+
+
 def start_delta_stream(
     messages: DataFrame,
     sink: Sink,
@@ -71,6 +82,7 @@ def start_delta_stream(
         with cached(events.groupBy(*AD.ids, "batch_time").agg(*event_sums(), *arrivals)) as ads:
             ad_rows, *load = ads.selectExpr(
                 "count(*)",
+                "max(unix_seconds(batch_time))",
                 "sum(messages)",
                 "sum(clicks)",
                 "min(first)",
@@ -79,10 +91,7 @@ def start_delta_stream(
             if not ad_rows:
                 return
             for level in levels:
-                sums = _sized(ads, ad_rows)
-                if level != AD:
-                    sums = sums.groupBy(*level.ids, "batch_time").agg(*added_sums())
-                sink(level, as_deltas(sums, level), batch)
+                sink(level, _level_deltas(_sized(ads, ad_rows), level), batch)
         report = BatchReport(batch, *load, started=started, stored=time.time())
         logger.info("Stored %s", report)
         if on_stored:
@@ -108,51 +117,52 @@ def wait_until_stored(query: StreamingQuery, reports: list[BatchReport], message
 
 
 def start_slot_stream(
-    messages: DataFrame,
-    sink: Sink,
-    run: Run,
-    slot_seconds: int = BATCH_SECONDS,
-    forget_after: str | None = None,
+    messages: DataFrame, sink: Sink, run: Run, slot_seconds: int = BATCH_SECONDS
 ) -> StreamingQuery:
     """Give a keyed store the metrics of each slot of arrival time, stamped with the slot's end.
 
-    In such a store, two batches with the same stamp would overwrite each other. So each batch
-    writes the whole sums of the slots it changed, and batch cuts do not matter. Slots are kept
-    in the stream's state. On an endless topic, bound it with ``forget_after``, such as
-    ``"1 day"``: the longest that one partition may be read behind the others.
+    In such a store, two batches with the same stamp would overwrite each other. So each batch's
+    exact sums are added to a table beside the progress, and the store gets the whole sums of the
+    slots that changed. The stream has no state, and a message counts however late it is read.
     """
+    schema = f"campaign_id string, ad_id string, batch_time timestamp, {SUMS_SCHEMA}"
+    hours = by_hour("batch_time")
+    slots = MergeOnReadTable(messages.sparkSession, f"{run.progress}/slots", schema, _added, hours)
 
-    def store(changed: DataFrame, batch: Batch) -> None:
-        with cached(changed):
-            if changed.count():
+    def store(events: DataFrame, batch: Batch) -> None:
+        with cached(events.groupBy(*AD.ids, "batch_time").agg(*event_sums())) as new:
+            touched, first = new.select(
+                F.collect_set(hours.label), F.min(F.unix_seconds("batch_time"))
+            ).first()
+            if not touched:
+                return
+            slots.add(new, batch)
+            recent = slots.read(touched).where(f"batch_time >= timestamp_seconds({first})")
+            with cached(recent.join(new, "batch_time", "left_semi")) as changed:
+                count = changed.count()
                 for level in LEVELS:
-                    sink(level, as_deltas(changed.where(f"level = '{level.name}'"), level), batch)
+                    sink(level, _level_deltas(_sized(changed, count), level), batch)
 
+    end = slot_start("broker_time", slot_seconds) + F.expr(f"INTERVAL {slot_seconds} SECONDS")
     events = parse_events(messages, AD_METRIC_COLUMNS)
-    if forget_after:
-        events = events.withWatermark("broker_time", forget_after)
-    # A stream that emits updates can aggregate only once, so both levels share one aggregation.
-    both_levels = f"stack(2, '{CAMPAIGN.name}', NULL, '{AD.name}', ad_id) AS (level, ad_id)"
-    sums = (
-        events.selectExpr("* EXCEPT (ad_id)", both_levels)
-        .groupBy("level", *AD.ids, F.window("broker_time", f"{slot_seconds} seconds"))
-        .agg(*event_sums())
-        .withColumn("batch_time", F.col("window.end"))
-        .drop("window")
-    )
-    return start_batches(sums, store, run, f"slots of {slot_seconds} seconds", "update")
+    events = events.select(*AD_METRIC_COLUMNS, end.alias("batch_time"))
+    return start_batches(events, store, run, f"summed slots of {slot_seconds} seconds")
 
 
 def start_metrics_job(
     topic: Topic,
     store: MetricStore,
     run: Run,
-    forget_after: str | None = None,
+    start: Start = "earliest",
     on_stored: Callable[[BatchReport], None] | None = None,
 ) -> StreamingQuery:
-    """Stream a topic into a store: slots if it is keyed, otherwise each batch's deltas."""
-    if not store.keyed:
-        return start_delta_stream(topic.stream(), store.write, run, on_stored=on_stored)
-    if on_stored:
+    """Stream a topic into a store: slots if it is keyed, otherwise each batch's deltas.
+
+    ``start`` counts only for a new run; one with saved progress goes on from there.
+    """
+    if store.keyed and on_stored:
         raise ValueError("Batches are reported only for stores that append them")
-    return start_slot_stream(topic.stream(), store.write, run, forget_after=forget_after)
+    messages = topic.stream(start, run.progress)
+    if store.keyed:
+        return start_slot_stream(messages, store.write, run)
+    return start_delta_stream(messages, store.write, run, on_stored=on_stored)

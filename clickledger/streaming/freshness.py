@@ -7,6 +7,7 @@ from clickledger.stores.batches import BatchTable
 from clickledger.streaming.deltas import BatchReport
 
 _FIGURES = {
+    "stamp": "bigint",
     "messages": "bigint",
     "clicks": "bigint",
     "first_arrival": "double",
@@ -29,10 +30,13 @@ class FreshnessLog:
         self._table.write(row, report.batch)
 
     def read(self) -> DataFrame:
-        """Per batch: clicks handled per second of work, and the delay from arrival to storage."""
+        """Per batch: clicks handled per second of work, and the delay from arrival to storage.
+
+        ``batch_time`` is the stamp of the batch's stored metrics, so the two can be joined.
+        """
         return self._table.read(with_batch=True).selectExpr(
             "batch_id",
-            "timestamp_seconds(started) AS batch_time",
+            "timestamp_seconds(stamp) AS batch_time",
             "messages",
             "clicks",
             "stored - started AS processing_seconds",

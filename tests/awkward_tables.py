@@ -125,6 +125,22 @@ def _deltas(random: Random, level: Level, times: list[datetime]) -> list[dict]:
     return deltas + deltas[:40]
 
 
+def _bookings(random: Random) -> list[dict]:
+    days = [(1, 7), (2, 15), (2, 26), (3, 2), (3, 3), (3, 4), (3, 4), (3, 9), (4, 30)]
+    dates = [*(_day(*day).date() for day in days), None]
+    amounts = ["0.01", "0.5", "1.75", "4", "9.99", "25", "60", "0", "-5", None]
+    return [
+        {
+            "booking_id": number,
+            "campaign_id": random.choice(CAMPAIGNS),
+            "first_date": random.choice(dates),
+            "last_date": random.choice(dates),
+            "budget": (amount := random.choice(amounts)) and Decimal(amount),
+        }
+        for number in range(400)
+    ]
+
+
 def _site_log(random: Random) -> list[dict]:
     slots = ["0", "4", "5", "99", "100", "-1", "5.0", '"5"', "null"]
     props = [f'{{"k": {slot}}}' for slot in slots] + ["{}", '{"k": 1', None]
@@ -166,6 +182,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
             {"ad_id": ad, "campaign_id": campaign, "cpc": Decimal(cpc)}
             for ad, campaign, cpc in card
         ],
+        "campaign_budgets": _bookings(Random(seed)),
     }
     for records in tables.values():
         random.shuffle(records)

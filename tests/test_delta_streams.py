@@ -3,12 +3,21 @@ import time
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from clickledger.functions.times import DAY
+from clickledger.plans.shared_sql import CLICKS, PARSED
+from clickledger.plans.stream_deltas import stream_live_freshness
 from clickledger.schemas import AD, CAMPAIGN, LEVELS
+from clickledger.sources.topics import FolderTopic
 from clickledger.stores.metric_store import KeyedMetricStore, ParquetMetricStore
-from clickledger.streaming.deltas import start_delta_stream, start_slot_stream, wait_until_stored
+from clickledger.streaming.deltas import (
+    start_delta_stream,
+    start_metrics_job,
+    start_slot_stream,
+    wait_until_stored,
+)
 from clickledger.streaming.freshness import FreshnessLog
 from clickledger.streaming.runs import ForeignProgress, Run, wait_for
-from tests.support import START, at, message, rows
+from tests.support import START, at, message, rows, run_sql
 
 
 class Recorder(list):
@@ -81,12 +90,31 @@ def test_slot_cut_across_batches_is_stored_whole(spark, inbox):
     assert rows(store.rejects(AD), "batch_time", "ad_clicks") == [(at(5), 1)]
 
 
-def test_old_slots_can_be_forgotten(inbox):
-    sink = Recorder()
-    inbox.deliver(message(0), message(100))
-    query = wait_for(start_slot_stream(inbox.stream(), sink, inbox.run, forget_after="1 minute"))
-    assert query.lastProgress.stateOperators[0].numRowsTotal == len(LEVELS)
-    assert [batch_id for batch_id, _, _ in sink] == [0, 0]
+def test_a_partition_read_days_late_is_stored_in_full_without_any_state(spark, inbox):
+    store = KeyedMetricStore(spark, inbox.output)
+    for seconds in (0, 2 * DAY, 2 * DAY, 1):
+        inbox.deliver(message(seconds, cost_per_click=0.004))
+    query = wait_for(start_slot_stream(inbox.stream(), store.write, inbox.run))
+    assert not query.lastProgress.stateOperators
+    assert rows(store.read(AD), "ad_clicks", "ad_cost") == [(2, 0.01)] * 2
+
+
+@pytest.mark.parametrize(("start", "clicks"), [("latest", 1), ({0: 2}, 2), (at(5), 3), (at(99), 1)])
+def test_the_start_position_counts_only_for_a_new_run(spark, inbox, start, clicks):
+    topic, store = FolderTopic(spark, str(inbox.path)), ParquetMetricStore(spark, inbox.output)
+    inbox.deliver(message(0), message(5), message(1))
+    wait_for(start_metrics_job(topic, store, inbox.run, start))
+    inbox.deliver(message(2))
+    wait_for(start_metrics_job(topic, store, inbox.run, "latest"))
+    assert rows(store.read(AD).selectExpr("sum(ad_clicks)")) == [(clicks,)]
+
+
+def test_freshness_report_covers_every_message(spark, tiny_dir):
+    batches = stream_live_freshness(spark, tiny_dir).collect()
+    [totals] = rows(run_sql(f"WITH {PARSED} SELECT count(*), {CLICKS} FROM parsed", tiny_dir))
+    assert (sum(b.messages for b in batches), sum(b.clicks for b in batches)) == totals
+    for batch in batches:
+        assert 0 < batch.processing_seconds < batch.mean_delay_seconds < batch.max_delay_seconds
 
 
 def test_live_stream_logs_its_freshness(spark, inbox):
@@ -94,12 +122,14 @@ def test_live_stream_logs_its_freshness(spark, inbox):
     now = time.time() - START.timestamp()
     inbox.deliver(message(now - 100), message(now, event_type="impression"))
     run, reports = Run(inbox.run.progress), []
-    query = start_delta_stream(inbox.stream(), Recorder(), run, on_stored=reports.append)
+    store = ParquetMetricStore(spark, f"{inbox.output}-metrics")
+    query = start_delta_stream(inbox.stream(), store.write, run, on_stored=reports.append)
     try:
         wait_until_stored(query, reports, 2)
     finally:
         query.stop()
     log.record(*reports)
+    assert rows(log.read(), "batch_time") == rows(store.read(AD), "batch_time")
     [batch] = log.read().collect()
     assert (batch.batch_id, batch.messages, batch.clicks) == (0, 2, 1)
     assert batch.clicks_per_second == pytest.approx(1 / batch.processing_seconds)

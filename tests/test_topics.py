@@ -1,4 +1,5 @@
 import json
+from dataclasses import replace
 from unittest.mock import MagicMock, patch
 
 import pytest
@@ -26,6 +27,17 @@ def test_folder_topic_keeps_a_key_in_one_partition_with_rising_offsets(spark, tm
     assert {partition for _, partition in placements} == set(range(8))
 
 
+def test_publishing_reads_no_old_message(spark, tmp_path):
+    topic, messages = FolderTopic(spark, str(tmp_path)), encode_events(frame(spark, [event()]))
+    topic.publish(messages)
+    [old] = tmp_path.glob("*/*/*.parquet")
+    content = old.read_bytes()
+    old.write_text("made unreadable for this test")
+    topic.publish(messages)
+    old.write_bytes(content)
+    assert len(set(rows(topic.read(), "msg_offset"))) == 2
+
+
 def poll(consumer: Consumer, ending=None) -> list[int]:
     with consumer.poll(ending) as messages:
         return [offset for (offset,) in rows(messages, "msg_offset")]
@@ -73,7 +85,27 @@ class TestKafkaOptions:
     @pytest.fixture
     def topic(self):
         address = "kafka://one:9092,two:9092/ads"
-        return open_topic(MagicMock(), address, 2, 500, {"minPartitions": "64"})
+        spark = MagicMock()
+        admin = getattr(spark._jvm, "org.apache.kafka.clients.admin.AdminClient").create()
+        admin.describeTopics().allTopicNames().get().get().partitions().size.return_value = 2
+        return open_topic(spark, address, max_batch=500, options={"minPartitions": "64"})
+
+    @pytest.mark.parametrize(
+        ("start", "option", "value"),
+        [
+            ("latest", "startingOffsets", "latest"),
+            ({1: 7}, "startingOffsets", '{"ads": {"0": -2, "1": 7}}'),
+            (at(0.0005), "startingTimestamp", "1704067200001"),
+        ],
+    )
+    def test_stream_can_start_elsewhere(self, topic, start, option, value):
+        topic.stream(start)
+        assert topic.spark.readStream.format().option().load.call_args.kwargs[option] == value
+
+    def test_options_may_name_the_start(self, topic):
+        replace(topic, options={"startingOffsets": "latest"}).stream()
+        load = topic.spark.readStream.format().option().load
+        assert load.call_args.kwargs["startingOffsets"] == "latest"
 
     def test_stream_starts_at_the_earliest_offsets_with_a_cap(self, topic):
         topic.stream()
