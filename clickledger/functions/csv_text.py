@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # One field and the comma after it: either in double quotes, with "" for a quote, or bare.
 FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
+# Any number of finished fields, and then one that opens a quote without closing it.
+_OPEN_RECORD = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+
 
 def csv_fields(record: str) -> Column:
     """The record's fields as an array of text, with quoting resolved and nothing trimmed."""
@@ -23,3 +26,8 @@ def csv_fields(record: str) -> Column:
             split({record}, ',')
         )
     """)
+
+
+def ends_inside_quotes(line: str) -> Column:
+    """Whether a record that starts with this line goes on, as its last field's quote is open."""
+    return F.expr(f"""contains({line}, '"') AND ({line}) RLIKE r'{_OPEN_RECORD}'""")

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from clickledger.operators.csv_events import REJECTED_LINE_COLUMNS, validate_lines
 from clickledger.operators.messages import encode_events, stamp_events, validate_messages
 from clickledger.operators.metrics import stored_totals
-from clickledger.schemas import AD, ARRIVAL_COLUMNS, EVENT_COLUMNS
+from clickledger.schemas import AD, ARRIVAL_COLUMNS, CSV_COLUMNS, EVENT_COLUMNS
 from clickledger.sources.topics import Topic
 from clickledger.stores.metric_store import MetricStore
 from clickledger.stores.screened import ScreenedTables
 from clickledger.streaming.deltas import start_metrics_job
 from clickledger.streaming.runs import Run, wait_for
+from clickledger.workspace import Scratch
 
 
 def load_csv(lines: DataFrame, path: str, at: datetime | None = None) -> ScreenedTables:
@@ -39,10 +40,12 @@ def publish_csv(
     lines: DataFrame, topic: Topic, rejects_path: str, at: datetime | None = None
 ) -> None:
     """Send each accepted CSV line as a message timed ``at`` or now, and set the others aside."""
-    validated = validate_lines(lines)
-    rejected = validated.where("reason IS NOT NULL").select(*REJECTED_LINE_COLUMNS)
-    rejected.hint("rebalance").write.parquet(rejects_path, mode="append")
-    topic.publish(encode_events(stamp_events(validated.where("reason IS NULL"), at)))
+    with Scratch(topic.spark, "publishing") as scratch:
+        screened = ScreenedTables.write(
+            validate_lines(lines), scratch.new_path(), CSV_COLUMNS, REJECTED_LINE_COLUMNS
+        )
+        screened.rejected().write.parquet(rejects_path, mode="append")
+        topic.publish(encode_events(stamp_events(screened.accepted(), at)))
 
 
 def csv_to_ad_totals(

@@ -1,6 +1,7 @@
 """Events from lines of CSV files, each file having its own header and column order.
 
 The input has ``file_id``, ``line_no`` and ``line_text``; a file's lowest line is its header.
+A line is a whole record, unless the input also has ``unclosed`` and marks it so.
 Headers travel to the lines, so even the largest file is worked on by many tasks at once.
 """
 
@@ -41,8 +42,9 @@ def _bind_lines(lines: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
         name: F.expr(f"nullif(get(fields, positions[{index}]), '')")
         for index, name in enumerate(CSV_COLUMNS)
     }
-    reason = """
+    reason = f"""
         CASE WHEN missing_columns <> '' THEN 'missing_columns: ' || missing_columns
+             WHEN {"unclosed" if "unclosed" in lines.columns else "false"} THEN 'unclosed_quote'
              WHEN price_text IS NOT NULL AND cost_per_click IS NULL THEN 'bad_price' END
     """
     bound = (
@@ -61,11 +63,12 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     """The data lines as untimed events, with a ``reason`` that is null for accepted ones.
 
     A file that lacks an event column is rejected whole, header included. A line is rejected if
-    it has a price that is no number. Empty and missing fields are null, surplus ones ignored.
+    it has a price that is no number or a quote that never closes. Empty and missing fields are
+    null, surplus ones ignored.
     """
     return (
         _bind_lines(lines, CSV_COLUMNS)
-        .where("is_data OR (line_no = header_no AND missing_columns <> '')")
+        .where("is_data OR (line_no = header_no AND reason <> 'bad_price')")
         .select(*REJECTED_LINE_COLUMNS, *CSV_COLUMNS)
     )
 
@@ -82,15 +85,17 @@ def file_report(lines: DataFrame) -> DataFrame:
 
 
 def repeated_files(lines: DataFrame) -> DataFrame:
-    """The files that repeat one with a lower id line for line, and that file's id.
+    """The files with the same header and lines as one with a lower id, and that file's id.
 
-    A file's fingerprint adds up two 64-bit hashes of each line and its number, so it needs no
-    order and no task sees a whole file. Files with only a header deliver nothing and are skipped.
+    A file's fingerprint adds up two 64-bit hashes of each line, so neither the lines' numbers nor
+    their order matter, and no task sees a whole file. Files with only a header deliver nothing and
+    are skipped.
     """
     hashes = {
-        f"hash_{seed}": f"sum(CAST(xxhash64({seed}, line_no, line_text) AS decimal(20, 0)))"
+        f"hash_{seed}": f"sum(CAST(xxhash64({seed}, line_text) AS decimal(20, 0)))"
         for seed in (1, 2)
     }
+    hashes["header_hash"] = "min_by(xxhash64(line_text), line_no)"
     summed = lines.groupBy("file_id").agg(*named(line_count="count(*)", **hashes))
     files = checkpointed(summed.where("line_count > 1"))
     fingerprint = ["line_count", *hashes]

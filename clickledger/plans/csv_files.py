@@ -45,10 +45,11 @@ def duplicate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DUPLICATE_CSV_FILES_SQL = """
     WITH files AS (
-        SELECT file_id, list((line_no, line_text) ORDER BY line_no) AS content
+        SELECT file_id, arg_min(line_text, line_no) AS header,
+            list(line_text ORDER BY line_text) AS content
         FROM event_csv_lines GROUP BY file_id
     )
-    SELECT file_id, min(file_id) OVER (PARTITION BY content) AS first_file_id,
+    SELECT file_id, min(file_id) OVER (PARTITION BY header, content) AS first_file_id,
         len(content) AS line_count
     FROM files WHERE line_count > 1 QUALIFY file_id > first_file_id
 """

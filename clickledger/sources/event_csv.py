@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.functions.expressions import named
+from clickledger.operators.csv_records import join_quoted_lines
 from clickledger.operators.lookup import join_lookup
 from clickledger.schemas import CSV_SCHEMA, conform
-from clickledger.workspace import checkpointed
+from clickledger.workspace import Scratch, checkpointed
 
 _DIALECT = {
     "header": True,
@@ -29,7 +30,7 @@ def write_events_csv(events: DataFrame, path: str) -> None:
 def read_events_csv(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """Read files in the exported layout, failing on any other header or a malformed record.
 
-    For files of unknown quality use ``read_text``, ``number_lines`` and ``validate_lines``.
+    For files of unknown quality use ``read_records`` and ``validate_lines``.
     """
     reader = spark.readStream if streaming else spark.read
     return reader.csv(
@@ -38,24 +39,31 @@ def read_events_csv(spark: SparkSession, path: str, streaming: bool = False) ->
 
 
 def read_text(
-    spark: SparkSession, path: str, streaming: bool = False, line_end: str | None = None
+    spark: SparkSession,
+    path: str,
+    streaming: bool = False,
+    line_end: str = "\n",
+    max_batch_files: int | None = None,
 ) -> DataFrame:
     """The lines of all files below the path, each with its file and the start of its split."""
     # By default a stream would skip a file that is moved in a week after it was written.
     reader = spark.readStream.option("maxFileAge", "36500d") if streaming else spark.read
+    if max_batch_files:
+        reader = reader.option("maxFilesPerTrigger", max_batch_files)
     text = reader.schema("line_text string").text(path, lineSep=line_end, recursiveFileLookup=True)
     return text.selectExpr(
         "_metadata.file_path AS file_id", "_metadata.file_block_start AS split_start", "line_text"
     )
 
 
-def number_lines(text: DataFrame) -> DataFrame:
+def number_lines(text: DataFrame, scratch: Scratch) -> DataFrame:
     """Give lines fresh from ``read_text`` their ``line_no``, counting from 1 in each file.
 
     Splits are numbered where they are read and then shifted by the size of those before them,
-    so a large file never passes through a single task.
+    so a large file never passes through a single task. The files are read only once, into the
+    scratch folder, because a second scan might cut them into other splits.
     """
-    positioned = text.withColumn("position", F.monotonically_increasing_id())
+    positioned = scratch.store(text.withColumn("position", F.monotonically_increasing_id()))
     lines_before = "sum(lines) OVER (PARTITION BY file_id ORDER BY split_start) - lines"
     splits = (
         positioned.groupBy("file_id", "split_start")
@@ -65,3 +73,8 @@ def number_lines(text: DataFrame) -> DataFrame:
     return join_lookup(positioned, checkpointed(splits), ["file_id", "split_start"]).selectExpr(
         "file_id", "position + shift AS line_no", "line_text"
     )
+
+
+def read_records(spark: SparkSession, path: str, scratch: Scratch) -> DataFrame:
+    """The records of all CSV files below the path, valid as long as the scratch folder is."""
+    return join_quoted_lines(number_lines(read_text(spark, path), scratch))

@@ -4,13 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickledger.operators.csv_events import validate_lines
+from clickledger.operators.csv_events import REJECTED_LINE_COLUMNS, validate_lines
+from clickledger.operators.csv_records import join_quoted_lines
+from clickledger.operators.messages import CAMPAIGN_METRIC_COLUMNS
 from clickledger.operators.metrics import event_metrics
 from clickledger.schemas import CAMPAIGN
 from clickledger.sources.event_csv import number_lines, read_text
 from clickledger.stores.batches import Batch, BatchTable
+from clickledger.stores.screened import ScreenedTables
 from clickledger.streaming.runs import Run, start_batches
-from clickledger.workspace import cached
+from clickledger.workspace import Scratch
 
 _REJECTS_SCHEMA = "file_id string, line_no bigint, line_text string, reason string"
 
@@ -19,25 +22,42 @@ class CsvFolderMetrics:
     """Stores ``metrics`` per file and campaign, and keeps bad files and lines in ``rejects``.
 
     A file is known by its path. Where several files make up one delivery, ``delivery`` derives
-    its id from that ``file_id``, and the files that land together are summed under it.
+    its id from that ``file_id``, and the files that land together are summed under it. Turn
+    ``multiline`` off for files in which every line is a record, whatever quotes it has.
     """
 
-    def __init__(self, spark: SparkSession, path: str, delivery: Column | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        delivery: Column | None = None,
+        line_end: str = "\n",
+        multiline: bool = True,
+    ):
         self._spark = spark
         self._delivery = F.col("file_id") if delivery is None else delivery
+        self._line_end = line_end
+        self._multiline = multiline
         schema = f"file_id string, {CAMPAIGN.totals_schema}"
         self.metrics = BatchTable(spark, f"{path}/metrics", schema)
         self.rejects = BatchTable(spark, f"{path}/rejects", _REJECTS_SCHEMA)
 
-    def start(self, folder: str, run: Run, line_end: str | None = None) -> StreamingQuery:
+    def start(self, folder: str, run: Run, max_batch_files: int | None = None) -> StreamingQuery:
         """Watch the folder. Files must appear whole; each is taken once, also across restarts."""
-        text = read_text(self._spark, folder, streaming=True, line_end=line_end)
+        text = read_text(self._spark, folder, True, self._line_end, max_batch_files)
         return start_batches(text, self._store, run, "csv folder")
 
     def _store(self, text: DataFrame, batch: Batch) -> None:
-        with cached(text):
-            lines = validate_lines(number_lines(text))
-            accepted = lines.where("reason IS NULL")
-            metrics = event_metrics(accepted, self._delivery.alias("file_id"), "campaign_id")
+        with Scratch(self._spark, "csv-batch") as scratch:
+            lines = number_lines(text, scratch)
+            records = join_quoted_lines(lines, self._line_end) if self._multiline else lines
+            screened = ScreenedTables.write(
+                validate_lines(records),
+                scratch.new_path(),
+                accepted=("file_id", *CAMPAIGN_METRIC_COLUMNS),
+                rejected=REJECTED_LINE_COLUMNS,
+            )
+            delivery = self._delivery.alias("file_id")
+            metrics = event_metrics(screened.accepted(), delivery, "campaign_id")
             self.metrics.write(CAMPAIGN.add_prefix(metrics), batch)
-            self.rejects.write(lines.where("reason IS NOT NULL"), batch)
+            self.rejects.write(screened.rejected(), batch)

@@ -1,26 +1,41 @@
 import csv
 import io
 from pathlib import Path
+from random import Random
 
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 
 from clickledger.functions.csv_text import csv_fields
-from clickledger.jobs.ingest import load_csv
+from clickledger.jobs.ingest import load_csv, publish_csv
+from clickledger.operators.csv_events import repeated_files
+from clickledger.operators.csv_records import join_quoted_lines
 from clickledger.operators.messages import parse_events, stamp_events
 from clickledger.schemas import CSV_COLUMNS
-from clickledger.sources.event_csv import number_lines, read_events_csv, read_text, write_events_csv
+from clickledger.sources.event_csv import (
+    number_lines,
+    read_events_csv,
+    read_records,
+    read_text,
+    write_events_csv,
+)
 from clickledger.sources.topics import FolderTopic
 from clickledger.streaming.csv_folder import CsvFolderMetrics
 from clickledger.streaming.publish import start_publishing
 from clickledger.streaming.runs import wait_for
-from clickledger.workspace import new_folder
+from clickledger.workspace import Scratch, new_folder
 from tests.support import at, configured, event, frame, rows
 
 HEADER = ",".join(CSV_COLUMNS)
 
 
+@pytest.fixture
+def scratch(spark):
+    with Scratch(spark, "test") as folder:
+        yield folder
+
+
 @given(
     records=st.lists(st.lists(st.text('a,"\\ #é\0'), min_size=1), min_size=50),
     quoting=st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
@@ -55,25 +70,57 @@ def test_strict_reader_refuses_another_column_order(spark, tmp_path):
         read_events_csv(spark, str(tmp_path)).collect()
 
 
-def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, scratch):
     for name in ("a.csv", "b.csv"):
         (tmp_path / name).write_text("".join(f"{number}\r\n" for number in range(1, 1001)))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         text = read_text(spark, str(tmp_path))
         assert text.select("split_start").distinct().count() > 3
-        numbered = rows(number_lines(text), "line_no", "line_text")
+        records = join_quoted_lines(number_lines(text, scratch))
+    # By now a scan of the files would be cut into other splits.
+    numbered = rows(records, "line_no", "line_text")
     assert numbered == sorted([(number, str(number)) for number in range(1, 1001)] * 2)
 
 
-def test_quarantine_names_file_line_and_reason(spark, inbox):
+@pytest.mark.parametrize("block_lines", [1, 7])
+def test_records_are_found_as_by_reading_from_the_start(spark, block_lines):
+    random = Random(block_lines)
+    fields = ["a", "", '5" disc', '""', '"x,y"', '"\n"', '"\n\n"""', '",""\n,"', '"""\n""a"']
+    records = [",".join(random.choices(fields, k=3)) for _ in range(300)]
+    lines = [(1, *line) for line in enumerate("\n".join(records).split("\n"))]
+    table = spark.createDataFrame(lines, "file_id int, line_no bigint, line_text string")
+    found = rows(join_quoted_lines(table, block_lines=block_lines), "line_no", "line_text")
+    assert [text for _, text in found] == records
+
+
+def test_exported_text_is_published_unchanged(spark, tmp_path, scratch):
+    texts = ["line\nbreak", "\r", "\n", "a\r\n", '"\n,', '""', "\\", " é ", "plain"]
+    events = frame(spark, [event(event_id=text, user_id=text, campaign_id=text) for text in texts])
+    files, topic = str(tmp_path / "files"), FolderTopic(spark, str(tmp_path / "topic"))
+    write_events_csv(events, files)
+    publish_csv(read_records(spark, files, scratch), topic, str(tmp_path / "rejects"))
+    assert rows(parse_events(topic.read()), *CSV_COLUMNS) == rows(events, *CSV_COLUMNS)
+
+
+def test_a_file_delivered_twice_is_found_however_it_is_numbered(spark):
+    files = {1: ["h", "a", "b"], 2: ["h", "b", "a"], 3: ["a", "h", "b"], 4: ["h", "a", "b", "b"]}
+    lines = [(file, *line) for file, texts in files.items() for line in enumerate(texts, file)]
+    table = spark.createDataFrame(lines, "file_id int, line_no bigint, line_text string")
+    assert rows(repeated_files(table)) == [(2, 1, 3)]
+
+
+def test_quarantine_names_file_line_and_reason(spark, inbox, scratch):
+    (inbox.path / "open.csv").write_text(f'{HEADER}\ng,click,"u,a,c,1\nh,click,u,a,c,1\n')
     (inbox.path / "good.csv").write_text(f"{HEADER}\ne,click,u,a,c,1\n\nf,click,u,a,c,$1\n")
     (inbox.path / "narrow.csv").write_text("event_id,event_type,user_id,ad_id\n")
-    tables = load_csv(number_lines(read_text(spark, str(inbox.path))), inbox.output, at(7))
+    tables = load_csv(read_records(spark, str(inbox.path), scratch), inbox.output, at(7))
     assert rows(tables.accepted(), "line_no", "event_id", "event_time") == [(2, "e", at(7))]
     rejected = rows(tables.rejected(), "file_id", "line_no", "reason")
     assert [(Path(file).name, *rest) for file, *rest in rejected] == [
         ("good.csv", 4, "bad_price"),
         ("narrow.csv", 1, "missing_columns: campaign_id,cost_per_click"),
+        ("open.csv", 2, "unclosed_quote"),
+        ("open.csv", 3, "unclosed_quote"),
     ]
 
 
@@ -83,8 +130,8 @@ def test_watched_files_are_taken_once_and_bad_ones_stop_nothing(spark, inbox):
     (inbox.path / "2.csv").write_text("campaign_id\nc\n")
     wait_for(job.start(str(inbox.path), inbox.run))
     inbox.lose_last_commit()
-    (inbox.path / "3.csv").write_text(",".join(reversed(CSV_COLUMNS)) + "\n2,c,a,u,click,g\n")
-    wait_for(job.start(str(inbox.path), inbox.run))
+    (inbox.path / "3.csv").write_text(",".join(reversed(CSV_COLUMNS)) + '\n2,c,a,"\n",click,g\n')
+    wait_for(job.start(str(inbox.path), inbox.run, max_batch_files=1))
     stored = rows(job.metrics.read(), "file_id", "campaign_clicks", "campaign_cost")
     assert [(Path(file).name, *rest) for file, *rest in stored] == [
         ("1.csv", 1, 1.0),
