@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.operators import audience
 from clickledger.operators.clicks import attribute_clicks
-from clickledger.plans.shared_sql import CLICKS, utc
+from clickledger.operators.exposure import exposure_curve
+from clickledger.plans.shared_sql import CLICKS, cents, percentage, utc
 from clickledger.sources.tables import read_table
 from clickledger.stores.versioned import VersionedTable
 from clickledger.workspace import new_folder
@@ -76,3 +77,29 @@ def approx_rolling_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_clickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users, probably bots, who each cause at least half a percent of all clicks."""
     return audience.heavy_clickers(read_table(spark, data_dir, "ad_events"))
+
+
+def ctr_by_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a campaign's click-through rate changes as a user meets it again and again."""
+    return exposure_curve(read_table(spark, data_dir, "ad_events"))
+
+
+CTR_BY_EXPOSURE_SQL = f"""
+    WITH numbered AS (
+        SELECT *, dense_rank() OVER (PARTITION BY campaign_id, user_id ORDER BY event_time)
+            AS exposure_no
+        FROM {_USER_INTERACTIONS} AND event_time IS NOT NULL
+    ),
+    curve AS (
+        SELECT campaign_id, exposure_no, count(DISTINCT user_id) AS users, count(*) AS interactions,
+            {CLICKS} AS clicks, sum(cost_per_click) FILTER (event_type = 'click') AS paid
+        FROM numbered GROUP BY campaign_id, exposure_no
+    )
+    SELECT * EXCLUDE (paid), {percentage("clicks", "interactions")} AS ctr, {cents("paid")} AS cost,
+        coalesce(sum(clicks) OVER later, 0)::BIGINT AS clicks_beyond,
+        {cents("sum(paid) OVER later")} AS cost_beyond
+    FROM curve WINDOW later AS (
+        PARTITION BY campaign_id ORDER BY exposure_no
+        ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING
+    )
+"""
