@@ -9,20 +9,30 @@ from clickledger.cli import options
 from clickledger.jobs import ingest
 from clickledger.jobs.consume import Consumer
 from clickledger.jobs.history import History
+from clickledger.operators.budgets import budget_pacing
 from clickledger.operators.messages import arrived_events
 from clickledger.operators.metrics import metrics_over_time, stored_totals
 from clickledger.operators.pricing import price_clicks
 from clickledger.plans.catalog import all_queries
-from clickledger.schemas import ARRIVED_EVENT_SCHEMA, EVENT_SCHEMA, RATE_CARD_SCHEMA
-from clickledger.sources.event_csv import number_lines, read_text, write_events_csv
+from clickledger.schemas import (
+    ARRIVED_EVENT_SCHEMA,
+    BOOKING_SCHEMA,
+    CAMPAIGN,
+    EVENT_SCHEMA,
+    RATE_CARD_SCHEMA,
+)
+from clickledger.sources.event_csv import read_records, write_events_csv
 from clickledger.stores.batches import BatchTable
+from clickledger.stores.sql import SqlMetricStore
 from clickledger.streaming.archive import start_archiving
+from clickledger.streaming.budget_alerts import BudgetAlerts
 from clickledger.streaming.csv_folder import CsvFolderMetrics
 from clickledger.streaming.dedupe import start_first_arrivals, start_retry_filter
 from clickledger.streaming.deltas import start_metrics_job
 from clickledger.streaming.freshness import FreshnessLog
 from clickledger.streaming.runs import wait_for
 from clickledger.streaming.windows import WindowedMetrics
+from clickledger.workspace import Scratch
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -42,6 +52,11 @@ def _events(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(EVENT_SCHEMA).parquet(args.events)
 
 
+def _budgets_and_spend(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
+    bookings = spark.read.schema(BOOKING_SCHEMA).parquet(args.budgets)
+    return bookings, spark.read.schema(CAMPAIGN.delta_schema).parquet(args.spent)
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -54,7 +69,16 @@ def stream_metrics(spark: SparkSession, args: Namespace) -> None:
     """Stream the topic into the campaign and ad tables of a store."""
     topic, store = options.topic(spark, args), options.store(spark, args)
     record = FreshnessLog(spark, args.freshness).record if args.freshness else None
-    wait_for(start_metrics_job(topic, store, options.run(args), args.forget_after, record))
+    wait_for(start_metrics_job(topic, store, options.run(args), args.start_at, record))
+
+
+@_command(options.STORE)
+def create_tables(spark: SparkSession, args: Namespace) -> None:
+    """Create whichever of a relational store's tables and rejects tables are missing."""
+    store = options.store(spark, args)
+    if not isinstance(store, SqlMetricStore):
+        raise ValueError("Only a relational store has tables to create")
+    store.create_tables()
 
 
 @_command(options.STORE | options.LEVEL | options.SELECTION | options.OUTPUT)
@@ -69,7 +93,7 @@ def report(spark: SparkSession, args: Namespace) -> None:
 
 @_command(options.TOPIC | options.INTO | options.RUN | options.LEVEL | options.WINDOWS)
 def stream_windows(spark: SparkSession, args: Namespace) -> None:
-    """Append the metrics of each window of event time once it closes."""
+    """Append the metrics of each window of event time once it closes, and report on timing."""
     job = WindowedMetrics(
         spark,
         args.into,
@@ -80,7 +104,7 @@ def stream_windows(spark: SparkSession, args: Namespace) -> None:
         level=args.level,
         dedupe=args.dedupe,
     )
-    wait_for(*job.start(options.topic(spark, args).stream()))
+    print(job.run(options.topic(spark, args).stream()))
 
 
 @_command(options.LIVE_TABLE | options.TOPIC | options.RUN)
@@ -97,6 +121,27 @@ def read_table(spark: SparkSession, args: Namespace) -> None:
     _deliver(options.LIVE_TABLES[args.kind](spark, args.table).read(), args)
 
 
+@_command(options.LIVE_TABLE)
+def list_superseded(spark: SparkSession, args: Namespace) -> None:
+    """Name the folders of such a table that are out of use. Stop its job before deleting them."""
+    for folder in options.LIVE_TABLES[args.kind](spark, args.table).superseded():
+        print(folder)
+
+
+@_command(options.BUDGETS | options.AS_OF | options.OUTPUT)
+def pace_budgets(spark: SparkSession, args: Namespace) -> None:
+    """Compare each flight's spend with its budget, and project when it will run out."""
+    _deliver(budget_pacing(*_budgets_and_spend(spark, args), args.as_of), args)
+
+
+@_command(options.BUDGETS | options.THRESHOLDS | options.TOPIC | options.INTO | options.RUN)
+def watch_budgets(spark: SparkSession, args: Namespace) -> None:
+    """Append an alert whenever a flight's live spend first reaches a share of its budget."""
+    alerts = BudgetAlerts(args.into, *_budgets_and_spend(spark, args), args.thresholds)
+    wait_for(alerts.start(options.topic(spark, args).stream(), options.run(args)))
+    alerts.read().show(truncate=False)
+
+
 @_command(options.TOPIC | options.INTO | options.RUN | options.WITHIN)
 def dedupe_topic(spark: SparkSession, args: Namespace) -> None:
     """Stream the topic into a typed event table without its repeats."""
@@ -125,8 +170,9 @@ def consume(spark: SparkSession, args: Namespace) -> None:
 @_command(options.CSV | options.TOPIC | options.REJECTS | options.SEND_TIME)
 def publish_csv(spark: SparkSession, args: Namespace) -> None:
     """Publish event CSV files to the topic."""
-    lines = number_lines(read_text(spark, args.csv))
-    ingest.publish_csv(lines, options.topic(spark, args), args.rejects, args.send_time)
+    with Scratch(spark, "csv") as scratch:
+        records = read_records(spark, args.csv, scratch)
+        ingest.publish_csv(records, options.topic(spark, args), args.rejects, args.send_time)
 
 
 @_command(
@@ -139,15 +185,16 @@ def publish_csv(spark: SparkSession, args: Namespace) -> None:
 )
 def csv_to_totals(spark: SparkSession, args: Namespace) -> None:
     """Publish CSV files, stream them into a store, and give each ad's totals."""
-    lines = number_lines(read_text(spark, args.csv))
     topic, store = options.topic(spark, args), options.store(spark, args)
-    _deliver(ingest.csv_to_ad_totals(lines, topic, store, args.progress, args.rejects), args)
+    with Scratch(spark, "csv") as scratch:
+        records = read_records(spark, args.csv, scratch)
+        _deliver(ingest.csv_to_ad_totals(records, topic, store, args.progress, args.rejects), args)
 
 
-@_command(options.CSV | options.INTO | options.RUN)
+@_command(options.CSV | options.INTO | options.RUN | options.MAX_FILES)
 def watch_csv(spark: SparkSession, args: Namespace) -> None:
     """Store campaign metrics for each CSV file that lands in a folder."""
-    wait_for(CsvFolderMetrics(spark, args.into).start(args.csv, options.run(args)))
+    wait_for(CsvFolderMetrics(spark, args.into).start(args.csv, options.run(args), args.max_batch))
 
 
 @_command(options.EVENTS | options.RATE_CARD | options.INTO)

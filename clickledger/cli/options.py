@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from clickledger.addresses import open_store, open_topic
 from clickledger.schemas import AD, CAMPAIGN, LEVELS, Level
-from clickledger.sources.topics import Topic
+from clickledger.sources.topics import Start, Topic
 from clickledger.stores.metric_store import TABLE_NAMES, MetricStore
 from clickledger.streaming.ledgers import CorrectedMinutes, SlidingMetrics, UserSessions
 from clickledger.streaming.runs import BATCH_SECONDS, Run
@@ -34,6 +34,12 @@ def _offsets(text: str) -> dict[int, int]:
     return {int(partition): int(offset) for partition, offset in json.loads(text).items()}
 
 
+def _start(text: str) -> Start:
+    if text in ("earliest", "latest"):
+        return text
+    return _offsets(text) if text.startswith("{") else _instant(text)
+
+
 def _level(name: str) -> Level:
     for level in LEVELS:
         if level.name == name:
@@ -44,7 +50,7 @@ def _level(name: str) -> Level:
 TOPIC = {
     "--topic": {"required": True, "help": "kafka://SERVERS/TOPIC, or a folder"},
     "--topic-options": {"type": _options_file, "help": "JSON file of Kafka options"},
-    "--partitions": {"type": int, "default": 8, "help": "partitions of the topic"},
+    "--partitions": {"type": int, "default": 8, "help": "partitions to publish to in a folder"},
     "--max-batch": {"type": int, "help": "most messages (Kafka) or files (folder) per batch"},
 }
 STORE = {
@@ -57,6 +63,10 @@ STORE = {
     "--campaign-table": {"default": TABLE_NAMES[CAMPAIGN], "help": "default: %(default)s"},
     "--ad-table": {"default": TABLE_NAMES[AD], "help": "default: %(default)s"},
     "--time-column": {"default": "batch_time", "help": "name of the stamp in a database"},
+    "--insert-only": {
+        "action": "store_true",
+        "help": "only insert into existing relational tables; a crash may repeat a batch",
+    },
 }
 PROGRESS = {"--progress": {"required": True, "help": "folder for this job's saved progress"}}
 RUN = PROGRESS | {
@@ -64,7 +74,11 @@ RUN = PROGRESS | {
     "--catch-up": {"action": "store_true", "help": "work off what has arrived, then stop"},
 }
 METRICS_JOB = {
-    "--forget-after": {"default": "1 day", "help": "how long a keyed store's slots can change"},
+    "--start-at": {
+        "type": _start,
+        "default": "earliest",
+        "help": 'for a new run: earliest, latest, a time, or offsets as in {"0": 500}',
+    },
     "--freshness": {"help": "folder for a log of each appended batch's rate and delay"},
 }
 WINDOWS = {
@@ -73,6 +87,15 @@ WINDOWS = {
     "--lag": {"type": int, "default": 60, "help": "most seconds a partition is read behind"},
     "--dedupe": {"action": "store_true", "help": "count each event id once"},
 }
+BUDGETS = {
+    "--budgets": {"required": True, "help": "Parquet table of booked budgets"},
+    "--spent": {"required": True, "help": "Parquet table of stored campaign metrics"},
+}
+THRESHOLDS = {
+    "--thresholds": {"type": int, "nargs": "+", "default": [80, 100], "help": "percent of a budget"}
+}
+AS_OF = {"--as-of": {"type": date.fromisoformat, "required": True, "help": "last UTC date counted"}}
+MAX_FILES = {"--max-batch": {"type": int, "help": "most files per batch"}}
 CONSUMER = {
     "--group": {"required": True, "help": "consumer group"},
     "--positions": {"required": True, "help": "folder for the group's positions"},
@@ -116,7 +139,13 @@ def topic(spark: SparkSession, args: argparse.Namespace) -> Topic:
 def store(spark: SparkSession, args: argparse.Namespace) -> MetricStore:
     names = {CAMPAIGN: args.campaign_table, AD: args.ad_table}
     return open_store(
-        spark, args.store, names, args.store_options, args.store_rejects, args.time_column
+        spark,
+        args.store,
+        names,
+        args.store_options,
+        args.store_rejects,
+        args.time_column,
+        args.insert_only,
     )
 
 

@@ -1,9 +1,11 @@
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 
 from clickledger.cli import main as cli
 from clickledger.jobs.history import History
+from clickledger.plans.budgets import CAMPAIGN_BUDGET_PACING_SQL
 from clickledger.plans.dashboards import CAMPAIGN_TOTALS_SQL
 from clickledger.plans.shared_sql import event_measures
 from clickledger.schemas import CAMPAIGN, CSV_COLUMNS
@@ -83,18 +85,41 @@ def test_topic_is_deduplicated(run, read, inbox, memory):
     assert rows(read("events"), "event_id") == [("x",)]
 
 
-def test_closed_windows_are_appended(run, read, inbox):
+def test_closed_windows_are_appended(run, read, inbox, capsys):
     inbox.deliver(message(0), message(3600))
     run("stream-windows --topic @/inbox --into @/out --level ad --progress @/progress --catch-up")
     assert rows(read("out"), "ad_id", "window_start", "clicks") == [("a", at(0), 1)]
+    assert "timely: 2, too_late: 0" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize("kind", ["minutes", "sessions"])
-def test_live_table_is_kept_and_read(run, read, inbox, kind):
+def test_live_table_is_kept_and_read(run, read, inbox, kind, capsys):
     inbox.deliver(message(0), message(1))
     run(f"keep-table {kind} --table @/table --topic @/inbox --progress @/progress --catch-up")
     run(f"read-table {kind} --table @/table --output @/result")
     assert rows(read("result"), "clicks", "cost") == [(2, 1.0)]
+    unfinished = Path(inbox.output).with_name("table") / "data/unfinished/date=2024-01-01"
+    unfinished.mkdir(parents=True)
+    run(f"list-superseded {kind} --table @/table")
+    assert capsys.readouterr().out.split() == [str(unfinished)]
+
+
+def test_stream_starts_where_it_is_told(run, read, inbox):
+    inbox.deliver(message(0), message(1), message(2))
+    run('stream-metrics --topic @/inbox --store @/s --progress @/p --catch-up --start-at {"0":1}')
+    assert rows(read("s/ad_metrics"), "ad_clicks") == [(2,)]
+
+
+def test_budgets_are_paced_and_watched(run, read, awkward_dir, capsys):
+    tables = (
+        f"--budgets {awkward_dir}/campaign_budgets.parquet "
+        f"--spent {awkward_dir}/campaign_deltas.parquet"
+    )
+    run(f"pace-budgets {tables} --as-of 2024-03-02 --output @/pacing")
+    assert_matches_sql(read("pacing"), CAMPAIGN_BUDGET_PACING_SQL, awkward_dir)
+    topic = f"--topic {awkward_dir}/ad_messages.parquet"
+    run(f"watch-budgets {tables} {topic} --thresholds 55 --into @/a --progress @/p --catch-up")
+    assert "|55 " in capsys.readouterr().out
 
 
 def test_history_upkeep(spark, run, tmp_path):
