@@ -97,7 +97,9 @@ class _Scanner:
     def _verified(self, normal: str) -> set[tuple[int, int, int, int]]:
         """Edits, first word, end word and pattern of every run of words that matches."""
         candidates = {
-            (number, last + 1 - end) for last, uses in self._seeds.iter(normal) for number, end in uses
+            (number, last + 1 - end)
+            for last, uses in self._seeds.iter(normal)
+            for number, end in uses
         }
         if not candidates:
             return set()

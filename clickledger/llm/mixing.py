@@ -102,7 +102,8 @@ def fit_rates(
         rates, expected = _descend(classified, available, wanted, max_rate)
     else:
         rate = float(min(1, max_rate))
-        rates, wanted, expected = classified.withColumn("rate", F.lit(rate)), shares, rate * available
+        rates = classified.withColumn("rate", F.lit(rate))
+        wanted, expected = shares, rate * available
     totals = (dict(zip(domains, tokens.tolist())) for tokens in (available, wanted, expected))
     return Mix(rates, *totals)
 

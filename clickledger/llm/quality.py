@@ -196,5 +196,5 @@ def judge_quality(
 def drop_low_quality(
     docs: DataFrame, labels: DataFrame, stratum: str = "lang", guarantee: Guarantee = Guarantee()
 ) -> DataFrame:
-    """The documents that are kept, with all their columns. Rows equal in id and text go together."""
+    """The kept documents with all their columns. Rows equal in id and text go together."""
     return without(docs, judge_quality(docs, labels, stratum, guarantee).where("NOT kept"))

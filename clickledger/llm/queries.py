@@ -97,7 +97,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality signals, and whether the rules calibrated for its language keep it."""
+    """Each document's quality signals, and whether its language's calibrated rules keep it."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     return judge_quality(docs, labels).selectExpr(
         "doc_id",

@@ -124,7 +124,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload",)) -> DataFrame:
-    """Give each revisit these columns of the response that it names, and that page as ``refers_to``.
+    """Give each revisit these columns of its response, and that page's id as ``refers_to``.
 
     A revisit whose response is absent or damaged gets nulls and a ``problem``. The records are
     read several times, so store them first, with the payloads reduced to what is needed of them.

@@ -138,7 +138,7 @@ def write_archives(
     with Scratch(pages.sparkSession, "revisits") as scratch:
         described = _described(pages)
         revisits = _revisits(described, layout.min_revisit_bytes, scratch)
-        counts = scratch.store(map_rows(described.join(revisits, "name", "left"), write, "n bigint"))
-        written = counts.agg(F.sum("n")).first()[0] or 0
+        counts = map_rows(described.join(revisits, "name", "left"), write, "n bigint")
+        written = scratch.store(counts).agg(F.sum("n")).first()[0] or 0
     (folder / "_SUCCESS").create_text("")
     return written
