@@ -94,7 +94,9 @@ def _telling_features(sample: list[tuple], domains: list[str]) -> np.ndarray:
 
 def _fit(inputs: np.ndarray, truth: np.ndarray) -> np.ndarray:
     """Weights of least penalised log loss, by accelerated steps under Böhning's curvature bound."""
-    inverse = np.linalg.inv(inputs.T @ inputs / 2 + _RIDGE * np.eye(inputs.shape[1]))
+    # Inverting by LU can deadlock in OpenBLAS once the process has forked, as it does for Spark.
+    curvatures, axes = np.linalg.eigh(inputs.T @ inputs / 2)
+    inverse = axes / (curvatures + _RIDGE) @ axes.T
     weights = earlier = np.zeros((inputs.shape[1], truth.shape[1]))
     for step in range(_STEPS):
         ahead = weights + step / (step + 3) * (weights - earlier)
