@@ -6,16 +6,14 @@ built and scanned in one task. Copies of a stretch are counted beforehand, which
 small however often a passage occurs.
 """
 
-from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
 from clickledger.llm.stretches import (
     TEXTS_PER_KEY,
@@ -80,11 +78,13 @@ def _longest_repeats(min_bytes: int, key: int, stretches: Iterator[tuple]) -> It
         yield key, digest, list(ends), merge_spans(list(ends.items()))
 
 
-def _scan(docs: DataFrame, min_bytes: int, texts_per_key: int, scratch: Scratch) -> DataFrame:
-    """A row for each stretch with repeats in each document.
+def locate_repeats(
+    docs: DataFrame, min_bytes: int, texts_per_key: int, scratch: Scratch
+) -> DataFrame:
+    """By ``doc_key``, the ``begins`` of all members of groups and the ``edges`` of what they cover.
 
-    It has ``doc_key``, the stretch's ``starts``, and, counted from those, the ``offsets`` at which
-    repeats begin and the ``spans`` that they cover.
+    Edges are start, end, start, end and so on. A repeat that runs on beyond its stretch begins
+    anew in the next one.
     """
     windows = Windows.of(min_bytes, words=False)
     stretches = recurring_stretches(docs, windows, scratch, True, texts_per_key)
@@ -95,11 +95,7 @@ def _scan(docs: DataFrame, min_bytes: int, texts_per_key: int, scratch: Scratch)
         "key bigint, digest binary, offsets array<int>, spans array<struct<start: int, end: int>>",
     )
     places = stretches.select("key", "digest", "doc_key", "starts")
-    return join_skewed(places, scratch.store(repeats), ["key", "digest"], how="inner")
-
-
-def _by_document(scanned: DataFrame) -> DataFrame:
-    """``doc_key``, the ``begins`` of its repeats, and their ``edges``: start, end, start, end..."""
+    scanned = join_skewed(places, scratch.store(repeats), ["key", "digest"], how="inner")
     placed = scanned.selectExpr("doc_key", "offsets", "spans", "explode(starts) AS origin")
     edges = "flatten(transform(spans, span -> array(origin + span.start, origin + span.end)))"
     return placed.groupBy("doc_key").agg(
@@ -108,11 +104,11 @@ def _by_document(scanned: DataFrame) -> DataFrame:
     )
 
 
-def _runs(edges: np.ndarray | None) -> list[tuple[int, int]]:
+def covered_runs(edges: np.ndarray | None) -> list[tuple[int, int]]:
     return [] if edges is None else merge_spans(edges.reshape(-1, 2).tolist())
 
 
-def _texts(docs: DataFrame) -> DataFrame:
+def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(doc_key(), doc_id(), text_bytes().alias("text"))
 
 
@@ -131,97 +127,17 @@ def remove_repeated_bytes(
     empty result.
     """
     with Scratch(docs.sparkSession, "suffixes") as scratch:
-        found = _by_document(_scan(docs, min_bytes, texts_per_key, scratch))
+        found = locate_repeats(docs, min_bytes, texts_per_key, scratch)
         covered = stored(found.select("doc_key", "edges"), "repeats")
 
     def remove(records: Iterator[tuple]) -> Iterator[tuple]:
         for _, number, text, edges in records:
-            runs = _runs(edges)
+            runs = covered_runs(edges)
             yield number, len(text), runs, cut_out(text, runs)
 
     return map_rows(
-        _texts(docs).join(covered, "doc_key", "left"),
+        keyed_texts(docs).join(covered, "doc_key", "left"),
         remove,
         "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, "
         "kept binary",
     )
-
-
-def _left_diverse() -> Column:
-    return F.expr(f"min(before) < max(before) OR min(before) = {DIVERSE}")
-
-
-def _true_beginnings(found: DataFrame, min_bytes: int, scratch: Scratch) -> DataFrame:
-    """By ``doc_key``, the ``begins`` that do not merely go on from the stretch before."""
-
-    def describe(records: Iterator[tuple]) -> Iterator[tuple]:
-        for key, text, begins in records:
-            for begin in set(begins.tolist()):
-                head = xxh3_128_digest(text[begin : begin + min_bytes])
-                yield head, key, begin, byte_before(text, begin)
-
-    schema = "head binary, doc_key string, begin bigint, before int"
-    places = scratch.store(map_rows(found.select("doc_key", "text", "begins"), describe, schema))
-    diverse = places.groupBy("head").agg(_left_diverse().alias("diverse")).where("diverse")
-    wanted = join_skewed(places, diverse, ["head"], how="left_semi")
-    return wanted.groupBy("doc_key").agg(F.collect_set("begin").alias("begins"))
-
-
-def _whole_suffixes(min_bytes: int, records: Iterator[tuple]) -> Iterator[tuple]:
-    """Each suffix as far as its text is repeated at all, which no common prefix can exceed."""
-    for _, number, text, edges, begins in records:
-        ends = [end for _, end in _runs(edges)]
-        for begin in begins.tolist():
-            suffix = text[begin : ends[bisect_right(ends, begin)]]
-            names = xxh3_128_digest(suffix[:min_bytes]), xxh3_128_digest(suffix)
-            yield *names, suffix, byte_before(text, begin), number, begin
-
-
-def _members(_: bytes, suffixes: Iterator[tuple]) -> Iterator[tuple]:
-    """Name, group id and length for each suffix in each maximal interval of a sorted section."""
-    names = []
-
-    def entries() -> Iterator[tuple[bytes, int]]:
-        for name, suffix, before, copies in suffixes:
-            for _ in range(min(copies, 2)):
-                names.append(name)
-                yield suffix, before
-
-    for repeat in prefix_intervals(entries()):
-        if repeat.is_maximal:
-            group = f"{names[repeat.first].hex()}-{repeat.length}"
-            for name in set(names[repeat.first : repeat.end]):
-                yield name, group, repeat.length
-
-
-def maximal_repeats(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, texts_per_key: int = TEXTS_PER_KEY
-) -> DataFrame:
-    """``group_id, length, doc_id, start`` for every occurrence of every maximal repeat.
-
-    That is a string of at least ``min_bytes`` bytes which occurs twice or more, and would lose an
-    occurrence by growing a byte at either end. The scan of the stretches finds where repeats
-    begin. Those suffixes are then sorted and scanned again at their full length, streaming through
-    one task for each distinct first ``min_bytes`` bytes.
-
-    Groups nest, so periodic text and large families of near copies have far more occurrences than
-    bytes; ``remove_repeated_bytes`` does without the list. Odd rows count as they do there.
-    """
-    with Scratch(docs.sparkSession, "suffixes") as scratch:
-        texts = _texts(docs)
-        found = scratch.store(_by_document(_scan(docs, min_bytes, texts_per_key, scratch)))
-        begins = _true_beginnings(texts.join(found, "doc_key"), min_bytes, scratch)
-        suffixes = map_rows(
-            texts.join(found.drop("begins"), "doc_key").join(begins, "doc_key"),
-            partial(_whole_suffixes, min_bytes),
-            "head binary, name binary, suffix binary, before int, doc_id bigint, start bigint",
-        )
-        suffixes = scratch.store(suffixes)
-        distinct = suffixes.groupBy("head", "name", "suffix").agg(
-            F.when(_left_diverse(), DIVERSE).otherwise(F.min("before")), F.count("*")
-        )
-        schema = "name binary, group_id string, length bigint"
-        members = scratch.store(map_groups(distinct, _members, schema, order_by=["suffix"]))
-        places = suffixes.select("name", "doc_id", "start")
-        occurrences = join_skewed(places, members, ["name"], how="inner")
-        return stored(occurrences.select("group_id", "length", "doc_id", "start"), "groups")

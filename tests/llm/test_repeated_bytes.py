@@ -8,11 +8,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clickledger.llm import queries
-from clickledger.llm.repeated_bytes import maximal_repeats, remove_repeated_bytes
+from clickledger.llm.maximal_repeats import maximal_repeats
+from clickledger.llm.repeated_bytes import remove_repeated_bytes
 from clickledger.llm.stretches import Windows, recurring_stretches
 from clickledger.llm.suffix_arrays import byte_before, prefix_intervals
 from clickledger.workspace import Scratch
 from tests.llm.corpus import awkward_rows, bag, documents, prose, repetitive_texts, stored_rows
+from tests.support import configured
 
 
 def plain_removal(rows: list[tuple], size: int) -> list[tuple]:
@@ -106,8 +108,11 @@ def test_groups_are_maximal_at_full_length_and_list_every_occurrence(spark):
     story = prose(1, 30)
     texts = [story, story, story[40:], f"é{story[20:90]}!", f"{story[:70]}?{story[71:]}", "", None]
     texts += ["ab" * 15, *("".join(draw.choices("xy", k=90)) for _ in range(4))]
+    texts += [f"{n % 3}stock phrase {n % 64:06b}" for n in range(150)]
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        occurrences = maximal_repeats(documents(spark, list(enumerate(texts))), 10).collect()
     groups = defaultdict(list)
-    for row in maximal_repeats(documents(spark, list(enumerate(texts))), 10).collect():
+    for row in occurrences:
         groups[row.group_id, row.length].append((row.doc_id, row.start))
     found = sorted((length, sorted(places)) for (_, length), places in groups.items())
     assert found == plain_maximal_repeats([(text or "").encode() for text in texts], 10)
