@@ -1,7 +1,7 @@
 """Strict reading of JSON objects with Spark's own JSON reader."""
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,17 +29,19 @@ def quote_numbers(text: Column, names: Sequence[str]) -> Column:
 
 
 def with_json_object(
-    rows: DataFrame, name: str, text: Column, fields: Sequence[str] | None = None
+    rows: DataFrame, name: str, text: Column, fields: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Add a struct of these text fields, or a map of all; null unless the text is one JSON object.
+    """Add a column that is null unless the text is exactly one JSON object.
 
+    It is a struct of the ``fields``, given as names and types, or else a map of all fields' texts.
     ``from_json`` stops at the end of the first value and ignores what follows. So the text is read
     as the first item of a list, and counts only if the second item is a guard put there after it.
     """
     if fields is None:
         item = "map<string, string>"
     else:
-        item = f"struct<{', '.join(f'{field}: string' for field in (*fields, _GUARD))}>"
+        layout = (f"{field}: {kind}" for field, kind in {**fields, _GUARD: "string"}.items())
+        item = f"struct<{', '.join(layout)}>"
     enclosed = F.concat(F.lit(f'{{"{_LIST}":['), text, F.lit(f',{{"{_GUARD}":""}}]}}'))
     parsed = F.from_json(enclosed, f"{_LIST} array<{item}>, damaged string", STRICT_OPTIONS)
     items = f"{name}.{_LIST}"

@@ -75,7 +75,7 @@ def parse_events(
     event time is rounded to the nearest second and is null outside the years 1970 to 9999,
     unless ``exact_time`` asks for it just as it was sent.
     """
-    fields = [MESSAGE_FIELDS[name] for name in columns]
+    fields = {MESSAGE_FIELDS[name]: "string" for name in columns}
     numeric = [MESSAGE_FIELDS[name] for name in _NUMERIC_COLUMNS if name in columns]
     text = quote_numbers(payload_text(), numeric) if numeric else payload_text()
     events = with_json_object(messages, "body", text, fields).selectExpr(

@@ -18,7 +18,7 @@ def as_ad_events(site_log: DataFrame) -> DataFrame:
     slot = f"if(props.k >= 0 AND props.k < {AD_SLOTS}, props.k, NULL)"
     campaign = f"'camp_' || (slot div {ADS_PER_CAMPAIGN} + 1)"
     return (
-        with_json_object(site_log, "props", F.col("props"), "struct<k: bigint>")
+        with_json_object(site_log, "props", F.col("props"), {"k": "bigint"})
         .withColumn("slot", F.expr(slot))
         .selectExpr(
             "CAST(event_id AS string) AS event_id",

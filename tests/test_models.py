@@ -93,8 +93,9 @@ def hourly_events(spark, cells):
 
 def test_an_unconverged_fit_of_hour_effects_is_an_error(spark, monkeypatch):
     monkeypatch.setattr("clickledger.models.hour_effects._MAX_PASSES", 1)
+    cells = [("a", 1, 1, 20), ("a", 2, 2, 5), ("b", 1, 2, 3), ("b", 2, 18, 20)]
     with pytest.raises(ArithmeticError, match="still miss"):
-        adjust_for_hours(hourly_events(spark, [("a", 1, 1, 9), ("a", 2, 8, 9)]))
+        adjust_for_hours(hourly_events(spark, cells))
 
 
 def test_hour_effects_that_are_disconnected_or_only_reached_in_the_limit(spark):
