@@ -5,7 +5,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickledger.llm.tokenizing import TextEncoder
+from clickledger.llm.tokenizing import WordEncoder
 
 TABLE_SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -32,7 +32,7 @@ def domain_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def word_encoder(tokenizer_dir: str | None = None) -> TextEncoder:
+def word_encoder(tokenizer_dir: str | None = None) -> WordEncoder:
     """The word-level BPE tokenizer in this local folder, by default that in ``TOKENIZER_DIR``."""
     file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE
-    return TextEncoder(file.read_text(encoding="utf-8"), by_word=True)
+    return WordEncoder(file.read_text(encoding="utf-8"))

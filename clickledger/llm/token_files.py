@@ -30,7 +30,7 @@ from clickledger.workspace import Scratch, write_table
 
 BLOCK_TOKENS = 1 << 20
 
-_BYTES_AT_ONCE = 1 << 18
+_BYTES_COUNTED_AT_ONCE = 1 << 20
 _FREQUENCIES = "frequencies.json"
 _CHECKPOINTS = "checkpoints"
 _CHECKPOINT_SCHEMA = "file string, offset bigint, size bigint, start bigint, n_tokens bigint"
@@ -38,18 +38,17 @@ _CHECKPOINT_SCHEMA = "file string, offset bigint, size bigint, start bigint, n_t
 
 def _tokenized(docs: DataFrame, encoder: TextEncoder, end_id: int) -> DataFrame:
     """``run, before, doc_id, n_tokens, ids``, where ``before`` counts the run's earlier tokens."""
-    # A broadcast value outlives a task, so each worker keeps the words that it has learnt.
-    memory = docs.sparkSession.sparkContext.broadcast({})
-    end = np.array([end_id], encoder.dtype).tobytes()
+    # A broadcast value outlives a task, so each worker keeps one encoder and all it has learnt.
+    per_worker = docs.sparkSession.sparkContext.broadcast({})
+    end = encoder.pack([end_id])
 
     def tokenize(records: Iterator[tuple]) -> Iterator[tuple]:
-        before = 0
-        for batch in batches_of(records, lambda record: len(record[1]) + 1, _BYTES_AT_ONCE):
-            numbers, texts, runs, _ = zip(*batch)
-            for run, number, ids in zip(runs, numbers, encoder.encode(texts, memory.value)):
-                count = len(ids) // len(end) + 1
-                yield run, before, number, count, ids + end
-                before += count
+        encode, before = per_worker.value.setdefault("encoder", encoder).encode, 0
+        for number, text, run, _ in records:
+            ids = encode(text) + end
+            count = len(ids) // len(end)
+            yield run, before, number, count, ids
+            before += count
 
     ordered = sorted_runs(
         docs.select(doc_id(), text_bytes().alias("text")), "doc_id", F.xxhash64("text")
@@ -61,7 +60,7 @@ def _tokenized(docs: DataFrame, encoder: TextEncoder, end_id: int) -> DataFrame:
 def _token_counts(tokenized: DataFrame, dtype: np.dtype, vocabulary_size: int) -> np.ndarray:
     def count(records: Iterator[tuple]) -> Iterator[tuple]:
         counts = np.zeros(vocabulary_size, np.int64)
-        for batch in batches_of(map(itemgetter(0), records), len, 4 * _BYTES_AT_ONCE):
+        for batch in batches_of(map(itemgetter(0), records), len, _BYTES_COUNTED_AT_ONCE):
             counts += np.bincount(np.frombuffer(b"".join(batch), dtype), minlength=len(counts))
         yield np.flatnonzero(counts), counts[counts > 0]
 

@@ -1,66 +1,82 @@
 """Turning texts into token ids with a tokenizer of the ``tokenizers`` library."""
 
-from itertools import chain, filterfalse, pairwise
+import re
+import struct
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from clickledger.llm.tasks import batches_of
-
 _REMEMBERED_WORDS = 690_000
 _FORGOTTEN_AT_ONCE = 120_000
-_BYTES_PER_CALL = 16 * 1024
-# A word that texts hardly have, to part words that are tokenized in one call.
-_DIVIDER = "\x01"
-_PROBE = "It's  4 o'clock,\n\tdon't\r\nwait \x0b\x0c Ünïcode ́ ΟΔΟΣ 漢字 ... 'll 12 34".encode()
+
+# The letters of Latin-1, and punctuation that starts neither a contraction nor a special token.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PUNCTUATION = '.,;:!?"#$%&*)'
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_PUNCTUATION}]*)")
+_PROBE = (
+    "It's  4 o'clock,\n\tdon't\r\nwait \x0b\x0c ́ ΟΔΟΣ 漢字 ... 'll 12 34 "
+    f"{_LETTERS}{_PUNCTUATION} {' '.join(f'Word{mark}' for mark in _PUNCTUATION)}"
+).encode()
 
 
 class TextEncoder:
     """Encodes UTF-8 texts, adding no special tokens, into ids packed as ``dtype``.
 
     ``definition`` is the content of the tokenizer's JSON file, which executors thus need not have.
-    Set ``by_word`` for a tokenizer that drops white space and lets no token depend on anything
-    beyond it. The ids of words are then remembered, which gives the same ids several times faster.
     """
 
-    def __init__(self, definition: str, by_word: bool = False):
+    def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = by_word
         self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
         self.dtype = np.dtype("<u2" if self.vocabulary_size <= 1 << 16 else "<u4")
-        if by_word and b"".join(self._each(_PROBE.split())) != self._each([_PROBE])[0]:
+
+    def encode(self, text: bytes) -> bytes:
+        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
+        return self.pack(encoding.ids)
+
+    def pack(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self.dtype.char}", *ids)
+
+
+class WordEncoder(TextEncoder):
+    """Gives the same ids several times faster, for tokenizers that work word by word.
+
+    Such a tokenizer drops white space, keeps a run of Latin letters together and splits off the
+    punctuation after it; one that fails a probe of this is refused. The ids of a bounded number
+    of words are remembered, and new words of plain letters go straight to the tokenizer's model.
+    """
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        self._known: dict[bytes, bytes] = {}
+        self._spelling = {ord(letter): self._as_seen_by_model(letter) for letter in _LETTERS}
+        if self.encode(_PROBE) != super().encode(_PROBE):
             raise ValueError("This tokenizer does not encode each word by itself")
 
-    def encode(self, texts: list[bytes], known: dict[bytes, bytes]) -> list[bytes]:
-        """The ids of each text. ``known`` is the bounded memory of words, empty at first."""
-        if not self._by_word:
-            return self._each(texts)
-        if len(known) > _REMEMBERED_WORDS:
+    def encode(self, text: bytes) -> bytes:
+        recall = self._known.get
+        return b"".join([recall(word) or self._learn(word) for word in text.split()])
+
+    def _as_seen_by_model(self, letter: str) -> str:
+        if (normalizer := self._tokenizer.normalizer) is not None:
+            letter = normalizer.normalize_str(letter)
+        if (splitter := self._tokenizer.pre_tokenizer) is not None:
+            letter = "".join(piece for piece, _ in splitter.pre_tokenize_str(letter))
+        return letter
+
+    def _learn(self, word: bytes) -> bytes:
+        if plain := _PLAIN_WORD.fullmatch(word.decode(errors="replace")):
+            tokens = self._tokenizer.model.tokenize(plain[1].translate(self._spelling))
+            ids = self.pack([token.id for token in tokens])
+            if plain[2]:
+                ids += self.encode(plain[2].encode())
+        else:
+            ids = super().encode(word)
+        if len(self._known) >= _REMEMBERED_WORDS:
             # Common words are met early, so the latest are the cheapest to forget.
-            while len(known) > _REMEMBERED_WORDS - _FORGOTTEN_AT_ONCE:
-                known.popitem()
-        split = [text.split() for text in texts]
-        unknown = set(filterfalse(known.__contains__, chain.from_iterable(split)))
-        for words in batches_of(unknown, len, _BYTES_PER_CALL):
-            known.update(zip(words, self._together(words)))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
-
-    def _each(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [np.array(encoding.ids, self.dtype).tobytes() for encoding in encodings]
-
-    def _together(self, words: list[bytes]) -> list[bytes]:
-        """As ``_each``, but in one text, unless the divider's id turns up elsewhere in it."""
-        divider = f" {_DIVIDER} ".encode()
-        mark, packed = self._each([divider, divider.join(words) + divider])
-        width = self.dtype.itemsize
-        if len(mark) == width:
-            ids = np.frombuffer(packed, self.dtype)
-            ends = np.flatnonzero(ids == np.frombuffer(mark, self.dtype)) * width
-            if len(ends) == len(words):
-                dividers = pairwise([-width, *ends.tolist()])
-                return [packed[last + width : end] for last, end in dividers]
-        return self._each(words)
+            for _ in range(_FORGOTTEN_AT_ONCE):
+                self._known.popitem()
+        self._known[word] = ids
+        return ids
