@@ -8,10 +8,14 @@ from tests.llm.corpus import ODD_TEXTS, awkward_rows, bag, documents, edited, pr
 @pytest.mark.parametrize(
     "report",
     [
+        queries.near_duplicates,
         queries.license_notices,
         queries.repeated_phrase_removal,
         queries.repeated_byte_removal,
         queries.domain_mix,
+        queries.token_files,
+        queries.benchmark_contamination,
+        queries.quality_verdicts,
         queries.shuffled_shards,
         queries.web_archives,
         corpus_pipeline.run,
