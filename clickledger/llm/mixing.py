@@ -4,15 +4,17 @@ A document with ``t`` tokens, posterior ``p`` and sampling rate ``r`` is expecte
 tokens to the domains. The rates minimise the squared misses of the domains' targets, each divided
 by the tokens that the domain has, and stay between zero and a cap.
 
-That is solved by projected gradient descent with Nesterov's momentum. The rates never leave their
-rows: each step sends one number per domain to the executors and gets one back. With the misses so
-weighted and each document's step divided by its tokens, a step length of one is always safe.
+That is solved by projected gradient descent with Nesterov's momentum. The rates are never stored
+or moved: tasks replay them from the steps so far, each of which is one number per domain, and send
+one total per domain back. With the misses so weighted and each document's step divided by its
+tokens, a step length of one is always safe.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,6 @@ MAX_RATE = 4.0
 # The descent ends when its steps shift less than this share of the wanted tokens.
 _TOLERANCE = 1e-4
 _MAX_STEPS = 1_000
-_STEPS_PER_TABLE = 10
 
 
 @dataclass(frozen=True)
@@ -38,35 +39,56 @@ class Mix:
     expected: dict[str, float]
 
 
-def _domain_tokens(rows: DataFrame, domains: int, rate: str) -> np.ndarray:
-    sums = [f"coalesce(sum({rate} * n_tokens * posterior[{at}]), 0)" for at in range(domains)]
-    return np.array(rows.selectExpr(*sums).first() if sums else [], np.float64)
+@dataclass(frozen=True)
+class _Descent:
+    """The rate that all documents start from, and the momentum and gradient of each step."""
+
+    even: float
+    max_rate: float
+    steps: tuple[tuple[float, np.ndarray], ...] = ()
+
+    def rates(self, posteriors: np.ndarray) -> np.ndarray:
+        rates = previous = np.full(len(posteriors), self.even)
+        for momentum, gradient in self.steps:
+            moved = rates + momentum * (rates - previous) - (posteriors * gradient).sum(axis=1)
+            rates, previous = moved.clip(0, self.max_rate), rates
+        return rates
+
+
+def _matrix(posteriors: pa.ListArray, domains: int) -> np.ndarray:
+    return posteriors.flatten().to_numpy().reshape(len(posteriors), domains)
+
+
+def _domain_tokens(rows: DataFrame, domains: int, descent: _Descent) -> np.ndarray:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(domains)
+        for batch in batches:
+            posteriors = _matrix(batch["posterior"], domains)
+            totals += descent.rates(posteriors) * batch["n_tokens"].to_numpy() @ posteriors
+        yield pa.record_batch({"totals": pa.array([totals], pa.list_(pa.float64()))})
+
+    by_task = rows.select("n_tokens", "posterior").mapInArrow(add_up, "totals array<double>")
+    return sum((row.totals for row in by_task.collect()), np.zeros(domains))
 
 
 def _descend(
     rows: DataFrame, available: np.ndarray, wanted: np.ndarray, max_rate: float
-) -> tuple[DataFrame, np.ndarray]:
-    """The rows with their ``rate``, and the tokens that those give to each domain."""
-    even = min(wanted.sum() / available.sum(), max_rate)
-    rows = rows.withColumns({"rate": F.lit(float(even)), "previous": F.lit(float(even))})
-    totals = earlier = even * available
+) -> tuple[_Descent, np.ndarray]:
+    """The way to the best rates, and the tokens that those give to each domain."""
+    descent = _Descent(float(min(wanted.sum() / available.sum(), max_rate)), max_rate)
+    totals = earlier = descent.even * available
     weights = np.divide(1, available, out=np.zeros_like(available), where=available > 0)
     run = 0
-    for step in range(1, _MAX_STEPS + 1):
+    for _ in range(_MAX_STEPS):
         momentum = run / (run + 3)
-        # Rounding hides the order in which the tasks' sums were added.
+        # Rounding hides how the rows were divided among tasks.
         gradient = np.round((totals + momentum * (totals - earlier) - wanted) * weights, 9)
-        slope = " + ".join(f"posterior[{at}] * {value}D" for at, value in enumerate(gradient))
-        moved = f"rate + {momentum}D * (rate - previous) - ({slope})"
-        projected = F.expr(f"least(greatest({moved}, 0D), {max_rate}D)")
-        rows = rows.withColumns({"rate": projected, "previous": F.col("rate")})
-        if step % _STEPS_PER_TABLE == 0:
-            rows = stored(rows, "rates")
-        earlier, totals = totals, _domain_tokens(rows, len(wanted), "rate")
+        descent = replace(descent, steps=(*descent.steps, (momentum, gradient)))
+        earlier, totals = totals, _domain_tokens(rows, len(wanted), descent)
         shifted, missed = np.abs(totals - earlier).sum(), np.abs(totals - wanted).sum()
         is_still = shifted <= _TOLERANCE * wanted.sum()
         if missed <= _TOLERANCE * wanted.sum() or (is_still and not run):
-            return rows.drop("previous"), totals
+            return descent, totals
         # Momentum starts afresh when it overshoots, and to tell a turning point from the end.
         is_worse = (totals - wanted) ** 2 @ weights > (earlier - wanted) ** 2 @ weights
         run = 0 if is_worse or is_still else run + 1
@@ -93,19 +115,23 @@ def fit_rates(
         raise ValueError("There must be targets, none negative, and a positive, finite cap")
     if total_tokens is not None and total_tokens <= 0:
         raise ValueError("The total must be positive")
-    available = _domain_tokens(classified, len(domains), "1")
+    available = _domain_tokens(classified, len(domains), _Descent(1.0, max_rate))
     shares = np.array([targets.get(domain, 0.0) for domain in domains]) * (available > 0)
     if shares.any():
         shares = shares / shares.sum()
         supplied = (max_rate * available[shares > 0] / shares[shares > 0]).min()
         wanted = shares * (total_tokens or float(f"{min(supplied, available.sum()):.9g}"))
-        rates, expected = _descend(classified, available, wanted, max_rate)
+        descent, expected = _descend(classified, available, wanted, max_rate)
     else:
-        rate = float(min(1, max_rate))
-        rates = classified.withColumn("rate", F.lit(rate))
-        wanted, expected = shares, rate * available
+        descent = _Descent(float(min(1, max_rate)), max_rate)
+        wanted, expected = shares, descent.even * available
+
+    @F.arrow_udf("double")
+    def rate(posteriors: pa.Array) -> pa.Array:
+        return pa.array(descent.rates(_matrix(posteriors, len(domains))))
+
     totals = (dict(zip(domains, tokens.tolist())) for tokens in (available, wanted, expected))
-    return Mix(rates, *totals)
+    return Mix(classified.withColumn("rate", rate("posterior")), *totals)
 
 
 def _copies(seed: int) -> Column:
