@@ -128,7 +128,7 @@ def near_links(
     """
     half = (max_distance + 1) // 2
     tasks = shuffle_partitions(fingerprints.sparkSession)
-    distinct = fingerprints.select("fingerprint").distinct().repartition(tasks, "fingerprint")
+    distinct = fingerprints.select("fingerprint").distinct().repartition(tasks)
     pending, old_bits, found = distinct.selectExpr("0L AS cell", "fingerprint"), 0, []
     for cell_bits in _CELL_BITS:
         variants = _emit_variants(pending, old_bits, cell_bits, half)
