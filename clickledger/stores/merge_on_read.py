@@ -32,10 +32,17 @@ class MergeOnReadTable:
         self._combine = combine
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
-        return self._combine(self.appended.read(parts))
+        """The combined rows. Parts that consist of one folder are read without a shuffle."""
+        folders = self.appended.folders()
+        wanted = [folders.get(part, []) for part in (folders if parts is None else parts)]
+        settled = self.appended.read_folders([own[0] for own in wanted if len(own) == 1])
+        pending = [folder for own in wanted if len(own) > 1 for folder in own]
+        if not pending:
+            return settled
+        return settled.unionByName(self._combine(self.appended.read_folders(pending)))
 
     def add(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Append the rows, unless they are a ``batch`` that has been added before."""
+        """Append rows that are combined among themselves, unless their ``batch`` came before."""
         self.appended.append(rows, batch)
         while full := self._full_tiers():
             self.appended.compact(full[min(full)], self._combine)

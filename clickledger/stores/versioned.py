@@ -101,7 +101,7 @@ class VersionedTable:
         """The table as it is now, or only the named parts. Later changes do not affect it."""
         current = self.folders()
         wanted = current if parts is None else parts
-        return self._read_folders([folder for part in wanted for folder in current.get(part, [])])
+        return self.read_folders([folder for part in wanted for folder in current.get(part, [])])
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows. A ``batch`` is recorded with the change and is skipped if it comes again."""
@@ -117,7 +117,7 @@ class VersionedTable:
 
     def compact(self, folders: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace some of the table's folders by their combined rows, one tier higher."""
-        rows, tier = combine(self._read_folders(folders)), max(map(tier_of, folders)) + 1
+        rows, tier = combine(self.read_folders(folders)), max(map(tier_of, folders)) + 1
         self._change(self._listing(), rows, dropped=set(folders), keep_stored=True, tier=tier)
 
     def merge(
@@ -159,7 +159,7 @@ class VersionedTable:
         folders = [f"{write}/{part}" for write in writes for part in (self._root / write).names()]
         return [f"{self._root.path}/{folder}" for folder in folders if folder not in current]
 
-    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return no_rows(self._spark, self._schema)
         paths = (f"{self._root.path}/{folder}" for folder in folders)

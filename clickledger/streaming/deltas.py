@@ -136,9 +136,12 @@ def start_slot_stream(
             ).first()
             if not touched:
                 return
+            changed, continues = new, not set(touched).isdisjoint(slots.appended.parts())
             slots.add(new, batch)
-            recent = slots.read(touched).where(f"batch_time >= timestamp_seconds({first})")
-            with cached(recent.join(new, "batch_time", "left_semi")) as changed:
+            if continues:
+                recent = slots.read(touched).where(f"batch_time >= timestamp_seconds({first})")
+                changed = recent.join(new, "batch_time", "left_semi")
+            with cached(changed):
                 count = changed.count()
                 for level in LEVELS:
                     sink(level, _level_deltas(_sized(changed, count), level), batch)
