@@ -10,7 +10,6 @@ import hashlib
 import io
 import zlib
 from collections.abc import Iterator, Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,7 +63,7 @@ def _row(fields: dict[str, str], segments: int, block: bytes, problem: str | Non
 def _records(files: Iterator[tuple]) -> Iterator[tuple[dict[str, str], bytes, str | None]]:
     """Fields, block and problem of each record. A file's unreadable rest counts as one."""
     for (address,) in files:
-        with open_file(unquote(address)) as file:
+        with open_file(address) as file:
             archive = io.BufferedReader(file, 1 << 20)
             if archive.peek(2).startswith(_GZIP_MAGIC):
                 archive = gzip.GzipFile(fileobj=archive)

@@ -86,7 +86,7 @@ def test_segments_from_any_files_in_any_order_and_every_kind_of_damage(spark, tm
         record(b"", "WARC-Type: revisit", "WARC-Record-ID: <again>", "WARC-Refers-To: <whole>"),
         record(b"", "WARC-Type: revisit", "WARC-Record-ID: <lost>", "WARC-Refers-To: <gap>"),
     ]
-    (tmp_path / "plain one.warc").write_bytes(b"".join(records[::2]))
+    (tmp_path / "plain one%20.warc").write_bytes(b"".join(records[::2]))
     (tmp_path / "packed.warc.gz").write_bytes(b"".join(map(gzip.compress, records[1::2])))
     note = gzip.compress(record(b"note", "WARC-Type: metadata", "WARC-Record-ID: <note>"))
     (tmp_path / "cut.warc.gz").write_bytes(note + note[:40])
