@@ -65,8 +65,8 @@ class DomainClassifier:
         return map_rows(docs.select(doc_id(), doc_key(), text_bytes()), predict, schema)
 
 
-def _training_sample(docs: DataFrame, labels: DataFrame, rows: int) -> list[tuple]:
-    """Domain and features of at most so many labelled documents, chosen and ordered by a hash."""
+def _training_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
+    """Domain and features of at most so many labelled documents, chosen by a hash, in one task."""
     domains = labels.groupBy(doc_id()).agg(F.min(F.col("domain").cast("string")).alias("domain"))
     labelled = domains.dropna().join(docs.select(doc_id()), "doc_id", "left_semi")
     chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
@@ -77,8 +77,8 @@ def _training_sample(docs: DataFrame, labels: DataFrame, rows: int) -> list[tupl
         return ((draw, domain, *_features(text)) for draw, domain, text in records)
 
     schema = "draw bigint, domain string, places array<int>, values array<float>"
-    sample = map_rows(texts, describe, schema).toArrow().sort_by("draw").drop_columns("draw")
-    return list(zip(*(column.to_numpy() for column in sample.columns)))
+    described = map_rows(texts, describe, schema)
+    return described.repartition(1).sortWithinPartitions("draw").drop("draw")
 
 
 def _telling_features(sample: list[tuple], domains: list[str]) -> np.ndarray:
@@ -105,16 +105,9 @@ def _fit(inputs: np.ndarray, truth: np.ndarray) -> np.ndarray:
     return weights
 
 
-def train_classifier(
-    docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS
-) -> DomainClassifier:
-    """Fit the classifier to the whole texts of at most ``training_rows`` labelled documents.
-
-    ``labels`` has ``doc_id`` and ``domain``. Null ids and domains, and ids without a document, are
-    ignored. An id counts once, with the first of its domains and the last of its texts in byte
-    order. Without any labelled document the classifier knows no domain.
-    """
-    sample = _training_sample(docs, labels, training_rows)
+def _train(records: Iterator[tuple]) -> Iterator[tuple]:
+    """Each domain with the features used, its weights for them, and its intercept."""
+    sample = list(records)
     domains = sorted({domain for domain, _, _ in sample})
     used = _telling_features(sample, domains)
     columns = np.full(_FEATURES, len(used))
@@ -125,7 +118,23 @@ def train_classifier(
         truth[row, domains.index(domain)] = 1
     # The last column, which has gathered the unused features, becomes the intercept.
     inputs[:, -1] = 1
-    fitted = _fit(inputs, truth)
-    weights = np.zeros((_FEATURES, len(domains)), np.float32)
-    weights[used] = fitted[:-1]
-    return DomainClassifier(domains, weights, fitted[-1])
+    for domain, fitted in zip(domains, _fit(inputs, truth).T.tolist()):
+        yield domain, used, fitted[:-1], fitted[-1]
+
+
+def train_classifier(
+    docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS
+) -> DomainClassifier:
+    """Fit the classifier to the whole texts of at most ``training_rows`` labelled documents.
+
+    ``labels`` has ``doc_id`` and ``domain``. Null ids and domains, and ids without a document, are
+    ignored. An id counts once, with the first of its domains and the last of its texts in byte
+    order. Without any labelled document the classifier knows no domain.
+    """
+    schema = "domain string, used array<bigint>, weights array<double>, intercept double"
+    fits = sorted(map_rows(_training_sample(docs, labels, training_rows), _train, schema).collect())
+    weights = np.zeros((_FEATURES, len(fits)), np.float32)
+    for column, fit in enumerate(fits):
+        weights[fit.used, column] = fit.weights
+    intercepts = np.array([fit.intercept for fit in fits])
+    return DomainClassifier([fit.domain for fit in fits], weights, intercepts)
