@@ -10,7 +10,7 @@ from clickledger.llm.repeated_bytes import remove_repeated_bytes
 from clickledger.llm.repeated_phrases import remove_repeated_phrases
 from clickledger.llm.sharding import write_shards
 from clickledger.llm.simhash import near_duplicate_groups
-from clickledger.llm.tables import END_OF_DOCUMENT_ID, domain_labels, read_table, word_encoder
+from clickledger.llm.tables import END_OF_DOCUMENT_ID, domain_labels, read_table, word_vocabulary
 from clickledger.llm.token_files import read_token_files, write_token_files
 from clickledger.llm.warc_reader import read_archives, resolve_revisits
 from clickledger.llm.warc_writer import write_archives
@@ -70,7 +70,7 @@ def domain_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_file_contents(docs: DataFrame, path: str) -> DataFrame:
     """Write the documents as token files, and list what those hold with a checksum of the ids."""
-    write_token_files(docs, path, word_encoder(), END_OF_DOCUMENT_ID)
+    write_token_files(docs, path, word_vocabulary(), END_OF_DOCUMENT_ID)
     return read_token_files(docs.sparkSession, path).selectExpr(
         "doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32"
     )

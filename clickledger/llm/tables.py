@@ -5,7 +5,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickledger.llm.tokenizing import WordEncoder
+from clickledger.llm.tokenizing import Vocabulary
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 2
@@ -25,7 +25,7 @@ def domain_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def word_encoder(tokenizer_dir: str | None = None) -> WordEncoder:
+def word_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     """The word-level BPE tokenizer in this local folder, by default that in ``TOKENIZER_DIR``."""
     file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE
-    return WordEncoder(file.read_text(encoding="utf-8"))
+    return Vocabulary(file.read_text(encoding="utf-8"), by_word=True)

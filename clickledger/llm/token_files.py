@@ -24,7 +24,7 @@ from clickledger.llm.task_files import claim_folder, create_file, open_file
 from clickledger.llm.tasks import batches_of, map_rows
 from clickledger.llm.texts import doc_id, text_bytes
 from clickledger.llm.token_blocks import pack_block, unpack_block
-from clickledger.llm.tokenizing import TextEncoder
+from clickledger.llm.tokenizing import Vocabulary
 from clickledger.session import shuffle_partitions
 from clickledger.workspace import Scratch, write_table
 
@@ -36,14 +36,16 @@ _CHECKPOINTS = "checkpoints"
 _CHECKPOINT_SCHEMA = "file string, offset bigint, size bigint, start bigint, n_tokens bigint"
 
 
-def _tokenized(docs: DataFrame, encoder: TextEncoder, end_id: int) -> DataFrame:
+def _tokenized(docs: DataFrame, vocabulary: Vocabulary, end_id: int) -> DataFrame:
     """``run, before, doc_id, n_tokens, ids``, where ``before`` counts the run's earlier tokens."""
     # A broadcast value outlives a task, so each worker keeps one encoder and all it has learnt.
-    per_worker = docs.sparkSession.sparkContext.broadcast({})
-    end = encoder.pack([end_id])
+    per_worker = docs.sparkSession.sparkContext.broadcast([])
+    end = vocabulary.pack([end_id])
 
     def tokenize(records: Iterator[tuple]) -> Iterator[tuple]:
-        encode, before = per_worker.value.setdefault("encoder", encoder).encode, 0
+        if not per_worker.value:
+            per_worker.value.append(vocabulary.encoder())
+        encode, before = per_worker.value[0].encode, 0
         for number, text, run, _ in records:
             ids = encode(text) + end
             count = len(ids) // len(end)
@@ -101,7 +103,11 @@ def _write_blocks(
 
 
 def write_token_files(
-    docs: DataFrame, path: str, encoder: TextEncoder, end_id: int, block_tokens: int = BLOCK_TOKENS
+    docs: DataFrame,
+    path: str,
+    vocabulary: Vocabulary,
+    end_id: int,
+    block_tokens: int = BLOCK_TOKENS,
 ) -> None:
     """Tokenize the documents, end each with ``end_id``, and write them to a new folder by id.
 
@@ -112,17 +118,17 @@ def write_token_files(
     first, rows with equal ids in the order of a hash of their texts, and repeated rows are all
     written. An empty table gives a folder that reads back as empty.
     """
-    if not 0 <= end_id < encoder.vocabulary_size:
+    if not 0 <= end_id < vocabulary.size:
         raise ValueError(f"The vocabulary has no id {end_id}")
     folder = claim_folder(docs.sparkSession, path)
     with Scratch(docs.sparkSession, "tokens") as scratch:
-        tokenized = scratch.store(_tokenized(docs, encoder, end_id))
-        counts = _token_counts(tokenized, encoder.dtype, encoder.vocabulary_size)
+        tokenized = scratch.store(_tokenized(docs, vocabulary, end_id))
+        counts = _token_counts(tokenized, vocabulary.dtype, vocabulary.size)
         frequencies = scaled_frequencies(counts)
         earlier_runs, _ = run_offsets(tokenized, F.col("n_tokens"))
         placed = tokenized.withColumn("start", earlier_runs + F.col("before"))
-        checkpoints = _write_blocks(placed, folder.path, frequencies, encoder.dtype, block_tokens)
-        write_table(checkpoints, (folder / _CHECKPOINTS).path)
+        written = _write_blocks(placed, folder.path, frequencies, vocabulary.dtype, block_tokens)
+        write_table(written, (folder / _CHECKPOINTS).path)
     (folder / _FREQUENCIES).create_text(json.dumps(frequencies.tolist()))
 
 

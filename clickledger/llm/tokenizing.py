@@ -1,5 +1,6 @@
 """Turning texts into token ids with a tokenizer of the ``tokenizers`` library."""
 
+import json
 import re
 import struct
 
@@ -19,25 +20,40 @@ _PROBE = (
 ).encode()
 
 
-class TextEncoder:
-    """Encodes UTF-8 texts, adding no special tokens, into ids packed as ``dtype``.
+class Vocabulary:
+    """A tokenizer as the content of its JSON file. Only the executors load it.
 
-    ``definition`` is the content of the tokenizer's JSON file, which executors thus need not have.
+    Set ``by_word`` for one that ``WordEncoder`` can speed up.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, definition: str, by_word: bool = False):
+        self.definition = definition
+        self._by_word = by_word
+        described = json.loads(definition)
+        tokens = described["model"]["vocab"]
+        highest = max(tokens.values()) if isinstance(tokens, dict) else len(tokens) - 1
+        self.size = max([highest, *(token["id"] for token in described["added_tokens"])]) + 1
+        self.dtype = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
+
+    def pack(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self.dtype.char}", *ids)
+
+    def encoder(self) -> "TextEncoder":
+        return WordEncoder(self) if self._by_word else TextEncoder(self)
+
+
+class TextEncoder:
+    """Encodes UTF-8 texts into packed ids, adding no special tokens."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._pack = vocabulary.pack
+        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
-        self.dtype = np.dtype("<u2" if self.vocabulary_size <= 1 << 16 else "<u4")
 
     def encode(self, text: bytes) -> bytes:
         encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return self.pack(encoding.ids)
-
-    def pack(self, ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}{self.dtype.char}", *ids)
+        return self._pack(encoding.ids)
 
 
 class WordEncoder(TextEncoder):
@@ -48,8 +64,8 @@ class WordEncoder(TextEncoder):
     of words are remembered, and new words of plain letters go straight to the tokenizer's model.
     """
 
-    def __init__(self, definition: str):
-        super().__init__(definition)
+    def __init__(self, vocabulary: Vocabulary):
+        super().__init__(vocabulary)
         self._known: dict[bytes, bytes] = {}
         self._spelling = {ord(letter): self._as_seen_by_model(letter) for letter in _LETTERS}
         if self.encode(_PROBE) != super().encode(_PROBE):
@@ -69,7 +85,7 @@ class WordEncoder(TextEncoder):
     def _learn(self, word: bytes) -> bytes:
         if plain := _PLAIN_WORD.fullmatch(word.decode(errors="replace")):
             tokens = self._tokenizer.model.tokenize(plain[1].translate(self._spelling))
-            ids = self.pack([token.id for token in tokens])
+            ids = self._pack([token.id for token in tokens])
             if plain[2]:
                 ids += self.encode(plain[2].encode())
         else:

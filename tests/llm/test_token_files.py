@@ -12,9 +12,9 @@ from tokenizers import Tokenizer
 
 from clickledger.llm import queries, tokenizing
 from clickledger.llm.rans import Coder, scaled_frequencies
-from clickledger.llm.tables import TOKENIZER_FILE, word_encoder
+from clickledger.llm.tables import TOKENIZER_FILE, word_vocabulary
 from clickledger.llm.token_files import read_token_files, write_token_files
-from clickledger.llm.tokenizing import TextEncoder, WordEncoder
+from clickledger.llm.tokenizing import TextEncoder, Vocabulary
 from tests.llm.corpus import ODD_TEXTS, awkward_rows, bag, documents, prose, stored_rows
 from tests.support import configured
 
@@ -31,8 +31,8 @@ def tokenizer() -> Tokenizer:
 
 
 @pytest.fixture(scope="module")
-def encoder() -> WordEncoder:
-    return word_encoder()
+def encoder() -> TextEncoder:
+    return word_vocabulary().encoder()
 
 
 def plain_ids(tokenizer: Tokenizer, text: str | None) -> list[int]:
@@ -53,20 +53,20 @@ def test_blocks_decode_to_what_was_encoded_at_nearly_the_entropy(length, symbols
 @settings(max_examples=500)
 @given(st.lists(st.sampled_from(PIECES), max_size=30).map("".join))
 def test_encoding_by_word_gives_the_ids_of_the_whole_text(tokenizer, encoder, text):
-    assert encoder.encode(text.encode()) == encoder.pack(plain_ids(tokenizer, text))
+    assert encoder.encode(text.encode()) == np.array(plain_ids(tokenizer, text), "<u2").tobytes()
 
 
 def test_the_memory_of_words_is_bounded(tokenizer, monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 100)
     monkeypatch.setattr(tokenizing, "_FORGOTTEN_AT_ONCE", 30)
-    encoder, text = word_encoder(), prose(1, 2000).title()
-    assert encoder.encode(text.encode()) == encoder.pack(plain_ids(tokenizer, text))
+    encoder, text = word_vocabulary().encoder(), prose(1, 2000).title()
+    assert encoder.encode(text.encode()) == np.array(plain_ids(tokenizer, text), "<u2").tobytes()
     assert len(encoder._known) <= 100
 
 
 def test_a_tokenizer_that_keeps_spaces_cannot_go_by_word():
     with pytest.raises(ValueError, match="each word by itself"):
-        WordEncoder(definition("byte_bpe_50k.json"))
+        Vocabulary(definition("byte_bpe_50k.json"), by_word=True).encoder()
 
 
 def test_files_hold_the_ids_of_all_documents_in_order(spark, corpus_dir, tokenizer):
@@ -82,7 +82,7 @@ def test_odd_rows_in_many_blocks_and_what_damage_does(spark, tmp_path):
     rows = awkward_rows([*ODD_TEXTS, *(prose(seed, 60) for seed in range(60))])
     folder, source = tmp_path / "token files", definition("byte_bpe_50k.json")
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_token_files(documents(spark, rows), str(folder), TextEncoder(source), 0, 500)
+        write_token_files(documents(spark, rows), str(folder), Vocabulary(source), 0, 500)
     files = sorted(folder.glob("*.rans"))
     assert len(files) > 1
 
@@ -103,4 +103,4 @@ def test_odd_rows_in_many_blocks_and_what_damage_does(spark, tmp_path):
     with pytest.raises(PythonException, match="is damaged at byte 0"):
         read_token_files(spark, str(folder)).collect()
     with pytest.raises(FileExistsError):
-        write_token_files(documents(spark, rows), str(folder), TextEncoder(source), 0)
+        write_token_files(documents(spark, rows), str(folder), Vocabulary(source), 0)
