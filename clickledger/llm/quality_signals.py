@@ -11,16 +11,15 @@ _SYMBOL = r"[#*$%&|<>]"
 _CAPITAL = r"\p{Lu}"
 _NON_LETTER = r"[^a-z\x20\x09-\x0D\p{L}\p{M}]"
 
-_WINDOWS = f"""
-    transform(
-        slice(words, {REPEAT_WINDOW}, size(words)),
-        (word, start) -> concat_ws(' ', slice(words, start + 1, {REPEAT_WINDOW})))
-"""
-# Most texts repeat no window, and a hash set finds that out faster than sorting does.
-_SORTED_WINDOWS = """
-    if(size(array_distinct(windows)) = size(windows),
+_PAIR_HASHES = "zip_with(words, slice(words, 2, size(words)), (word, next) -> hash(word, next))"
+_PAIRS_OF_WINDOW = ", ".join(f"get(pairs, start + {step})" for step in range(2, REPEAT_WINDOW, 2))
+_WINDOW_HASHES = f"transform(pairs, (pair, start) -> xxhash64(pair, {_PAIRS_OF_WINDOW}))"
+# Most texts have no two windows of equal hash, and need not have theirs spelt out and sorted.
+_SORTED_WINDOWS = f"""
+    if(size(array_distinct({_WINDOW_HASHES})) = size(pairs),
        array(),
-       sort_array(transform(windows, (phrase, start) -> struct(phrase, start))))
+       sort_array(transform(slice(words, {REPEAT_WINDOW}, size(words)), (word, start) -> struct(
+           concat_ws(' ', slice(words, start + 1, {REPEAT_WINDOW})) AS phrase, start))))
 """
 _REPEAT_STARTS = """
     sort_array(
@@ -68,7 +67,7 @@ def text_signals(docs: DataFrame, *carried: Column) -> DataFrame:
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
     }
-    rows = _once(rows, windows=F.expr(_WINDOWS), **counts)
+    rows = _once(rows, pairs=F.expr(_PAIR_HASHES), **counts)
     rows = _once(rows, sorted=F.expr(_SORTED_WINDOWS))
     rows = _once(rows, starts=F.expr(_REPEAT_STARTS))
     return rows.select(
