@@ -10,7 +10,7 @@ one total per domain back. With the misses so weighted and each document's step
 tokens, a step length of one is always safe.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -95,12 +95,28 @@ def _descend(
     raise RuntimeError(f"The sampling rates did not settle in {_MAX_STEPS} steps")
 
 
+def _weights(
+    domains: list[str],
+    available: np.ndarray,
+    targets: Mapping[str, float],
+    ceilings: Collection[str],
+) -> np.ndarray:
+    """The targets of the domains that have tokens, with each ceiling lowered to what there is."""
+    weights = np.array([targets.get(domain, 0.0) for domain in domains]) * (available > 0)
+    firm = (weights > 0) & ~np.array([domain in ceilings for domain in domains], bool)
+    if not firm.any():
+        return weights
+    as_found = available * weights[firm].sum() / available[firm].sum()
+    return np.where(firm, weights, np.minimum(weights, as_found))
+
+
 def fit_rates(
     classified: DataFrame,
     domains: list[str],
     targets: Mapping[str, float],
     total_tokens: float | None = None,
     max_rate: float = MAX_RATE,
+    ceilings: Collection[str] = (),
 ) -> Mix:
     """Give each row with ``n_tokens`` and a ``posterior`` over the domains its sampling ``rate``.
 
@@ -109,6 +125,9 @@ def fit_rates(
     supply at ``max_rate``, and at most the corpus's size. Targets out of reach are approached as
     closely as may be. If no wanted domain has any token, all rates are one, or the cap if less.
 
+    Domains in ``ceilings`` are tolerated rather than wanted. One that is rarer than its weight
+    allows stays as rare as it is, instead of being repeated or making the others shrink.
+
     The rows are read once per step, so store those that are costly to compute.
     """
     if not targets or min(targets.values()) < 0 or not 0 < max_rate < float("inf"):
@@ -116,7 +135,7 @@ def fit_rates(
     if total_tokens is not None and total_tokens <= 0:
         raise ValueError("The total must be positive")
     available = _domain_tokens(classified, len(domains), _Descent(1.0, max_rate))
-    shares = np.array([targets.get(domain, 0.0) for domain in domains]) * (available > 0)
+    shares = _weights(domains, available, targets, ceilings)
     if shares.any():
         shares = shares / shares.sum()
         supplied = (max_rate * available[shares > 0] / shares[shares > 0]).min()
@@ -148,12 +167,14 @@ def plan_mix(
     max_rate: float = MAX_RATE,
     seed: int = 0,
     training_rows: int = TRAINING_ROWS,
+    ceilings: Collection[str] = (),
 ) -> Mix:
     """Classify all documents, fit their rates to the targets and draw how often each is taken.
 
     ``labels`` gives the ``domain`` of some ``doc_id``; the classifier learns from at most
     ``training_rows`` of them. The plan's ``rates`` has one row per document: ``doc_id``,
     ``doc_key``, ``n_tokens``, its ``posterior`` by domain, its ``rate`` and its ``copies``.
+    ``fit_rates`` explains the targets, the total and the ceilings.
 
     Null and empty texts have no tokens and get the rate of the classifier's guess without
     evidence. Texts of any length are read whole. Repeated rows all count and share their draw,
@@ -162,7 +183,7 @@ def plan_mix(
     """
     classifier = train_classifier(docs, labels, training_rows)
     classified = stored(classifier.classify(docs), "posteriors")
-    mix = fit_rates(classified, classifier.domains, targets, total_tokens, max_rate)
+    mix = fit_rates(classified, classifier.domains, targets, total_tokens, max_rate, ceilings)
     by_domain = F.map_from_arrays(F.lit(classifier.domains).cast("array<string>"), "posterior")
     rates = mix.rates.withColumns({"posterior": by_domain, "copies": _copies(seed)})
     return Mix(rates, mix.available, mix.wanted, mix.expected)

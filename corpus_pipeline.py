@@ -17,8 +17,9 @@ from clickledger.llm.simhash import drop_near_duplicates
 from clickledger.llm.tables import domain_labels, read_table
 from clickledger.workspace import Scratch, new_folder, stored
 
-# Shares of the tokens in the finished corpus.
+# Shares of the tokens in the finished corpus, and the domains whose share is only an upper limit.
 TARGET_WEIGHTS = {"clean": 0.99, "toxic": 0.01, "low_quality": 0.0}
+CEILINGS = ("toxic",)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,10 +47,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin the documents out to the target weights, taking none twice.
 
-    Repeated rows stay or go together, null and empty texts weigh nothing, and without labelled
-    documents all stay.
+    Clean text is not given up to reach the toxic share. Repeated rows stay or go together, null
+    and empty texts weigh nothing, and without labelled documents all stay.
     """
-    return apply_mix(docs, plan_mix(docs, domain_labels(spark, sf_dir), TARGET_WEIGHTS, max_rate=1))
+    labels = domain_labels(spark, sf_dir)
+    return apply_mix(docs, plan_mix(docs, labels, TARGET_WEIGHTS, max_rate=1, ceilings=CEILINGS))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -51,6 +51,14 @@ def test_unreachable_targets_give_the_least_squares_optimum(spark):
     assert np.abs(np.clip(rates - slopes, 0, 2) - rates).mean() < 2e-3
 
 
+@pytest.mark.parametrize(("found", "taken"), [(0, 0), (20, 20), (100, 100), (500, 100)])
+def test_a_ceiling_thins_out_its_own_domain_and_no_other(spark, found, taken):
+    records = [{"n_tokens": 900, "posterior": [1, 0]}, {"n_tokens": found, "posterior": [0, 1]}]
+    corpus = frame(spark, records, "n_tokens bigint, posterior array<double>")
+    mix = fit_rates(corpus, ["a", "b"], {"a": 9, "b": 1}, max_rate=1, ceilings=["b"])
+    assert fitted(mix)[2] == pytest.approx([900, taken], rel=1e-3)
+
+
 def test_report_meets_the_target_shares(spark, tiny_dir):
     report = queries.domain_mix(spark, tiny_dir).toArrow().to_pandas()
     taken = report.n_tokens * report.rate

@@ -36,6 +36,16 @@ def test_each_stage_takes_odd_rows(spark, corpus_dir, name, stage):
         assert set() < set(bag(result)) <= set(bag(docs))
 
 
+def test_clean_documents_stay_when_toxic_text_is_rare(spark, tmp_path):
+    """The made-up word "grawlix" stands for abuse."""
+    texts = {number: prose(number, 400) for number in range(100)}
+    texts |= {number: f"grawlix {prose(number, 2)}" for number in range(100, 130)}
+    labels = [{"doc_id": number, "quality": 1, "toxic": int(number >= 100)} for number in texts]
+    docs = documents(spark, list(texts.items()))
+    kept = corpus_pipeline.mix_domains(spark, docs, write_corpus(tmp_path, labels=labels))
+    assert kept.where("doc_id < 100").count() == 100
+
+
 def test_every_stage_takes_effect(spark, tmp_path):
     """The made-up word "grawlix" stands for abuse."""
     item, story = prose(900, 20), prose(901, 4000)
