@@ -30,7 +30,9 @@ from clickledger.workspace import Scratch, write_table
 
 BLOCK_TOKENS = 1 << 20
 
+_BYTES_TOKENIZED_AT_ONCE = 12 << 20
 _BYTES_COUNTED_AT_ONCE = 1 << 20
+_ROW_BYTES = 200
 _FREQUENCIES = "frequencies.json"
 _CHECKPOINTS = "checkpoints"
 _CHECKPOINT_SCHEMA = "file string, offset bigint, size bigint, start bigint, n_tokens bigint"
@@ -42,15 +44,19 @@ def _tokenized(docs: DataFrame, vocabulary: Vocabulary, end_id: int) -> DataFram
     per_worker = docs.sparkSession.sparkContext.broadcast([])
     end = vocabulary.pack([end_id])
 
+    def weigh(record: tuple) -> int:
+        return len(record[1]) + _ROW_BYTES
+
     def tokenize(records: Iterator[tuple]) -> Iterator[tuple]:
         if not per_worker.value:
             per_worker.value.append(vocabulary.encoder())
-        encode, before = per_worker.value[0].encode, 0
-        for number, text, run, _ in records:
-            ids = encode(text) + end
-            count = len(ids) // len(end)
-            yield run, before, number, count, ids
-            before += count
+        encoder, before = per_worker.value[0], 0
+        for batch in batches_of(records, weigh, _BYTES_TOKENIZED_AT_ONCE):
+            numbers, texts, runs, _ = zip(*batch)
+            for number, run, ids in zip(numbers, runs, encoder.encode_all(texts)):
+                count = len(ids) // len(end) + 1
+                yield run, before, number, count, ids + end
+                before += count
 
     ordered = sorted_runs(
         docs.select(doc_id(), text_bytes().alias("text")), "doc_id", F.xxhash64("text")

@@ -1,19 +1,29 @@
 """Turning texts into token ids with a tokenizer of the ``tokenizers`` library."""
 
 import json
-import re
-import struct
+from collections.abc import Sequence
+from itertools import pairwise
+from string import ascii_letters, whitespace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_REMEMBERED_WORDS = 690_000
-_FORGOTTEN_AT_ONCE = 120_000
+from clickledger.llm.tasks import batches_of
+
+_REMEMBERED_WORDS = 300_000
+_BYTES_CUT_AT_ONCE = 1 << 17
+_WORDS_LEARNT_AT_ONCE = 512
 
 # The letters of Latin-1, and punctuation that starts neither a contraction nor a special token.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _PUNCTUATION = '.,;:!?"#$%&*)'
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_PUNCTUATION}]*)")
+_LETTER_BYTES = ("".join(f"\\x{byte:02x}" for byte in letter.encode()) for letter in _LETTERS)
+_PLAIN_WORD = f"^ (?:{'|'.join(_LETTER_BYTES)})+$"
+_PLAIN_SPACES = bytes.maketrans(whitespace.encode(), b" " * len(whitespace))
+_IS_LETTER = bytes(chr(byte) in ascii_letters for byte in range(256))
+_IS_PUNCTUATION = bytes(chr(byte) in _PUNCTUATION for byte in range(256))
 _PROBE = (
     "It's  4 o'clock,\n\tdon't\r\nwait \x0b\x0c ́ ΟΔΟΣ 漢字 ... 'll 12 34 "
     f"{_LETTERS}{_PUNCTUATION} {' '.join(f'Word{mark}' for mark in _PUNCTUATION)}"
@@ -36,7 +46,7 @@ class Vocabulary:
         self.dtype = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
 
     def pack(self, ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}{self.dtype.char}", *ids)
+        return np.array(ids, self.dtype).tobytes()
 
     def encoder(self) -> "TextEncoder":
         return WordEncoder(self) if self._by_word else TextEncoder(self)
@@ -52,28 +62,70 @@ class TextEncoder:
         self._tokenizer.no_padding()
 
     def encode(self, text: bytes) -> bytes:
-        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return self._pack(encoding.ids)
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: Sequence[bytes]) -> list[bytes]:
+        decoded = (text.decode(errors="replace") for text in texts)
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in decoded)
+        return [self._pack(encoding.ids) for encoding in encodings]
+
+
+def _cut(content: bytes, edges: np.ndarray) -> pa.BinaryArray:
+    """The pieces between consecutive edges, without a copy of the content."""
+    buffers = [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
+
+
+def _joined(pieces: pa.BinaryArray, edges: Sequence[int]) -> list[bytes]:
+    """For each two consecutive edges, the pieces between them in one string."""
+    _, offsets, content = pieces.buffers()
+    places = np.frombuffer(offsets, np.int32)[pieces.offset :][edges].tolist()
+    return [content[start:end].to_pybytes() for start, end in pairwise(places)]
+
+
+def _words(texts: Sequence[bytes]) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The words of all texts, and the edges between those of one text and those of the next.
+
+    A word begins with each byte of white space, and with punctuation that follows a letter.
+    """
+    content = b" ".join([b"", *texts, b""]).translate(_PLAIN_SPACES)
+    space = np.frombuffer(content, np.uint8) == ord(" ")
+    letter = np.frombuffer(content.translate(_IS_LETTER), np.bool_)
+    punctuation = np.frombuffer(content.translate(_IS_PUNCTUATION), np.bool_)
+    starts = np.flatnonzero(space | (np.roll(letter, 1) & punctuation))
+    text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    return _cut(content, starts), np.searchsorted(starts, text_starts)
 
 
 class WordEncoder(TextEncoder):
-    """Gives the same ids several times faster, for tokenizers that work word by word.
+    """Gives the same ids many times faster, for tokenizers that work word by word.
 
     Such a tokenizer drops white space, keeps a run of Latin letters together and splits off the
-    punctuation after it; one that fails a probe of this is refused. The ids of a bounded number
-    of words are remembered, and new words of plain letters go straight to the tokenizer's model.
+    punctuation after it; one that fails a probe of this is refused. Each different word of a call
+    is tokenized once, so pass some megabytes at a time. A bounded number of words is remembered
+    between calls, and words of plain letters go straight to the tokenizer's model.
     """
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__(vocabulary)
-        self._known: dict[bytes, bytes] = {}
+        self._id_bytes = vocabulary.dtype.itemsize
         self._spelling = {ord(letter): self._as_seen_by_model(letter) for letter in _LETTERS}
-        if self.encode(_PROBE) != super().encode(_PROBE):
+        self._known = self._known_ids = pa.array([], pa.binary())
+        if self.encode_all([_PROBE]) != super().encode_all([_PROBE]):
             raise ValueError("This tokenizer does not encode each word by itself")
 
-    def encode(self, text: bytes) -> bytes:
-        recall = self._known.get
-        return b"".join([recall(word) or self._learn(word) for word in text.split()])
+    def encode_all(self, texts: Sequence[bytes]) -> list[bytes]:
+        if not texts:
+            return []
+        words, edges = zip(*map(_words, batches_of(texts, len, _BYTES_CUT_AT_ONCE)))
+        # Words are numbered as they first appear, so those known keep their numbers.
+        numbered = pa.chunked_array([self._known, *words]).dictionary_encode().chunks[-len(words) :]
+        different = numbered[-1].dictionary
+        ids = pa.concat_arrays([self._known_ids, self._learn(different[len(self._known) :])])
+        # Common words are met early, so the latest are the cheapest to forget.
+        self._known, self._known_ids = different[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
+        parts = (_joined(ids.take(part.indices), at) for part, at in zip(numbered, edges))
+        return [packed for part in parts for packed in part]
 
     def _as_seen_by_model(self, letter: str) -> str:
         if (normalizer := self._tokenizer.normalizer) is not None:
@@ -82,17 +134,18 @@ class WordEncoder(TextEncoder):
             letter = "".join(piece for piece, _ in splitter.pre_tokenize_str(letter))
         return letter
 
-    def _learn(self, word: bytes) -> bytes:
-        if plain := _PLAIN_WORD.fullmatch(word.decode(errors="replace")):
-            tokens = self._tokenizer.model.tokenize(plain[1].translate(self._spelling))
-            ids = self._pack([token.id for token in tokens])
-            if plain[2]:
-                ids += self.encode(plain[2].encode())
-        else:
-            ids = super().encode(word)
-        if len(self._known) >= _REMEMBERED_WORDS:
-            # Common words are met early, so the latest are the cheapest to forget.
-            for _ in range(_FORGOTTEN_AT_ONCE):
-                self._known.popitem()
-        self._known[word] = ids
-        return ids
+    def _learn(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        plain, others = words.filter(is_plain), words.filter(pc.invert(is_plain))
+        ids = [pa.array(super().encode_all(others.to_pylist()), pa.binary())]
+        for first in range(0, len(plain), _WORDS_LEARNT_AT_ONCE):
+            ids.append(self._learn_plain(plain[first : first + _WORDS_LEARNT_AT_ONCE]))
+        places = pc.rank(is_plain, tiebreaker="first").to_numpy() - 1
+        return pa.concat_arrays(ids).take(places)
+
+    def _learn_plain(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        (spaced,) = _joined(words, [0, len(words)])
+        spelt = spaced.decode().translate(self._spelling).split(" ")[1:]
+        by_word = list(map(self._tokenizer.model.tokenize, spelt))
+        packed = self._pack([token.id for tokens in by_word for token in tokens])
+        return _cut(packed, np.cumsum([0, *map(len, by_word)]) * self._id_bytes)

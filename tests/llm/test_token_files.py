@@ -39,6 +39,10 @@ def plain_ids(tokenizer: Tokenizer, text: str | None) -> list[int]:
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def packed_ids(tokenizer: Tokenizer, text: str) -> bytes:
+    return np.array(plain_ids(tokenizer, text), "<u2").tobytes()
+
+
 @pytest.mark.parametrize("length", [0, 1, 511, 512, 513, 200_001])
 @pytest.mark.parametrize("symbols", [1, 2, 70_000])
 def test_blocks_decode_to_what_was_encoded_at_nearly_the_entropy(length, symbols):
@@ -53,15 +57,33 @@ def test_blocks_decode_to_what_was_encoded_at_nearly_the_entropy(length, symbols
 @settings(max_examples=500)
 @given(st.lists(st.sampled_from(PIECES), max_size=30).map("".join))
 def test_encoding_by_word_gives_the_ids_of_the_whole_text(tokenizer, encoder, text):
-    assert encoder.encode(text.encode()) == np.array(plain_ids(tokenizer, text), "<u2").tobytes()
+    assert encoder.encode(text.encode()) == packed_ids(tokenizer, text)
 
 
 def test_the_memory_of_words_is_bounded(tokenizer, monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 100)
-    monkeypatch.setattr(tokenizing, "_FORGOTTEN_AT_ONCE", 30)
-    encoder, text = word_vocabulary().encoder(), prose(1, 2000).title()
-    assert encoder.encode(text.encode()) == np.array(plain_ids(tokenizer, text), "<u2").tobytes()
-    assert len(encoder._known) <= 100
+    encoder = word_vocabulary().encoder()
+    for text in (prose(1, 2000).title(), prose(2, 2000), prose(1, 2000).title()):
+        assert encoder.encode(text.encode()) == packed_ids(tokenizer, text)
+        assert len(encoder._known) <= 100
+
+
+def test_texts_encoded_together_stay_apart(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_BYTES_CUT_AT_ONCE", 300)
+    monkeypatch.setattr(tokenizing, "_WORDS_LEARNT_AT_ONCE", 7)
+    texts = ["", "", "end", ".start", " ", *PIECES, *(prose(seed, 40) for seed in range(9)), ""]
+    encoder = word_vocabulary().encoder()
+    assert encoder.encode_all([]) == []
+    assert encoder.encode_all([text.encode() for text in texts]) == [
+        packed_ids(tokenizer, text) for text in texts
+    ]
+
+
+def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(tokenizer, encoder):
+    # Made-up texts, cut off in the middle of a character on purpose.
+    texts = [b"caf\xc3", b"\xa9 noir,\xff. \xe6\xbc word\x85\xa0"]
+    expected = [packed_ids(tokenizer, text.decode(errors="replace")) for text in texts]
+    assert encoder.encode_all(texts) == expected
 
 
 def test_a_tokenizer_that_keeps_spaces_cannot_go_by_word():
