@@ -6,6 +6,10 @@ unchanged, whatever other columns those have. Texts of any length are read whole
 table passes through every stage.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,8 @@ from clickledger.llm.quality import drop_low_quality
 from clickledger.llm.queries import token_file_contents
 from clickledger.llm.simhash import drop_near_duplicates
 from clickledger.llm.tables import domain_labels, read_table
+from clickledger.llm.task_files import claim_folder
+from clickledger.session import build_session
 from clickledger.workspace import Scratch, new_folder, stored
 
 # Shares of the tokens in the finished corpus, and the domains whose share is only an upper limit.
@@ -54,12 +60,14 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return apply_mix(docs, plan_mix(docs, labels, TARGET_WEIGHTS, max_rate=1, ceilings=CEILINGS))
 
 
-def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Write token files, and list each row's ``start``, ``n_tokens``, checksum and ``folder``.
 
     Null and empty texts are just the end id, null ids come first, and repeated rows all count.
     """
-    folder = new_folder(spark, "corpus")
+    folder = output or new_folder(spark, "corpus")
     return token_file_contents(docs, folder).withColumn("folder", F.lit(folder))
 
 
@@ -72,11 +80,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result for the next to read."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, storing each result for the next to read.
+
+    The token files go to ``output``, by default a new folder below ``spark.checkpoint.dir``. One
+    that already holds files is refused before any work is done.
+    """
     *filters, (_, finish) = STAGES
+    if output:
+        finish = partial(finish, output=claim_folder(spark, output).path)
     docs = read_table(spark, sf_dir, "documents")
     with Scratch(spark, "pipeline") as scratch:
         for _, stage in filters:
             docs = scratch.store(stage(spark, docs, sf_dir))
         return stored(finish(spark, docs, sf_dir), "corpus-contents")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the token files")
+    args = parser.parse_args(argv)
+    contents = run(build_session(), args.data, args.output)
+    documents, tokens = contents.selectExpr("count(*)", "coalesce(sum(n_tokens), 0)").first()
+    print(f"Wrote {tokens} tokens of {documents} documents to {args.output}")
+
+
+if __name__ == "__main__":
+    main()

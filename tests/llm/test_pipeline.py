@@ -2,6 +2,7 @@ import pytest
 
 import corpus_pipeline
 from clickledger.llm import queries
+from clickledger.llm.token_files import read_token_files
 from tests.llm.corpus import ODD_TEXTS, awkward_rows, bag, documents, edited, prose, write_corpus
 
 
@@ -65,7 +66,16 @@ def test_every_stage_takes_effect(spark, tmp_path):
         labels=labels,
         benchmark=[{"item_id": 1, "text": item}],
     )
-    kept = sorted(corpus_pipeline.run(spark, data_dir).collect())
+    output = str(tmp_path / "tokens")
+    kept = sorted(corpus_pipeline.run(spark, data_dir, output).collect())
     assert [row.doc_id for row in kept if not 200 <= row.doc_id < 300] == [*range(120), 500]
     assert sum(200 <= row.doc_id < 300 for row in kept) < 10
     assert kept[-1].start == sum(row.n_tokens for row in kept[:-1])
+    assert bag(read_token_files(spark, output).drop("ids")) == bag(row[:3] for row in kept)
+
+
+def test_the_command_fills_a_new_folder_and_refuses_a_used_one(spark, empty_dir, tmp_path, capsys):
+    corpus_pipeline.main([empty_dir, str(tmp_path)])
+    assert capsys.readouterr().out == f"Wrote 0 tokens of 0 documents to {tmp_path}\n"
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.main([str(tmp_path / "never read"), str(tmp_path)])
