stream_dedupe_events: go over each batch once, uncached

Symptom: Deduplication cached every parsed batch and went over it twice, once for events with an id and once for those without.
Evidence: On 1,000,000 messages the plan had 4 in-memory scans reading 265 MB, and a count for every id was sorted and shuffled along with the events.
Fix: Pick what passes in one aggregate, in which an event without an id is its own key and only repeated ids bring a count. Saved state is unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1250 -> 1053 s, shuffle 1.74 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 2.64 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4539 -> 4215 s, shuffle 10.45 -> 8.00 GB, spill 0.16 -> 0.00 GB, read 31.47 -> 15.64 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1144 -> 1043 s, shuffle 1.74 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 2.64 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickledger.functions.expressions import named
 from clickledger.schemas import ARRIVAL_COLUMNS
 from clickledger.stores.batches import Batch, BatchTable
 from clickledger.streaming.runs import Run, start_batches
-from clickledger.workspace import cached
 
 
 def _start_passing(
@@ -24,25 +24,25 @@ def _start_passing(
     run: Run,
     job: str,
 ) -> StreamingQuery:
-    others = [name for name in events.columns if name not in ARRIVAL_COLUMNS]
+    others = [name for name in events.columns if name not in ("event_id", *ARRIVAL_COLUMNS)]
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        # The rows are read twice, and the stream's state must be updated only once.
-        with cached(rows):
-            firsts = (
-                rows.where("event_id IS NOT NULL")
-                .groupBy("event_id")
-                .agg(
-                    F.min("event").alias("event"),
-                    (F.sum("count") <= counts_per_copy * F.count("event")).alias("is_new"),
-                )
-                .where("is_new")
-            )
-            unidentified = rows.where("event_id IS NULL")
-            table.write_once(firsts.select("event.*").union(unidentified.select("event.*")), batch)
+        is_new = f"nvl(sum(count), 0) <= {counts_per_copy} * count(event)"
+        passing = f"if(event_id IS NULL, count(*), int({is_new}))"
+        firsts = (
+            rows.groupBy("event_id", "unidentified")
+            .agg(*named(first="min(event)", passing=passing))
+            .selectExpr("event_id", "inline(array_repeat(nvl(first, unidentified), int(passing)))")
+        )
+        table.write_once(firsts, batch)
 
+    # An event without an id is its own key. Such events thus spread over all tasks, and a single
+    # pass over the batch serves both kinds.
+    event, has_id = F.struct(*ARRIVAL_COLUMNS, *others), F.col("event_id").isNotNull()
     copies = events.select(
-        "event_id", F.struct(*ARRIVAL_COLUMNS, *others).alias("event"), F.lit(0).alias("count")
+        "event_id",
+        F.when(has_id, event).alias("event"),
+        F.when(~has_id, event).alias("unidentified"),
     )
     both = copies.unionByName(counts.select("event_id", "count"), allowMissingColumns=True)
     return start_batches(both, store, run, job, "update")
@@ -54,7 +54,9 @@ def start_first_arrivals(events: DataFrame, table: BatchTable, run: Run) -> Stre
     ``events`` are parsed messages, older batches first. Every id is remembered for good.
     """
     counts = events.where("event_id IS NOT NULL").groupBy("event_id").count()
-    return _start_passing(events, counts, 1, table, run, "first arrivals by count")
+    # An id without a count passes as new, so only the counts of repeated ids need to travel on.
+    repeated = counts.where("count > 1")
+    return _start_passing(events, repeated, 1, table, run, "first arrivals by count")
 
 
 def start_retry_filter(

@@ -9,7 +9,7 @@ from clickledger.stores.batches import BatchTable
 from clickledger.streaming.archive import read_archive, start_archiving
 from clickledger.streaming.dedupe import start_first_arrivals, start_retry_filter
 from clickledger.streaming.runs import wait_for
-from tests.support import at, message, raw_message, rows, run_sql
+from tests.support import at, message, physical_plan, raw_message, rows, run_sql
 
 
 @pytest.fixture
@@ -33,6 +33,42 @@ def test_first_arrival_is_remembered_across_restarts(inbox, table):
     assert state == [("0@2", 1), ("x", 3)]
 
 
+@pytest.mark.parametrize("start", [start_first_arrivals, start_retry_filter])
+def test_a_batch_is_passed_over_once_and_not_cached(inbox, table, start, monkeypatch):
+    plans, write_once = [], BatchTable.write_once
+
+    def note_plan(self, passed, batch):
+        plans.append(physical_plan(passed))
+        write_once(self, passed, batch)
+
+    monkeypatch.setattr(BatchTable, "write_once", note_plan)
+    inbox.deliver(message(1, event_id="x"), message(2))
+    wait_for(start(arrived_events(inbox.stream()), table, inbox.run))
+    assert "InMemory" not in plans[0]
+    assert plans[0].count("Scan") == 1
+
+
+@pytest.mark.parametrize("start", [start_first_arrivals, start_retry_filter])
+def test_all_events_without_an_id_pass_even_exact_copies(inbox, table, start):
+    # The broken and misnumbered messages are made up for the test.
+    odd = [message(1), message(1, user_id="v"), raw_message("{"), raw_message(None)]
+    at_one_offset = [{**record, "msg_offset": 0} for record in (*odd, message(1, event_id=""))]
+    inbox.deliver()
+    inbox.deliver(*at_one_offset * 2)
+    wait_for(start(arrived_events(inbox.stream()), table, inbox.run))
+    unidentified = [(None, None)] * 4 + [(None, "u")] * 2 + [(None, "v")] * 2
+    assert rows(table.read(), "event_id", "user_id") == [*unidentified, ("", "u")]
+
+
+def test_events_without_an_id_do_not_gather_in_one_task(inbox, table):
+    inbox.deliver(*[message(1)] * 400)
+    wait_for(start_first_arrivals(arrived_events(inbox.stream()), table, inbox.run))
+    per_file = table.read().selectExpr("input_file_name() AS file").groupBy("file").count()
+    sizes = [size for (size,) in rows(per_file, "count")]
+    assert sum(sizes) == 400
+    assert max(sizes) < 200
+
+
 def test_retries_are_dropped_across_a_restart_and_ids_then_forgotten(inbox, table):
     inbox.deliver(message(1, event_id="x"), message(1), message(1))
     wait_for(start_retry_filter(arrived_events(inbox.stream()), table, inbox.run))
