stream_deduped_windowed_metrics: hand on sums, not events

Symptom: Every kept event was written out and read back only to be summed, and the window stream was started once more only to close its windows.
Evidence: On 10,000 messages, 9,460 events were written and read back, and the run was stopped at 0.31 GB of disk in the third start of the window stream. Larger inputs were therefore not measured before.
Fix: Sum each batch's first arrivals by window before handing them on, and hand on the last sums together with the closing tick. Progress saved earlier by stream-windows --dedupe is refused and needs a new folder.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1493 -> 1308 s, shuffle 1.52 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 2.17 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4650 -> 4154 s, shuffle 8.96 -> 6.93 GB, spill 0.00 -> 0.00 GB, read 26.54 -> 12.96 GB, longest task 35 -> 32 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1447 -> 1207 s, shuffle 1.52 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 2.17 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -6,6 +6,8 @@ out copies before the shuffle, whereas ``dropDuplicates`` would send all copies
 an arbitrary one and, with a watermark, discard events of a partition that is read late.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +25,7 @@ def _start_passing(
     table: BatchTable,
     run: Run,
     job: str,
+    summarize: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     others = [name for name in events.columns if name not in ("event_id", *ARRIVAL_COLUMNS)]
 
@@ -34,7 +37,7 @@ def _start_passing(
             .agg(*named(first="min(event)", passing=passing))
             .selectExpr("event_id", "inline(array_repeat(nvl(first, unidentified), int(passing)))")
         )
-        table.write_once(firsts, batch)
+        table.write_once(summarize(firsts) if summarize else firsts, batch)
 
     # An event without an id is its own key. Such events thus spread over all tasks, and a single
     # pass over the batch serves both kinds.
@@ -48,15 +51,21 @@ def _start_passing(
     return start_batches(both, store, run, job, "update")
 
 
-def start_first_arrivals(events: DataFrame, table: BatchTable, run: Run) -> StreamingQuery:
+def start_first_arrivals(
+    events: DataFrame,
+    table: BatchTable,
+    run: Run,
+    summarize: Callable[[DataFrame], DataFrame] | None = None,
+) -> StreamingQuery:
     """Store each id's first arrival, however much later it is repeated.
 
     ``events`` are parsed messages, older batches first. Every id is remembered for good.
+    With ``summarize``, the table gets what that makes of each batch's first arrivals.
     """
     counts = events.where("event_id IS NOT NULL").groupBy("event_id").count()
     # An id without a count passes as new, so only the counts of repeated ids need to travel on.
     repeated = counts.where("count > 1")
-    return _start_passing(events, repeated, 1, table, run, "first arrivals by count")
+    return _start_passing(events, repeated, 1, table, run, "first arrivals by count", summarize)
 
 
 def start_retry_filter(

@@ -2,14 +2,14 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickledger.functions.expressions import named
-from clickledger.functions.measures import event_sums
+from clickledger.functions.measures import added_sums, event_sums
 from clickledger.operators.metrics import finish
-from clickledger.schemas import CAMPAIGN, MEASURE_SCHEMA, Level
+from clickledger.schemas import CAMPAIGN, MEASURE_SCHEMA, SUMS_SCHEMA, Level
 from clickledger.session import fallback_settings
 from clickledger.sources.parquet import stream_parquet
 from clickledger.stores.batches import BatchTable
@@ -34,7 +34,8 @@ class WindowedMetrics:
     early. Timely events can be twice the tolerance out of order, so windows wait that long, and
     no batch cut can lose one. They wait a further ``lag`` seconds for partitions that are read
     behind the others; what comes later still is counted in the report. With ``dedupe``, only the
-    first timely copy of an event counts.
+    first timely copy of an event counts: one stream sums each batch's first copies by window, and
+    a second adds up those sums.
     """
 
     def __init__(
@@ -53,11 +54,15 @@ class WindowedMetrics:
         self.table = BatchTable(spark, path, f"{ids}, window_start timestamp, {MEASURE_SCHEMA}")
         self._spark = spark
         self._run = run
-        self._seconds = seconds
         self._tolerance = tolerance
         self._wait = 2 * tolerance + lag
         self._level = level
         self._dedupe = dedupe
+        self._columns = ["event_time", "event_type", "cost_per_click", *level.ids]
+        self._window = F.window("event_time", f"{seconds} seconds")
+        self._job = f"{level.name} windows of {seconds} seconds{' from sums' if dedupe else ''}"
+        sums_schema = f"{ids}, event_time timestamp, {SUMS_SCHEMA}"
+        self._sums = BatchTable(spark, f"{run.progress}/sums", sums_schema)
         self._ticks = f"{run.progress}/ticks"
         self._log = TimingLog(spark, f"{run.progress}/timing")
 
@@ -67,29 +72,19 @@ class WindowedMetrics:
         The first stream's progress counts the events by timing. When catching up, it is waited
         for before a second one starts.
         """
-        columns = ["event_time", "event_type", "cost_per_click", *self._level.ids]
         if not self._dedupe:
-            return [self._start_windows(timely_events(messages, columns, self._tolerance))]
-        events = timely_events(messages, ["event_id", *columns], self._tolerance)
-        firsts = BatchTable(self._spark, f"{self._run.progress}/firsts", events.schema.toDDL())
-        screening = start_first_arrivals(events, firsts, self._run.stage("ids"))
+            events = timely_events(messages, self._columns, self._tolerance)
+            return [self._start_windows(events, event_sums())]
+        screening = self._start_screening(messages)
         if self._run.every is None:
             wait_for(screening)
-        return [screening, self._start_windows(firsts.stream())]
+        return [screening, self._start_adding()]
 
     def run(self, messages: DataFrame) -> TimingReport:
         """Run the streams until they end, noting every minute which events were left out."""
         with fallback_settings(self._spark, _LONG_MEMORY if self._run.every is None else {}):
             streams = self.start(messages)
-        try:
-            while active := [stream for stream in streams if not stream.awaitTermination(1)]:
-                active[0].awaitTermination(_REPORT_SECONDS)
-                for stream in active:
-                    self._log.record(stream)
-        finally:
-            for stream in streams:
-                stream.stop()
-                self._log.record(stream)
+        self._follow(*streams)
         return self.report()
 
     def report(self) -> TimingReport:
@@ -105,29 +100,61 @@ class WindowedMetrics:
         if self._run.every is not None:
             raise ValueError("Only a run that catches up comes to an end")
         messages = None
-        for messages in deliveries:
-            with fallback_settings(self._spark, _BETWEEN_DELIVERIES):
-                self.run(messages)
+        for number, messages in enumerate(deliveries):
+            with fallback_settings(self._spark, _BETWEEN_DELIVERIES | _LONG_MEMORY):
+                if self._dedupe:
+                    # The windows stay a delivery behind, so that their last start also closes them.
+                    if number > 0:
+                        self._follow(self._start_adding())
+                    self._follow(self._start_screening(messages))
+                else:
+                    self.run(messages)
         report = self.report()
-        if messages is not None and report.latest is not None:
-            self._move_watermark(to=report.latest - self._tolerance)
-            wait_for(*self.start(messages))
-        return report
+        if messages is None or report.latest is None:
+            return report
+        self._move_watermark(to=report.latest - self._tolerance)
+        return self.run(messages)
+
+    def _follow(self, *streams: StreamingQuery) -> None:
+        try:
+            while active := [stream for stream in streams if not stream.awaitTermination(1)]:
+                active[0].awaitTermination(_REPORT_SECONDS)
+                for stream in active:
+                    self._log.record(stream)
+        finally:
+            for stream in streams:
+                stream.stop()
+                self._log.record(stream)
 
     def _move_watermark(self, to: int) -> None:
         tick = self._spark.sql(f"SELECT timestamp_seconds({to + self._wait}) AS event_time")
         tick.write.parquet(self._ticks, mode="append")
 
-    def _start_windows(self, events: DataFrame) -> StreamingQuery:
+    def _start_screening(self, messages: DataFrame) -> StreamingQuery:
+        # Progress that the windows cannot resume from is refused before any message is consumed.
+        self._run.stage("windows").claim(self._spark, self._job)
+        events = timely_events(messages, ["event_id", *self._columns], self._tolerance)
+        return start_first_arrivals(events, self._sums, self._run.stage("ids"), self._batch_sums)
+
+    def _batch_sums(self, events: DataFrame) -> DataFrame:
+        # The latest time falls into the same window and moves the watermark as all the times would.
+        latest = named(event_time="max(event_time)")
+        return events.groupBy(*self._level.ids, self._window).agg(*event_sums(), *latest)
+
+    def _start_adding(self) -> StreamingQuery:
+        return self._start_windows(self._sums.stream(), added_sums())
+
+    def _start_windows(self, rows: DataFrame, measures: list[Column]) -> StreamingQuery:
         # A tick has only a time. It moves the watermark and is not counted.
         ticks = stream_parquet(self._spark, self._ticks, "event_time timestamp")
         sums = (
-            events.unionByName(ticks, allowMissingColumns=True)
+            rows.withColumn("counted", F.lit(True))
+            .unionByName(ticks, allowMissingColumns=True)
             .withWatermark("event_time", f"{self._wait} seconds")
-            .groupBy(*self._level.ids, F.window("event_time", f"{self._seconds} seconds"))
-            .agg(*event_sums(), *named(events="count(broker_time)"))
+            .groupBy(*self._level.ids, self._window)
+            .agg(*measures, *named(events="count(counted)"))
             .where("events > 0")
             .withColumn("window_start", F.col("window.start"))
         )
-        job = f"{self._level.name} windows of {self._seconds} seconds"
-        return start_batches(finish(sums), self.table.write_once, self._run.stage("windows"), job)
+        run = self._run.stage("windows")
+        return start_batches(finish(sums), self.table.write_once, run, self._job)

@@ -1,9 +1,11 @@
+from pathlib import Path
+
 import pytest
 
 from clickledger.schemas import AD
-from clickledger.streaming.runs import Run, wait_for
+from clickledger.streaming.runs import ForeignProgress, Run, wait_for
 from clickledger.streaming.windows import WindowedMetrics
-from tests.support import at, message, rows
+from tests.support import at, message, raw_message, rows
 
 
 def windows(inbox, run=None, **options) -> WindowedMetrics:
@@ -85,6 +87,54 @@ def test_only_the_first_timely_copy_counts(inbox):
     assert catch_up(windows(inbox, dedupe=True), inbox) == [(at(5), 1)]
 
 
+def test_deduplicated_windows_read_sums_and_not_every_event_again(inbox):
+    inbox.deliver(*(message(n % 10, event_id=str(n % 50)) for n in range(100)), message(100))
+    job = windows(inbox, dedupe=True)
+    _, adding = job.start(inbox.stream())
+    assert sum(batch.numInputRows for batch in wait_for(adding).recentProgress) == 3
+    assert rows(job.table.read(), "window_start", "clicks") == [(at(0), 25), (at(5), 25)]
+
+
+def test_sums_of_odd_events_add_up_with_one_batch_per_delivery(inbox):
+    def deliveries():
+        unpriced = message(1, campaign_id=None, cost_per_click=None)
+        cheap = message(2, cost_per_click=0.004)
+        # The broken message is made up for the test.
+        inbox.deliver(unpriced, cheap, raw_message("{"), message(3, event_id="", event_type=None))
+        yield inbox.stream()
+        other = message(3, campaign_id="d", event_type="hover")
+        inbox.deliver(unpriced, cheap, other, message(4, event_id=""), message(15))
+        yield inbox.stream()
+
+    job = windows(inbox, dedupe=True)
+    report = job.run_to_end(deliveries())
+    assert report.events == {"timely": 8, "too_late": 0, "too_early": 0, "untimed": 1}
+    assert rows(job.table.read()) == [
+        (None, at(0), 2, 0, None, 2, 100.0),
+        ("c", at(0), 2, 0, 0.01, 2, 100.0),
+        ("d", at(0), 0, 0, 0.0, 0, None),
+    ]
+    assert set(rows(job.table.read(with_batch=True), "batch_id")) == {(2,)}
+
+
+@pytest.mark.parametrize(("times", "missed"), [((70, 12), 0), ((70, 71, 12), 1)])
+def test_last_delivery_reports_the_deduplicated_windows_it_missed(inbox, times, missed):
+    def deliveries():
+        for seconds in times:
+            inbox.deliver(message(seconds))
+            yield inbox.stream()
+
+    assert windows(inbox, dedupe=True).run_to_end(deliveries()).missed_windows == missed
+
+
+def test_progress_of_windows_over_events_is_refused_before_any_is_consumed(spark, inbox):
+    inbox.run.stage("windows").claim(spark, "campaign windows of 5 seconds")
+    inbox.deliver(message(1, event_id="x"))
+    with pytest.raises(ForeignProgress):
+        windows(inbox, dedupe=True).start(inbox.stream())
+    assert not Path(inbox.run.stage("ids").progress).exists()
+
+
 def test_both_streams_can_run_live(inbox):
     job = windows(inbox, Run(inbox.run.progress, every=1), dedupe=True)
     inbox.deliver(message(1, event_id="x"), message(2, event_id="x"), message(100))
