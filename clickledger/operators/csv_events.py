publish_multiline_csv: drop passes made only for lookups

Symptom: Publishing put every CSV record together twice, once only to find the headers, and went over the data again to look for plain files and for the last offset.
Evidence: For 800,000 events it read 12,089,568 rows in 12 scans, and the two shuffles that join lines (57 and 67 MB) each ran twice.
Fix: Take those facts from passes that run anyway: headers and plain files from the search for open quotes, the last offset from the write. Records from read_records now carry their header's columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 902 -> 778 s, shuffle 2.71 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.54 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3718 -> 2954 s, shuffle 16.21 -> 8.54 GB, spill 1.49 -> 0.89 GB, read 20.07 -> 15.31 GB, longest task 31 -> 32 s, peak JVM execution memory of a task 1108 -> 1208 MB; with hot keys, at 1 GB of input CPU 1006 -> 831 s, shuffle 2.71 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 2.55 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -3,6 +3,7 @@
 The input has ``file_id``, ``line_no`` and ``line_text``; a file's lowest line is its header.
 A line is a whole record, unless the input also has ``unclosed`` and marks it so.
 Headers travel to the lines, so even the largest file is worked on by many tasks at once.
+Lines that come from ``with_headers`` have theirs already, and are not searched for them again.
 """
 
 from collections.abc import Sequence
@@ -36,6 +37,11 @@ def _headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_headers(lines: DataFrame, leading: DataFrame) -> DataFrame:
+    """Add to each line what its file's header says, that being its lowest line in ``leading``."""
+    return join_lookup(lines, checkpointed(_headers(leading)), ["file_id"])
+
+
 def _bind_lines(lines: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Every line with the chosen event columns and the reason, if any, to reject it."""
     texts = {
@@ -47,9 +53,9 @@ def _bind_lines(lines: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
              WHEN {"unclosed" if "unclosed" in lines.columns else "false"} THEN 'unclosed_quote'
              WHEN price_text IS NOT NULL AND cost_per_click IS NULL THEN 'bad_price' END
     """
+    headed = lines if "header_no" in lines.columns else with_headers(lines, lines)
     bound = (
-        join_lookup(lines, checkpointed(_headers(lines)), ["file_id"])
-        .withColumn("fields", csv_fields("line_text"))
+        headed.withColumn("fields", csv_fields("line_text"))
         .withColumns(texts)
         .withColumnRenamed("cost_per_click", "price_text")
         .withColumn("cost_per_click", price("price_text"))

@@ -78,20 +78,51 @@ def _joined(lines: DataFrame, line_end: str, block_lines: int) -> DataFrame:
     )
 
 
+def _without_return(records: DataFrame) -> DataFrame:
+    trimmed = "if(endswith(line_text, '\\r'), left(line_text, length(line_text) - 1), line_text)"
+    return records.withColumn("line_text", F.expr(trimmed))
+
+
+def outline_files(lines: DataFrame) -> DataFrame:
+    """Per file, from one pass: whether a record ``spans`` lines, and its line 1 as ``top``."""
+    opens = ends_inside_quotes("line_text").alias("opens")
+    marks = lines.select("file_id", opens, *named(top="if(line_no = 1, line_text, NULL)"))
+    outline = named(spans="file_id IS NOT NULL AND count_if(opens) > 0", top="max(top)")
+    # An aggregate of text sorts its input, so that is first thinned to a few rows per file.
+    return checkpointed(marks.distinct().groupBy("file_id").agg(*outline))
+
+
 def join_quoted_lines(
-    lines: DataFrame, line_end: str = "\n", block_lines: int = BLOCK_LINES
+    lines: DataFrame,
+    line_end: str = "\n",
+    block_lines: int = BLOCK_LINES,
+    files: DataFrame | None = None,
 ) -> DataFrame:
     """Whole records, each under the number of its first line and without a closing return.
 
     A record whose quote never closes may be all the rest of its file. Its lines stay apart and
     are marked ``unclosed``. Files in which every line is a record are not shuffled.
+    A caller that already has the lines' ``outline_files`` can pass them as ``files``.
     """
-    opening = lines.where(ends_inside_quotes("line_text"))
-    spanning = checkpointed(opening.select("file_id").distinct())
+    files = outline_files(lines) if files is None else files
+    any_spanning, all_spanning = files.selectExpr("bool_or(spans)", "bool_and(spans)").first()
     records = lines.withColumn("unclosed", F.lit(False))
-    if not spanning.isEmpty():
+    if all_spanning:
+        records = _joined(lines, line_end, block_lines)
+    elif any_spanning:
+        spanning = files.where("spans").select("file_id")
         to_join = join_lookup(lines, spanning, ["file_id"], how="left_semi")
         records = join_lookup(records, spanning, ["file_id"], how="left_anti")
         records = records.unionByName(_joined(to_join, line_end, block_lines))
-    trimmed = "if(endswith(line_text, '\\r'), left(line_text, length(line_text) - 1), line_text)"
-    return records.withColumn("line_text", F.expr(trimmed))
+    return _without_return(records)
+
+
+def leading_records(records: DataFrame, files: DataFrame) -> DataFrame:
+    """Records that include the first of each outlined file, whose lines count from 1.
+
+    The top lines will do, unless one of them is only the start of its record.
+    """
+    tops = files.selectExpr("file_id", "1L AS line_no", "top AS line_text")
+    if tops.where(ends_inside_quotes("line_text")).isEmpty():
+        return _without_return(tops)
+    return records

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.functions.expressions import named
-from clickledger.operators.csv_records import join_quoted_lines
+from clickledger.operators.csv_events import with_headers
+from clickledger.operators.csv_records import join_quoted_lines, leading_records, outline_files
 from clickledger.operators.lookup import join_lookup
 from clickledger.schemas import CSV_SCHEMA, conform
 from clickledger.workspace import Scratch, checkpointed
@@ -76,5 +77,11 @@ def number_lines(text: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def read_records(spark: SparkSession, path: str, scratch: Scratch) -> DataFrame:
-    """The records of all CSV files below the path, valid as long as the scratch folder is."""
-    return join_quoted_lines(number_lines(read_text(spark, path), scratch))
+    """The records of all CSV files below the path, valid as long as the scratch folder is.
+
+    They come ``with_headers``, so that they need not be put together twice to be validated.
+    """
+    lines = number_lines(read_text(spark, path), scratch)
+    files = outline_files(lines)
+    records = join_quoted_lines(lines, files=files)
+    return with_headers(records, leading_records(records, files))

@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
 from typing import Literal, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.files import Location
@@ -178,11 +178,13 @@ class FolderTopic:
             "msg_key",
             "msg_value",
         )
+        written = Observation()
+        placed = placed.observe(written, F.expr("max(msg_offset) + 1 AS following"))
         folder = Location(self.spark, self.path)
         draft = folder / f"_drafts/{uuid.uuid4().hex}"
         by_partition = conform(placed, MESSAGE_SCHEMA).selectExpr("*", "partition_id AS partition")
         by_partition.write.partitionBy("partition").parquet(draft.path)
-        if following := FolderTopic(self.spark, draft.path)._next_offset():
+        if following := written.get["following"]:
             draft.move_to(folder / f"{_PUBLISHED}{following:019d}")
         else:
             draft.remove()

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from clickledger.functions.csv_text import csv_fields
 from clickledger.jobs.ingest import load_csv, publish_csv
-from clickledger.operators.csv_events import repeated_files
+from clickledger.operators.csv_events import repeated_files, validate_lines
 from clickledger.operators.csv_records import join_quoted_lines
 from clickledger.operators.messages import parse_events, stamp_events
 from clickledger.schemas import CSV_COLUMNS
@@ -24,8 +24,8 @@ from clickledger.sources.topics import FolderTopic
 from clickledger.streaming.csv_folder import CsvFolderMetrics
 from clickledger.streaming.publish import start_publishing
 from clickledger.streaming.runs import wait_for
-from clickledger.workspace import Scratch, new_folder
-from tests.support import at, configured, event, frame, rows
+from clickledger.workspace import Scratch, checkpointed, new_folder
+from tests.support import at, configured, event, frame, physical_plan, rows
 
 HEADER = ",".join(CSV_COLUMNS)
 
@@ -102,6 +102,54 @@ def test_exported_text_is_published_unchanged(spark, tmp_path, scratch):
     assert rows(parse_events(topic.read()), *CSV_COLUMNS) == rows(events, *CSV_COLUMNS)
 
 
+def test_headers_are_found_without_putting_the_records_together(spark, inbox, scratch, monkeypatch):
+    plans = []
+
+    def note_plan(headers):
+        plans.append(physical_plan(headers))
+        return checkpointed(headers)
+
+    monkeypatch.setattr("clickledger.operators.csv_events.checkpointed", note_plan)
+    (inbox.path / "1.csv").write_text(f'{HEADER}\ne,click,"u\nv",a,c,1\n')
+    validated = validate_lines(read_records(spark, str(inbox.path), scratch))
+    assert [plan.count("FileScan") for plan in (*plans, physical_plan(validated))] == [0, 1]
+    assert rows(validated, "event_id", "user_id", "reason") == [("e", "u\nv", None)]
+
+
+# The damaged files are made up for the test.
+@pytest.mark.parametrize(
+    ("texts", "expected"),
+    [
+        ([""], []),
+        (
+            [f'{HEADER}\r\n,click,"\r\n",a,c,1\r\n', f"{HEADER}\ne\ne\n", HEADER, "\n", ""],
+            [
+                (1, None, f"missing_columns: {HEADER}"),
+                (2, None, None),
+                (2, "e", None),
+                (3, "e", None),
+            ],
+        ),
+        (
+            [f'"a\nnote",{HEADER}\nn,e\n', f'{HEADER},"note\nf\n'],
+            [(1, "event_id", "unclosed_quote"), (2, "f", "unclosed_quote"), (3, "e", None)],
+        ),
+    ],
+    ids=["empty", "mixed", "spanning_headers"],
+)
+def test_odd_files_are_bound_to_their_first_record(spark, inbox, scratch, texts, expected):
+    for number, text in enumerate(texts):
+        (inbox.path / f"{number}.csv").write_text(text, newline="")
+    validated = validate_lines(read_records(spark, str(inbox.path), scratch))
+    assert rows(validated, "line_no", "event_id", "reason") == expected
+
+
+def test_lines_without_a_file_or_a_text_stay_as_they_are(spark):
+    lines = [(None, 1, '"a'), (None, 2, 'b"'), (None, 3, None), (1, 1, '"a'), (1, 2, 'b"')]
+    table = spark.createDataFrame(lines, "file_id int, line_no bigint, line_text string")
+    assert rows(join_quoted_lines(table), *table.columns) == [*lines[:3], (1, 1, '"a\nb"')]
+
+
 def test_a_file_delivered_twice_is_found_however_it_is_numbered(spark):
     files = {1: ["h", "a", "b"], 2: ["h", "b", "a"], 3: ["a", "h", "b"], 4: ["h", "a", "b", "b"]}
     lines = [(file, *line) for file, texts in files.items() for line in enumerate(texts, file)]

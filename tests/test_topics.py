@@ -38,6 +38,21 @@ def test_publishing_reads_no_old_message(spark, tmp_path):
     assert len(set(rows(topic.read(), "msg_offset"))) == 2
 
 
+def test_publishing_does_not_read_the_new_messages_back(spark, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path))
+    with patch.object(FolderTopic, "read", side_effect=AssertionError("read back")):
+        topic.publish(encode_events(frame(spark, [event()] * 9)))
+    (highest,) = max(rows(topic.read(), "msg_offset"))
+    assert Location(spark, topic.path).names() == [f"before_{highest + 1:019d}"]
+
+
+def test_publishing_no_messages_leaves_the_topic_empty(spark, tmp_path):
+    topic, messages = FolderTopic(spark, str(tmp_path)), encode_events(frame(spark, [event()]))
+    for nothing in (messages.limit(0), messages.exceptAll(messages)):
+        topic.publish(nothing)
+    assert Location(spark, topic.path).names() == []
+
+
 def poll(consumer: Consumer, ending=None) -> list[int]:
     with consumer.poll(ending) as messages:
         return [offset for (offset,) in rows(messages, "msg_offset")]
